@@ -1,0 +1,110 @@
+"""Changing a fitted model: with more labelled documents, or with unlabelled messages."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.operators.corpus import occurrences
+from moodline.operators.lookup import Lookup
+from moodline.operators.naive_bayes import WEIGHTINGS, Model, Statistics, fit
+from moodline.operators.scoring import Scorer
+from moodline.sources.scratch import materialize
+
+
+def _refit(
+    model: Model, terms: DataFrame, changes: DataFrame, label_docs: Sequence[int]
+) -> Model:
+    """Fit again after adding rows of `term` and a list `change` to the `tf_sums` of `terms`."""
+    summary = model.summary
+    if not WEIGHTINGS[summary.recipe.weighting].divides_by_length:
+        raise ValueError("only models with a tf-idf weighting can be adapted")
+    names = [f"sum_{label_no}" for label_no in range(len(summary.labels))]
+    sums = (F.expr(f"coalesce(sum(change[{no}]), 0) AS {name}") for no, name in enumerate(names))
+    table = (
+        terms.selectExpr("term", "df", "tf_sums AS change")
+        .unionByName(changes, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.max("df").alias("df"), *sums)
+    )
+    return fit(table, [Statistics(summary.recipe, label_docs, "df", names)], summary.labels)[0]
+
+
+def _holdings(corpus: DataFrame) -> DataFrame:
+    return corpus.select(F.explode("terms").alias("term"), "doc_id", "is_new")
+
+
+def add_documents(model: Model, known: DataFrame, new: DataFrame) -> Model:
+    """The model that training on both corpora would give, from the model of the `known` one.
+
+    Both are analysed, with unique `doc_key`s. Known documents are scanned, but only two kinds are
+    shuffled and weighed again: those whose `doc_id` returns, which must not count twice in a df,
+    and those that hold a term which has just become frequent enough, as their tf values change.
+    """
+    summary = model.summary
+    min_df = summary.recipe.min_df
+    known, new = known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+
+    returning = Lookup.measure(materialize(new.select("doc_id").distinct()), "doc_id").join(known)
+    gains = (
+        _holdings(new.unionByName(returning))
+        .groupBy("term", "doc_id")
+        .agg(F.expr("bigint(bool_and(is_new)) AS gain"))
+        .groupBy("term")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    terms = materialize(
+        model.terms.join(gains, "term", "full").selectExpr(
+            "term",
+            "coalesce(df, 0) + coalesce(gain, 0) AS df",
+            "idf IS NOT NULL AS was_kept",
+            "tf_sums",
+        )
+    )
+    kept = Lookup.measure(terms.where(f"df >= {min_df}").select("term", "was_kept"), "term")
+    promoted = Lookup.measure(kept.table.where("NOT was_kept").select("term"), "term")
+    changed_keys = promoted.join(occurrences(known)).select("doc_key").distinct()
+    changed = Lookup.measure(materialize(changed_keys), "doc_key").join(known)
+
+    counted_before = "was_kept AND NOT is_new"
+    lengths = kept.join(occurrences(new.unionByName(changed))).selectExpr(
+        "*",
+        "count(*) OVER (PARTITION BY doc_key) AS length",
+        f"count_if({counted_before}) OVER (PARTITION BY doc_key) AS length_before",
+    )
+    change = f"1 / length - IF({counted_before}, 1 / length_before, 0)"
+    per_label = ", ".join(f"IF(label = '{label}', {change}, 0)" for label in summary.labels)
+    changes = lengths.selectExpr("term", f"array({per_label}) AS change")
+
+    added = new.selectExpr(*(f"count_if(label = '{label}')" for label in summary.labels)).first()
+    return _refit(model, terms, changes, [n + more for n, more in zip(summary.label_docs, added)])
+
+
+def adapt_to_messages(model: Model, texts: DataFrame, iterations: int = 5) -> Model:
+    """Expectation-maximization: label unlabelled texts softly, refit, and repeat.
+
+    `texts` have `terms` and a unique key. The kept terms and their idf stay fixed. Each refit
+    starts again from the labelled statistics, so earlier soft labels leave no trace.
+    """
+    labelled = model.summary
+    keys = [name for name in texts.columns if name != "terms"]
+    known_only = materialize(
+        model.kept().join(occurrences(texts)).groupBy(*keys).agg(F.expr("collect_list(term) terms"))
+    )
+    scores = [f"`score_{label}`" for label in labelled.labels]
+    odds = [f"coalesce(exp({score} - greatest({', '.join(scores)})), 0)" for score in scores]
+    shares = ", ".join(f"{each} / ({' + '.join(odds)}) / n_known" for each in odds)
+
+    current = model
+    for _ in range(iterations):
+        soft = Scorer(current).score(known_only, keep=["terms"])
+        changes = soft.selectExpr("terms", f"array({shares}) AS change").select(
+            F.explode_outer("terms").alias("term"), "change"
+        )
+        current = _refit(model, model.terms, changes, labelled.label_docs)
+        # The tf values of a text sum to 1, so a label's gain in tf is its gain in documents.
+        gains = (now - before for now, before in zip(current.summary.label_tf, labelled.label_tf))
+        label_docs = [n + gain for n, gain in zip(labelled.label_docs, gains)]
+        current = replace(current, summary=replace(current.summary, label_docs=label_docs))
+    return current

@@ -1,0 +1,51 @@
+"""A logistic regression on the same terms as Naive Bayes, for probabilities that can be trusted."""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.functions.labels import NEGATIVE, POSITIVE, label_id
+
+# Terms are hashed to slots. Their number follows the corpus, between these powers of two, which
+# bounds the coefficient vector that every iteration sends to the executors.
+MIN_SLOT_BITS = 12
+MAX_SLOT_BITS = 22
+
+
+def train_logistic(corpus: DataFrame, penalty: float = 1.0, max_iterations: int = 50) -> PipelineModel:
+    """Fit to a staged corpus. A text's vector marks its terms and has length 1.
+
+    `penalty` weighs the squared coefficients against the summed loss of all documents.
+    """
+    n_docs = corpus.count()
+    if not n_docs:
+        raise ValueError("a logistic regression needs at least one labelled document")
+    slot_bits = min(max(n_docs.bit_length() + 2, MIN_SLOT_BITS), MAX_SLOT_BITS)
+    encoders = [
+        HashingTF(inputCol="terms", outputCol="slots", numFeatures=1 << slot_bits, binary=True),
+        Normalizer(inputCol="slots", outputCol="features"),
+    ]
+    regression = LogisticRegression(
+        labelCol="label_id",
+        family="binomial",
+        regParam=penalty / n_docs,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-3,
+    )
+    examples = PipelineModel(encoders).transform(corpus.withColumn("label_id", label_id("label")))
+    return PipelineModel([*encoders, regression.fit(examples)])
+
+
+def score_logistic(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Replace each text's `terms` by `p_positive` and `sentiment`."""
+    keys = [name for name in texts.columns if name != "terms"]
+    sentiment = F.when(F.col("p_positive") > 0.5, POSITIVE).otherwise(NEGATIVE)
+    return (
+        model.transform(texts)
+        .select(*keys, vector_to_array(F.col("probability"))[1].alias("p_positive"))
+        .withColumn("sentiment", sentiment)
+    )

@@ -1,0 +1,268 @@
+"""Multinomial Naive Bayes, fitted by aggregation. The model stays a table, like its vocabulary.
+
+With N documents, V terms and smoothing s:
+
+    log_prior      = ln((n + s) / (N + s * L))    n: the label's documents, L: labels with documents
+    log_likelihood = ln((S + s) / (T + s * V))    S: the term's weight in the label's documents,
+                                                  T: all weight in them
+
+A weight is tf times idf. The table holds each term's sums of tf, which can be added to, and the
+idf and likelihoods follow from them.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.functions.labels import LABELS
+from moodline.operators.corpus import occurrences, stage_corpus
+from moodline.operators.features import MIN_DF
+from moodline.operators.lookup import Lookup, table_bytes
+from moodline.session import concurrently
+from moodline.sources.scratch import materialize_with_totals
+
+
+@dataclass(frozen=True)
+class Weighting:
+    """How much a kept term weighs in a text."""
+
+    idf: str
+    counts_repeats: bool
+    divides_by_length: bool
+
+
+WEIGHTINGS = {
+    "ratio_idf": Weighting("{n_docs} / {df}", counts_repeats=True, divides_by_length=True),
+    "log_idf": Weighting("ln({n_docs} / {df})", counts_repeats=True, divides_by_length=True),
+    "counts": Weighting("1D", counts_repeats=True, divides_by_length=False),
+    "presence": Weighting("1D", counts_repeats=False, divides_by_length=False),
+}
+
+
+def sql_double(value: float | None) -> str:
+    """A SQL literal that keeps every bit of the value."""
+    return "CAST(NULL AS double)" if value is None else f"{float(value)!r}D"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """The settings of one model. `subset` is a SQL condition that picks its training documents."""
+
+    min_df: int = MIN_DF
+    smoothing: float = 1.0
+    weighting: str = "ratio_idf"
+    subset: str = "true"
+
+    def __post_init__(self) -> None:
+        if self.min_df < 1 or self.smoothing <= 0:
+            raise ValueError("min_df must be at least 1 and smoothing above 0")
+        if self.weighting not in WEIGHTINGS:
+            raise ValueError(f"weighting must be one of {', '.join(WEIGHTINGS)}")
+
+    def idf(self, df: str, n_docs: int) -> str:
+        """SQL for the idf of a term with this df; null if the term is pruned."""
+        formula = WEIGHTINGS[self.weighting].idf.format(n_docs=n_docs, df=df)
+        return f"IF({df} >= {self.min_df}, {formula}, NULL)"
+
+
+@dataclass(frozen=True)
+class Summary:
+    """The few numbers of a model that do not belong to a term. Lists follow the order of `labels`."""
+
+    recipe: Recipe
+    labels: Sequence[str]
+    label_docs: Sequence[float]
+    label_tf: Sequence[float]
+    label_weight: Sequence[float]
+    n_docs: int
+    n_terms: int
+    n_kept_terms: int
+    kept_text_bytes: int
+
+    @property
+    def log_priors(self) -> list[float | None]:
+        """None for a label without documents, which can never win."""
+        smoothing = self.recipe.smoothing
+        total = sum(n + smoothing for n in self.label_docs if n)
+        return [math.log((n + smoothing) / total) if n else None for n in self.label_docs]
+
+    def parameters(self, df: str, tf_sums: Sequence[str]) -> str:
+        """SQL for the struct of a term's parameters, from the columns with its statistics."""
+        smoothing = self.recipe.smoothing
+        idf = self.recipe.idf(df, self.n_docs)
+
+        def log_likelihood(label_no: int) -> str:
+            if not self.label_docs[label_no]:
+                return sql_double(None)
+            weight = f"coalesce({idf} * {tf_sums[label_no]}, 0) + {sql_double(smoothing)}"
+            total = self.label_weight[label_no] + smoothing * self.n_terms
+            return f"ln(try_divide({weight}, {sql_double(total)}))"
+
+        likelihoods = ", ".join(map(log_likelihood, range(len(self.labels))))
+        return (
+            f"struct({df} AS df, {idf} AS idf, array({', '.join(tf_sums)}) AS tf_sums, "
+            f"array({likelihoods}) AS log_likelihoods)"
+        )
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted model. Models fitted together share one `table`, each with its own struct column."""
+
+    summary: Summary
+    table: DataFrame
+    column: str
+
+    @property
+    def terms(self) -> DataFrame:
+        """Per `term`: `df`, `idf` (null if pruned), and per label `tf_sums`, `log_likelihoods`."""
+        return self.table.select("term", f"{self.column}.*").where("df > 0")
+
+    def kept(self, *columns: str) -> Lookup:
+        """A lookup of some columns of `terms` for the kept terms."""
+        summary = self.summary
+        n_values = len(columns) * (len(summary.labels) + 3)
+        n_bytes = table_bytes(summary.n_kept_terms, summary.kept_text_bytes, n_values)
+        table = self.terms.where("idf IS NOT NULL").select("term", *columns)
+        return Lookup(table, "term", summary.n_kept_terms, n_bytes)
+
+    def by_label(self) -> DataFrame:
+        """`terms` once per label with documents, with `label`, `log_likelihood` and `log_prior`."""
+        summary = self.summary
+        entries = ", ".join(
+            f"'{label}', log_likelihoods[{label_no}], {sql_double(summary.log_priors[label_no])}"
+            for label_no, label in enumerate(summary.labels)
+        )
+        stacked = f"stack({len(summary.labels)}, {entries}) AS (label, log_likelihood, log_prior)"
+        return self.terms.selectExpr("*", stacked).where("log_prior IS NOT NULL")
+
+
+class _Columns(dict):
+    """Gives each distinct SQL expression one column name, so that recipes share their work."""
+
+    def __init__(self, prefix: str):
+        self._prefix = prefix
+
+    def __missing__(self, expression: str) -> str:
+        return self.setdefault(expression, f"{self._prefix}_{len(self)}")
+
+    def definitions(self) -> list:
+        return [F.expr(f"{expression} AS {name}") for expression, name in self.items()]
+
+
+@dataclass(frozen=True)
+class Statistics:
+    """What a model is made of: documents per label, and the columns with a term's df and tf sums."""
+
+    recipe: Recipe
+    label_docs: Sequence[int]
+    df: str
+    tf_sums: Sequence[str]
+
+
+def fit(
+    terms: DataFrame, statistics: Sequence[Statistics], labels: Sequence[str] = LABELS
+) -> list[Model]:
+    """Store a table with one row per `term`, and make a model of each set of its statistics."""
+    totals = _Columns("total")
+
+    def total_names(each: Statistics) -> dict:
+        kept = f"{each.df} >= {each.recipe.min_df}"
+        idf = each.recipe.idf(each.df, sum(each.label_docs))
+        return {
+            "label_tf": [totals[f"sum(IF({kept}, {tf}, 0))"] for tf in each.tf_sums],
+            "label_weight": [totals[f"sum({idf} * {tf})"] for tf in each.tf_sums],
+            "n_terms": totals[f"count_if({each.df} > 0)"],
+            "n_kept_terms": totals[f"count_if({kept})"],
+            "kept_text_bytes": totals[f"sum(IF({kept}, octet_length(term), 0))"],
+        }
+
+    def value_of(names: str | list[str]) -> object:
+        return [*map(value_of, names)] if isinstance(names, list) else values[names] or 0
+
+    wanted = [*map(total_names, statistics)]
+    stored, values = materialize_with_totals(terms, **{name: sql for sql, name in totals.items()})
+    summaries, parameters = [], []
+    for each, fields in zip(statistics, wanted):
+        sizes = {field: value_of(names) for field, names in fields.items()}
+        summary = Summary(each.recipe, labels, each.label_docs, n_docs=sum(each.label_docs), **sizes)
+        parameters.append(f"{summary.parameters(each.df, each.tf_sums)} AS model_{len(summaries)}")
+        summaries.append(summary)
+    table = stored.selectExpr("term", *parameters)
+    return [Model(summary, table, column) for summary, column in zip(summaries, table.columns[1:])]
+
+
+def train_models(
+    corpus: DataFrame, recipes: Sequence[Recipe], labels: Sequence[str] = LABELS
+) -> list[Model]:
+    """Fit one model per recipe to a corpus from `stage_corpus`, all in the same two passes.
+
+    The first pass counts document frequencies, the second sums term frequencies. A further recipe
+    adds a few columns to both, and no rows.
+    """
+    members, dfs, lengths, sums = map(_Columns, ("member", "frequency", "length", "sum"))
+    kept, layouts = [], []
+    for recipe in recipes:
+        weighting = WEIGHTINGS[recipe.weighting]
+        member = members[f"({recipe.subset})"]
+        df = dfs[f"count_if({member})"]
+        kept.append(f"{df} >= {recipe.min_df}")
+        tf = "1D" if weighting.counts_repeats else "IF(is_first, 1D, 0D)"
+        if weighting.divides_by_length:
+            tf = f"try_divide({tf}, {lengths[f'count_if({kept[-1]})']})"
+        tf_sums = [sums[f"sum(IF({member} AND label = '{label}', {tf}, 0))"] for label in labels]
+        layouts.append((recipe, member, df, tf_sums))
+
+    documents = corpus.select("doc_key", "doc_id", "label", "terms", *members.definitions())
+    label_docs, (frequencies, usable) = concurrently(
+        corpus.sparkSession,
+        lambda: _count_labels(documents, members.values(), labels),
+        lambda: _count_frequencies(documents, members.values(), dfs, " OR ".join(dict.fromkeys(kept))),
+    )
+    per_document = (
+        usable.join(occurrences(documents))
+        .groupBy("doc_key", "label", *members.values())
+        .agg(F.collect_list("term").alias("terms"), *lengths.definitions())
+    )
+    mark_first = any(not WEIGHTINGS[recipe.weighting].counts_repeats for recipe in recipes)
+    per_term = occurrences(per_document, mark_first=mark_first).groupBy("term")
+    combined = frequencies.join(per_term.agg(*sums.definitions()).hint("merge"), "term", "left")
+    statistics = [
+        Statistics(recipe, label_docs[member], df, tf_sums) for recipe, member, df, tf_sums in layouts
+    ]
+    return fit(combined.fillna(0.0, list(sums.values())), statistics, labels)
+
+
+def _count_labels(documents: DataFrame, members: Sequence[str], labels: Sequence[str]) -> dict:
+    """For each membership column, the number of its documents per label."""
+
+    def counts(member: str) -> str:
+        return ", ".join(f"count_if({member} AND label = '{label}')" for label in labels)
+
+    totals = documents.selectExpr(*(f"array({counts(member)}) AS {member}" for member in members))
+    return totals.first().asDict()
+
+
+def _count_frequencies(
+    documents: DataFrame, members: Sequence[str], dfs: _Columns, usable: str
+) -> tuple[DataFrame, Lookup]:
+    """The document frequencies of all terms, and a lookup of the terms that some recipe keeps."""
+    frequencies, size = materialize_with_totals(
+        documents.select("doc_id", *members, F.explode("terms").alias("term"))
+        .groupBy("term", "doc_id")
+        .agg(*(F.expr(f"bool_or({member}) AS {member}") for member in members))
+        .groupBy("term")
+        .agg(*dfs.definitions()),
+        n_rows=f"count_if({usable})",
+        text_bytes=f"coalesce(sum(IF({usable}, octet_length(term), 0)), 0)",
+    )
+    n_bytes = table_bytes(size["n_rows"], size["text_bytes"], len(dfs))
+    return frequencies, Lookup(frequencies.where(usable), "term", size["n_rows"], n_bytes)
+
+
+def train(documents: DataFrame, recipe: Recipe = Recipe(), labels: Sequence[str] = LABELS) -> Model:
+    """Fit a model to documents with `doc_id`, `label` and `body`."""
+    return train_models(stage_corpus(documents), [recipe], labels)[0]

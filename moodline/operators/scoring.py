@@ -1,0 +1,112 @@
+"""Scoring texts with Naive Bayes models: one join from terms to evidence, and one sum per text."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.operators.corpus import analyze, occurrences
+from moodline.operators.lookup import Lookup, table_bytes
+from moodline.operators.naive_bayes import WEIGHTINGS, Model, sql_double
+
+# Scores this close, relative to their size, are a tie: they differ only by the order of additions.
+TIE_TOLERANCE = 1e-12
+
+
+def best_label(scores: Mapping[str, str]) -> str:
+    """SQL for the label with the highest score; the first on a tie, null if none has a score."""
+    best = f"greatest({', '.join(scores.values())}, NULL)"
+    bar = f"{best} - {sql_double(TIE_TOLERANCE)} * abs({best})"
+    cases = " ".join(f"WHEN {score} >= {bar} THEN '{label}'" for label, score in scores.items())
+    return f"CASE {cases} END"
+
+
+def _pick(values: Sequence[str], choice: int | str) -> str:
+    """SQL for the value that belongs to the chosen model."""
+    return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[{choice}]"
+
+
+def _evidence(models: Sequence[Model]) -> Lookup:
+    """Per term, model and label: idf times log_likelihood; null where a model lacks the term."""
+    by_table: dict[DataFrame, list[str]] = {}
+    n_rows = text_bytes = 0
+    for model_no, model in enumerate(models):
+        idf, likelihoods = f"{model.column}.idf", f"{model.column}.log_likelihoods"
+        products = (f"{idf} * {likelihoods}[{j}]" for j in range(len(model.summary.labels)))
+        evidence = f"IF({idf} IS NULL, NULL, array({', '.join(products)})) AS evidence_{model_no}"
+        by_table.setdefault(model.table, []).append(evidence)
+        n_rows += model.summary.n_kept_terms
+        text_bytes += model.summary.kept_text_bytes
+
+    def kept_terms(table: DataFrame) -> DataFrame:
+        selected = table.selectExpr("term", *by_table[table])
+        return selected.dropna("all", subset=selected.columns[1:])
+
+    names = [f"evidence_{model_no}" for model_no in range(len(models))]
+    wide, *others = map(kept_terms, by_table)
+    if others:
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, wide)
+        wide = stacked.groupBy("term").agg(*(F.any_value(name, True).alias(name) for name in names))
+    n_values = sum(len(model.summary.labels) + 3 for model in models)
+    table = wide.select("term", F.array(*names).alias("evidence"))
+    return Lookup(table, "term", n_rows, table_bytes(n_rows, text_bytes, n_values))
+
+
+class Scorer:
+    """Labels texts with one model, or with several that have the same labels.
+
+    A text is identified by all its columns but `terms` and those in `keep`. Rows that agree in
+    them are copies of one text: they give one row, which counts them in `n_copies`.
+    """
+
+    def __init__(self, *models: Model):
+        self._summaries = [model.summary for model in models]
+        self._labels = self._summaries[0].labels
+        self._evidence = _evidence(models)
+
+    def classify(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """`score` for texts that still have a `body`."""
+        return self.score(analyze(texts), keep=keep)
+
+    def score(self, texts: DataFrame, choice: int | str = 0, keep: Sequence[str] = ()) -> DataFrame:
+        """Give each text `n_known`, a `score_LABEL` per label, and its `sentiment`.
+
+        `choice` is the position of the model to use, or SQL that computes it from the text's
+        columns. `keep` names bulky columns to pass through, such as `terms`.
+        """
+        return self.score_each(texts, {"result": choice}, keep).select("*", "result.*").drop("result")
+
+    def score_each(
+        self, texts: DataFrame, choices: Mapping[str, int | str], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Score with several choices in one pass; each gives a struct column of its name."""
+        keys = [name for name in texts.columns if name != "terms" and name not in keep]
+        weightings = [WEIGHTINGS[summary.recipe.weighting] for summary in self._summaries]
+        counted = ["true" if each.counts_repeats else "is_first" for each in weightings]
+
+        sums = ["count_if(position = 0) AS n_copies"]
+        sums += [f"any_value({name}, true) AS {name}" for name in keep]
+        results = []
+        for name, choice in choices.items():
+            known = f"{name}_known"
+            sums.append(f"count(evidence[{choice}]) AS {known}")
+            lengths = [known if each.divides_by_length else "n_copies" for each in weightings]
+            scores = {}
+            for label_no, label in enumerate(self._labels):
+                total = f"{name}_sum_{label_no}"
+                evidence = f"IF({_pick(counted, choice)}, evidence[{choice}][{label_no}], NULL)"
+                sums.append(f"sum({evidence}) AS {total}")
+                priors = [sql_double(each.log_priors[label_no]) for each in self._summaries]
+                pull = f"coalesce(try_divide({total}, {_pick(lengths, choice)}), 0)"
+                scores[label] = f"({_pick(priors, choice)} + {pull})"
+            fields = (
+                f"{known} div n_copies AS n_known",
+                *(f"{score} AS `score_{label}`" for label, score in scores.items()),
+                f"{best_label(scores)} AS sentiment",
+            )
+            results.append(f"struct({', '.join(fields)}) AS {name}")
+
+        exploded = occurrences(texts, keep, mark_first="is_first" in counted)
+        summed = self._evidence.join(exploded, "left").groupBy(*keys).agg(*map(F.expr, sums))
+        return summed.selectExpr(*keys, *keep, "n_copies", *results)

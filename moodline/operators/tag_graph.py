@@ -1,0 +1,97 @@
+"""The graph of tags that appear together, worked on without ever listing its pairs.
+
+A message with k tags links k * (k - 1) pairs. The graph is therefore kept as memberships of tags in
+distinct tag sets, of which that message adds only k.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from moodline.operators.lookup import Lookup
+from moodline.sources.scratch import materialize
+
+
+def tag_sets(scored: DataFrame) -> DataFrame:
+    """One row per `tag` of each distinct list of `tags`, with the set's id, size and messages."""
+    sets = scored.groupBy(F.sort_array("tags").alias("tags")).agg(
+        F.count("*").alias("n_messages"), F.expr("count_if(sentiment = 'positive') AS n_positive")
+    )
+    return materialize(
+        sets.withColumn("set_id", F.monotonically_increasing_id()).selectExpr(
+            "set_id", "size(tags) AS set_size", "n_messages", "n_positive", "explode(tags) AS tag"
+        )
+    )
+
+
+def tag_nodes(memberships: DataFrame) -> Lookup:
+    """Per `tag`: `base_polarity`, the `link_weight` to all its neighbours, `home_id` and `tag_no`.
+
+    A tag's home is its largest set. Tags with the same home get consecutive numbers.
+    """
+    nodes = memberships.groupBy("tag").agg(
+        F.expr("(sum(n_positive) + 1) / (sum(n_messages) + 2) AS base_polarity"),
+        F.expr("sum(n_messages * (set_size - 1)) AS link_weight"),
+        F.expr("max(struct(set_size, set_id)).set_id AS home_id"),
+    )
+    by_home = nodes.repartition("home_id").sortWithinPartitions("home_id")
+    return Lookup.measure(
+        materialize(by_home.withColumn("tag_no", F.monotonically_increasing_id())), "tag"
+    )
+
+
+def count_neighbours(links: DataFrame) -> DataFrame:
+    """The exact `n_neighbours` per `tag_no`, from memberships joined to their nodes.
+
+    The neighbours in a tag's home set are counted from that set's size. Its other sets are united
+    as bitmaps of 64 tags each, and the bits that the home set already covers are cleared.
+    """
+    bitmaps = links.groupBy("set_id", F.expr("tag_no div 64 AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(tag_no % 64))) AS bits")
+    )
+    elsewhere = (
+        links.where("set_id != home_id")
+        .join(bitmaps, "set_id")
+        .groupBy("tag_no", "home_id", "block")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    home_bitmaps = bitmaps.selectExpr("set_id AS home_id", "block", "bits AS home_bits")
+    further = elsewhere.join(home_bitmaps, ["home_id", "block"], "left").selectExpr(
+        "tag_no", "bit_count(bits & ~coalesce(home_bits, 0L)) AS n"
+    )
+    at_home = links.where("set_id = home_id").selectExpr("tag_no", "set_size - 1 AS n")
+    return at_home.unionByName(further).groupBy("tag_no").agg(F.sum("n").alias("n_neighbours"))
+
+
+def _spread_once(valued: DataFrame) -> DataFrame:
+    """A tag's neighbours in one set sum to the set's total less the tag's own value."""
+    others = F.sum("polarity").over(Window.partitionBy("set_id")) - F.col("polarity")
+    return (
+        valued.withColumn("pull", others * F.col("n_messages"))
+        .groupBy("tag_no", "base_polarity", "link_weight")
+        .agg(F.sum("pull").alias("pull"))
+        .selectExpr("tag_no", "(base_polarity + pull / link_weight) / 2 AS polarity")
+    )
+
+
+def propagate_polarity(scored: DataFrame, iterations: int = 10) -> DataFrame:
+    """Steady the polarity of tags, given messages with distinct `tags` and a `sentiment`.
+
+    In each iteration a tag takes half its own smoothed share of positive messages, and half the
+    mean of its neighbours, weighted by the messages they share.
+    """
+    memberships = tag_sets(scored)
+    nodes = tag_nodes(memberships)
+    links = materialize(nodes.join(memberships.where("set_size > 1")).drop("tag", "n_positive"))
+
+    values = nodes.table.selectExpr("tag_no", "base_polarity AS polarity")
+    for _ in range(iterations):
+        current = Lookup(values, "tag_no", nodes.n_rows, nodes.n_bytes)
+        values = materialize(_spread_once(current.join(links)))
+
+    linked = count_neighbours(links).join(values, "tag_no")
+    return nodes.table.join(linked, "tag_no", "left").selectExpr(
+        "tag",
+        "coalesce(n_neighbours, 0) AS n_neighbours",
+        "base_polarity",
+        "coalesce(polarity, base_polarity) AS polarity",
+    )

@@ -1,0 +1,134 @@
+"""Spherical k-means over sets of terms. The centres stay a table, so the vocabulary has no limit."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.operators.corpus import occurrences
+from moodline.operators.lookup import Lookup, table_bytes
+from moodline.operators.naive_bayes import sql_double
+from moodline.operators.ordering import top_per_group
+from moodline.sources.scratch import materialize_with_totals
+
+# A text moves only for a gain in cosine above this, so that it cannot swing between equal centres.
+_MIN_GAIN = 1e-7
+
+
+@dataclass(frozen=True)
+class Themes:
+    """`members` has each text's `cluster_id` and its `similarity` to that cluster's centre.
+
+    `centres` has per `term` a list `sums`: for each cluster, the sum of its members' vectors.
+    """
+
+    members: DataFrame
+    centres: DataFrame
+    sizes: list[int]
+
+    def leading_terms(self, k: int = 10) -> DataFrame:
+        """Each cluster's size, and the `k` terms that weigh most in its centre."""
+        weights = (
+            self.centres.select("term", F.posexplode("sums").alias("cluster_id", "total"))
+            .where("total > 0")
+            .withColumn("n_messages", F.lit(self.sizes).cast("array<bigint>")[F.col("cluster_id")])
+            .selectExpr("cluster_id", "n_messages", "term", "total / n_messages AS weight")
+        )
+        return top_per_group(weights, ["cluster_id"], [F.desc("weight"), "term"], k)
+
+
+def _sizes(column: str, k: int) -> str:
+    return f"array({', '.join(f'count_if({column} = {cluster})' for cluster in range(k))})"
+
+
+def _seed(texts: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
+    """Start with a cluster for each of the `k` commonest terms; other texts are dealt out evenly."""
+    uses = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = [row["term"] for row in uses.orderBy(F.desc("count"), "term").take(k)]
+    by_term = [F.when(F.array_contains("terms", term), no) for no, term in enumerate(commonest)]
+    cluster_id = F.coalesce(*reversed(by_term), F.pmod(F.hash("terms"), F.lit(k)))
+    seeded, totals = materialize_with_totals(
+        texts.withColumn("cluster_id", cluster_id), sizes=_sizes("cluster_id", k)
+    )
+    return seeded, totals["sizes"]
+
+
+def _fill_empty(members: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int]]:
+    """Give each empty cluster one vector of a cluster that has at least two different ones."""
+    sizes = list(sizes)
+    while 0 in sizes:
+        spans = members.groupBy("cluster_id").agg(
+            F.min("terms").alias("lowest"), F.max("terms").alias("highest")
+        )
+        donor = spans.where("lowest != highest").orderBy("cluster_id").first()
+        if donor is None:
+            break
+        moved = F.when(F.array_join("terms", "\n") == "\n".join(donor["highest"]), sizes.index(0))
+        members, totals = materialize_with_totals(
+            members.withColumn("cluster_id", F.coalesce(moved, "cluster_id")),
+            sizes=_sizes("cluster_id", len(sizes)),
+        )
+        sizes = totals["sizes"]
+    return members, sizes
+
+
+def _centres(members: DataFrame, k: int) -> tuple[Lookup, list[float]]:
+    """The sum of each cluster's unit vectors by term, and the length of each sum."""
+    sums = ", ".join(f"sum(IF(cluster_id = {cluster}, value, 0))" for cluster in range(k))
+    squares = ", ".join(f"coalesce(sum(pow(sums[{cluster}], 2)), 0)" for cluster in range(k))
+    table, totals = materialize_with_totals(
+        members.selectExpr("cluster_id", "1 / sqrt(size(terms)) AS value", "explode(terms) AS term")
+        .groupBy("term")
+        .agg(F.expr(f"array({sums}) AS sums")),
+        n_rows="count(*)",
+        text_bytes="coalesce(sum(octet_length(term)), 0)",
+        squares=f"array({squares})",
+    )
+    n_bytes = table_bytes(totals["n_rows"], totals["text_bytes"], k + 3)
+    return Lookup(table, "term", totals["n_rows"], n_bytes), [*map(math.sqrt, totals["squares"])]
+
+
+def _compare(members: DataFrame, centres: Lookup, lengths: list[float]) -> DataFrame:
+    """Add each text's `similarity` to its own centre, and the `best_id` it should move to."""
+    keys = [name for name in members.columns if name != "terms"]
+    cosines = ", ".join(
+        f"try_divide(sum(sums[{cluster}]), {sql_double(length)} * sqrt(count(*)))"
+        for cluster, length in enumerate(lengths)
+    )
+    close_to_best = f"transform(cosines, each -> each >= array_max(cosines) - {_MIN_GAIN / 2}D)"
+    return (
+        centres.join(occurrences(members, keep=["terms"]))
+        .groupBy(*keys)
+        .agg(F.expr("any_value(terms, true) AS terms"), F.expr(f"array({cosines}) AS cosines"))
+        .selectExpr(
+            *members.columns,
+            "least(cosines[cluster_id], 1D) AS similarity",
+            f"""IF(
+                array_max(cosines) > cosines[cluster_id] + {_MIN_GAIN}D,
+                int(array_position({close_to_best}, true)) - 1,
+                cluster_id
+            ) AS best_id""",
+        )
+    )
+
+
+def find_themes(texts: DataFrame, k: int = 8, unsettled_share: float = 0.04) -> Themes:
+    """Cluster materialized texts, each with a unique key and a sorted, non-empty set of `terms`.
+
+    Iterates until at most `unsettled_share` of the texts lie closer to another centre than to their
+    own. Every iteration raises the total similarity, so that point is always reached.
+    """
+    members, sizes = _seed(texts, k)
+    while True:
+        members, sizes = _fill_empty(members, sizes)
+        centres, lengths = _centres(members, k)
+        compared, totals = materialize_with_totals(
+            _compare(members, centres, lengths),
+            n_unsettled="count_if(best_id != cluster_id)",
+            sizes=_sizes("best_id", k),
+        )
+        if totals["n_unsettled"] <= unsettled_share * sum(sizes):
+            return Themes(compared.drop("terms", "best_id"), centres.table, sizes)
+        members = compared.select(*texts.columns, F.col("best_id").alias("cluster_id"))
+        sizes = totals["sizes"]

@@ -1,0 +1,149 @@
+"""Testing models on documents that they have not seen."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+from itertools import batched
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.functions.labels import LABELS, label_counts
+from moodline.operators.naive_bayes import Model, Recipe, sql_double, train_models
+from moodline.operators.ordering import running_totals
+from moodline.operators.scoring import Scorer
+from moodline.sources.scratch import materialize
+from moodline.sources.tables import empty_frame
+
+N_FOLDS = 5
+
+# More models than this in one pass make rows so wide that a further pass is cheaper.
+MODELS_PER_PASS = 16
+
+
+def cross_validate(
+    corpus: DataFrame, recipes: Sequence[Recipe] = (Recipe(),), n_folds: int = N_FOLDS
+) -> DataFrame:
+    """Score each document of a staged corpus with models trained on the other folds.
+
+    Adds `fold` and, for the i-th recipe, a struct `result_i` as from `Scorer.score_each`. The fold
+    follows from the numeric `doc_id`, so that copies of a document cannot vouch for each other.
+    """
+    folded = corpus.selectExpr("*", f"int(pmod(doc_id, {n_folds})) AS fold")
+    held_out = [
+        replace(recipe, subset=f"({recipe.subset}) AND fold != {fold}")
+        for recipe in recipes
+        for fold in range(n_folds)
+    ]
+    choices = {f"result_{i}": f"{i * n_folds} + fold" for i in range(len(recipes))}
+    return Scorer(*train_models(folded, held_out)).score_each(folded, choices)
+
+
+def train_before(corpus: DataFrame, days: Sequence[date]) -> list[Model]:
+    """For each day, the model of the documents in a staged corpus with an earlier `delivery_day`."""
+    recipes = [Recipe(subset=f"delivery_day < DATE '{day.isoformat()}'") for day in days]
+    return train_models(corpus.where(F.col("delivery_day") < max(days)), recipes)
+
+
+def score_by_day(texts: DataFrame, day: str, models: Mapping[date, Model]) -> DataFrame:
+    """Score the texts whose `day` has a model, and add that model's `n_train` and `n_kept_terms`."""
+    model_no = F.array_position(F.lit(list(models)), F.col(day)).cast("int") - 1
+    chosen = texts.withColumn("model_no", model_no).where("model_no >= 0")
+    n_train = ", ".join(f"{model.summary.n_docs}L" for model in models.values())
+    n_kept_terms = ", ".join(f"{model.summary.n_kept_terms}L" for model in models.values())
+    scored = Scorer(*models.values()).score(chosen, "model_no")
+    return scored.selectExpr(
+        "*",
+        f"array({n_train})[model_no] AS n_train",
+        f"array({n_kept_terms})[model_no] AS n_kept_terms",
+    )
+
+
+def validate_forward(corpus: DataFrame) -> DataFrame:
+    """Test the documents of each `delivery_day` of a staged corpus on a model of the days before."""
+    days = sorted(row[0] for row in corpus.select("delivery_day").distinct().collect())
+
+    def test(some_days: Sequence[date]) -> DataFrame:
+        models = dict(zip(some_days, train_before(corpus, some_days)))
+        return (
+            score_by_day(corpus, "delivery_day", models)
+            .groupBy("delivery_day", "n_train", "n_kept_terms")
+            .agg(F.expr("count(*) AS n_test"), F.expr("count_if(sentiment = label) AS n_correct"))
+        )
+
+    nothing = empty_frame(
+        corpus.sparkSession,
+        "delivery_day date, n_train bigint, n_kept_terms bigint, n_test bigint, n_correct bigint",
+    )
+    return reduce(DataFrame.unionByName, map(test, batched(days[1:], MODELS_PER_PASS)), nothing)
+
+
+def classification_report(scored: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Precision, recall and F1 per label, and the accuracy, from true `label` and `sentiment`."""
+    counts = ", ".join(
+        f"""struct(
+            '{label}' AS label,
+            count_if(label = '{label}') AS n_actual,
+            count_if(sentiment = '{label}') AS n_predicted,
+            count_if(label = '{label}' AND sentiment = label) AS n_correct
+        )"""
+        for label in labels
+    )
+    return (
+        scored.selectExpr(
+            f"array({counts}) AS counts",
+            "try_divide(count_if(sentiment = label), count(*)) AS accuracy",
+        )
+        .selectExpr("inline(counts)", "accuracy")
+        .selectExpr(
+            "label",
+            "n_actual",
+            "n_predicted",
+            "n_correct",
+            "try_divide(n_correct, n_predicted) AS precision_rate",
+            "try_divide(n_correct, n_actual) AS recall_rate",
+            "try_divide(2 * n_correct, n_actual + n_predicted) AS f1",
+            "accuracy",
+        )
+    )
+
+
+def _margins(scored: DataFrame) -> DataFrame:
+    margins = scored.selectExpr("label", "score_positive - score_negative AS margin")
+    return margins.where("margin IS NOT NULL")
+
+
+def roc_points(scored: DataFrame, steps_per_unit: int = 100) -> DataFrame:
+    """True and false positive rates at each step of the score margin, and the area under them."""
+    step = F.floor(F.col("margin") * steps_per_unit).alias("threshold_step")
+    steps = materialize(_margins(scored).groupBy(step).agg(*label_counts("label")))
+    points, ends = running_totals(
+        steps, F.desc("threshold_step"), n_true_positive="n_positive", n_false_positive="n_negative"
+    )
+    positives, negatives = ends["n_true_positive"], ends["n_false_positive"]
+    won_pairs = points.selectExpr("sum(n_negative * (n_true_positive - n_positive / 2))").first()[0]
+    area = won_pairs / (positives * negatives) if positives and negatives else None
+    return points.selectExpr(
+        "threshold_step",
+        "n_true_positive",
+        "n_false_positive",
+        f"try_divide(n_true_positive, {positives}) AS true_positive_rate",
+        f"try_divide(n_false_positive, {negatives}) AS false_positive_rate",
+        f"{sql_double(area)} AS auc",
+    )
+
+
+def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per bin of the stated probability of `positive`, how often it really is the label."""
+    bin_no = F.expr(f"int(least(floor({n_bins} * probability), {n_bins - 1})) AS bin_no")
+    return (
+        _margins(scored)
+        .withColumn("probability", F.expr("1 / (1 + exp(-margin))"))
+        .groupBy(bin_no)
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.avg("probability").alias("mean_probability"),
+            F.expr("count_if(label = 'positive') / count(*) AS positive_share"),
+        )
+    )

@@ -1,0 +1,93 @@
+"""Small file operations on any file system that the cluster is set up for."""
+
+import json
+import uuid
+from itertools import groupby
+
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._file_system.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def n_bytes(self) -> int:
+        """The size of the file, or of all files under the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def numbered_folders(self, name: str) -> list[int]:
+        """The numbers N of the folders `name=N` in this one, ascending."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for prefix, _, number in names if prefix == name)
+
+    def read_json(self) -> dict:
+        stream = self._file_system.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict) -> None:
+        """Create the file; it must not exist yet."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+
+    def rename(self, target: "Location") -> None:
+        """Move to a place that must still be free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
+
+
+def safe_file_name(name: Column | str) -> Column:
+    """Percent-encode a name so that it stays inside its folder and Spark does not hide it."""
+    visible = F.regexp_replace(F.url_encode(name), r"\A\.", "%2E")
+    return F.regexp_replace(visible, r"\A_", "%5F")
+
+
+def write_named_files(pieces: DataFrame, folder: str) -> None:
+    """Write files with names of their own from the executors, which Spark's writers cannot do.
+
+    `pieces` has a relative `path` and its `content`. The pieces of one file must be consecutive
+    rows of one partition. A file is written under a hidden name and then moved into place, so
+    readers never see half of it and a repeated task leaves the same result.
+    """
+    target = Location(pieces.sparkSession, folder)
+    target.make_folder()
+    address = target.path.replace("s3a://", "s3://", 1).removeprefix("file:")
+
+    def write(batches):
+        file_system, root = pyarrow.fs.FileSystem.from_uri(address)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, file_rows in groupby(rows, key=lambda row: row["path"]):
+            parent = f"{root}/{path}".rpartition("/")[0]
+            pending = f"{parent}/.{uuid.uuid4().hex}.pending"
+            file_system.create_dir(parent)
+            with file_system.open_output_stream(pending, buffer_size=1 << 16) as stream:
+                for row in file_rows:
+                    stream.write(row["content"])
+            file_system.move(pending, f"{root}/{path}")
+        yield from ()
+
+    encoded = pieces.select("path", F.col("content").cast("binary"))
+    encoded.mapInArrow(write, "path string").write.format("noop").mode("append").save()

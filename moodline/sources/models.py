@@ -1,0 +1,38 @@
+"""Saved models. Each save is a new version, so readers of an earlier one are not disturbed."""
+
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from moodline.operators.naive_bayes import Model, Recipe, Summary
+from moodline.operators.ordering import number_rows
+from moodline.sources.tables import Version, Versions
+
+
+def write_model(model: Model, draft: Version, term_ids: bool = False) -> None:
+    """Store the table of terms, and note the label dictionary, the priors and the sizes.
+
+    `term_ids` also numbers the terms in code-point order. Scoring does not need that sort.
+    """
+    draft.write(number_rows(model.terms, "term", "term_id") if term_ids else model.terms, "terms")
+    draft.notes.update(summary=asdict(model.summary), log_priors=model.summary.log_priors)
+
+
+def read_model(version: Version) -> Model:
+    """The model that `write_model` stored."""
+    terms, fields = version.read("terms"), version.notes["summary"]
+    summary = Summary(**{**fields, "recipe": Recipe(**fields["recipe"])})
+    parameters = F.struct(*(name for name in terms.columns if name != "term"))
+    return Model(summary, terms.select("term", parameters.alias("parameters")), "parameters")
+
+
+def save_model(model: Model, location: str, term_ids: bool = False) -> None:
+    """Publish the model as the next version of a location."""
+    with Versions(model.table.sparkSession, location).publish() as draft:
+        write_model(model, draft, term_ids)
+
+
+def load_model(spark: SparkSession, location: str, version: int | None = None) -> Model:
+    """Load a saved model, by default its current version."""
+    return read_model(Versions(spark, location).get(version))

@@ -1,0 +1,81 @@
+"""Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
+
+Writing a table there cuts its lineage, lets several steps read it, and outlives any executor.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from moodline.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class _ScratchFolder(Location):
+    """A new folder with a random name. These are the only paths that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/moodline-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+
+_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder that lasts until the application, or the enclosing `scratch_scope`, ends."""
+    folder = _ScratchFolder(spark)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so endless jobs do not pile them up."""
+    made: list[_ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and return a scan of the stored rows."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and evaluate SQL aggregates over all rows in the same pass."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items())
+    return materialize(frame.observe(observation, *aggregates)), observation.get

@@ -1,0 +1,271 @@
+"""Output folders that change all at once or not at all.
+
+A job writes under `_pending` and renames the finished folder into place. Nothing is overwritten: a
+failed run leaves the earlier result readable, and a merge can read the version that it replaces.
+Each location has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from moodline.functions.clock import DAY, HOUR, period_no
+from moodline.session import concurrently
+from moodline.sources.files import Location
+
+Combine = Callable[[DataFrame], DataFrame]
+
+_NOTES_FILE = "_notes.json"
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows, which the optimizer removes from unions and joins."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in fields)
+    return spark.range(1).select(*columns).where(F.lit(False))
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame's rows for the length of a block that runs several actions on them."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def _pending_folder(parent: Location) -> Location:
+    return parent / f"_pending/{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A folder of Parquet tables, with notes that describe them."""
+
+    number: int
+    folder: Location
+    notes: dict = field(default_factory=dict)
+
+    def write(self, frame: DataFrame, name: str = "rows") -> None:
+        frame.write.parquet(f"{self.folder.path}/{name}")
+        self.notes.setdefault("schemas", {})[name] = frame.schema.jsonValue()
+
+    def read(self, name: str = "rows") -> DataFrame:
+        schema = StructType.fromJson(self.notes["schemas"][name])
+        return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/{name}")
+
+
+class Versions:
+    """The folders `version=1`, `version=2` and so on of one location. The last one is current."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = Location(spark, location)
+
+    def numbers(self) -> list[int]:
+        return self.location.numbered_folders("version")
+
+    def get(self, number: int | None = None) -> Version:
+        """The version with this number, by default the current one."""
+        number = number or max(self.numbers(), default=None)
+        if number is None:
+            raise FileNotFoundError(f"nothing is published at {self.location.path}")
+        folder = self.location / f"version={number}"
+        return Version(number, folder, (folder / _NOTES_FILE).read_json())
+
+    def current(self) -> Version | None:
+        numbers = self.numbers()
+        return self.get(numbers[-1]) if numbers else None
+
+    @contextmanager
+    def publish(self, **notes: object) -> Iterator[Version]:
+        """Hand out a draft to write to. It becomes current if the block ends without an error."""
+        draft = Version(max(self.numbers(), default=0) + 1, _pending_folder(self.location), notes)
+        yield draft
+        (draft.folder / _NOTES_FILE).write_json(draft.notes)
+        draft.folder.rename(self.location / f"version={draft.number}")
+
+
+def publish_table(frame: DataFrame, location: str) -> None:
+    """Replace the table at a location."""
+    with Versions(frame.sparkSession, location).publish() as draft:
+        draft.write(frame)
+
+
+def publish_tables(frames: Mapping[str, DataFrame]) -> None:
+    """Replace the tables at several locations, side by side."""
+    actions = [partial(publish_table, frame, location) for location, frame in frames.items()]
+    concurrently(next(iter(frames.values())).sparkSession, *actions)
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table written by `publish_table` or `PeriodTable`."""
+    version = Versions(spark, location).get()
+    if "periods" in version.notes:
+        return _read_periods(Location(spark, location), version.notes)
+    return version.read()
+
+
+@dataclass(frozen=True)
+class Periods:
+    """How a table is divided into folders by one of its timestamp columns."""
+
+    name: str
+    time: str
+    seconds: int
+
+    @classmethod
+    def hours(cls, time: str) -> "Periods":
+        return cls("epoch_hour", time, HOUR)
+
+    @classmethod
+    def days(cls, time: str) -> "Periods":
+        return cls("epoch_day", time, DAY)
+
+    def column(self) -> Column:
+        return period_no(self.time, self.seconds).alias(self.name)
+
+    def touched_by(self, frame: DataFrame) -> set[int]:
+        """The periods that hold rows. Their number grows with the calendar, not with the rows."""
+        return {row[0] for row in frame.select(self.column()).distinct().collect()}
+
+    def write(self, frame: DataFrame, folder: Location) -> list[int]:
+        """Write one sub-folder per period and return the periods written."""
+        frame.select("*", self.column()).write.partitionBy(self.name).parquet(folder.path)
+        return folder.numbered_folders(self.name)
+
+
+def _read_periods(location: Location, notes: dict, only: Container[int] | None = None) -> DataFrame:
+    schema = StructType.fromJson(notes["schema"])
+    paths = [
+        f"{location.path}/{folder}"
+        for period, folder in notes["periods"].items()
+        if only is None or int(period) in only
+    ]
+    spark = location.spark
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+
+
+class PeriodTable:
+    """A table divided by hour or day, of which a new version rewrites only some periods.
+
+    A version's notes say in which folder each period currently lies.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, periods: Periods):
+        self.periods = periods
+        self._schema = StructType.fromDDL(schema)
+        self._versions = Versions(spark, location)
+        current = self._versions.current()
+        blank = {"schema": self._schema.jsonValue(), "periods": {}}
+        self._notes = current.notes if current else blank
+
+    def read(self, only: Container[int] | None = None) -> DataFrame:
+        return _read_periods(self._versions.location, self._notes, only)
+
+    def replace(self, frame: DataFrame, emptied: Container[int] = (), **notes: object) -> None:
+        """Replace the periods in which `frame` has rows.
+
+        Periods in `emptied` lose their old rows even if `frame` brings no new ones.
+        """
+        folders = self._notes["periods"].items()
+        kept = {period: folder for period, folder in folders if int(period) not in emptied}
+        with self._versions.publish(schema=self._schema.jsonValue(), **notes) as draft:
+            written = self.periods.write(frame.select(*self._schema.names), draft.folder / "rows")
+            prefix = f"version={draft.number}/rows/{self.periods.name}"
+            draft.notes["periods"] = kept | {str(n): f"{prefix}={n}" for n in written}
+        self._notes = draft.notes
+
+    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+        """Upsert rows: `combine` reduces them together with the stored rows of their periods.
+
+        Where merging twice would count twice, pass the `batch_id`; a replay is then skipped.
+        """
+        if batch_id is not None and batch_id <= self._notes.get("batch_id", -1):
+            return
+        if not self._notes["periods"]:
+            self.replace(combine(updates), batch_id=batch_id)
+            return
+        with cached(updates):
+            stored = self.read(self.periods.touched_by(updates))
+            self.replace(combine(updates.unionByName(stored)), batch_id=batch_id)
+
+    def last_replaced(self) -> set[int]:
+        """The periods that the current version wrote."""
+        prefix = f"version={max(self._versions.numbers(), default=0)}/"
+        folders = self._notes["periods"].items()
+        return {int(period) for period, folder in folders if folder.startswith(prefix)}
+
+
+def merge_into_table(updates: DataFrame, location: str, combine: Combine, batch_id: int) -> None:
+    """Upsert a micro-batch into an undivided table, unless it was merged before."""
+    versions = Versions(updates.sparkSession, location)
+    current = versions.current()
+    if current and batch_id <= current.notes["batch_id"]:
+        return
+    with versions.publish(batch_id=batch_id) as draft:
+        draft.write(combine(updates.unionByName(current.read()) if current else updates))
+
+
+class BatchLog:
+    """A table that grows by one folder per micro-batch; a replayed batch adds nothing.
+
+    It is plain partitioned Parquet, `[period=P/]batch_id=N/`, and can be read as a stream.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, periods: Periods | None = None
+    ):
+        self._location = Location(spark, location)
+        self._location.make_folder()
+        self._schema = StructType.fromDDL(schema)
+        self._periods = periods
+
+    def append(self, frame: DataFrame, batch_id: int) -> None:
+        pending = _pending_folder(self._location)
+        rows = frame.select(*self._schema.names)
+        if self._periods:
+            folders = [f"{self._periods.name}={n}" for n in self._periods.write(rows, pending)]
+        else:
+            rows.write.parquet(pending.path)
+            folders = ["."]
+        for folder in folders:
+            target = self._location / f"{folder}/batch_id={batch_id}"
+            if not target.exists():
+                (pending / folder).rename(target)
+
+    def append_new(self, frame: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
+        """Append the rows whose keys the log does not hold yet.
+
+        Rows with equal keys must lie in the same period. Only the batch's own periods are
+        searched, so a repeat is recognised however late it comes, and no state is held.
+        """
+        stored = set(self._location.numbered_folders(self._periods.name))
+        if not stored:
+            self.append(frame, batch_id)
+            return
+        with cached(frame):
+            shared = stored & self._periods.touched_by(frame)
+            paths = [f"{self._location.path}/{self._periods.name}={n}" for n in shared]
+            new = frame.join(self._scan(*paths), list(keys), "left_anti") if paths else frame
+            self.append(new, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._location.path)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added to a log without periods."""
+        return self._scan(f"{self._location.path}/batch_id={batch_id}")
+
+    def read_stream(self) -> DataFrame:
+        reader = self._location.spark.readStream.schema(self._schema)
+        return reader.parquet(self._location.path, recursiveFileLookup=True)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self._location.spark.read.schema(self._schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
