@@ -204,23 +204,24 @@ def train_models(
     adds a few columns to both, and no rows.
     """
     members, dfs, lengths, sums = map(_Columns, ("member", "frequency", "length", "sum"))
-    kept, layouts = [], []
+    layouts = []
     for recipe in recipes:
         weighting = WEIGHTINGS[recipe.weighting]
         member = members[f"({recipe.subset})"]
         df = dfs[f"count_if({member})"]
-        kept.append(f"{df} >= {recipe.min_df}")
         tf = "1D" if weighting.counts_repeats else "IF(is_first, 1D, 0D)"
         if weighting.divides_by_length:
-            tf = f"try_divide({tf}, {lengths[f'count_if({kept[-1]})']})"
+            length = lengths[f"count_if({df} >= {recipe.min_df})"]
+            tf = f"try_divide({tf}, {length})"
         tf_sums = [sums[f"sum(IF({member} AND label = '{label}', {tf}, 0))"] for label in labels]
         layouts.append((recipe, member, df, tf_sums))
 
     documents = corpus.select("doc_key", "doc_id", "label", "terms", *members.definitions())
+    lowest_cutoff = min(recipe.min_df for recipe in recipes)
     label_docs, (frequencies, usable) = concurrently(
         corpus.sparkSession,
         lambda: _count_labels(documents, members.values(), labels),
-        lambda: _count_frequencies(documents, members.values(), dfs, " OR ".join(dict.fromkeys(kept))),
+        lambda: _count_frequencies(documents, members.values(), dfs, lowest_cutoff),
     )
     per_document = (
         usable.join(occurrences(documents))
@@ -247,9 +248,10 @@ def _count_labels(documents: DataFrame, members: Sequence[str], labels: Sequence
 
 
 def _count_frequencies(
-    documents: DataFrame, members: Sequence[str], dfs: _Columns, usable: str
+    documents: DataFrame, members: Sequence[str], dfs: _Columns, min_df: int
 ) -> tuple[DataFrame, Lookup]:
-    """The document frequencies of all terms, and a lookup of the terms that some recipe keeps."""
+    """The document frequencies of all terms, and a lookup of those with one of `min_df` or more."""
+    usable = f"greatest({', '.join(dfs.values())}, 0) >= {min_df}"
     frequencies, size = materialize_with_totals(
         documents.select("doc_id", *members, F.explode("terms").alias("term"))
         .groupBy("term", "doc_id")

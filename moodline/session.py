@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_lock = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or get the session. Master, memory and folders are left to `spark-submit`."""
@@ -26,16 +29,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one session setting for the length of a `with` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+    """Change one session setting for the length of a short `with` block."""
+    with _settings_lock:
+        previous = spark.conf.get(name, None)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

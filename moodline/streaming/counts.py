@@ -66,7 +66,7 @@ def count_by_arrival(
     classifier.start(records, store)
     counts = windows.count(forget_after(tallies.read_stream(), "slot", retention))
     runner.start_windowed(
-        count=each_batch(counts, lambda changed, _: _save_and_show(changed, snapshots, echo))
+        "count", each_batch(counts, lambda changed, _: _save_and_show(changed, snapshots, echo))
     )
 
 
@@ -115,9 +115,10 @@ def count_by_posting_time(
     schema = "window_end timestamp, n_positive bigint, n_negative bigint"
     table = PeriodTable(runner.spark, location, schema, Periods.days("window_end"))
     off_time = judged.where("reason IS NOT NULL").writeStream.format("parquet")
-    runner.start(set_aside=off_time.option("path", side_table))
     counts = windows.count(forget_after(tallies, "slot", retention))
-    runner.start_windowed(count=store_windows(counts, table))
+    runner.start_windowed(
+        "count", store_windows(counts, table), set_aside=off_time.option("path", side_table)
+    )
     return table
 
 

@@ -45,5 +45,5 @@ def monitor_feed(
         .agg(F.count("*").alias("n_lines"), *by_outcome)
         .selectExpr("window.start AS minute_start", *counts)
     )
-    runner.start_windowed(monitor=store_windows(minutes, table))
+    runner.start_windowed("monitor", store_windows(minutes, table))
     return table

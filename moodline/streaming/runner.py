@@ -39,28 +39,31 @@ class Runner:
 
     def start(self, **writers: DataStreamWriter) -> None:
         """Start writers that do not depend on each other."""
-        trigger = {"processingTime": BATCH_INTERVAL} if self.live else {"availableNow": True}
-        try:
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-                self.queries.append(writer.trigger(**trigger).start())
-            if not self.live:
-                self.wait()
-        except BaseException:
-            self.stop()
-            raise
+        for name, writer in writers.items():
+            self._launch(name, writer)
+        if not self.live:
+            self.wait()
 
-    def start_windowed(self, **writers: DataStreamWriter) -> None:
-        """Start window aggregations, which report each window whenever it changes."""
-        updating = {name: writer.outputMode("update") for name, writer in writers.items()}
+    def start_windowed(self, name: str, writer: DataStreamWriter, **others: DataStreamWriter) -> None:
+        """Start a window aggregation, which reports a window whenever it changes, and `others`."""
         with temporary_setting(self.spark, "spark.sql.shuffle.partitions", WINDOW_STATE_PARTITIONS):
-            self.start(**updating)
+            self._launch(name, writer.outputMode("update"))
+        self.start(**others)
+
+    def _launch(self, name: str, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": BATCH_INTERVAL} if self.live else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
+        self.queries.append(writer.trigger(**trigger).start())
 
     def wait(self) -> None:
-        """Block until all queries have ended; raises as soon as one of them fails."""
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
         running = self.queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        except BaseException:
+            self.stop()
+            raise
 
     def stop(self) -> None:
         for query in self.queries:
