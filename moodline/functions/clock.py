@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+MICROS_PER_SECOND = 1_000_000
 
-MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+# The month names that the status feed uses.
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _CALENDAR_TIME = (
     rf"\A(?!0000)[0-9]{{4}} (?:{'|'.join(MONTHS)}) [0-9]{{1,2}} "
@@ -15,21 +17,26 @@ _CALENDAR_TIME = (
 )
 
 
-def period_no(time: str, seconds: int) -> Column:
-    """The number of whole periods of this length between the epoch and the named column."""
-    return F.expr(f"(unix_seconds({time}) - pmod(unix_seconds({time}), {seconds})) div {seconds}")
+def period_no(time: Column | str, seconds: int) -> Column:
+    """The number of whole periods of this length between the epoch and the time."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: str, seconds: int) -> Column:
-    """The named column cut down to a multiple of `seconds` since the epoch."""
+def period_start(time: Column | str, seconds: int) -> Column:
+    """The time cut down to a multiple of `seconds` since the epoch."""
     return F.timestamp_seconds(period_no(time, seconds) * seconds)
 
 
-def utc_day(time: str) -> Column:
-    """The UTC date of the named column."""
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of the time."""
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from `start` to `end`; negative if `end` is the earlier."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def calendar_time(year: Column, month: Column, day: Column, time: Column) -> Column:
     """The UTC instant of texts like 2023, Dec, 31 and 22:00:01; null if there is no such time."""
     text = F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in (year, month, day, time)))

@@ -1,6 +1,6 @@
 """Sentiment labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,20 +12,31 @@ POSITIVE = "positive"
 # A label's position is its id, and the earlier label wins a tie.
 LABELS = (NEGATIVE, POSITIVE)
 
+# Scores this close, relative to their size, are a tie: they differ only by the order of additions.
+TIE_TOLERANCE = 1e-12
+
 
 def allowed_topics(topics: Column | str, labels: Sequence[str] = LABELS) -> Column:
     """The topics that are exactly one of `labels`, without repeats, in order of appearance."""
     return F.array_intersect(F.coalesce(topics, F.array()), F.lit(list(labels)))
 
 
-def label_id(label: str, labels: Sequence[str] = LABELS) -> Column:
+def label_id(label: str = "label", labels: Sequence[str] = LABELS) -> Column:
     """The id of the label in the named column."""
     return (F.array_position(F.lit(list(labels)), F.col(label)) - 1).cast("int")
 
 
-def label_counts(label: str = "sentiment", weight: str = "1") -> list[Column]:
-    """The aggregates `n_positive` and `n_negative`, each row counting `weight` times."""
+def best_label(scores: Mapping[str, Column]) -> Column:
+    """The label with the highest score; the first on a tie, null if none has a score."""
+    best = F.greatest(*scores.values())
+    bar = best - F.abs(best) * TIE_TOLERANCE
+    return F.coalesce(*(F.when(score >= bar, label) for label, score in scores.items()))
+
+
+def label_counts(label: str = "sentiment", weight: str | None = None) -> list[Column]:
+    """The aggregates `n_positive` and `n_negative`: rows, or sums of the column `weight`."""
+    amount = F.col(weight) if weight else F.lit(1)
     return [
-        F.expr(f"sum(IF({label} = '{name}', {weight}, 0)) AS n_{name}")
+        F.sum(F.when(F.col(label) == name, amount).otherwise(0)).alias(f"n_{name}")
         for name in (POSITIVE, NEGATIVE)
     ]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRING_MARK = "s"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,22 +36,21 @@ def json_strings(line: Column | str, names: Sequence[str]) -> Column:
     A field that is missing or not a string is null. Of a repeated name, the last one counts.
 
     `from_json` alone would turn `5` into the text "5" and overlook anything after the first value.
-    So each string of the line, field names too, gets the prefix "s", which no other value starts
-    with, and the line is followed by an `end` item that it can no longer imitate.
+    So each string of the line, field names too, gets a prefix that no other value starts with, and
+    the line is followed by an `end` item, which it can then no longer imitate.
     """
-    marked = F.regexp_replace(line, _JSON_STRING, '"s$1')
+    marked = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
-    fields = ", ".join(f"s{name}: string" for name in names)
+    fields = ", ".join(f"{_STRING_MARK}{name}: string" for name in names)
     schema = f"items array<struct<{fields}, end: boolean>>, corrupt string"
 
+    def unmarked(value: Column) -> Column:
+        return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+
     def unwrap(parsed: Column) -> Column:
         item, after = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        values = ((name, item[f"s{name}"]) for name in names)
-        strings = (
-            F.when(value.startswith("s"), F.substr(value, F.lit(2))).alias(name)
-            for name, value in values
-        )
-        complete = parsed["corrupt"].isNull() & item.isNotNull() & after["end"]
-        return F.when(complete, F.struct(*strings))
+        is_complete = parsed["corrupt"].isNull() & item.isNotNull() & after["end"]
+        strings = (unmarked(item[_STRING_MARK + name]).alias(name) for name in names)
+        return F.when(is_complete, F.struct(*strings))
 
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]

@@ -1,12 +1,15 @@
 """Porter's stemmer (1980) as a short chain of regular-expression replacements.
 
 All words of a text are stemmed together, inside one blank-separated string, so stemming is a plain
-projection: no shuffle, no Python worker, and it stays in generated code. The string is reversed
-first. A suffix then follows a blank directly, and each condition on the stem is a look-ahead.
+projection without a shuffle or a Python worker. The string is reversed first: "hopeful cats"
+becomes " stac lufepoh ". A suffix then follows a blank directly, and each condition on the stem is
+a look-ahead, which unlike a look-behind may have any length.
 
 The input is lower case, which leaves capital letters free to serve as marks.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -47,8 +50,11 @@ DERIVING_SUFFIXES = {
     "ful": "",
     "ness": "",
 }
-FINAL_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
+FINAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""
+)
 
+# Marks for a "y" that is a consonant, and for a word that is too short to be stemmed.
 _CONSONANT_Y = "Y"
 _SHORT_WORD = "X"
 
@@ -63,20 +69,30 @@ _DOUBLED = f"(?:([^aeiouylsz ])(?=\\1)|{_CONSONANT_Y}(?=y))"
 _ED_OR_ING = f"(?:de(?!e)|gni)(?={_HAS_VOWEL})"
 
 
-def _endings(rules: dict[str, str], condition: str = "", replaced_by: str = "") -> str:
-    """Match, reversed, the letters that `rules` cut off in order to append `replaced_by`.
+def _any_of(patterns: Iterable[str]) -> str:
+    """Alternatives grouped by their first letter, so that a word rules most of them out at once."""
+    rests = defaultdict(list)
+    for pattern in patterns:
+        rests[pattern[0]].append(pattern[1:])
+    groups = (f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items())
+    return f"(?:{'|'.join(groups)})"
+
+
+def _endings(rules: Mapping[str, str], condition: str = "", appending: str = "") -> str:
+    """Match, reversed, the letters cut off by those `rules` that then append the given ones.
 
-    Only the longest suffix of a word is tried, even if its stem then fails the condition.
+    The rule from "ational" to "ate" cuts off "ional" and appends "e". Only the longest suffix of a
+    word is tried, even if its stem then fails the `condition`.
     """
-    alternatives = []
+    patterns = []
     for suffix, result in rules.items():
         kept = commonprefix([suffix, result])
-        if suffix == result or result[len(kept) :] != replaced_by:
-            continue
-        longer = [other[: -len(suffix)] for other in rules if other[1:].endswith(suffix)]
-        guards = "".join(f"(?!{letters[::-1]})" for letters in longer)
-        alternatives.append(f"{suffix[len(kept) :][::-1]}(?={kept[::-1]}{guards}{condition})")
-    return f"(?:{'|'.join(alternatives)})"
+        cut = suffix.removeprefix(kept)
+        if cut and result.removeprefix(kept) == appending:
+            longer = (other.removesuffix(suffix) for other in rules if other[1:].endswith(suffix))
+            is_longest = "".join(f"(?!{letters[::-1]})" for letters in longer)
+            patterns.append(f"{cut[::-1]}(?={kept[::-1]}{is_longest}{condition})")
+    return _any_of(patterns)
 
 
 def _in_turn(*deletions: str) -> str:
@@ -87,18 +103,22 @@ def _in_turn(*deletions: str) -> str:
 # (reversed ending, new ending). Within a step the rewrites that append a letter come first: they
 # leave a final "e", which no other rule of that step matches, so a step changes a word only once.
 _REWRITES = (
+    # Step 1a: ponies becomes poni.
     (_endings(PLURALS), ""),
+    # Step 1b: filing becomes file, agreed agree, and hopping hop.
     (f"{_ED_OR_ING}(?=ta|lb|zi|{_SHORT_SYLLABLE})", "e"),
     (f"(?:d(?=ee{_MEASURE_ABOVE_0})|{_ED_OR_ING}{_DOUBLED}?)", ""),
+    # Step 1c: happy becomes happi.
     (f"[y{_CONSONANT_Y}](?={_HAS_VOWEL})", "i"),
+    # Step 2, where it appends: sensibiliti becomes sensible, and relational relate.
     (_endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0, "le"), "le"),
     (_endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0, "e"), "e"),
+    # The rest of step 2, and steps 3, 4, 5a and 5b, only delete: hopefulness becomes hope.
     (
         _in_turn(
             _endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0),
             _endings(DERIVING_SUFFIXES, _MEASURE_ABOVE_0),
-            _endings(dict.fromkeys(FINAL_SUFFIXES, ""), _MEASURE_ABOVE_1)
-            + f"|noi(?=[st])(?={_MEASURE_ABOVE_1})",
+            f"{_endings(FINAL_SUFFIXES, _MEASURE_ABOVE_1)}|noi(?=[st])(?={_MEASURE_ABOVE_1})",
             f"e(?={_MEASURE_ABOVE_0})(?!{_SHORT_SYLLABLE})",
             f"l(?=l)(?={_MEASURE_ABOVE_1})",
         ),
@@ -107,13 +127,15 @@ _REWRITES = (
 )
 
 
-def stem_words(words: Column) -> Column:
+def stem_words(words: Column | str) -> Column:
     """Stem each word of a string of lower-case words separated by blanks.
 
     Words of one or two characters stay as they are. Characters outside a-z count as consonants.
     """
     text = F.concat(F.lit(" "), words, F.lit(" "))
-    text = F.reverse(F.regexp_replace(text, "([ aeiouy])y", f"$1{_CONSONANT_Y}"))
+    # A "y" is a consonant at the start of a word or after a vowel; one just marked is no vowel.
+    text = F.reverse(F.regexp_replace(text, r"y(?<=[ aeiouy]y)(?<!\Gy)", _CONSONANT_Y))
+    # Only the rules for a final "s" or "y" could change a short word.
     text = F.regexp_replace(text, f" (?=[s{_CONSONANT_Y}][^ ]? )", f" {_SHORT_WORD}")
     for ending, replacement in _REWRITES:
         text = F.regexp_replace(text, f" {ending}", f" {replacement[::-1]}")

@@ -1,7 +1,6 @@
 """English text analysis: from a text to the terms that training and scoring both use."""
 
-import re
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +13,12 @@ STOP_WORDS = tuple(
     "there these they this to was will with".split()
 )
 NEGATIONS = ("no", "not")
+POSSESSIVES = ("'s", "’s")
 MAX_WORD_LENGTH = 255
 DIGIT_OR_DOT = "[0-9.]"
-N_SLOTS = 1 << 30
 
 _LETTERS = r"\p{L}\p{N}_"
 _WORD = f"[{_LETTERS}]++(?:[.'’][{_LETTERS}]++)*+"
-_POSSESSIVE = "['’]s"
-_OVERLONG = f"[^ ]{{{MAX_WORD_LENGTH + 1},}}+"
 
 
 def fold_case(text: Column | str) -> Column:
@@ -32,17 +29,7 @@ def fold_case(text: Column | str) -> Column:
 
 def strip_possessives(words: Column | str) -> Column:
     """Remove one final 's from each of the blank-separated, lower-case words."""
-    return F.regexp_replace(words, f"{_POSSESSIVE}(?![^ ])", "")
-
-
-def _words_except(text: Column | str, *unwanted: str) -> Column:
-    """The words of a text that match none of the patterns, separated by blanks."""
-    found = F.concat_ws(" ", F.lit(""), F.regexp_extract_all(text, F.lit(_WORD), 0))
-    return F.ltrim(F.regexp_replace(found, f" (?:{'|'.join(unwanted)})(?![^ ])", ""))
-
-
-def _as_list(words: Column) -> Column:
-    return F.array_remove(F.split(words, " "), "")
+    return F.regexp_replace(words, "['’]s(?![^ ])", "")
 
 
 def words(text: Column | str) -> Column:
@@ -50,47 +37,71 @@ def words(text: Column | str) -> Column:
 
     A word is a run of letters, numbers and underscores. A single dot or apostrophe joins two runs.
     """
-    return _as_list(_words_except(text, _OVERLONG))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return F.filter(found, lambda word: F.length(word) <= MAX_WORD_LENGTH)
 
 
 def tags(text: Column | str, signs: str = "#@") -> Column:
-    """The distinct #hashtags and @names of a text, lower-cased. A sign inside a word starts none."""
+    """The distinct #hashtags and @names of a text, lower-cased. A sign in a word starts none."""
     tag = f"(?:^|[^{_LETTERS}])([{signs}][{_LETTERS}]++)"
     return F.array_distinct(F.regexp_extract_all(fold_case(text), F.lit(tag), 1))
 
 
 def phrases(terms: Column | str) -> Column:
     """Every two neighbouring terms, joined by a blank."""
-    text = F.concat_ws(" ", F.lit(""), terms)
-    return F.regexp_extract_all(text, F.lit(" (?=([^ ]++ [^ ]++))"), 1)
+    n_pairs = F.greatest(F.size(terms) - 1, F.lit(0))
+    firsts, seconds = F.slice(terms, 1, n_pairs), F.slice(terms, 2, n_pairs)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
 
 
-def english_terms(
-    text: Column | str, stop_words: Sequence[str] = STOP_WORDS, stem: bool = True
-) -> Column:
-    """The terms of a text in order, repeats kept; an empty list for null.
+@dataclass(frozen=True)
+class Analyzer:
+    """Turns a text into its list of terms, in order and with repeats; null gives an empty list.
 
     Words are lower-cased, lose a possessive and are stemmed. Stop words go, and so do words with a
-    digit or a dot. Stemming never removes the last of those, so such words are dropped before it.
+    digit or a dot: "Not the PONY's 2nd #meetings" gives poni and meet.
+
+    Attributes:
+        stem: Whether words are stemmed.
+        spared_words: Stop words that stay all the same, such as `NEGATIONS`.
+        pairs: Whether every two neighbouring terms are added as one more term.
+        distinct: Whether a repeated term is listed only once.
+        n_slots: If set, each term is replaced by its hash modulo this number.
     """
-    stop_word = f"(?:{'|'.join(map(re.escape, stop_words))})(?:{_POSSESSIVE})?"
-    numeric = "[^ 0-9.]*+[0-9.][^ ]*+"
-    kept = strip_possessives(_words_except(fold_case(text), stop_word, numeric, _OVERLONG))
-    return _as_list(stem_words(kept) if stem else kept)
-
-
-def terms_with_negations(text: Column | str) -> Column:
-    """`english_terms` with "no" and "not" taken off the stop list."""
-    return english_terms(text, [word for word in STOP_WORDS if word not in NEGATIONS])
-
-
-def terms_and_pairs(text: Column | str) -> Column:
-    """`terms_with_negations`, followed by every two neighbours among them as one more term."""
-    analysed = F.array(terms_with_negations(text))
-    return F.flatten(F.transform(analysed, lambda terms: F.concat(terms, phrases(terms))))
-
 
-def hashed_terms(text: Column | str) -> Column:
-    """`english_terms` with each term replaced by the number of its slot, written as text."""
-    slots = F.transform(english_terms(text), lambda term: F.pmod(F.xxhash64(term), N_SLOTS))
-    return slots.cast("array<string>")
+    stem: bool = True
+    spared_words: tuple[str, ...] = ()
+    pairs: bool = False
+    distinct: bool = False
+    n_slots: int | None = None
+
+    def __call__(self, text: Column | str) -> Column:
+        stop_words = [word for word in STOP_WORDS if word not in self.spared_words]
+        stop_forms = [word + ending for word in stop_words for ending in ("", *POSSESSIVES)]
+        # Stemming never removes a word's last digit or dot, so such words can go before it.
+        kept = F.filter(
+            words(fold_case(text)), lambda word: ~(word.isin(stop_forms) | word.rlike(DIGIT_OR_DOT))
+        )
+        joined = strip_possessives(F.concat_ws(" ", kept))
+        terms = F.array_remove(F.split(stem_words(joined) if self.stem else joined, " "), "")
+        # As a lambda's argument the list is computed once, however often `refine` refers to it.
+        return terms if self == self.unrefined else F.transform(F.array(terms), self.refine)[0]
+
+    @property
+    def unrefined(self) -> "Analyzer":
+        """The costly first part of the analysis, which `refine` completes."""
+        return Analyzer(self.stem, self.spared_words)
+
+    def refine(self, terms: Column) -> Column:
+        """Apply `pairs`, `distinct` and `n_slots` to the terms of the `unrefined` analyzer."""
+        if self.pairs:
+            terms = F.concat(terms, phrases(terms))
+        if self.distinct:
+            terms = F.array_distinct(terms)
+        if self.n_slots:
+            slots = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), self.n_slots))
+            terms = slots.cast("array<string>")
+        return terms
+
+
+ENGLISH = Analyzer()

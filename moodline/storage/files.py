@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from itertools import groupby
 
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +18,36 @@ class Location:
         self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._file_system.makeQualified(self._path).toString()
+        self.path: str = self._file_system.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
     def n_bytes(self) -> int:
         """The size of the file, or of all files under the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def numbered_folders(self, name: str) -> list[int]:
-        """The numbers N of the folders `name=N` in this one, ascending."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(int(number) for prefix, _, number in names if prefix == name)
+    def find(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob pattern, relative to it and sorted."""
+        matches = self._file_system.globStatus((self / pattern)._path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in matches)
 
     def read_json(self) -> dict:
+        """The content of a small JSON file."""
         stream = self._file_system.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -45,12 +55,14 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._file_system.create(self._path, False)
+        """Create a small JSON file, which appears whole or not at all."""
+        pending = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._file_system.create(pending._path, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
+        pending.rename(self)
 
     def rename(self, target: "Location") -> None:
         """Move to a place that must still be free."""
@@ -59,10 +71,31 @@ class Location:
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
 
 
-def safe_file_name(name: Column | str) -> Column:
-    """Percent-encode a name so that it stays inside its folder and Spark does not hide it."""
-    visible = F.regexp_replace(F.url_encode(name), r"\A\.", "%2E")
-    return F.regexp_replace(visible, r"\A_", "%5F")
+class OwnFolder(Location):
+    """A folder made just now under a random name: the only kind of path that can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+
+def encode_file_name(name: Column | str) -> Column:
+    """Percent-encode a name so that it stays inside its folder, and Spark does not hide it."""
+    return F.regexp_replace(F.url_encode(name), r"\A(?=[._])", "~")
+
+
+def decode_file_name(name: Column | str) -> Column:
+    """Undo `encode_file_name`."""
+    return F.url_decode(F.replace(name, F.lit("~")))
 
 
 def write_named_files(pieces: DataFrame, folder: str) -> None:
@@ -76,7 +109,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
     target.make_folder()
     address = target.path.replace("s3a://", "s3://", 1).removeprefix("file:")
 
-    def write(batches):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(address)
         rows = (row for batch in batches for row in batch.to_pylist())
         for path, file_rows in groupby(rows, key=lambda row: row["path"]):

@@ -3,34 +3,20 @@
 Writing a table there cuts its lineage, lets several steps read it, and outlives any executor.
 """
 
+import json
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.sources.files import Location
+from moodline.storage.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-class _ScratchFolder(Location):
-    """A new folder with a random name. These are the only paths that the library ever removes."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/moodline-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._file_system.cancelDeleteOnExit(self._path)
-        self._file_system.delete(self._path, True)
-
-
-_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder that lasts until the application, or the enclosing `scratch_scope`, ends."""
-    folder = _ScratchFolder(spark)
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "moodline")
+    folder.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -55,8 +42,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so endless jobs do not pile them up."""
-    made: list[_ScratchFolder] = []
+    """Remove the scratch folders made inside the block, so that jobs do not pile them up.
+
+    It also serves as a decorator of jobs that leave all their results in other locations.
+    """
+    made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
         yield
@@ -74,8 +64,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and evaluate SQL aggregates over all rows in the same pass."""
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and evaluate aggregates over all rows in the same pass.
+
+    The totals come back as plain Python values, with lists for arrays and dicts for structs.
+    """
     observation = Observation()
-    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items())
-    return materialize(frame.observe(observation, *aggregates)), observation.get
+    named = F.struct(*(aggregate.alias(name) for name, aggregate in totals.items()))
+    stored = materialize(frame.observe(observation, F.to_json(named).alias("totals")))
+    return stored, json.loads(observation.get["totals"])
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame's rows, and their partitioning, for a block that runs several actions on it."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
