@@ -1,5 +1,7 @@
 """Shorthands for aggregates that many operators need."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,18 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under the same name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def share(condition: Column) -> Column:
+    """The part of the rows that meet a condition; null without rows."""
+    return F.try_divide(F.count_if(condition), F.count("*"))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def record(**fields: object) -> Column:
+    """A struct of columns and constants, named by their keywords."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -1,6 +1,6 @@
 """Sentiment labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ POSITIVE = "positive"
 
 # A label's position is its id, and the earlier label wins a tie.
 LABELS = (NEGATIVE, POSITIVE)
+LABEL_COUNTS = ("n_positive", "n_negative")
 
 # Scores this close, relative to their size, are a tie: they differ only by the order of additions.
 TIE_TOLERANCE = 1e-12
@@ -26,6 +27,21 @@ def label_id(label: str = "label", labels: Sequence[str] = LABELS) -> Column:
     return (F.array_position(F.lit(list(labels)), F.col(label)) - 1).cast("int")
 
 
+def has_label(label: str) -> Column:
+    """Whether a row's true `label` is this one."""
+    return F.col("label") == label
+
+
+def has_sentiment(label: str) -> Column:
+    """Whether a row's predicted `sentiment` is this label."""
+    return F.col("sentiment") == label
+
+
+def per_label(value: Callable[[str], Column], labels: Sequence[str] = LABELS) -> Column:
+    """A struct with one field per label, named after it."""
+    return F.struct(*(value(label).alias(label) for label in labels))
+
+
 def best_label(scores: Mapping[str, Column]) -> Column:
     """The label with the highest score; the first on a tie, null if none has a score."""
     best = F.greatest(*scores.values())
@@ -34,7 +50,7 @@ def best_label(scores: Mapping[str, Column]) -> Column:
 
 
 def label_counts(label: str = "sentiment", weight: str | None = None) -> list[Column]:
-    """The aggregates `n_positive` and `n_negative`: rows, or sums of the column `weight`."""
+    """The aggregates `LABEL_COUNTS`: numbers of rows, or sums of the column `weight`."""
     amount = F.col(weight) if weight else F.lit(1)
     return [
         F.sum(F.when(F.col(label) == name, amount).otherwise(0)).alias(f"n_{name}")

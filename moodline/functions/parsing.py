@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_STRING_FIELD = f"{_VALID_STRING}: ?{_VALID_STRING}"
+_OBJECT_OF_STRINGS = rf"\A\{{{_STRING_FIELD}(?:, ?{_STRING_FIELD})*+\}}\z"
+
+_ANY_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = "s"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -16,6 +20,13 @@ _STRICT_JSON = {
 }
 
 
+def decode(content: Column, encoding: str = "UTF-8") -> Column:
+    """Bytes as text. Invalid UTF-8 becomes U+FFFD, where `F.decode` would fail the job."""
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8(content.cast("string"))
+    return F.decode(content, encoding)
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether a text is empty or only ASCII white space."""
     return F.regexp_like(text, F.lit(rf"\A[{ASCII_WHITE_SPACE}]*+\z"))
@@ -34,12 +45,19 @@ def json_strings(line: Column | str, names: Sequence[str]) -> Column:
     """The named top-level strings of a line, as a struct; null unless it is one JSON object.
 
     A field that is missing or not a string is null. Of a repeated name, the last one counts.
+    """
+    plainly_read = F.from_json(line, ", ".join(f"{name} string" for name in names))
+    is_plain = F.regexp_like(line, F.lit(_OBJECT_OF_STRINGS))
+    return F.when(is_plain, plainly_read).otherwise(_strictly_read(line, names))
+
+
+def _strictly_read(line: Column | str, names: Sequence[str]) -> Column:
+    """`from_json` alone would turn `5` into "5" and overlook anything after the first value.
 
-    `from_json` alone would turn `5` into the text "5" and overlook anything after the first value.
     So each string of the line, field names too, gets a prefix that no other value starts with, and
     the line is followed by an `end` item, which it can then no longer imitate.
     """
-    marked = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1')
+    marked = F.regexp_replace(line, _ANY_STRING, f'"{_STRING_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
     fields = ", ".join(f"{_STRING_MARK}{name}: string" for name in names)
     schema = f"items array<struct<{fields}, end: boolean>>, corrupt string"

@@ -1,16 +1,12 @@
-"""Porter's stemmer (1980) as a short chain of regular-expression replacements.
+"""Porter's stemmer (1980) as column expressions over lists of lower-case words.
 
-All words of a text are stemmed together, inside one blank-separated string, so stemming is a plain
-projection without a shuffle or a Python worker. The string is reversed first: "hopeful cats"
-becomes " stac lufepoh ". A suffix then follows a blank directly, and each condition on the stem is
-a look-ahead, which unlike a look-behind may have any length.
-
-The input is lower case, which leaves capital letters free to serve as marks.
+Each step is one pass over a text's list, so stemming needs neither a shuffle nor a Python worker.
+A step looks at a word's ending first; only a word that has one of its suffixes meets a regular
+expression.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from os.path import commonprefix
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,90 +50,113 @@ FINAL_SUFFIXES = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""
 )
 
-# Marks for a "y" that is a consonant, and for a word that is too short to be stemmed.
-_CONSONANT_Y = "Y"
-_SHORT_WORD = "X"
+# Patterns for a whole stem. A "y" is a vowel after a consonant, and a consonant anywhere else.
+# The measure of a stem is the number of times that a consonant follows a vowel.
+_ONSET = "y?+[^aeiouy]*+"
+_VOWELS_AND_CONSONANT = "[aeiouy][aeiou]*+[^aeiou]"
+_HAS_VOWEL = f"{_ONSET}[aeiouy].*"
+_MEASURE_ABOVE_0 = f"{_ONSET}{_VOWELS_AND_CONSONANT}.*"
+_MEASURE_ABOVE_1 = f"{_ONSET}{_VOWELS_AND_CONSONANT}[^aeiouy]*+{_VOWELS_AND_CONSONANT}.*"
+_ONE_SHORT_SYLLABLE = "[^aeiou][^aeiouy]*+[aeiouy][^aeiouwxy]"
+_DOUBLED_CONSONANT = r".*(?:([^aeiouylsz])\1|(?:[^aeiouy]|[aeiou]y|\Ay)(?:yy)++)"
 
-# Conditions on a reversed stem. Its measure is the number of vowel-consonant sequences.
-_VOWEL = "[aeiouy]"
-_CONSONANT = "[^aeiouy ]"
-_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
-_MEASURE_ABOVE_0 = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
-_MEASURE_ABOVE_1 = _MEASURE_ABOVE_0 * 2
-_SHORT_SYLLABLE = f"[^aeiouywx{_CONSONANT_Y} ]{_VOWEL}{_CONSONANT}++ "
-_DOUBLED = f"(?:([^aeiouylsz ])(?=\\1)|{_CONSONANT_Y}(?=y))"
-_ED_OR_ING = f"(?:de(?!e)|gni)(?={_HAS_VOWEL})"
 
+def stem_words(words: Column | str) -> Column:
+    """Stem each word of a list.
 
-def _any_of(patterns: Iterable[str]) -> str:
-    """Alternatives grouped by their first letter, so that a word rules most of them out at once."""
-    rests = defaultdict(list)
-    for pattern in patterns:
-        rests[pattern[0]].append(pattern[1:])
-    groups = (f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items())
-    return f"(?:{'|'.join(groups)})"
+    Words of one or two characters stay as they are. Characters outside a-z count as consonants.
+    """
+    steps = (_step_1a, _step_1b, _step_1c, _step_2, _step_3, _step_4, _step_5)
+    return reduce(F.transform, steps, words)
 
 
-def _endings(rules: Mapping[str, str], condition: str = "", appending: str = "") -> str:
-    """Match, reversed, the letters cut off by those `rules` that then append the given ones.
+def _step_1a(word: Column) -> Column:
+    """Ponies becomes poni. A short word is shielded from the rules by a blank, until step 1c."""
+    plurals = (
+        (word.endswith(suffix), F.left(word, F.length(word) - (len(suffix) - len(rest))))
+        for suffix, rest in PLURALS.items()
+    )
+    cases = [
+        (F.length(word) <= 2, F.concat(word, F.lit(" "))),
+        (word.endswith("s"), _first_of(plurals, word)),
+    ]
+    return _first_of(cases, word)
 
-    The rule from "ational" to "ate" cuts off "ional" and appends "e". Only the longest suffix of a
-    word is tried, even if its stem then fails the `condition`.
-    """
-    patterns = []
-    for suffix, result in rules.items():
-        kept = commonprefix([suffix, result])
-        cut = suffix.removeprefix(kept)
-        if cut and result.removeprefix(kept) == appending:
-            longer = (other.removesuffix(suffix) for other in rules if other[1:].endswith(suffix))
-            is_longest = "".join(f"(?!{letters[::-1]})" for letters in longer)
-            patterns.append(f"{cut[::-1]}(?={kept[::-1]}{is_longest}{condition})")
-    return _any_of(patterns)
-
-
-def _in_turn(*deletions: str) -> str:
-    """Match several optional deletions at once: each sees what the ones before it leave."""
-    return "".join(f"(?:{deletion})?+" for deletion in deletions) + "(?<! )"
-
-
-# (reversed ending, new ending). Within a step the rewrites that append a letter come first: they
-# leave a final "e", which no other rule of that step matches, so a step changes a word only once.
-_REWRITES = (
-    # Step 1a: ponies becomes poni.
-    (_endings(PLURALS), ""),
-    # Step 1b: filing becomes file, agreed agree, and hopping hop.
-    (f"{_ED_OR_ING}(?=ta|lb|zi|{_SHORT_SYLLABLE})", "e"),
-    (f"(?:d(?=ee{_MEASURE_ABOVE_0})|{_ED_OR_ING}{_DOUBLED}?)", ""),
-    # Step 1c: happy becomes happi.
-    (f"[y{_CONSONANT_Y}](?={_HAS_VOWEL})", "i"),
-    # Step 2, where it appends: sensibiliti becomes sensible, and relational relate.
-    (_endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0, "le"), "le"),
-    (_endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0, "e"), "e"),
-    # The rest of step 2, and steps 3, 4, 5a and 5b, only delete: hopefulness becomes hope.
-    (
-        _in_turn(
-            _endings(COMPOUND_SUFFIXES, _MEASURE_ABOVE_0),
-            _endings(DERIVING_SUFFIXES, _MEASURE_ABOVE_0),
-            f"{_endings(FINAL_SUFFIXES, _MEASURE_ABOVE_1)}|noi(?=[st])(?={_MEASURE_ABOVE_1})",
-            f"e(?={_MEASURE_ABOVE_0})(?!{_SHORT_SYLLABLE})",
-            f"l(?=l)(?={_MEASURE_ABOVE_1})",
-        ),
-        "",
-    ),
-)
 
+def _step_1b(word: Column) -> Column:
+    """Agreed becomes agree, filing file, hopping hop, and motoring motor."""
+    ending = r"(?:ed|ing)\z"
 
-def stem_words(words: Column | str) -> Column:
-    """Stem each word of a string of lower-case words separated by blanks.
+    def stem_is(stem: str) -> Column:
+        return word.rlike(rf"\A(?:{stem}){ending}")
 
-    Words of one or two characters stay as they are. Characters outside a-z count as consonants.
-    """
-    text = F.concat(F.lit(" "), words, F.lit(" "))
-    # A "y" is a consonant at the start of a word or after a vowel; one just marked is no vowel.
-    text = F.reverse(F.regexp_replace(text, r"y(?<=[ aeiouy]y)(?<!\Gy)", _CONSONANT_Y))
-    # Only the rules for a final "s" or "y" could change a short word.
-    text = F.regexp_replace(text, f" (?=[s{_CONSONANT_Y}][^ ]? )", f" {_SHORT_WORD}")
-    for ending, replacement in _REWRITES:
-        text = F.regexp_replace(text, f" {ending}", f" {replacement[::-1]}")
-    text = F.replace(F.replace(text, F.lit(_SHORT_WORD)), F.lit(_CONSONANT_Y), F.lit("y"))
-    return F.trim(F.reverse(text))
+    cases = [
+        (~(word.endswith("ed") | word.endswith("ing")), word),
+        (word.endswith("eed"), _replace(word, _MEASURE_ABOVE_0, "eed", "ee")),
+        (~stem_is(_HAS_VOWEL), word),
+        (stem_is(f".*(?:at|bl|iz)|{_ONE_SHORT_SYLLABLE}"), F.regexp_replace(word, ending, "e")),
+        (stem_is(_DOUBLED_CONSONANT), F.regexp_replace(word, f".{ending}", "")),
+    ]
+    return _first_of(cases, F.regexp_replace(word, ending, ""))
+
+
+def _step_1c(word: Column) -> Column:
+    """Happy becomes happi. No later step can change a short word, so its shield goes."""
+    return F.when(word.endswith("y"), _replace(word, _HAS_VOWEL, "y", "i")).otherwise(F.rtrim(word))
+
+
+def _step_2(word: Column) -> Column:
+    """Relational becomes relate."""
+    return _replace_longest(word, _MEASURE_ABOVE_0, COMPOUND_SUFFIXES)
+
+
+def _step_3(word: Column) -> Column:
+    """Hopeful becomes hope."""
+    return _replace_longest(word, _MEASURE_ABOVE_0, DERIVING_SUFFIXES)
+
+
+def _step_4(word: Column) -> Column:
+    """Adjustment becomes adjust. The suffix "ion" goes only after an "s" or a "t"."""
+    stem = f"{_MEASURE_ABOVE_1}(?!(?<![st])ion)"
+    return _replace_longest(word, stem, FINAL_SUFFIXES | {"ion": ""})
+
+
+def _step_5(word: Column) -> Column:
+    """Probate becomes probat, and controll control."""
+
+    def with_one_l(text: Column) -> Column:
+        return _replace(text, f"{_MEASURE_ABOVE_1}(?<=l)", "l", "")
+
+    without_e = _replace(word, rf"(?!{_ONE_SHORT_SYLLABLE}e\z){_MEASURE_ABOVE_0}", "e", "")
+    cases = [
+        (word.endswith("lle"), with_one_l(without_e)),
+        (word.endswith("e"), without_e),
+        (word.endswith("ll"), with_one_l(word)),
+    ]
+    return _first_of(cases, word)
+
+
+def _replace(word: Column, stem: str, suffix: str, replacement: str) -> Column:
+    """Replace the suffix if all that stands before it matches the pattern `stem`."""
+    return F.regexp_replace(word, rf"\A({stem}){suffix}\z", f"$1{replacement}")
+
+
+def _replace_longest(word: Column, stem: str, rules: Mapping[str, str]) -> Column:
+    """Try the rule for the longest suffix of the word, and no other even if its stem fails."""
+
+    def rules_ending_in(letter: str) -> Iterable[tuple[Column, Column]]:
+        for suffix in sorted(rules, key=len, reverse=True):
+            if suffix.endswith(letter):
+                yield word.endswith(suffix), _replace(word, stem, suffix, rules[suffix])
+
+    letters = sorted({suffix[-1] for suffix in rules})
+    cases = ((word.endswith(last), _first_of(rules_ending_in(last), word)) for last in letters)
+    return _first_of(cases, word)
+
+
+def _first_of(cases: Iterable[tuple[Column, Column]], default: Column) -> Column:
+    """The value of the first case that holds. In a lambda, nested cases beat one long CASE."""
+    result = default
+    for condition, value in reversed(list(cases)):
+        result = F.when(condition, value).otherwise(result)
+    return result

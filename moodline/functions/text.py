@@ -20,19 +20,24 @@ DIGIT_OR_DOT = "[0-9.]"
 _LETTERS = r"\p{L}\p{N}_"
 _WORD = f"[{_LETTERS}]++(?:[.'’][{_LETTERS}]++)*+"
 
+# A whole word without a digit or a dot. The first alternative is a shortcut for the common case.
+_PLAIN_RUN = f"[{_LETTERS}&&[^0-9]]++"
+_PLAIN_WORD = f"[a-z]++(?![^ ])|{_PLAIN_RUN}(?:['’]{_PLAIN_RUN})*+(?![.'’]?[{_LETTERS}])"
 
-def fold_case(text: Column | str) -> Column:
+
+def fold_case(text: Column) -> Column:
     """Lower-case each character on its own, so that neither length nor context plays a part."""
-    dotless = F.replace(text, F.lit("İ"), F.lit("i"))
-    return F.lower(F.replace(dotless, F.lit("Σ"), F.lit("σ")))
+    is_special = text.contains("İ") | text.contains("Σ")
+    return F.lower(F.when(is_special, F.translate(text, "İΣ", "iσ")).otherwise(text))
 
 
-def strip_possessives(words: Column | str) -> Column:
-    """Remove one final 's from each of the blank-separated, lower-case words."""
-    return F.regexp_replace(words, "['’]s(?![^ ])", "")
+def strip_possessive(word: Column) -> Column:
+    """Remove one final 's from a lower-case word."""
+    straight, curly = map(word.endswith, POSSESSIVES)
+    return F.when(straight | curly, F.left(word, F.length(word) - 2)).otherwise(word)
 
 
-def words(text: Column | str) -> Column:
+def words(text: Column) -> Column:
     """The words of a text as written, in order; an empty list for null.
 
     A word is a run of letters, numbers and underscores. A single dot or apostrophe joins two runs.
@@ -41,7 +46,7 @@ def words(text: Column | str) -> Column:
     return F.filter(found, lambda word: F.length(word) <= MAX_WORD_LENGTH)
 
 
-def tags(text: Column | str, signs: str = "#@") -> Column:
+def tags(text: Column, signs: str = "#@") -> Column:
     """The distinct #hashtags and @names of a text, lower-cased. A sign in a word starts none."""
     tag = f"(?:^|[^{_LETTERS}])([{signs}][{_LETTERS}]++)"
     return F.array_distinct(F.regexp_extract_all(fold_case(text), F.lit(tag), 1))
@@ -63,34 +68,38 @@ class Analyzer:
 
     Attributes:
         stem: Whether words are stemmed.
-        spared_words: Stop words that stay all the same, such as `NEGATIONS`.
+        negations: Whether "no" and "not" stay, although they are stop words.
         pairs: Whether every two neighbouring terms are added as one more term.
         distinct: Whether a repeated term is listed only once.
         n_slots: If set, each term is replaced by its hash modulo this number.
     """
 
     stem: bool = True
-    spared_words: tuple[str, ...] = ()
+    negations: bool = False
     pairs: bool = False
     distinct: bool = False
     n_slots: int | None = None
 
-    def __call__(self, text: Column | str) -> Column:
-        stop_words = [word for word in STOP_WORDS if word not in self.spared_words]
+    def __call__(self, text: Column) -> Column:
+        stop_words = [word for word in STOP_WORDS if not (self.negations and word in NEGATIONS)]
         stop_forms = [word + ending for word in stop_words for ending in ("", *POSSESSIVES)]
-        # Stemming never removes a word's last digit or dot, so such words can go before it.
+        # Stemming never removes a word's last digit or dot, so such words can go before it. They
+        # match outside the group, which leaves an empty string.
+        found = F.regexp_extract_all(
+            fold_case(F.coalesce(text, F.lit(""))), F.lit(f"({_PLAIN_WORD})|{_WORD}"), 1
+        )
         kept = F.filter(
-            words(fold_case(text)), lambda word: ~(word.isin(stop_forms) | word.rlike(DIGIT_OR_DOT))
+            found, lambda word: ~word.isin("", *stop_forms) & (F.length(word) <= MAX_WORD_LENGTH)
         )
-        joined = strip_possessives(F.concat_ws(" ", kept))
-        terms = F.array_remove(F.split(stem_words(joined) if self.stem else joined, " "), "")
+        normal_forms = F.transform(kept, strip_possessive)
+        terms = stem_words(normal_forms) if self.stem else normal_forms
         # As a lambda's argument the list is computed once, however often `refine` refers to it.
         return terms if self == self.unrefined else F.transform(F.array(terms), self.refine)[0]
 
     @property
     def unrefined(self) -> "Analyzer":
         """The costly first part of the analysis, which `refine` completes."""
-        return Analyzer(self.stem, self.spared_words)
+        return Analyzer(self.stem, self.negations)
 
     def refine(self, terms: Column) -> Column:
         """Apply `pairs`, `distinct` and `n_slots` to the terms of the `unrefined` analyzer."""

@@ -1,15 +1,22 @@
 """Jobs that label stored messages with a saved model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import record
 from moodline.functions.clock import HOUR, period_start
-from moodline.operators.scoring import Scorer
+from moodline.models.scoring import Scorer
+from moodline.models.store import load_model, read_model
 from moodline.session import concurrently
-from moodline.sources import records as record_format
-from moodline.sources.models import load_model, read_model
-from moodline.sources.scratch import materialize
-from moodline.sources.tables import Periods, PeriodTable, Versions, publish_table
+from moodline.sources.records import (
+    QUARANTINE_SCHEMA,
+    parse_messages,
+    unusable_lines,
+    usable_messages,
+)
+from moodline.storage.scratch import materialize, scratch_scope
+from moodline.storage.tables import UpsertTable, by_hour
+from moodline.storage.versions import Versions, publish_table
 
 HOURLY_SCHEMA = (
     "shard_id string, sequence_no bigint, line_no int, arrival_hour timestamp, "
@@ -17,44 +24,44 @@ HOURLY_SCHEMA = (
 )
 
 
+@scratch_scope()
 def score_archive(messages: DataFrame, model: str, output: str) -> None:
     """Publish `n_known`, the scores and the `sentiment` of every `message_id`."""
     scorer = Scorer(load_model(messages.sparkSession, model))
     publish_table(scorer.classify(messages.select("message_id", "body")).drop("n_copies"), output)
 
 
+@scratch_scope()
 def refresh_sentiments(messages: DataFrame, model: str, table: str) -> None:
-    """Bring a table of sentiments up to the current version of a model.
+    """Bring a table of sentiments up to the latest version of a model.
 
     New messages are added. A stored row changes only if its label does; it then records the label
     it had and the `model_version` that changed it.
     """
     spark = messages.sparkSession
     version = Versions(spark, model).get()
-    scored = Scorer(read_model(version)).classify(messages.select("message_id", "body"))
-    fresh = scored.selectExpr(
-        "message_id",
-        "sentiment",
-        "string(NULL) AS previous_sentiment",
-        f"{version.number} AS model_version",
-    )
-    if stored := Versions(spark, table).current():
-        stays = "new.model_version IS NULL OR old.sentiment <=> new.sentiment"
-        both = stored.read().alias("old").join(fresh.alias("new"), "message_id", "full")
-        fresh = both.selectExpr(
-            "message_id",
-            f"IF({stays}, old.sentiment, new.sentiment) AS sentiment",
-            f"IF({stays}, old.previous_sentiment, old.sentiment) AS previous_sentiment",
-            f"coalesce(IF({stays}, old.model_version, NULL), new.model_version) AS model_version",
-        )
-    publish_table(fresh, table)
 
+    def labelled_now(previous_sentiment: Column) -> Column:
+        return record(
+            sentiment=F.col("sentiment"),
+            previous_sentiment=previous_sentiment,
+            model_version=version.number,
+        )
 
-def hourly_messages(spark: SparkSession, location: str) -> PeriodTable:
-    """The table that `backfill` writes."""
-    return PeriodTable(spark, location, HOURLY_SCHEMA, Periods.hours("arrival_hour"))
+    scored = Scorer(read_model(version)).classify(messages.select("message_id", "body"))
+    if current := Versions(spark, table).current:
+        fields = F.struct("sentiment", "previous_sentiment", "model_version")
+        stored, old = current.read().select("message_id", fields.alias("old")), F.col("old")
+        is_confirmed = old.isNotNull() & old["sentiment"].eqNullSafe(F.col("sentiment"))
+        stays = is_confirmed | F.col("n_copies").isNull()
+        result = F.when(stays, old).otherwise(labelled_now(old["sentiment"]))
+        rows = scored.join(stored, "message_id", "full").withColumn("result", result)
+    else:
+        rows = scored.withColumn("result", labelled_now(F.lit(None).cast("string")))
+    publish_table(rows.select("message_id", "result.*"), table)
 
 
+@scratch_scope()
 def backfill(
     records: DataFrame, model: str, table: str, quarantine: str, hours: range | None = None
 ) -> None:
@@ -65,17 +72,15 @@ def backfill(
     """
     spark = records.sparkSession
     if hours is not None:
-        start, stop = (f"timestamp_seconds({hour * HOUR}L)" for hour in (hours.start, hours.stop))
-        records = records.where(f"arrived_at >= {start} AND arrived_at < {stop}")
-    parsed = materialize(record_format.parse_messages(records))
-    scorer = Scorer(load_model(spark, model))
-    scored = scorer.classify(record_format.usable_messages(parsed, "posted_at"))
+        start, stop = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (hours.start, hours.stop))
+        records = records.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < stop))
+    parsed = materialize(parse_messages(records))
+    scored = Scorer(load_model(spark, model)).classify(usable_messages(parsed, "posted_at"))
     hourly = scored.withColumn("arrival_hour", period_start("arrived_at", HOUR))
-    bad_lines = PeriodTable(
-        spark, quarantine, record_format.QUARANTINE_SCHEMA, Periods.hours("arrived_at")
-    )
+    messages = UpsertTable(spark, table, HOURLY_SCHEMA, by_hour("arrival_hour"))
+    bad_lines = UpsertTable(spark, quarantine, QUARANTINE_SCHEMA, by_hour("arrived_at"))
     concurrently(
         spark,
-        lambda: hourly_messages(spark, table).replace(hourly, hours or ()),
-        lambda: bad_lines.replace(record_format.unusable_lines(parsed).distinct(), hours or ()),
+        lambda: messages.replace(hourly, emptied=hours or ()),
+        lambda: bad_lines.replace(unusable_lines(parsed).distinct(), emptied=hours or ()),
     )

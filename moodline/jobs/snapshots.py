@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from moodline.sources.snapshots import invalid_site_lines, site_snapshots
-from moodline.sources.tables import publish_tables
+from moodline.storage.versions import publish_tables
 
 
 def import_snapshots(lines: DataFrame, table: str, quarantine: str) -> None:
     """Publish one row per site and snapshot, and the lines that belong to none."""
-    publish_tables({table: site_snapshots(lines), quarantine: invalid_site_lines(lines)})
+    outputs = {table: site_snapshots(lines), quarantine: invalid_site_lines(lines)}
+    publish_tables(lines.sparkSession, outputs)

@@ -1,60 +1,73 @@
 """Jobs that train models and save them."""
 
-from functools import reduce
-
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodline.jobs.corpus import read_corpus_folder
-from moodline.operators.adaptation import add_documents
+from moodline.models.adaptation import add_documents
+from moodline.models.logistic import train_logistic
+from moodline.models.naive_bayes import STANDARD, Recipe
+from moodline.models.store import read_model, save_model, write_model
+from moodline.models.training import train_models
 from moodline.operators.corpus import analyze, stage_corpus
-from moodline.operators.logistic import train_logistic
-from moodline.operators.naive_bayes import Recipe, train, train_models
-from moodline.sources.models import read_model, save_model, write_model
-from moodline.sources.tables import Versions
+from moodline.session import concurrently
+from moodline.sources import xml_corpus
+from moodline.sources.xml_records import labelled_documents, quarantined_records
+from moodline.storage.scratch import scratch_scope
+from moodline.storage.versions import Versions, publish_table
 
 
+@scratch_scope()
 def train_from_folder(
     spark: SparkSession,
     folder: str,
     model: str,
     quarantine: str,
-    recipe: Recipe = Recipe(),
+    recipe: Recipe = STANDARD,
     term_ids: bool = True,
 ) -> None:
-    """Train on the XML corpus in a folder, and save the model with its dictionaries."""
-    save_model(train(read_corpus_folder(spark, folder, quarantine), recipe), model, term_ids)
+    """Train on the XML corpus in a folder and save the model. Bad records go to `quarantine`."""
+    records = stage_corpus(xml_corpus.read_folder(spark, folder, recipe.labels), recipe.analyzer)
+    (trained,), _ = concurrently(
+        spark,
+        lambda: train_models(labelled_documents(records), [recipe]),
+        lambda: publish_table(quarantined_records(records), quarantine),
+    )
+    save_model(trained, model, term_ids)
 
 
-def update_model(documents: DataFrame, location: str, recipe: Recipe = Recipe()) -> None:
+@scratch_scope()
+def update_model(documents: DataFrame, location: str, recipe: Recipe = STANDARD) -> None:
     """Fold documents with `row_id`, `doc_id`, `label` and `body` into the model at a location.
 
-    The first call trains by `recipe`. Every version keeps the term lists of the documents that it
+    The first call trains by `recipe`. Every version stores the term lists of the documents that it
     added, so no body is analysed twice, and a `row_id` that comes again is skipped.
     """
     versions = Versions(documents.sparkSession, location)
-    earlier = [versions.get(number) for number in versions.numbers()]
-    delivered = documents.selectExpr("row_id AS doc_key", "doc_id", "label", "body")
-    if earlier:
-        known = reduce(DataFrame.unionByName, (version.read("documents") for version in earlier))
-        delivered = delivered.join(known, "doc_key", "anti")
+    delivered = documents.select(F.col("row_id").alias("doc_key"), "doc_id", "label", "body")
+    earlier = versions.current
     with versions.publish() as draft:
-        draft.write(analyze(delivered), "documents")
-        new = draft.read("documents")
-        if earlier:
-            model = add_documents(read_model(earlier[-1]), known, new)
+        if earlier is None:
+            draft.write(analyze(delivered, recipe.analyzer), "documents")
+            (model,) = train_models(draft.read("documents"), [recipe])
         else:
-            (model,) = train_models(new, [recipe])
+            model, known = read_model(earlier), earlier.read("documents")
+            unseen = delivered.join(known, "doc_key", "anti")
+            draft.write(analyze(unseen, model.recipe.analyzer), "documents")
+            model = add_documents(model, known, draft.read("documents"))
+            all_parts = earlier.parts("documents") + draft.parts("documents")
+            draft.declare(known.schema, all_parts, "documents")
         write_model(model, draft, term_ids=True)
 
 
+@scratch_scope()
 def train_challenger(documents: DataFrame, location: str) -> None:
-    """Train a logistic regression on documents with `doc_id`, `label` and `body`, and save it."""
-    model = train_logistic(stage_corpus(documents))
+    """Train a logistic regression on documents with `label` and `body`, and save it."""
+    model = train_logistic(documents)
     with Versions(documents.sparkSession, location).publish() as draft:
         model.save(f"{draft.folder.path}/logistic")
 
 
-def load_challenger(spark: SparkSession, location: str) -> PipelineModel:
-    """The current model of `train_challenger`."""
-    return PipelineModel.load(f"{Versions(spark, location).get().folder.path}/logistic")
+def load_challenger(spark: SparkSession, location: str) -> LogisticRegressionModel:
+    """The latest model of `train_challenger`."""
+    return LogisticRegressionModel.load(f"{Versions(spark, location).get().folder.path}/logistic")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames or models."""
+"""DataFrame operators that models, reports and jobs are built from."""

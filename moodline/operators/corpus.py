@@ -1,15 +1,15 @@
 """From labelled documents to an analysed training corpus."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import LABELS, allowed_topics
-from moodline.functions.text import english_terms
-from moodline.sources.scratch import materialize
-
-Analyzer = Callable[[Column], Column]
+from moodline.functions.parsing import once
+from moodline.functions.text import ENGLISH, Analyzer
+from moodline.storage.scratch import materialize
 
 
 def training_documents(documents: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -22,36 +22,37 @@ def training_documents(documents: DataFrame, labels: Sequence[str] = LABELS) ->
     )
 
 
-def analyze(texts: DataFrame, analyzer: Analyzer = english_terms) -> DataFrame:
+def analyze(texts: DataFrame, analyzer: Analyzer = ENGLISH) -> DataFrame:
     """Replace each `body` by its `terms`."""
-    return texts.withColumn("terms", analyzer(F.col("body"))).drop("body")
+    return texts.select(*other_columns(texts, "body"), _terms_of_body(analyzer))
+
 
+@cache
+def _terms_of_body(analyzer: Analyzer) -> Column:
+    """The expression has hundreds of nodes, so a stream must not build it for every batch."""
+    return once(analyzer(F.col("body"))).alias("terms")
 
-def stage_corpus(
-    documents: DataFrame, *columns: str, analyzer: Analyzer = english_terms
-) -> DataFrame:
+
+def stage_corpus(documents: DataFrame, analyzer: Analyzer = ENGLISH) -> DataFrame:
     """Analyse documents once, for the several passes that training makes.
 
-    Returns `doc_key`, `doc_id`, `label`, `terms` and any further `columns`. The key is unique, as
-    rows that share a `doc_id` are still separate documents.
+    Adds a unique `doc_key`, as rows that share a `doc_id` are still separate documents.
     """
-    analysed = analyze(documents.select("doc_id", "label", "body", *columns), analyzer)
+    analysed = analyze(documents, analyzer)
     return materialize(analysed.withColumn("doc_key", F.monotonically_increasing_id()))
 
 
-def occurrences(texts: DataFrame, keep: Sequence[str] = (), mark_first: bool = False) -> DataFrame:
-    """One row per `term` of each text, at its `position`; a text without terms gives one null row.
+def occurrences(texts: DataFrame) -> DataFrame:
+    """One row per entry of each text's `terms`, as `term`; a text without any gives a null one."""
+    return texts.select(*other_columns(texts, "terms"), F.explode_outer("terms").alias("term"))
 
-    Columns in `keep` are bulky: they ride on the text's first row only. With `mark_first`,
-    `is_first` is true for exactly one occurrence of each distinct term of a text.
-    """
-    others = [name for name in texts.columns if name != "terms" and name not in keep]
-    listed = texts.selectExpr("*", f"{'sort_array(terms)' if mark_first else 'terms'} AS listed")
-    is_first = ["NOT get(listed, position - 1) <=> term AS is_first"] if mark_first else []
-    return listed.selectExpr("*", "posexplode_outer(listed) AS (position, term)").selectExpr(
-        *others,
-        "coalesce(position, 0) AS position",
-        "term",
-        *is_first,
-        *(f"IF(position > 0, NULL, {name}) AS {name}" for name in keep),
-    )
+
+def distinct_terms(texts: DataFrame) -> DataFrame:
+    """One row per text and `term` that it holds, however often."""
+    held = F.explode(F.array_distinct("terms"))
+    return texts.select(*other_columns(texts, "terms"), held.alias("term"))
+
+
+def other_columns(frame: DataFrame, *names: str) -> list[str]:
+    """The frame's column names, without the given ones."""
+    return [name for name in frame.columns if name not in names]

@@ -1,63 +1,81 @@
 """The vocabulary of a corpus, and TF-IDF features in that vocabulary."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.operators.corpus import occurrences
-from moodline.operators.lookup import Lookup, table_bytes
+from moodline.functions.aggregates import record
+from moodline.functions.parsing import once
+from moodline.operators.corpus import distinct_terms, occurrences, other_columns
+from moodline.operators.lookup import Lookup, Size
 from moodline.operators.ordering import number_rows
-from moodline.session import concurrently
-from moodline.sources.scratch import materialize_with_totals
+from moodline.storage.scratch import materialize_with_totals
 
 MIN_DF = 4
 
 
+def term_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """`n_occurrences` per `term`, and per value of the further `keys`."""
+    terms = texts.select(*keys, F.explode("terms").alias("term"))
+    return terms.groupBy(*keys, "term").agg(F.count("*").alias("n_occurrences"))
+
+
 def term_statistics(corpus: DataFrame) -> DataFrame:
-    """Per `term`: `df`, the distinct `doc_id`s that hold it, and `n_occurrences`."""
+    """Per `term`: `df`, the distinct `doc_id`s that hold it, and `n_occurrences`.
+
+    The first grouping is by term and id together, so neither a common term nor a common id piles
+    up in one task.
+    """
     return (
-        corpus.select("doc_id", F.explode_outer("terms").alias("term"))
-        .where("term IS NOT NULL")
-        .groupBy("term", "doc_id")
-        .count()
+        term_counts(corpus, "doc_id")
         .groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("count").alias("n_occurrences"))
+        .agg(F.count("*").alias("df"), F.sum("n_occurrences").alias("n_occurrences"))
     )
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """All terms of a corpus: `term`, `df`, `n_occurrences`, and `idf` for those that are kept.
+def holdings(new: DataFrame, known: DataFrame | None, *aggregates: Column) -> DataFrame:
+    """One row per `term` and `doc_id` of the `new` documents, with any further `aggregates`.
 
-    The idf is the plain ratio of documents to df, without a logarithm.
+    `is_new` tells whether the pair adds to the term's df: no `known` document with that id holds
+    the term. Of the known documents, only those whose id returns are shuffled.
     """
+    documents = new.withColumn("is_new", F.lit(True))
+    if known is not None:
+        ids = Lookup.store(new.select("doc_id").distinct(), "doc_id")
+        returning = ids.join(known.select("doc_id", "terms", F.lit(False).alias("is_new")))
+        documents = documents.unionByName(returning, allowMissingColumns=True)
+    return (
+        distinct_terms(documents)
+        .groupBy("term", "doc_id")
+        .agg(F.bool_and("is_new").alias("is_new"), F.bool_or("is_new").alias("in_new"), *aggregates)
+        .where("in_new")
+        .drop("in_new")
+    )
+
+
+def with_idf(statistics: DataFrame, n_docs: int, min_df: int = MIN_DF) -> DataFrame:
+    """Add `idf`, the plain ratio of documents to `df`; null for terms that are too rare to keep."""
+    return statistics.withColumn("idf", F.when(F.col("df") >= min_df, n_docs / F.col("df")))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All terms of a corpus: `term`, `df`, `n_occurrences`, and `idf` for those that are kept."""
 
     terms: DataFrame
-    n_docs: int
-    n_terms: int
-    n_kept_terms: int
-    text_bytes: int
-    kept_text_bytes: int
+    size: Size
+    kept_size: Size
 
     @classmethod
-    def build(cls, corpus: DataFrame, min_df: int = MIN_DF) -> "Vocabulary":
-        """Count the `terms` of a corpus, and keep those that `min_df` distinct `doc_id`s hold."""
-        kept = f"df >= {min_df}"
-        totals = {
-            "n_terms": "count(*)",
-            "n_kept_terms": f"count_if({kept})",
-            "text_bytes": "coalesce(sum(octet_length(term)), 0)",
-            "kept_text_bytes": f"coalesce(sum(IF({kept}, octet_length(term), 0)), 0)",
-        }
-        n_docs, (statistics, sizes) = concurrently(
-            corpus.sparkSession,
-            corpus.count,
-            lambda: materialize_with_totals(term_statistics(corpus), **totals),
+    def build(cls, corpus: DataFrame, n_docs: int, min_df: int = MIN_DF) -> "Vocabulary":
+        """Count the `terms` of `n_docs` documents, and keep those that `min_df` `doc_id`s hold."""
+        terms, totals = materialize_with_totals(
+            with_idf(term_statistics(corpus), n_docs, min_df),
+            size=Size.aggregate("term"),
+            kept_size=Size.aggregate("term", F.col("idf").isNotNull()),
         )
-        terms = statistics.selectExpr("*", f"IF({kept}, {n_docs} / df, NULL) AS idf")
-        return cls(terms, n_docs, **sizes)
+        return cls(terms, Size(**totals["size"]), Size(**totals["kept_size"]))
 
     def numbered(self) -> "Vocabulary":
         """The same vocabulary with `term_id`, counted from 0 in code-point order."""
@@ -65,54 +83,57 @@ class Vocabulary:
 
     def kept(self, *columns: str) -> Lookup:
         """A lookup of these columns for the kept terms."""
-        n_bytes = table_bytes(self.n_kept_terms, self.kept_text_bytes, len(columns))
         table = self.terms.where("idf IS NOT NULL").select("term", *columns)
-        return Lookup(table, "term", self.n_kept_terms, n_bytes)
+        return Lookup(table, "term", self.kept_size)
 
     def whole(self, *columns: str) -> Lookup:
         """A lookup of these columns for all terms, pruned ones included."""
-        n_bytes = table_bytes(self.n_terms, self.text_bytes, len(columns))
-        return Lookup(self.terms.select("term", *columns), "term", self.n_terms, n_bytes)
+        return Lookup(self.terms.select("term", *columns), "term", self.size)
 
 
-def term_weights(texts: DataFrame, kept: Lookup, with_unknown: bool = False) -> DataFrame:
-    """One row per text and distinct kept term, with `n_occurrences`, `tf` and `weight`.
+def weigh_terms(texts: DataFrame, kept: Lookup, *fields: str) -> DataFrame:
+    """Replace each text's `terms` by a list of `features`, and count the rest in `n_unknown`.
 
-    The columns of `texts` other than `terms` must identify a text. `kept` supplies `idf` and any
-    other columns. Only kept terms count in the denominator of tf. `with_unknown` adds a row with a
-    null term for a text's other occurrences, so that every text is present in the result.
+    There is one feature per distinct kept term, with `n_occurrences`, `tf`, `weight` and the given
+    `fields` of `kept`, which also supplies `idf`. The first field must identify the term, and
+    orders the list. Only kept terms count in the denominator of tf.
+
+    The other columns of `texts` must identify a text. One row per text is shuffled.
     """
-    keys = [name for name in texts.columns if name != "terms"]
-    matched = kept.join(occurrences(texts).drop("position"), "left" if with_unknown else "inner")
-    return (
-        matched.withColumns(
-            {
-                "n_known": F.count("idf").over(Window.partitionBy(*keys)),
-                "is_occurrence": F.col("term").isNotNull(),
-                "term": F.expr("IF(idf IS NULL, NULL, term)"),
-            }
+    keys = other_columns(texts, "terms")
+    entry = F.when(F.col("idf").isNotNull(), F.struct(*fields, "idf"))
+    listed = (
+        kept.join(occurrences(texts), "left")
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("known"),
+            (F.count("term") - F.count("idf")).alias("n_unknown"),
         )
-        .groupBy(*keys, "n_known", *kept.table.columns)
-        .agg(F.count_if("is_occurrence").alias("n_occurrences"))
-        .withColumn("tf", F.try_divide("n_occurrences", "n_known"))
-        .withColumn("weight", F.expr("tf * idf"))
-        .drop("n_known")
     )
 
+    # In the sorted list a term's occurrences form a run, whose length follows from where runs end.
+    def end_of_run(known: Column, index: Column) -> Column:
+        return F.when(~F.get("known", index + 1)[fields[0]].eqNullSafe(known[fields[0]]), index)
+
+    def feature(end: Column, run_no: Column) -> Column:
+        known = F.get("known", end)
+        n_occurrences = (end - F.coalesce(F.get("ends", run_no - 1), F.lit(-1))).cast("bigint")
+        tf = n_occurrences / F.size("known")
+        copied = {name: known[name] for name in fields}
+        return record(**copied, n_occurrences=n_occurrences, tf=tf, weight=tf * known["idf"])
+
+    with_ends = listed.withColumn("ends", once(F.array_compact(F.transform("known", end_of_run))))
+    return with_ends.select(*keys, once(F.transform("ends", feature)).alias("features"), "n_unknown")
+
 
 def sparse_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per text, with ascending `term_ids`, their `weights`, and `n_unknown` occurrences.
 
     The vocabulary must be numbered. A text without kept terms gets two empty lists.
     """
-    keys = [name for name in texts.columns if name != "terms"]
-    entry = "IF(term IS NULL, NULL, struct(term_id, weight))"
-    return (
-        term_weights(texts, vocabulary.kept("term_id", "idf"), with_unknown=True)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"sort_array(collect_list({entry})) AS entries"),
-            F.expr("sum(IF(term IS NULL, n_occurrences, 0)) AS n_unknown"),
-        )
-        .selectExpr(*keys, "entries.term_id AS term_ids", "entries.weight AS weights", "n_unknown")
+    return weigh_terms(texts, vocabulary.kept("term_id", "idf"), "term_id").select(
+        *other_columns(texts, "terms"),
+        F.col("features.term_id").alias("term_ids"),
+        F.col("features.weight").alias("weights"),
+        "n_unknown",
     )

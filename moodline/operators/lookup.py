@@ -1,63 +1,90 @@
-"""Joining many rows to a table with one row per key, whatever the table's size and the keys' skew."""
+"""Joining many rows to a table with one row per key, whatever its size and the skew of the keys."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from moodline.sources.scratch import materialize
+from moodline.functions.aggregates import record, total
+from moodline.storage.scratch import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.moodline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
-_ROW_OVERHEAD_BYTES = 48
+_BYTES_PER_ROW = 48
+_BYTES_PER_VALUE = 8
+
+
+@dataclass(frozen=True)
+class Size:
+    """The counted rows of a table, and the bytes in their keys."""
+
+    n_rows: int = 0
+    key_bytes: int = 0
+
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.n_rows + other.n_rows, self.key_bytes + other.key_bytes)
+
+    @staticmethod
+    def aggregate(key: str, where: Column | None = None) -> Column:
+        """A struct with the fields of this class, for the rows that meet a condition."""
+        return record(n_rows=total(F.lit(1), where), key_bytes=total(_key_bytes(key), where))
 
 
-def table_bytes(n_rows: int, text_bytes: int, n_values: int) -> int:
-    """The memory needed for rows that hold `text_bytes` in all and `n_values` numbers each."""
-    return text_bytes + n_rows * (_ROW_OVERHEAD_BYTES + 8 * n_values)
+def _key_bytes(key: str) -> Column:
+    return F.octet_length(F.col(key).cast("string"))
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table with a unique key, together with its counted rows and bytes."""
+    """A table of numbers under a unique key, whose size is known.
 
-    def __init__(self, table: DataFrame, key: str, n_rows: int, n_bytes: int):
-        self.table = table
-        self.key = key
-        self.n_rows = n_rows
-        self.n_bytes = n_bytes
+    Attributes:
+        n_values: The numbers in a row, if lists make them more than one per column.
+    """
+
+    table: DataFrame
+    key: str
+    size: Size
+    n_values: int = 0
 
     @classmethod
-    def measure(cls, table: DataFrame, key: str) -> "Lookup":
-        """Count a materialized table of strings and numbers."""
-        texts = (column.name for column in table.schema if column.dataType == StringType())
-        text_bytes = " + ".join(["0", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
-        n_rows, n_text = table.selectExpr("count(*)", f"coalesce(sum({text_bytes}), 0)").first()
-        return cls(table, key, n_rows, table_bytes(n_rows, n_text, len(table.columns)))
+    def store(cls, table: DataFrame, key: str) -> "Lookup":
+        """Materialize a table, and measure it on the way."""
+        stored, totals = materialize_with_totals(table, size=Size.aggregate(key))
+        return cls(stored, key, Size(**totals["size"]))
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `facts`; `how` is `inner` or `left`.
 
         A table within the broadcast limit is broadcast, and the facts stay where they are. Of a
-        larger one, only the keys that the facts use most are broadcast, as many as fit the limit.
-        The other facts take a shuffle join, in which no key is frequent any more.
+        larger one, only the keys that the facts use most are broadcast. The other facts take a
+        shuffle join, in which no key is frequent any more.
         """
         setting = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         limit = int(setting or DEFAULT_BROADCAST_LIMIT)
-        if self.n_bytes <= limit:
+        if self.size.key_bytes + self.size.n_rows * self._row_bytes <= limit:
             return facts.join(F.broadcast(self.table), self.key, how)
 
-        facts = materialize(facts)
-        uses = facts.groupBy(self.key).count().orderBy(F.desc("count"))
-        hot_keys = uses.limit(self.n_rows * limit // self.n_bytes + 1).select(self.key)
-        entries = self.table.withColumn("is_listed", F.lit(True))
-        hot = materialize(hot_keys.join(entries, self.key, "left"))
-        hot_entries = hot if how == "left" else hot.where("is_listed")
-
-        joined = facts.join(F.broadcast(hot_entries.drop("is_listed")), self.key)
-        keyed = facts.where(F.col(self.key).isNotNull())
-        others = keyed.join(F.broadcast(hot.select(self.key)), self.key, "left_anti")
-        joined = joined.unionByName(others.join(self.table.hint("merge"), self.key, how))
-        if how == "left":
-            keyless = facts.where(F.col(self.key).isNull())
-            joined = joined.unionByName(keyless, allowMissingColumns=True)
-        return joined
+        facts, totals = materialize_with_totals(facts, n_facts=F.count("*"))
+        hot_keys = F.broadcast(self._hot_keys(facts, totals["n_facts"], limit))
+        hot_entries = F.broadcast(self.table.join(hot_keys, self.key, "semi"))
+        marked = facts.join(hot_keys, self.key, "left")
+        stays = F.col("is_hot").isNotNull() | F.col(self.key).isNull()
+        in_place = marked.where(stays).join(hot_entries, self.key, how)
+        shuffled = marked.where(~stays).join(self.table.hint("merge"), self.key, how)
+        return in_place.unionByName(shuffled).drop("is_hot")
+
+    @property
+    def _row_bytes(self) -> int:
+        return _BYTES_PER_ROW + _BYTES_PER_VALUE * (len(self.table.columns) + self.n_values)
+
+    def _hot_keys(self, facts: DataFrame, n_facts: int, limit: int) -> DataFrame:
+        """The keys with at least as large a share of the facts as their row has of the limit.
+
+        The shares of the facts sum to 1, so these rows together never exceed the limit.
+        """
+        allowance = F.col("count") * (limit / max(n_facts, 1))
+        uses = facts.groupBy(self.key).count()
+        hot = uses.where(_key_bytes(self.key) + self._row_bytes <= allowance)
+        return materialize(hot.select(self.key, F.lit(True).alias("is_hot")))

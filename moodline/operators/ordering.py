@@ -1,12 +1,12 @@
 """Ranks, row numbers and running totals that never sort a whole table or group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.sources.scratch import materialize
+from moodline.storage.scratch import materialize
 
 
 def top_per_group(
@@ -27,23 +27,11 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFra
     return frame.orderBy(*order).limit(k).withColumn("place", place)
 
 
-def _sorted_blocks(frame: DataFrame, order: Column | str) -> DataFrame:
-    """The rows in consecutive ranges of the order; `position` rises by one within a `block`."""
-    ranges = frame.repartitionByRange(order).sortWithinPartitions(order)
-    return materialize(
-        ranges.withColumns(
-            {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-        )
-    )
-
-
-def _by_block(values: dict[int, int]) -> Column:
-    literals = (f"{values.get(block, 0)}L" for block in range(max(values, default=0) + 1))
-    return F.expr(f"array({', '.join(literals)})[block]")
-
-
 def number_rows(frame: DataFrame, order: Column | str, name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, in the order of a column without repeats."""
+    """Number the rows from 0, without gaps, in the order of a column without repeats.
+
+    Each range of the order is numbered on its own. Only one size per range is collected.
+    """
     blocks = _sorted_blocks(frame, order)
     sizes = sorted(blocks.groupBy("block").agg(F.count("*"), F.min("position")).collect())
     rows_before = accumulate((size for _, size, _ in sizes), initial=0)
@@ -52,7 +40,10 @@ def number_rows(frame: DataFrame, order: Column | str, name: str) -> DataFrame:
 
 
 def running_totals(frame: DataFrame, order: Column | str, **totals: str) -> tuple[DataFrame, dict]:
-    """Add running sums of integer columns, given as `new_name="column"`, and return their ends."""
+    """Add running sums of integer columns, given as `new_name="column"`, and return their ends.
+
+    Each range of the order is summed on its own. Only one row of sums per range is collected.
+    """
     blocks = _sorted_blocks(frame, order)
     sums = (F.sum(column).alias(name) for name, column in totals.items())
     block_sums = sorted(blocks.groupBy("block").agg(*sums).collect())
@@ -63,3 +54,15 @@ def running_totals(frame: DataFrame, order: Column | str, **totals: str) -> tupl
         offset = _by_block({row["block"]: total for row, total in zip(block_sums, before)})
         columns.append((offset + F.sum(column).over(in_block)).alias(name))
     return blocks.select(*frame.columns, *columns), ends
+
+
+def _sorted_blocks(frame: DataFrame, order: Column | str) -> DataFrame:
+    """The rows in consecutive ranges of the order; `position` rises by one within a `block`."""
+    ranges = frame.repartitionByRange(order).sortWithinPartitions(order)
+    places = {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
+
+
+def _by_block(values: Mapping[int, int]) -> Column:
+    listed = [values.get(block, 0) for block in range(max(values, default=0) + 1)]
+    return F.from_json(F.lit(str(listed)), "array<bigint>")[F.col("block")]

@@ -10,23 +10,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moodline.functions.clock import HOUR, period_no
+from moodline.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_no
 
 
-def _mark_edges(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add `apart`: null for an hour's first and last row, and the hour for the rows between."""
+def _by_hour(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `hour`, and `inner_hour`, which is null for the first and last row of each hour."""
     in_hour = Window.partitionBy(*keys, "hour").orderBy(time)
-    between = F.lag(time).over(in_hour).isNotNull() & F.lead(time).over(in_hour).isNotNull()
-    return rows.withColumn("apart", F.when(between, F.col("hour")))
-
-
-def with_previous_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add `previous_time`, the time of the key's preceding event; null for its first."""
-    hourly = _mark_edges(events.withColumn("hour", period_no(time, HOUR)), keys, time)
-    in_hour = F.lag(time).over(Window.partitionBy(*keys, "hour").orderBy(time))
-    across_hours = F.lag(time).over(Window.partitionBy(*keys, "apart").orderBy(time))
-    return hourly.withColumn("in_hour", in_hour).select(
-        *events.columns, F.coalesce("in_hour", across_hours).alias("previous_time")
+    is_inner = F.lag(time).over(in_hour).isNotNull() & F.lead(time).over(in_hour).isNotNull()
+    hourly = rows.withColumn("hour", period_no(time, HOUR))
+    return hourly.withColumn("inner_hour", F.when(is_inner, F.col("hour")))
+
+
+def find_gaps(events: DataFrame, keys: Sequence[str], time: str, max_seconds: int) -> DataFrame:
+    """`gap_start` and `gap_end` wherever a key's events lie more than `max_seconds` apart."""
+    is_gap = micros_between("gap_start", time) > max_seconds * MICROS_PER_SECOND
+    within_hour = F.lag(time).over(Window.partitionBy(*keys, "hour").orderBy(time))
+    across_hours = F.lag(time).over(Window.partitionBy(*keys, "inner_hour").orderBy(time))
+    return (
+        _by_hour(events, keys, time)
+        .withColumn("gap_start", within_hour)
+        .where(is_gap | F.col("inner_hour").isNull())
+        .withColumn("gap_start", F.coalesce("gap_start", across_hours))
+        .where(is_gap)
+        .select(*keys, "gap_start", F.col(time).alias("gap_end"))
     )
 
 
@@ -34,13 +40,14 @@ def with_previous_time(events: DataFrame, keys: Sequence[str], time: str) -> Dat
 class Runs:
     """A rule that merges each key's consecutive spans, from `first_at` to `last_at`, into runs.
 
-    `continues` says, given the window of spans in order, whether one goes on with the run before
-    it. `totals` maps columns to the aggregate function, such as sum or max, that combines them.
+    Attributes:
+        continues: Given the window of spans in order, whether one goes on with the run before it.
+        totals: For each further column, the aggregate function that combines it.
     """
 
     keys: Sequence[str]
     continues: Callable[[WindowSpec], Column]
-    totals: Mapping[str, str]
+    totals: Mapping[str, Callable[[str], Column]]
 
     def within_hours(self, spans: DataFrame) -> DataFrame:
         """Merge the spans of each hour. No span may reach from one hour into the next."""
@@ -53,18 +60,17 @@ class Runs:
         def continues(order: WindowSpec) -> Column:
             return (F.lag("hour").over(order) != F.col("hour")) & self.continues(order)
 
-        hourly = runs.withColumn("hour", period_no("first_at", HOUR))
-        return self._merge(_mark_edges(hourly, self.keys, "first_at"), "apart", continues)
+        return self._merge(_by_hour(runs, self.keys, "first_at"), "inner_hour", continues)
 
     def _merge(
         self, spans: DataFrame, scope: str, continues: Callable[[WindowSpec], Column]
     ) -> DataFrame:
         order = Window.partitionBy(*self.keys, scope).orderBy("first_at", "last_at")
-        totals = {"first_at": "min", "last_at": "max", **self.totals}
+        totals = {"first_at": F.min, "last_at": F.max, **self.totals}
         return (
             spans.withColumn("starts", F.when(continues(order), 0).otherwise(1))
             .withColumn("run_no", F.sum("starts").over(order))
             .groupBy(*self.keys, scope, "run_no")
-            .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()))
+            .agg(*(combine(name).alias(name) for name, combine in totals.items()))
             .drop(scope, "run_no")
         )

@@ -1,15 +1,16 @@
 """Sentiment counts in sliding windows, for batches and streams alike."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import sums
 from moodline.functions.clock import period_start
-from moodline.functions.labels import LABELS, label_counts
+from moodline.functions.labels import LABEL_COUNTS, LABELS, label_counts
 
 TALLY_SCHEMA = "slot timestamp, n_positive bigint, n_negative bigint"
+COUNT_SCHEMA = "window_end timestamp, n_positive bigint, n_negative bigint"
 
 
 @dataclass(frozen=True)
@@ -23,24 +24,27 @@ class SlidingWindows:
     slide: int = 10
 
     def __post_init__(self) -> None:
-        if self.length % self.slide:
-            raise ValueError("a window's length must be a multiple of its slide")
+        if not 0 < self.slide <= self.length or self.length % self.slide:
+            raise ValueError("a window's length must be a positive multiple of its slide")
 
-    def tally(self, scored: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    def tally(self, scored: DataFrame, time: str, *keys: str) -> DataFrame:
         """Count scored messages per `slot`, the start of the slide in which their time lies."""
         slot = period_start(time, self.slide).alias("slot")
         return scored.groupBy(*keys, slot).agg(*label_counts(weight="n_copies"))
 
-    def count(self, tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def count(self, tallies: DataFrame, *keys: str) -> DataFrame:
         """Add tallies up to `n_positive` and `n_negative` per `window_end`."""
         window = F.window("slot", f"{self.length} seconds", f"{self.slide} seconds")
         return (
             tallies.groupBy(*keys, window)
-            .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))
-            .selectExpr(*keys, "window.end AS window_end", "n_positive", "n_negative")
+            .agg(*sums(*LABEL_COUNTS))
+            .select(*keys, F.col("window.end").alias("window_end"), *LABEL_COUNTS)
         )
 
 
+LAST_MINUTE = SlidingWindows()
+
+
 def by_sentiment(counts: DataFrame, *keys: str) -> DataFrame:
     """Turn `n_positive` and `n_negative` into rows of `sentiment` and `n_messages` above zero."""
     columns = [F.col(f"n_{label}").alias(label) for label in LABELS]

@@ -1,141 +1,61 @@
 """Queries that explain a model and show when it no longer fits the messages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import utc_day
-from moodline.functions.labels import LABELS
-from moodline.operators.corpus import analyze, occurrences
-from moodline.operators.features import term_weights
-from moodline.operators.lookup import Lookup
-from moodline.operators.naive_bayes import sql_double, train
-from moodline.operators.ordering import top_per_group, top_rows
-from moodline.operators.scoring import Scorer, best_label
+from moodline.models.explanation import deciding_terms, strongest_terms
+from moodline.models.scoring import Scorer
+from moodline.models.training import train
+from moodline.operators.corpus import analyze
+from moodline.operators.features import term_statistics
 from moodline.plans import inputs
+from moodline.reports import drift
 from moodline.session import concurrently
-from moodline.sources.datasets import load
-from moodline.sources.scratch import materialize
 
-_TOWARD_POSITIVE = "log_likelihoods[1] - log_likelihoods[0]"
-_TOWARD_NEGATIVE = "log_likelihoods[0] - log_likelihoods[1]"
+
+def _daily_texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    day = utc_day("arrived_at").alias("arrival_day")
+    return analyze(inputs.messages(spark, data_dir, day, *columns))
 
 
 def polar_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 kept terms that pull most strongly toward each sentiment."""
-    pulls = f"stack(2, 'negative', {_TOWARD_NEGATIVE}, 'positive', {_TOWARD_POSITIVE})"
-    ratios = (
-        inputs.delivered_model(spark, data_dir)
-        .terms.where("idf IS NOT NULL")
-        .selectExpr("term", "df", f"{pulls} AS (label, log_ratio)")
-        .where("log_ratio IS NOT NULL")
-    )
-    leading = top_per_group(ratios, ["label"], [F.round("log_ratio", 9).desc(), "term"], 50)
-    return leading.select("label", "place", "term", "df", "log_ratio")
+    return strongest_terms(inputs.delivered_model(spark, data_dir))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that did most to give each message its sentiment."""
-    model = inputs.delivered_model(spark, data_dir)
-    messages = analyze(load(spark, data_dir, "messages").select("message_id", "body"))
-    scores = {
-        label: F.expr(sql_double(model.summary.log_priors[label_no]))
-        + F.expr(f"sum(weight * log_likelihoods[{label_no}])").over(Window.partitionBy("message_id"))
-        for label_no, label in enumerate(LABELS)
-    }
-    pull = f"IF(sentiment = 'positive', {_TOWARD_POSITIVE}, {_TOWARD_NEGATIVE})"
-    strength = F.round("contribution", 6)
-    supporting = (
-        term_weights(messages, model.kept("idf", "log_likelihoods"))
-        .withColumns(scores)
-        .withColumn("sentiment", F.expr(best_label({label: label for label in LABELS})))
-        .selectExpr("message_id", "sentiment", "term", f"weight * {pull} AS contribution")
-        .where(strength > 0)
-    )
-    leading = top_per_group(supporting, ["message_id"], [strength.desc(), "term"], 3)
-    return leading.select("message_id", "place", "sentiment", "term", "contribution")
+    texts = analyze(inputs.messages(spark, data_dir))
+    return deciding_terms(texts, inputs.delivered_model(spark, data_dir))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feed, how much of the text the model knows and how often only priors decide."""
-    messages = load(spark, data_dir, "messages").select(
-        "message_id", utc_day("arrived_at").alias("arrival_day"), "feed", "body"
-    )
-    return (
-        inputs.delivered_vocabulary(spark, data_dir)
-        .whole("df", "idf")
-        .join(occurrences(analyze(messages)), "left")
-        .groupBy("message_id", "arrival_day", "feed")
-        .agg(*(F.count(name).alias(f"with_{name}") for name in ("term", "df", "idf")))
-        .groupBy("arrival_day", "feed")
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("sum(with_idf) AS n_known"),
-            F.expr("sum(with_df - with_idf) AS n_pruned"),
-            F.expr("sum(with_term - with_df) AS n_unseen"),
-            F.expr("count_if(with_idf = 0) AS n_prior_only"),
-        )
-    )
+    vocabulary = inputs.delivered_vocabulary(spark, data_dir)
+    return drift.coverage(_daily_texts(spark, data_dir, "feed"), vocabulary, "arrival_day", "feed")
 
 
 def top_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most widespread message terms that the model ignores."""
-    usage = (
-        analyze(load(spark, data_dir, "messages"))
-        .select("arrived_at", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_messages"), F.min("arrived_at").alias("first_seen"))
-    )
-    vocabulary = inputs.delivered_vocabulary(spark, data_dir).terms
-    unknown = usage.join(vocabulary, "term", "left").where("idf IS NULL")
-    return top_rows(unknown, [F.desc("n_messages"), "term"], 100).selectExpr(
-        "place", "term", "n_messages", "first_seen", "df IS NOT NULL AS was_pruned"
-    )
+    statistics = term_statistics(analyze(inputs.delivered_documents(spark, data_dir)))
+    return drift.unknown_terms(analyze(inputs.messages(spark, data_dir, "arrived_at")), statistics)
 
 
 def term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon divergence, in bits, of each day's terms from those of the corpus."""
-
-    def counts(texts: DataFrame, name: str, *keys: str) -> DataFrame:
-        terms = occurrences(analyze(texts)).where("term IS NOT NULL")
-        return materialize(terms.groupBy(*keys, "term").agg(F.count("*").alias(name)))
-
-    messages = load(spark, data_dir, "messages").withColumn("arrival_day", utc_day("arrived_at"))
-    corpus, daily = concurrently(
-        spark,
-        lambda: counts(inputs.delivered_documents(spark, data_dir), "in_corpus"),
-        lambda: counts(messages, "in_day", "arrival_day"),
-    )
-    (corpus_total,) = corpus.selectExpr("coalesce(sum(in_corpus), 0)").first()
-    day_totals = daily.groupBy("arrival_day").agg(F.sum("in_day").alias("n_occurrences"))
-    shares = (
-        Lookup.measure(day_totals, "arrival_day")
-        .join(daily.join(corpus, "term", "left"))
-        .fillna(0, "in_corpus")
-        .selectExpr("*", f"try_divide(in_corpus, {corpus_total}) p", "in_day / n_occurrences q")
-    )
-    # A corpus term that a day lacks adds exactly its share, so only the day's own terms are joined.
-    lacking = f"try_divide({corpus_total} - sum(in_corpus), {corpus_total})"
-    present = "sum(IF(p > 0, p * log2(2 * p / (p + q)), 0) + q * log2(2 * q / (p + q)))"
-    divergence = F.expr(f"({present} + {lacking}) / 2")
-    bounded = F.when(divergence < 0, 0.0).when(divergence > 1, 1.0).otherwise(divergence)
-    return shares.groupBy("arrival_day", "n_occurrences").agg(bounded.alias("divergence"))
+    corpus = analyze(inputs.delivered_documents(spark, data_dir))
+    return drift.divergence_from(corpus, _daily_texts(spark, data_dir), "arrival_day")
 
 
 def compare_two_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, how the labels of the XML corpus's model and the delivered corpus's model pair up."""
+    """Per feed, how the labels of the models of the XML and the delivered corpus pair up."""
     models = concurrently(
         spark,
         lambda: train(inputs.archived_documents(spark, data_dir)),
         lambda: inputs.delivered_model(spark, data_dir),
     )
-    messages = analyze(load(spark, data_dir, "messages").select("message_id", "feed", "body"))
-    return (
-        Scorer(*models)
-        .score_each(messages, {"current": 0, "candidate": 1})
-        .groupBy(
-            "feed",
-            F.col("current.sentiment").alias("current_sentiment"),
-            F.col("candidate.sentiment").alias("candidate_sentiment"),
-        )
-        .agg(F.count("*").alias("n_messages"))
-    )
+    choices = {"current": 0, "candidate": 1}
+    sentiments = (F.col(name)["sentiment"].alias(f"{name}_sentiment") for name in choices)
+    scored = Scorer(*models).score_each(analyze(inputs.messages(spark, data_dir, "feed")), choices)
+    return scored.groupBy("feed", *sentiments).agg(F.count("*").alias("n_messages"))

@@ -1,106 +1,31 @@
-"""Queries that trade a small, bounded error for far less shuffling or scoring."""
+"""Queries that estimate, within a stated error, what would be costly to count exactly."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from moodline.functions.clock import utc_day
-from moodline.operators.corpus import analyze, occurrences
-from moodline.operators.scoring import Scorer
+from moodline.models.scoring import Scorer
+from moodline.operators.corpus import analyze
 from moodline.plans import inputs
+from moodline.reports import estimates
 from moodline.sources.datasets import load
-from moodline.sources.scratch import scratch_folder
-from moodline.sources.tables import publish_table, read_table
-
-# 2^14 registers give a standard error of 0.8% in at most 16 KiB.
-SKETCH_BITS = 14
-
-# With this many counters an estimate is off by less than 0.04% of all occurrences. The reporting
-# share lies far enough below 0.5% that no term with that share is missed.
-TRACKED_TERMS = 10_000
-REPORTED_SHARE = 0.0045
-
-PERCENT_POINTS = (50, 90, 99)
-QUANTILE_ACCURACY = 2_000
-
-SAMPLED_SHARE = 0.1
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct terms of each day and of all days so far, from stored daily sketches."""
-    location = f"{scratch_folder(spark)}/sketches"
-    messages = load(spark, data_dir, "messages")
-    sketches = (
-        occurrences(analyze(messages.select(utc_day("arrived_at").alias("arrival_day"), "body")))
-        .groupBy("arrival_day")
-        .agg(
-            F.expr("count_if(position = 0) AS n_messages"),
-            F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"),
-        )
-    )
-    publish_table(sketches, location)
-    # This window holds one sketch per calendar day, however many messages there are.
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy("arrival_day"))
-    return read_table(spark, location).select(
-        "arrival_day",
-        "n_messages",
-        F.hll_sketch_estimate("sketch").alias("day_terms"),
-        F.hll_sketch_estimate(so_far).alias("total_terms"),
-    )
+    """Estimate the distinct terms of each day and of all days so far, from stored sketches."""
+    texts = analyze(inputs.messages(spark, data_dir, "arrived_at"))
+    return estimates.vocabulary_growth(inputs.stored(estimates.daily_term_sketches(texts)))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that make up about 0.5% or more of each sentiment's text, from one sketch each."""
-    most_possible = int(1 / REPORTED_SHARE) + 50
-    return (
-        inputs.scored_messages(spark, data_dir, keep=["terms"])
-        .where("sentiment IS NOT NULL")
-        .select("sentiment", F.explode("terms").alias("term"))
-        .groupBy("sentiment")
-        .agg(
-            F.expr(f"approx_top_k(term, {most_possible}, {TRACKED_TERMS}) AS frequent"),
-            F.count("*").alias("n_total"),
-        )
-        .select("sentiment", F.inline("frequent").alias("term", "n_estimated"), "n_total")
-        .where(F.col("n_estimated") >= F.col("n_total") * REPORTED_SHARE)
-    )
+    """Find each sentiment's dominant terms without counting the whole vocabulary."""
+    return estimates.dominant_terms(inputs.scored_messages(spark, data_dir, keep=["terms"]))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many milliseconds each feed's messages take to arrive, at three percentiles."""
-    micros = "(unix_micros(arrived_at) - unix_micros(posted_at))"
-    fractions = [point / 100 for point in PERCENT_POINTS]
-    return (
-        load(spark, data_dir, "messages", spread=False)
-        .where("posted_at IS NOT NULL")
-        .selectExpr("feed", f"({micros} - pmod({micros}, 1000)) div 1000 AS delay")
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.percentile_approx("delay", fractions, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select("*", F.posexplode("quantiles").alias("index", "delay_millis"))
-        .withColumn("percent_point", F.lit(list(PERCENT_POINTS))[F.col("index")])
-        .select("feed", "percent_point", "n_messages", "delay_millis")
-    )
+    """Estimate how long each feed's messages take to arrive, to choose a lateness limit."""
+    return estimates.delay_quantiles(load(spark, data_dir, "messages", spread=False))
 
 
 def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's positive share by classifying a tenth of the messages.
-
-    The draw is a hash of the id, so it ignores the content and is the same in every run.
-    """
-    day = utc_day("arrived_at").alias("arrival_day")
-    uniform = F.shiftrightunsigned(F.xxhash64("message_id"), 11) / float(1 << 53)
-    drawn = load(spark, data_dir, "messages").where(uniform < SAMPLED_SHARE)
-    shares = (
-        Scorer(inputs.delivered_model(spark, data_dir))
-        .classify(drawn.select("message_id", day, "body"))
-        .groupBy("arrival_day")
-        .agg(
-            F.count("*").alias("n_sampled"),
-            F.expr("count_if(sentiment = 'positive') / count(*) AS positive_share"),
-        )
-    )
-    days = load(spark, data_dir, "messages", spread=False).groupBy(day)
-    totals = days.agg(F.count("*").alias("n_messages"))
-    return totals.join(shares, "arrival_day", "left").fillna(0, "n_sampled")
+    """Estimate each day's positive share by classifying a tenth of the messages."""
+    scorer = Scorer(inputs.delivered_model(spark, data_dir))
+    return estimates.sampled_daily_share(inputs.messages(spark, data_dir, "arrived_at"), scorer)

@@ -1,27 +1,30 @@
 """Queries that measure how well models, settings and analyzers classify unseen documents."""
 
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodline.functions.clock import utc_day
-from moodline.functions.text import english_terms, terms_and_pairs, terms_with_negations
-from moodline.operators import validation
-from moodline.operators.corpus import Analyzer, analyze, stage_corpus
-from moodline.operators.naive_bayes import WEIGHTINGS, Recipe, train, train_models
-from moodline.operators.scoring import Scorer
+from moodline.functions.text import Analyzer
+from moodline.models import metrics, validation
+from moodline.models.naive_bayes import STANDARD, Recipe
+from moodline.models.scoring import Scorer
+from moodline.models.training import train
 from moodline.plans import inputs
-from moodline.session import concurrently
-from moodline.sources.scratch import materialize
 
 SMOOTHINGS = (1, 10, 100)
 CUTOFFS = (2, 4, 16)
-ANALYZERS: dict[str, Analyzer] = {
-    "standard": english_terms,
-    "unstemmed": partial(english_terms, stem=False),
-    "negations": terms_with_negations,
-    "pairs": terms_and_pairs,
+WEIGHTINGS = {
+    "ratio_idf": STANDARD,
+    "log_idf": Recipe(weighting="log_idf"),
+    "counts": Recipe(weighting="counts"),
+    "presence": Recipe(weighting="counts", analyzer=Analyzer(distinct=True)),
+}
+ANALYZERS = {
+    "standard": STANDARD,
+    "unstemmed": Recipe(analyzer=Analyzer(stem=False)),
+    "negations": Recipe(analyzer=Analyzer(negations=True)),
+    "pairs": Recipe(analyzer=Analyzer(negations=True, pairs=True)),
 }
 
 
@@ -29,95 +32,52 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.delivered_documents(spark, data_dir).select("row_id", "label", "body")
 
 
+def _compare(spark: SparkSession, data_dir: str, recipes: Mapping[str, Recipe]) -> DataFrame:
+    training = inputs.archived_documents(spark, data_dir)
+    return validation.compare_recipes(training, _holdout(spark, data_dir), recipes)
+
+
 def evaluate_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and accuracy of the XML corpus's model on the delivered documents."""
     scorer = Scorer(train(inputs.archived_documents(spark, data_dir)))
-    return validation.classification_report(scorer.classify(_holdout(spark, data_dir)))
+    return metrics.classification_report(scorer.classify(_holdout(spark, data_dir)))
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled document's prediction from a model that never saw it, in five folds."""
-    corpus = stage_corpus(inputs.delivered_documents(spark, data_dir), "row_id")
-    scores = (f"result_0.{name}" for name in ("score_negative", "score_positive", "sentiment"))
-    return validation.cross_validate(corpus).select("row_id", "fold", "label", *scores)
+    corpus = inputs.delivered_corpus(spark, data_dir, "row_id")
+    scored = validation.cross_validate(corpus, {"result": STANDARD})
+    return scored.select("row_id", "fold", "label", "result.*").drop("n_known")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positive rates over thresholds of the cross-validated scores."""
-    return validation.roc_points(cross_validate_model(spark, data_dir))
+    return metrics.roc_points(cross_validate_model(spark, data_dir))
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's cross-validated confidence against how often documents really are positive."""
-    return validation.calibration_bins(cross_validate_model(spark, data_dir))
+    return metrics.calibration_bins(cross_validate_model(spark, data_dir))
 
 
 def tune_smoothing_and_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cross-validated grid search. Ties go to the smaller model, then to less smoothing."""
-    recipes = [Recipe(min_df, smoothing) for smoothing in SMOOTHINGS for min_df in CUTOFFS]
-    results = ", ".join(
-        f"""struct(
-            count_if(result_{i}.sentiment = label) AS n_correct,
-            {recipe.min_df} AS min_df,
-            {-recipe.smoothing} AS sharpness
-        )"""
-        for i, recipe in enumerate(recipes)
-    )
-    corpus = stage_corpus(inputs.delivered_documents(spark, data_dir))
-    return (
-        validation.cross_validate(corpus, recipes)
-        .selectExpr("count(*) AS n_docs", f"sort_array(array({results}), false) AS ranked")
-        .select("n_docs", F.posexplode("ranked").alias("rank", "result"))
-        .selectExpr(
-            "-result.sharpness AS smoothing",
-            "result.min_df",
-            "n_docs",
-            "result.n_correct",
-            "rank = 0 AS is_best",
-        )
-    )
+    """Choose smoothing and minimum document frequency by a cross-validated grid search."""
+    return validation.grid_search(inputs.delivered_corpus(spark, data_dir), SMOOTHINGS, CUTOFFS)
 
 
 def compare_term_weightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out test under each way of weighting a term."""
-    corpus = stage_corpus(inputs.archived_documents(spark, data_dir))
-    models = train_models(corpus, [Recipe(weighting=name) for name in WEIGHTINGS])
-    results = ", ".join(
-        f"""struct(
-            '{name}' AS weighting,
-            count(*) AS n_docs,
-            count_if({name}.sentiment = label) AS n_correct,
-            count_if({name}.sentiment = 'positive') AS n_predicted_positive
-        )"""
-        for name in WEIGHTINGS
-    )
-    choices = {name: model_no for model_no, name in enumerate(WEIGHTINGS)}
-    scored = Scorer(*models).score_each(analyze(_holdout(spark, data_dir)), choices)
-    return scored.selectExpr(f"array({results}) AS results").select(F.inline("results"))
+    results = _compare(spark, data_dir, WEIGHTINGS).withColumnRenamed("recipe", "weighting")
+    return results.select("weighting", "n_docs", "n_correct", "n_predicted_positive")
 
 
 def compare_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out test and the vocabulary's size under each way of turning a text into terms."""
-    documents = inputs.archived_documents(spark, data_dir)
-    documents = materialize(documents.select("doc_id", "label", "body"))
-
-    def test(name: str, analyzer: Analyzer) -> DataFrame:
-        (model,) = train_models(stage_corpus(documents, analyzer=analyzer), [Recipe()])
-        scored = Scorer(model).score(analyze(_holdout(spark, data_dir), analyzer))
-        return scored.selectExpr(
-            f"'{name}' AS analyzer",
-            f"{model.summary.n_terms}L AS n_vocabulary",
-            f"{model.summary.n_kept_terms}L AS n_kept_terms",
-            "count(*) AS n_docs",
-            "count_if(sentiment = label) AS n_correct",
-        )
-
-    tests = (partial(test, name, analyzer) for name, analyzer in ANALYZERS.items())
-    return reduce(DataFrame.unionByName, concurrently(spark, *tests))
+    results = _compare(spark, data_dir, ANALYZERS).withColumnRenamed("recipe", "analyzer")
+    return results.select("analyzer", "n_vocabulary", "n_kept_terms", "n_docs", "n_correct")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy as the corpus grows: each day's documents are tested before they are trained on."""
-    documents = inputs.delivered_documents(spark, data_dir)
-    dated = documents.withColumn("delivery_day", utc_day("added_at"))
-    return validation.validate_forward(stage_corpus(dated, "delivery_day"))
+    day = utc_day("added_at").alias("delivery_day")
+    return validation.validate_forward(inputs.delivered_corpus(spark, data_dir, day))

@@ -3,163 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import LABELS, label_counts, label_id
-from moodline.operators.corpus import analyze, occurrences, stage_corpus
+from moodline.functions.labels import label_id
+from moodline.operators.corpus import analyze
 from moodline.operators.features import (
-    MIN_DF,
     Vocabulary,
     sparse_vectors,
+    term_counts,
     term_statistics,
-    term_weights,
+    weigh_terms,
+    with_idf,
 )
 from moodline.operators.ordering import number_rows
 from moodline.plans import inputs
+from moodline.reports.corpus import corpus_sizes, label_association, label_dictionary, sweep_cutoffs
 from moodline.sources.datasets import load
-from moodline.sources.scratch import scratch_folder
-from moodline.sources.tables import publish_table, read_table
 
 SWEPT_CUTOFFS = (1, 2, 4, 8, 16, 32, 64)
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    location = f"{scratch_folder(frame.sparkSession)}/table"
-    publish_table(frame, location)
-    return read_table(frame.sparkSession, location)
-
-
 def _corpus_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
-    corpus = stage_corpus(inputs.delivered_documents(spark, data_dir), "row_id")
-    return corpus, Vocabulary.build(corpus)
+    corpus = inputs.delivered_corpus(spark, data_dir, "row_id")
+    return corpus, Vocabulary.build(corpus, corpus.count())
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training vocabulary, numbered in code-point order and stored as a table."""
-    counts = (
-        occurrences(analyze(inputs.delivered_documents(spark, data_dir)))
-        .where("term IS NOT NULL")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_occurrences"))
-    )
-    return _stored(number_rows(counts, "term", "term_id").select("term", "term_id", "n_occurrences"))
+    counts = term_counts(analyze(inputs.delivered_documents(spark, data_dir)))
+    numbered = number_rows(counts, "term", "term_id")
+    return inputs.stored(numbered.select("term", "term_id", "n_occurrences"))
 
 
 def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and idf of each term that is frequent enough to keep."""
     n_docs = inputs.delivered_documents(spark, data_dir, spread=False).count()
     statistics = term_statistics(analyze(inputs.delivered_documents(spark, data_dir)))
-    return statistics.where(f"df >= {MIN_DF}").selectExpr("term", "df", f"{n_docs} / df AS idf")
+    return with_idf(statistics, n_docs).where("idf IS NOT NULL").select("term", "df", "idf")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each kept term in each training document."""
     corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
-    weights = term_weights(corpus.select("row_id", "terms"), vocabulary.kept("idf"))
-    return weights.select("row_id", "term", "n_occurrences", "tf", "weight")
+    weighed = weigh_terms(corpus.select("row_id", "terms"), vocabulary.kept("idf"), "term")
+    return weighed.select("row_id", F.inline("features"))
 
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set, one labelled sparse vector per document, stored as a table."""
     corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
-    texts = corpus.select("row_id", label_id("label").alias("label_id"), "terms")
-    return _stored(
-        sparse_vectors(texts, vocabulary.numbered()).selectExpr(
-            "row_id", "label_id", f"{vocabulary.n_terms}L AS vector_size", "term_ids", "weights"
-        )
-    )
+    texts = corpus.select("row_id", label_id().alias("label_id"), "terms")
+    size = F.lit(vocabulary.size.n_rows).cast("bigint").alias("vector_size")
+    vectors = sparse_vectors(texts, vocabulary.numbered())
+    return inputs.stored(vectors.select("row_id", "label_id", size, "term_ids", "weights"))
 
 
 def message_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a sparse vector in the feature space of the training corpus."""
-    messages = analyze(load(spark, data_dir, "messages").select("message_id", "body"))
-    return sparse_vectors(messages, inputs.delivered_vocabulary(spark, data_dir).numbered())
+    vocabulary = inputs.delivered_vocabulary(spark, data_dir).numbered()
+    return sparse_vectors(analyze(inputs.messages(spark, data_dir)), vocabulary)
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label dictionary, with document counts and smoothed priors."""
-    counts = ", ".join(
-        f"""struct(
-            '{label}' AS label,
-            {label_no} AS label_id,
-            count_if(array_contains(kept_topics, '{label}')) AS n_listed,
-            count_if(label = '{label}') AS n_docs
-        )"""
-        for label_no, label in enumerate(LABELS)
-    )
-    smoothed_total = "aggregate(counts.n_docs, 0L, (total, n) -> total + IF(n > 0, n + 1, 0))"
-    return (
-        inputs.delivered_documents(spark, data_dir, spread=False)
-        .selectExpr(f"array({counts}) AS counts")
-        .selectExpr("inline(counts)", f"{smoothed_total} AS total")
-        .where("n_listed > 0")
-        .withColumn("log_prior", F.expr("IF(n_docs > 0, ln((n_docs + 1) / total), NULL)"))
-        .drop("total")
-    )
+    return label_dictionary(inputs.delivered_documents(spark, data_dir, spread=False))
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes that determine the model: documents, ids, vocabulary and kept terms."""
-    n_rows = load(spark, data_dir, "corpus_docs", spread=False).count()
-    corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
-    return (
-        vocabulary.kept("df")
-        .join(occurrences(corpus.select("doc_key", "doc_id", "terms")), "left")
-        .groupBy("doc_key", "doc_id")
-        .agg(F.count("term").alias("length"), F.count("df").alias("n_known"))
-        .selectExpr(
-            f"{n_rows}L AS n_rows",
-            "count(*) AS n_docs",
-            "count(DISTINCT doc_id) AS n_doc_ids",
-            "coalesce(sum(length), 0) AS n_occurrences",
-            f"{vocabulary.n_terms}L AS n_vocabulary",
-            f"{vocabulary.n_kept_terms}L AS n_kept_terms",
-            "count_if(n_known = 0) AS n_featureless",
-        )
-    )
+    n_rows = F.lit(load(spark, data_dir, "corpus_docs", spread=False).count()).cast("bigint")
+    sizes = corpus_sizes(*_corpus_and_vocabulary(spark, data_dir))
+    return sizes.select(n_rows.alias("n_rows"), "*")
 
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the minimum document frequency trades model size against the text that is covered."""
-    corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
-    documents = (
-        vocabulary.whole("df")
-        .join(occurrences(corpus.select("doc_key", "terms")), "left")
-        .groupBy("doc_key")
-        .agg(F.expr("coalesce(max(df), 0) AS highest_df"))
-    )
-    outcomes = ", ".join(
-        f"""struct(
-            {min_df} AS min_df,
-            count_if(df >= {min_df}) AS n_terms,
-            coalesce(sum(IF(df >= {min_df}, n_occurrences, 0)), 0) AS n_occurrences,
-            count_if(highest_df < {min_df}) AS n_featureless
-        )"""
-        for min_df in SWEPT_CUTOFFS
-    )
-    both = vocabulary.terms.unionByName(documents, allowMissingColumns=True)
-    return both.selectExpr(f"array({outcomes}) AS outcomes").select(F.inline("outcomes"))
+    return sweep_cutoffs(*_corpus_and_vocabulary(spark, data_dir), SWEPT_CUTOFFS)
 
 
 def term_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square statistic of each kept term's association with the label."""
-    totals = inputs.delivered_documents(spark, data_dir, spread=False).agg(*label_counts("label"))
-    positives, negatives = (float(total or 0) for total in totals.first())
-    holders = F.col("n_positive") + F.col("n_negative")
-    imbalance = F.col("n_positive") * negatives - F.col("n_negative") * positives
-    n_docs = positives + negatives
-    chi_square = F.try_divide(
-        imbalance * imbalance * n_docs, holders * (n_docs - holders) * positives * negatives
-    )
-    return (
-        analyze(inputs.delivered_documents(spark, data_dir))
-        .select("doc_id", "label", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term", "doc_id")
-        .agg(*label_counts("label"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("df"),
-            F.sum("n_positive").alias("n_positive"),
-            F.sum("n_negative").alias("n_negative"),
-        )
-        .where(f"df >= {MIN_DF}")
-        .select("term", "n_positive", "n_negative", chi_square.alias("chi_square"))
-    )
+    return label_association(inputs.delivered_documents(spark, data_dir))

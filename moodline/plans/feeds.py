@@ -1,51 +1,31 @@
 """Queries that inspect the raw status feed and the sharded message stream in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodline.sources import records, statuses
+from moodline.jobs.feeds import check_messages, check_statuses
+from moodline.reports.shards import load_by_shard
 from moodline.sources.datasets import load
-from moodline.sources.scratch import materialize, scratch_folder
-from moodline.sources.tables import publish_table
+from moodline.sources.records import frame_lines
+from moodline.storage.scratch import scratch_folder
 
 
 def triage_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why the producer forwards or drops each status line, and quarantine the broken ones."""
-    triaged = statuses.triage(load(spark, data_dir, "raw_statuses"))
-    publish_table(statuses.broken_lines(triaged), f"{scratch_folder(spark)}/quarantine")
-    return triaged.select("line_id", "outcome", "lang")
+    statuses = load(spark, data_dir, "raw_statuses")
+    return check_statuses(statuses, f"{scratch_folder(spark)}/quarantine")
 
 
 def frame_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single message lines in the payloads of all shards."""
-    return records.frame_lines(load(spark, data_dir, "stream_records", spread=False))
+    return frame_lines(load(spark, data_dir, "stream_records", spread=False))
 
 
 def parse_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content and posting time of each message line; unusable lines are also quarantined."""
-    parsed = materialize(records.parse_messages(load(spark, data_dir, "stream_records")))
-    publish_table(records.unusable_lines(parsed), f"{scratch_folder(spark)}/quarantine")
-    return parsed.drop("raw_line")
+    records = load(spark, data_dir, "stream_records")
+    return check_messages(records, f"{scratch_folder(spark)}/quarantine")
 
 
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How records, bytes and redeliveries spread over the shards, and each shard's busiest key."""
-    n_bytes = F.expr("coalesce(length(payload), 0) AS n_bytes")
-    return (
-        load(spark, data_dir, "stream_records", spread=False)
-        .groupBy("shard_id", "sequence_no", "partition_key", n_bytes)
-        .agg(F.expr("count(*) - 1 AS n_redelivered"))
-        .groupBy("shard_id", "partition_key")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.sum("n_redelivered").alias("n_redelivered"),
-            F.sum("n_bytes").alias("n_bytes"),
-        )
-        .groupBy("shard_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_records", "n_redelivered", "n_bytes")),
-            F.count("*").alias("n_keys"),
-            F.expr("min_by(partition_key, struct(-n_records, partition_key)) AS top_key"),
-            F.expr("max(n_records) / sum(n_records) AS top_key_share"),
-        )
-    )
+    return load_by_shard(load(spark, data_dir, "stream_records", spread=False))

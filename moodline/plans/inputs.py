@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodline.operators.corpus import analyze, training_documents
+from moodline.models.naive_bayes import Model
+from moodline.models.scoring import Scorer
+from moodline.models.store import save_model
+from moodline.models.training import train
+from moodline.operators.corpus import analyze, stage_corpus, training_documents
 from moodline.operators.features import Vocabulary
-from moodline.operators.naive_bayes import Model, train
-from moodline.operators.scoring import Scorer
 from moodline.sources import xml_corpus
-from moodline.sources.datasets import load, table_path, task_count
-from moodline.sources.models import save_model
-from moodline.sources.scratch import scratch_folder
+from moodline.sources.datasets import load, table_path
+from moodline.sources.xml_records import labelled_documents
+from moodline.storage.files import Location
+from moodline.storage.scratch import scratch_folder
+from moodline.storage.versions import publish_table, read_table
 
 
 def delivered_documents(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
@@ -19,23 +24,39 @@ def delivered_documents(spark: SparkSession, data_dir: str, spread: bool = True)
     return training_documents(load(spark, data_dir, "corpus_docs", spread))
 
 
-def in_first_delivery(spark: SparkSession, data_dir: str) -> str:
-    """A SQL condition for the labelled documents that have the earliest `added_at`."""
+def delivered_corpus(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """The `delivered_documents`, staged for training, with any further columns."""
+    documents = delivered_documents(spark, data_dir)
+    return stage_corpus(documents.select("doc_id", "label", "body", *columns))
+
+
+def delivered_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The vocabulary of the `delivered_documents`, for queries that need no second pass on them."""
+    n_docs = delivered_documents(spark, data_dir, spread=False).count()
+    return Vocabulary.build(analyze(delivered_documents(spark, data_dir)), n_docs)
+
+
+def delivered_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model of the `delivered_documents`."""
+    return train(delivered_documents(spark, data_dir))
+
+
+def in_first_delivery(spark: SparkSession, data_dir: str) -> Column:
+    """A condition for those `delivered_documents` that have the earliest `added_at`."""
     documents = delivered_documents(spark, data_dir, spread=False)
-    (micros,) = documents.selectExpr("unix_micros(min(added_at))").first()
-    return "false" if micros is None else f"added_at = timestamp_micros({micros}L)"
+    (micros,) = documents.select(F.unix_micros(F.min("added_at"))).first()
+    return F.col("added_at") == F.timestamp_micros(F.lit(micros or 0))
 
 
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML records of `corpus_files`, read in place."""
-    files = load(spark, data_dir, "corpus_files", spread=False)
-    n_tasks = task_count(spark, table_path(data_dir, "corpus_files"))
-    return xml_corpus.read_archive_records(files, n_tasks)
+    n_tasks = Location(spark, table_path(data_dir, "corpus_files")).n_tasks()
+    return xml_corpus.read_archive(load(spark, data_dir, "corpus_files", spread=False), n_tasks)
 
 
 def archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled documents of `corpus_files`."""
-    return xml_corpus.labelled_documents(archived_records(spark, data_dir))
+    """The labelled documents of `corpus_files`: `doc_id`, `label` and `body`."""
+    return labelled_documents(archived_records(spark, data_dir)).select("doc_id", "label", "body")
 
 
 def corpus_folder(spark: SparkSession, data_dir: str) -> str:
@@ -45,14 +66,17 @@ def corpus_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def delivered_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    """The vocabulary of `delivered_documents`."""
-    return Vocabulary.build(analyze(delivered_documents(spark, data_dir)))
+def messages(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """The `message_id` and `body` of all `messages`, with any further columns."""
+    return load(spark, data_dir, "messages").select("message_id", "body", *columns)
 
 
-def delivered_model(spark: SparkSession, data_dir: str) -> Model:
-    """The model of `delivered_documents`."""
-    return train(delivered_documents(spark, data_dir))
+def scored_messages(
+    spark: SparkSession, data_dir: str, *columns: Column | str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The `messages` with their sentiment under the `delivered_model`."""
+    scorer = Scorer(delivered_model(spark, data_dir))
+    return scorer.classify(messages(spark, data_dir, *columns), keep)
 
 
 def saved(model: Model) -> str:
@@ -62,9 +86,8 @@ def saved(model: Model) -> str:
     return location
 
 
-def scored_messages(
-    spark: SparkSession, data_dir: str, *columns: Column | str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each of the `messages` with its sentiment under `delivered_model`, and the given columns."""
-    messages = load(spark, data_dir, "messages").select("message_id", "body", *columns)
-    return Scorer(delivered_model(spark, data_dir)).classify(messages, keep)
+def stored(frame: DataFrame) -> DataFrame:
+    """Publish a table in a scratch folder, and read it back."""
+    location = f"{scratch_folder(frame.sparkSession)}/table"
+    publish_table(frame, location)
+    return read_table(frame.sparkSession, location)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR, period_no
 from moodline.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
-from moodline.functions.text import hashed_terms
+from moodline.functions.text import Analyzer
 from moodline.jobs.scoring import backfill, refresh_sentiments, score_archive
 from moodline.jobs.training import (
     load_challenger,
@@ -13,19 +13,23 @@ from moodline.jobs.training import (
     train_from_folder,
     update_model,
 )
-from moodline.operators.adaptation import adapt_to_messages
-from moodline.operators.corpus import analyze, stage_corpus, training_documents
-from moodline.operators.logistic import score_logistic
-from moodline.operators.naive_bayes import Recipe, train, train_models
-from moodline.operators.scoring import Scorer
+from moodline.models.adaptation import adapt_to_messages
+from moodline.models.logistic import classify_logistic
+from moodline.models.naive_bayes import Recipe
+from moodline.models.scoring import Scorer
+from moodline.models.store import load_model, load_parameters, save_model
+from moodline.models.training import train, train_models
+from moodline.operators.corpus import analyze, training_documents
 from moodline.plans import inputs
 from moodline.session import concurrently
 from moodline.sources.datasets import load
-from moodline.sources.models import load_model, save_model
-from moodline.sources.scratch import materialize, scratch_folder
-from moodline.sources.tables import read_table
+from moodline.storage.scratch import materialize, scratch_folder
+from moodline.storage.versions import read_table
 
-_MODEL_COLUMNS = ("label", "term", "term_id", "idf", "log_likelihood", "log_prior")
+# Only slots in use take up rows, so there can be as many as an int holds.
+N_SLOTS = (1 << 31) - 1
+
+_PARAMETERS = ("label", "term", "term_id", "idf", "log_likelihood", "log_prior")
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +37,24 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark)
     folder = inputs.corpus_folder(spark, data_dir)
     train_from_folder(spark, folder, f"{work}/model", f"{work}/quarantine")
-    return load_model(spark, f"{work}/model").by_label().select(*_MODEL_COLUMNS)
+    return load_parameters(spark, f"{work}/model").select(*_PARAMETERS)
 
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every archived message with a saved model, and store the scores."""
     output = f"{scratch_folder(spark)}/scores"
     model = inputs.saved(inputs.delivered_model(spark, data_dir))
-    score_archive(load(spark, data_dir, "messages"), model, output)
+    score_archive(inputs.messages(spark, data_dir), model, output)
     return read_table(spark, output)
 
 
 def score_three_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score with a neutral class beside the other two."""
-    labels = (NEGATIVE, NEUTRAL, POSITIVE)
-    model = train(training_documents(load(spark, data_dir, "corpus_docs"), labels), labels=labels)
-    scored = Scorer(model).classify(load(spark, data_dir, "messages").select("message_id", "body"))
-    best_score = F.greatest(*(f"score_{label}" for label in labels))
-    return scored.select("message_id", "sentiment", best_score.alias("best_score"))
+    recipe = Recipe(labels=(NEGATIVE, NEUTRAL, POSITIVE))
+    model = train(training_documents(load(spark, data_dir, "corpus_docs"), recipe.labels), recipe)
+    best_score = F.greatest(*(f"score_{label}" for label in recipe.labels)).alias("best_score")
+    scored = Scorer(model).classify(inputs.messages(spark, data_dir))
+    return scored.select("message_id", "sentiment", best_score)
 
 
 def backfill_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def backfill_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = (model, f"{work}/messages", f"{work}/quarantine")
     records = load(spark, data_dir, "stream_records")
     backfill(records, *locations)
-    (latest,) = records.select(period_no("max(arrived_at)", HOUR)).first()
+    (latest,) = records.select(period_no(F.max("arrived_at"), HOUR)).first()
     if latest is not None:
         backfill(records, *locations, hours=range(latest, latest + 1))
     return read_table(spark, f"{work}/messages")
@@ -70,39 +74,39 @@ def update_model_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the first delivery, fold the later ones into it, and mark the new terms."""
     location = f"{scratch_folder(spark)}/model"
     documents = inputs.delivered_documents(spark, data_dir)
-    first = inputs.in_first_delivery(spark, data_dir)
-    update_model(documents.where(first), location)
-    update_model(documents.where(f"NOT ({first})"), location)
-    first_terms = load_model(spark, location, version=1).terms.selectExpr("term", "df AS first_df")
-    updated = load_model(spark, location).by_label().join(first_terms, "term", "left")
-    return updated.selectExpr(*_MODEL_COLUMNS, "first_df IS NULL AS is_new")
+    is_first = inputs.in_first_delivery(spark, data_dir)
+    update_model(documents.where(is_first), location)
+    update_model(documents.where(~is_first), location)
+    first = load_model(spark, location, version=1).terms.select("term", F.col("df").alias("old_df"))
+    updated = load_parameters(spark, location).join(first, "term", "left")
+    return updated.select(*_PARAMETERS, F.col("old_df").isNull().alias("is_new"))
 
 
 def rescore_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sentiments from a model of the first delivery, then update those a full model changes."""
+    """Store sentiments by a model of the first delivery, then update those a full model changes."""
     work = scratch_folder(spark)
-    corpus = stage_corpus(inputs.delivered_documents(spark, data_dir), "added_at")
-    recipes = [Recipe(subset=inputs.in_first_delivery(spark, data_dir)), Recipe()]
-    for model in train_models(corpus, recipes):
+    corpus = inputs.delivered_corpus(spark, data_dir, "added_at")
+    subsets = [inputs.in_first_delivery(spark, data_dir), F.lit(True)]
+    for model in train_models(corpus, subsets=subsets):
         save_model(model, f"{work}/model")
-        refresh_sentiments(load(spark, data_dir, "messages"), f"{work}/model", f"{work}/sentiments")
+        refresh_sentiments(inputs.messages(spark, data_dir), f"{work}/model", f"{work}/sentiments")
     return read_table(spark, f"{work}/sentiments")
 
 
 def hashed_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and score with numbered slots in place of terms, so the model holds no text."""
-    corpus = stage_corpus(inputs.delivered_documents(spark, data_dir), analyzer=hashed_terms)
-    (model,) = train_models(corpus, [Recipe()])
-    messages = load(spark, data_dir, "messages").select("message_id", "body")
-    scorer = Scorer(load_model(spark, inputs.saved(model)))
-    return scorer.score(analyze(messages, hashed_terms)).select("message_id", "sentiment")
+    recipe = Recipe(analyzer=Analyzer(n_slots=N_SLOTS))
+    location = inputs.saved(train(inputs.delivered_documents(spark, data_dir), recipe))
+    scored = Scorer(load_model(spark, location)).classify(inputs.messages(spark, data_dir))
+    return scored.select("message_id", "sentiment")
 
 
 def semi_supervised_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the model to the unlabelled messages by soft labelling, and score them with it."""
-    messages = analyze(load(spark, data_dir, "messages").select("message_id", "body"))
     model, texts = concurrently(
-        spark, lambda: inputs.delivered_model(spark, data_dir), lambda: materialize(messages)
+        spark,
+        lambda: inputs.delivered_model(spark, data_dir),
+        lambda: materialize(analyze(inputs.messages(spark, data_dir))),
     )
     scored = Scorer(adapt_to_messages(model, texts)).score(texts)
     return scored.select("message_id", "score_negative", "score_positive", "sentiment")
@@ -113,4 +117,4 @@ def logistic_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{scratch_folder(spark)}/model"
     train_challenger(inputs.archived_documents(spark, data_dir), location)
     documents = inputs.delivered_documents(spark, data_dir).select("row_id", "label", "body")
-    return score_logistic(analyze(documents), load_challenger(spark, location))
+    return classify_logistic(documents, load_challenger(spark, location))

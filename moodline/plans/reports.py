@@ -1,158 +1,62 @@
-"""Reports on the sentiment of the message archive."""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from moodline.functions.clock import HOUR, period_no, utc_day
-from moodline.functions.labels import label_counts
-from moodline.functions.text import phrases, tags
-from moodline.operators.corpus import occurrences
-from moodline.operators.ordering import top_per_group
-from moodline.operators.scoring import Scorer
-from moodline.operators.tag_graph import propagate_polarity
-from moodline.operators.themes import find_themes
-from moodline.operators.windows import SlidingWindows, by_sentiment
-from moodline.plans import inputs
-from moodline.sources.datasets import load
-from moodline.sources.scratch import materialize, scratch_folder
-from moodline.sources.tables import publish_table
+"""Queries that report on the sentiment of the message archive."""
+
+from pyspark.sql import DataFrame, SparkSession
 
-BASELINE_HOURS = 24
-ALERT_Z_SCORE = 3
+from moodline.functions.clock import HOUR
+from moodline.functions.labels import NEGATIVE, has_sentiment
+from moodline.models.scoring import Scorer, known_terms
+from moodline.operators.windows import SlidingWindows
+from moodline.plans import inputs
+from moodline.reports import tags, terms, trends
+from moodline.reports.themes import find_themes
 
 
-def _tagged_messages(spark: SparkSession, data_dir: str, signs: str) -> DataFrame:
-    """Score the messages that can hold a tag with one of the signs, and list their `tags`."""
-    candidates = load(spark, data_dir, "messages").where(F.col("body").rlike(f"[{signs}]"))
-    tagged = candidates.select("message_id", "arrived_at", "body", tags("body", signs).alias("tags"))
+def _tagged(spark: SparkSession, data_dir: str, signs: str, *columns: str) -> DataFrame:
+    tagged = tags.with_tags(inputs.messages(spark, data_dir, *columns), signs)
     return Scorer(inputs.delivered_model(spark, data_dir)).classify(tagged, keep=["tags"])
 
 
 def sliding_counts_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts per feed in windows of six hours of posting time, one ending every hour."""
-    windows = SlidingWindows(length=6 * HOUR, slide=HOUR)
     scored = inputs.scored_messages(spark, data_dir, "feed", "posted_at")
-    tallies = windows.tally(scored.where("posted_at IS NOT NULL"), "posted_at", ["feed"])
-    leader = F.expr("IF(n_positive > n_negative, 'positive', 'negative')")
-    return windows.count(tallies, ["feed"]).withColumn("leader", leader)
+    return trends.windows_by_feed(scored, SlidingWindows(length=6 * HOUR, slide=HOUR))
 
 
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by feed and day of posting, with subtotals and a grand total."""
-    day = utc_day("posted_at").alias("posting_day")
-    return (
-        inputs.scored_messages(spark, data_dir, "feed", day)
-        .groupBy("feed", "posting_day")
-        .agg(F.count("*").alias("n_messages"), *label_counts())
-        .cube("feed", "posting_day")
-        .agg(
-            F.expr("array('feed_day', 'feed', 'day', 'total')[int(grouping_id())] AS grain"),
-            F.sum("n_messages").alias("n_messages"),
-            F.sum("n_positive").alias("n_positive"),
-        )
-        .select("grain", "feed", "posting_day", "n_messages", "n_positive")
-        .withColumn("positive_share", F.expr("n_positive / n_messages"))
-    )
+    return trends.roll_up(inputs.scored_messages(spark, data_dir, "feed", "posted_at"))
 
 
-def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment around every hashtag and mentioned name."""
-    return (
-        _tagged_messages(spark, data_dir, "#@")
-        .select("sentiment", "arrived_at", F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("n_messages"),
-            *label_counts(),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
-    )
+def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag hours whose share of positive messages departs sharply from the 24 hours before."""
+    return trends.shift_alerts(inputs.scored_messages(spark, data_dir, "arrived_at"))
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that rise most in each hour, and how many of their messages are positive."""
-    hour = period_no("arrived_at", HOUR).alias("hour")
-    hour_before = Window.partitionBy("term").orderBy("hour").rangeBetween(-1, -1)
-    rising = (
-        inputs.scored_messages(spark, data_dir, hour, keep=["terms"])
-        .select("hour", "sentiment", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term", "hour")
-        .agg(F.count("*").alias("n_messages"), *label_counts())
-        .withColumn("n_before", F.coalesce(F.sum("n_messages").over(hour_before), F.lit(0)))
-        .where("n_messages > n_before")
-        .withColumn("growth", F.expr("(n_messages + 1) / (n_before + 1)"))
-    )
-    leading = top_per_group(rising, ["hour"], [F.desc("growth"), F.desc("n_messages"), "term"], 10)
-    return leading.selectExpr(
-        f"timestamp_seconds(hour * {HOUR}) AS arrival_hour",
-        "place",
-        "term",
-        "n_messages",
-        "n_before",
-        "growth",
-        "n_positive",
-    )
-
-
-def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours whose share of positive messages departs sharply from the 24 hours before."""
-    hourly = (
-        inputs.scored_messages(spark, data_dir, period_no("arrived_at", HOUR).alias("hour"))
-        .groupBy("hour")
-        .agg(F.count("*").alias("n"), *label_counts())
-    )
-    spread = "sqrt(baseline_share * (1 - baseline_share) / n_messages)"
-    z_score = F.round("z_score", 9)
-    alert = F.when(z_score > ALERT_Z_SCORE, "up").when(z_score < -ALERT_Z_SCORE, "down")
-    # Each hour is sent to itself, at age 0, and to the later hours whose baseline it is part of.
-    return (
-        hourly.withColumn("age", F.expr(f"explode(sequence(0, {BASELINE_HOURS}))"))
-        .groupBy(F.expr(f"timestamp_seconds((hour + age) * {HOUR}) AS arrival_hour"))
-        .agg(
-            F.expr("max(IF(age = 0, n, NULL)) AS n_messages"),
-            F.expr("max(IF(age = 0, n_positive / n, NULL)) AS positive_share"),
-            F.try_divide(
-                F.expr("sum(IF(age > 0, n_positive, 0))"), F.expr("sum(IF(age > 0, n, 0))")
-            ).alias("baseline_share"),
-        )
-        .where("n_messages IS NOT NULL")
-        .withColumn("z_score", F.expr(f"try_divide(positive_share - baseline_share, {spread})"))
-        .withColumn("alert", alert.otherwise("none"))
-    )
+    return terms.rising_terms(inputs.scored_messages(spark, data_dir, "arrived_at", keep=["terms"]))
 
 
 def phrases_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 commonest two-term phrases of positive and of negative messages."""
-    counts = (
-        inputs.scored_messages(spark, data_dir, keep=["terms"])
-        .select("sentiment", F.explode(F.array_distinct(phrases("terms"))).alias("phrase"))
-        .groupBy("phrase")
-        .agg(*label_counts())
-        .withColumn("n_both", F.expr("n_positive + n_negative"))
-    )
-    rows = by_sentiment(counts, "phrase", "n_both")
-    return top_per_group(rows, ["sentiment"], [F.desc("n_messages"), "phrase"], 100).selectExpr(
-        "sentiment", "place", "phrase", "n_messages", "n_both - n_messages AS n_other"
-    )
+    return terms.common_phrases(inputs.scored_messages(spark, data_dir, keep=["terms"]))
+
+
+def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment around every hashtag and mentioned name."""
+    return tags.sentiment_by_tag(_tagged(spark, data_dir, "#@", "arrived_at"))
 
 
 def propagate_tag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady the polarity of rare hashtags with that of the tags they appear with."""
-    return propagate_polarity(_tagged_messages(spark, data_dir, "#"))
+    return tags.propagate_polarity(_tagged(spark, data_dir, "#"))
 
 
 def cluster_negative_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the negative messages into eight themes, and store each theme's size and terms."""
     model = inputs.delivered_model(spark, data_dir)
-    messages = load(spark, data_dir, "messages").select("message_id", "body")
-    negative = Scorer(model).classify(messages, keep=["terms"]).where("sentiment = 'negative'")
-    term_sets = (
-        model.kept()
-        .join(occurrences(negative.select("message_id", "terms")))
-        .groupBy("message_id")
-        .agg(F.expr("sort_array(collect_set(term)) AS terms"))
-    )
-    themes = find_themes(materialize(term_sets))
-    publish_table(themes.leading_terms(), f"{scratch_folder(spark)}/themes")
+    scored = Scorer(model).classify(inputs.messages(spark, data_dir), keep=["terms"])
+    negative = scored.where(has_sentiment(NEGATIVE)).select("message_id", "terms")
+    themes = find_themes(known_terms(negative, model))
+    inputs.stored(themes.leading_terms())
     return themes.members

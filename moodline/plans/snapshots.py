@@ -1,83 +1,36 @@
 """Queries over the text snapshots that running installations have saved."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodline.functions.clock import HOUR, period_start
 from moodline.jobs.snapshots import import_snapshots
-from moodline.operators.timelines import Runs, with_previous_time
+from moodline.reports.snapshots import hourly_trend, lead_runs, outages
 from moodline.sources.datasets import load
-from moodline.sources.scratch import scratch_folder
 from moodline.sources.snapshots import site_snapshots
-from moodline.sources.tables import read_table
+from moodline.storage.scratch import scratch_folder
+from moodline.storage.versions import read_table
 
-# A pause longer than three batch intervals is a gap.
-MAX_PAUSE_MILLIS = 30_000
 
-_LEADS = Runs(
-    keys=["site"],
-    continues=lambda order: F.lag("leader").over(order) == F.col("leader"),
-    totals={"leader": "any_value", "n_snapshots": "sum", "max_lead": "max"},
-)
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_snapshots(load(spark, data_dir, "snapshot_lines", spread=False))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "snapshot_lines", spread=False)
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read saved text snapshots into one typed table, setting invalid lines aside."""
     work = scratch_folder(spark)
-    lines = load(spark, data_dir, "snapshot_lines", spread=False)
-    import_snapshots(lines, f"{work}/snapshots", f"{work}/quarantine")
+    import_snapshots(_lines(spark, data_dir), f"{work}/snapshots", f"{work}/quarantine")
     return read_table(spark, f"{work}/snapshots")
 
 
 def snapshot_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's hourly trend. Snapshots overlap in time, so their volumes are averaged."""
-    return (
-        _snapshots(spark, data_dir)
-        .withColumn("volume", F.expr("n_positive + n_negative"))
-        .groupBy("site", period_start("saved_at", HOUR).alias("saved_hour"))
-        .agg(
-            F.count("*").alias("n_snapshots"),
-            F.avg("volume").alias("mean_volume"),
-            F.expr("try_divide(sum(n_positive), sum(volume)) AS positive_share"),
-            F.max("volume").alias("peak_volume"),
-            F.expr("min_by(saved_at, struct(-volume, saved_at)) AS peak_at"),
-        )
-    )
+    """Condense the ten-second snapshots into an hourly sentiment trend per site."""
+    return hourly_trend(site_snapshots(_lines(spark, data_dir)))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a site saved nothing, because its job or its feed was down."""
-    return (
-        with_previous_time(_snapshots(spark, data_dir), ["site"], "saved_at")
-        .selectExpr(
-            "site",
-            "previous_time AS gap_start",
-            "saved_at AS gap_end",
-            "unix_millis(saved_at) - unix_millis(previous_time) AS gap_millis",
-        )
-        .where(F.col("gap_millis") > MAX_PAUSE_MILLIS)
-    )
+    return outages(site_snapshots(_lines(spark, data_dir)))
 
 
 def snapshot_lead_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's history as periods in which one sentiment stays ahead."""
-    spans = _snapshots(spark, data_dir).selectExpr(
-        "site",
-        "saved_at AS first_at",
-        "saved_at AS last_at",
-        "int(sign(n_positive - n_negative)) AS leader",
-        "1L AS n_snapshots",
-        "abs(n_positive - n_negative) AS max_lead",
-    )
-    return _LEADS.across_hours(_LEADS.within_hours(spans)).selectExpr(
-        "site",
-        "first_at AS run_start",
-        "last_at AS run_end",
-        "CASE leader WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'tie' END AS leader",
-        "n_snapshots",
-        "max_lead",
-    )
+    return lead_runs(site_snapshots(_lines(spark, data_dir)))

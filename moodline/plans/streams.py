@@ -13,9 +13,9 @@ from moodline.plans import inputs
 from moodline.session import concurrently
 from moodline.sources.datasets import load, load_stream, read_input, replay_in_batches, stream_input
 from moodline.sources.records import MESSAGE_FIELDS
-from moodline.sources.scratch import materialize, scratch_folder
 from moodline.sources.snapshots import read_snapshots
-from moodline.sources.tables import read_table
+from moodline.storage.scratch import materialize, scratch_folder
+from moodline.storage.versions import read_table
 from moodline.streaming import counts, learning, producer, summaries
 from moodline.streaming.classifier import Classifier, starting_from, store_messages, track_shards
 from moodline.streaming.runner import Runner
@@ -40,11 +40,10 @@ def _new_classifier(spark: SparkSession, data_dir: str) -> tuple[Classifier, str
 
 def _midpoint(spark: SparkSession, data_dir: str) -> datetime:
     """The first microsecond that is not before the middle of the records' arrival times."""
+    micros = F.unix_micros("arrived_at")
     records = load(spark, data_dir, "stream_records", spread=False)
-    (total,) = records.selectExpr(
-        "unix_micros(min(arrived_at)) + unix_micros(max(arrived_at))"
-    ).first()
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=((total or 0) + 1) // 2)
+    (both_ends,) = records.select(F.min(micros) + F.max(micros)).first()
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=((both_ends or 0) + 1) // 2)
 
 
 def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def resume_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         runner = Runner(spark, f"{work}/checkpoint")
         counts.run_application(runner, corpus, stream, work, echo=_log.info)
         snapshots = read_snapshots(spark, f"{work}/sentiment")
-        return snapshots.selectExpr("saved_at AS window_end", "sentiment", "n_messages")
+        return snapshots.select(F.col("saved_at").alias("window_end"), "sentiment", "n_messages")
 
     at_stop = materialize(deliver_and_run(records.where(is_early)))
     at_end = deliver_and_run(records.where(~is_early))
@@ -92,15 +91,16 @@ def resume_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def statuses_to_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run converter, producer, trainer and classifier in a chain, from raw inputs to counts."""
     runner, work = _new_job(spark)
+    corpus, sink, quarantine = (f"{work}/{name}" for name in ("xml", "records", "quarantine"))
     lines = load(spark, data_dir, "corpus_lines")
     statuses = load_stream(spark, data_dir, "raw_statuses")
     concurrently(
         spark,
-        lambda: convert_lines(lines, f"{work}/xml", f"{work}/quarantine/lines"),
-        lambda: producer.produce(runner, statuses, f"{work}/records", f"{work}/quarantine/statuses"),
+        lambda: convert_lines(lines, corpus, f"{quarantine}/lines"),
+        lambda: producer.produce(runner, statuses, sink, f"{quarantine}/statuses"),
     )
-    records = stream_input(spark, "stream_records", f"{work}/records")
-    counts.run_application(runner, f"{work}/xml", records, work, echo=_log.info)
+    records = stream_input(spark, "stream_records", sink)
+    counts.run_application(runner, corpus, records, work, echo=_log.info)
     return (
         read_snapshots(spark, f"{work}/sentiment")
         .groupBy(F.col("saved_at").alias("window_end"))
@@ -112,9 +112,9 @@ def stream_wall_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count over the last minute of the job's own clock, for records without an arrival time."""
     runner, work = _new_job(spark)
     corpus = inputs.corpus_folder(spark, data_dir)
-    classifier = counts.classifier_from_corpus(runner, corpus, f"{work}/quarantine")
+    classifier = Classifier.from_corpus(runner, corpus, f"{work}/quarantine")
     records = load_stream(spark, data_dir, "stream_records").drop("arrived_at")
-    counts.count_by_clock(classifier, records, f"{work}/sentiment", echo=_log.info)
+    counts.count_by_clock(classifier, records, counts.SnapshotSink(f"{work}/sentiment", _log.info))
     return read_snapshots(spark, f"{work}/sentiment")
 
 
@@ -130,14 +130,12 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier, work = _new_classifier(spark, data_dir)
     records = load_stream(spark, data_dir, "stream_records")
     messages = store_messages(classifier, records, f"{work}/messages")
-    table = counts.count_by_posting_time(
-        classifier.runner, messages, f"{work}/counts", f"{work}/off_time"
-    )
-    return by_sentiment(table.read(), "window_end")
+    counts.count_by_posting_time(classifier.runner, messages, f"{work}/counts", f"{work}/off_time")
+    return by_sentiment(read_table(spark, f"{work}/counts"), "window_end")
 
 
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the classifier halfway through the records, skipping the backlog, and total by shard."""
+    """Start the classifier halfway through the records, skip the backlog, and total by shard."""
     classifier, work = _new_classifier(spark, data_dir)
     records = load_stream(spark, data_dir, "stream_records")
     new = starting_from(classifier.runner, records, "latest", now=_midpoint(spark, data_dir))
@@ -153,23 +151,24 @@ def stream_upsert_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame
         lambda: replay_in_batches(spark, data_dir, "messages", n_batches=3),
         lambda: _saved_model(spark, data_dir),
     )
-    return summaries.keep_hourly_totals(runner, messages, model, f"{work}/totals").read()
+    summaries.keep_hourly_totals(runner, messages, model, f"{work}/totals")
+    return read_table(spark, f"{work}/totals")
 
 
 def stream_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten leading terms of each sentiment for every ten minutes of the stream."""
     classifier, work = _new_classifier(spark, data_dir)
     records = load_stream(spark, data_dir, "stream_records")
-    leaders = summaries.keep_top_terms(classifier, records, f"{work}/top_terms").read()
-    return leaders.select("window_end", "sentiment", "place", "term", "n_messages")
+    summaries.keep_top_terms(classifier, records, f"{work}/top_terms")
+    return read_table(spark, f"{work}/top_terms")
 
 
 def stream_negative_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each feed's negative messages into bursts as the stream runs."""
     runner, work = _new_job(spark)
     messages, model = load_stream(spark, data_dir, "messages"), _saved_model(spark, data_dir)
-    table = summaries.keep_negative_bursts(runner, messages, model, f"{work}/bursts")
-    return summaries.whole_bursts(table.read())
+    summaries.keep_negative_bursts(runner, messages, model, f"{work}/bursts")
+    return summaries.read_bursts(spark, f"{work}/bursts")
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,5 +192,5 @@ def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the producer's input by the minute: lines forwarded, filtered out and broken."""
     runner, work = _new_job(spark)
-    statuses = load_stream(spark, data_dir, "raw_statuses")
-    return producer.monitor_feed(runner, statuses, f"{work}/health").read()
+    producer.monitor_feed(runner, load_stream(spark, data_dir, "raw_statuses"), f"{work}/health")
+    return read_table(spark, f"{work}/health")

@@ -1,49 +1,47 @@
 """Queries that show how texts become terms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.porter import stem_words
 from moodline.functions.segmentation import unicode_words, word_kind
-from moodline.functions.text import DIGIT_OR_DOT, STOP_WORDS, fold_case, strip_possessives, words
+from moodline.functions.text import DIGIT_OR_DOT, STOP_WORDS, fold_case, strip_possessive, words
 from moodline.operators.corpus import analyze
 from moodline.sources.datasets import load
 
 
+def _numbered_words(texts: DataFrame, key: str, listed: Column) -> DataFrame:
+    exploded = texts.select(key, F.posexplode(listed).alias("index", "word"))
+    return exploded.select(key, (F.col("index") + 1).alias("word_no"), "word")
+
+
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stemmed English terms of each document."""
+    """The stemmed English terms of each document, as training and scoring see them."""
     return analyze(load(spark, data_dir, "corpus_docs").select("row_id", "body"))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document as written, numbered from 1."""
-    return (
-        load(spark, data_dir, "corpus_docs")
-        .select("row_id", F.posexplode(words("body")).alias("index", "word"))
-        .selectExpr("row_id", "index + 1 AS word_no", "word")
-    )
+    return _numbered_words(load(spark, data_dir, "corpus_docs"), "row_id", words(F.col("body")))
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written word with its normal form and stem, and the filter that removes it, if any."""
-    normal_form = F.col("normal_form")
-    is_stop_word = normal_form.isin(*STOP_WORDS)
-    outcome = F.when(is_stop_word, "stop_word").when(normal_form.rlike(DIGIT_OR_DOT), "digit_or_dot")
+    form = F.col("normal_form")
+    is_stop_word = form.isin(*STOP_WORDS)
+    outcome = F.when(is_stop_word, "stop_word").when(form.rlike(DIGIT_OR_DOT), "digit_or_dot")
     return (
         tokenize_documents(spark, data_dir)
         .groupBy("word")
         .agg(F.count("*").alias("n_occurrences"))
-        .withColumn("normal_form", strip_possessives(fold_case("word")))
-        .withColumn("stem", F.when(~is_stop_word, stem_words(normal_form)))
+        .withColumn("normal_form", strip_possessive(fold_case(F.col("word"))))
+        .withColumn("stem", F.when(~is_stop_word, stem_words(F.array(form))[0]))
         .withColumn("outcome", outcome.otherwise("term"))
     )
 
 
 def segment_words_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of each message by full Unicode word boundaries, numbered from 1, with their kind."""
-    return (
-        load(spark, data_dir, "messages")
-        .select("message_id", F.posexplode(unicode_words("body")).alias("index", "word"))
-        .withColumn("kind", word_kind(F.col("word")))
-        .selectExpr("message_id", "index + 1 AS word_no", "word", "kind")
-    )
+    """The words of each message by full Unicode word boundaries, with what each is made of."""
+    messages = load(spark, data_dir, "messages")
+    numbered = _numbered_words(messages, "message_id", unicode_words("body"))
+    return numbered.withColumn("kind", word_kind(F.col("word")))

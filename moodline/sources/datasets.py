@@ -1,11 +1,9 @@
 """The input tables: their schemas, and how they are read in batch or as a stream."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from moodline.sources.files import Location
-from moodline.sources.scratch import scratch_folder
+from moodline.storage.files import Location
+from moodline.storage.scratch import scratch_folder
 
 SCHEMAS = {
     "corpus_lines": "line_id bigint, file_name string, raw_line string",
@@ -25,8 +23,8 @@ SCHEMAS = {
 }
 
 _UNIQUE_KEYS = ("line_id", "row_id", "message_id")
-_SMALL_BYTES_PER_CORE = 8 << 20
-_BYTES_PER_TASK = 32 << 20
+_SMALL_BYTES_PER_CORE = 16 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,21 +32,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def task_count(spark: SparkSession, path: str) -> int:
-    """How many tasks should share the work on the files at `path`: at least one per core."""
-    by_size = math.ceil(Location(spark, path).n_bytes() / _BYTES_PER_TASK)
-    return max(spark.sparkContext.defaultParallelism, by_size)
-
-
-def _spread(frame: DataFrame, path: str) -> DataFrame:
-    """Deal a small input out to all cores. A large one has enough splits and is not shuffled."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).n_bytes() > cores * _SMALL_BYTES_PER_CORE:
-        return frame
-    return frame.repartition(cores, *(key for key in _UNIQUE_KEYS if key in frame.columns))
-
-
 def read_input(spark: SparkSession, name: str, path: str, spread: bool = True) -> DataFrame:
     """Read Parquet files that have the schema of the named table.
 
@@ -58,9 +41,18 @@ def read_input(spark: SparkSession, name: str, path: str, spread: bool = True) -
     return _spread(frame, path) if spread else frame
 
 
-def stream_input(spark: SparkSession, name: str, folder: str, **options: object) -> DataFrame:
-    """Follow a folder in which Parquet files with the schema of the named table arrive."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+def stream_input(
+    spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder in which Parquet files with the schema of the named table arrive.
+
+    A backlog is worked off in batches that suit the cluster, or of the given number of files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -69,18 +61,25 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = True) ->
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder as a stream, read in place, in batches that suit the cluster."""
-    batch_bytes = 16 * _BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    """One table of a data folder as a stream, read in place."""
     # As a glob pattern, the path may name a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    stream = stream_input(spark, name, pattern, maxBytesPerTrigger=batch_bytes)
+    stream = stream_input(spark, name, table_path(data_dir, f"{{{name}}}"))
     return _spread(stream, table_path(data_dir, name))
 
 
 def replay_in_batches(spark: SparkSession, data_dir: str, name: str, n_batches: int) -> DataFrame:
-    """One table of a data folder as a stream of several batches, its rows in no particular order."""
+    """One table of a data folder as a stream of several batches, in no particular order."""
     folder = f"{scratch_folder(spark)}/{name}"
-    files_per_batch = task_count(spark, table_path(data_dir, name))
+    files_per_batch = Location(spark, table_path(data_dir, name)).n_tasks()
     rows = load(spark, data_dir, name, spread=False)
     rows.repartition(files_per_batch * n_batches).write.parquet(folder)
-    return stream_input(spark, name, folder, maxFilesPerTrigger=files_per_batch)
+    return stream_input(spark, name, folder, files_per_batch)
+
+
+def _spread(frame: DataFrame, path: str) -> DataFrame:
+    """Deal a small input out to all cores. A large one has enough splits and is not shuffled."""
+    spark = frame.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if Location(spark, path).n_bytes() > n_cores * _SMALL_BYTES_PER_CORE:
+        return frame
+    return frame.repartition(n_cores, *(key for key in _UNIQUE_KEYS if key in frame.columns))

@@ -4,24 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import LABELS
-from moodline.functions.parsing import ASCII_WHITE_SPACE
-from moodline.sources.scratch import materialize
-from moodline.sources.text_files import number_pieces, scan_text
+from moodline.functions.parsing import ASCII_WHITE_SPACE, decode
+from moodline.sources.text_files import read_pieces
 
 SEPARATOR = "%%%"
 
 
 def read_delimited_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The lines of a file or folder as `line_id` (from 1 per file), `file_name` and `raw_line`."""
-    lines = number_pieces(materialize(scan_text(spark, path)), F.lit(True))
-    if encoding.upper() == "UTF-8":
-        text = F.make_valid_utf8("value")
-    else:
-        text = F.decode(F.col("value").cast("binary"), encoding)
-    return lines.select(
+    return read_pieces(spark, path).select(
         F.col("piece_no").alias("line_id"),
         F.col("file_path").alias("file_name"),
-        text.alias("raw_line"),
+        decode(F.col("value"), encoding).alias("raw_line"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import calendar_time
-from moodline.functions.parsing import is_blank, json_strings, once
+from moodline.functions.parsing import decode, is_blank, json_strings, once
 
 MESSAGE_FIELDS = ("content", "year", "month", "date", "time")
 MESSAGE_KEY = ("shard_id", "sequence_no", "line_no")
@@ -34,7 +34,7 @@ def unite(*shards: DataFrame) -> DataFrame:
 
 def frame_lines(records: DataFrame) -> DataFrame:
     """Cut payloads at line feeds. Blank lines use up their `line_no` but give no row."""
-    pieces = F.split(F.make_valid_utf8(F.col("payload").cast("string")), "\n")
+    pieces = F.split(decode(F.col("payload")), "\n")
     return (
         records.select("*", F.posexplode(pieces).alias("index", "raw_line"))
         .where(~is_blank("raw_line"))

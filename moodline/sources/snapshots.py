@@ -1,23 +1,24 @@
 """Text snapshots: a folder `no_MILLIS` per window, with one line `(count,label)` per sentiment."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import LABELS
-from moodline.sources.files import write_named_files
-from moodline.sources.text_files import scan_text
+from moodline.functions.aggregates import record
+from moodline.functions.labels import LABELS, has_sentiment
+from moodline.functions.parsing import decode
+from moodline.sources.text_files import read_whole_files
+from moodline.storage.files import write_named_files
 
-_SNAPSHOT_FILE = r"no_(-?[0-9]+)/part-[0-9]+\z"
 _SITE_FILE = r"\A[^/]+/sentiment/no_[0-9]{13}/part-[0-9]+\z"
-_LINE = rf"\A\(([0-9]{{1,10}}),({'|'.join(LABELS)})\)\z"
+_LINE = rf"\A\([0-9]{{1,10}},(?:{'|'.join(LABELS)})\)\z"
 
 
 def snapshot_text() -> Column:
     """The lines for a row's `n_negative` and `n_positive`: highest count first, zeros left out."""
-    entries = (F.struct((-F.col(f"n_{label}")).alias("order"), F.lit(label)) for label in LABELS)
-    ranked = F.filter(F.sort_array(F.array(*entries)), lambda entry: entry["order"] < 0)
+    entries = F.array(*(record(order=-F.col(f"n_{label}"), label=label) for label in LABELS))
     lines = F.transform(
-        ranked, lambda entry: F.format_string("(%d,%s)\n", -entry["order"], entry["col2"])
+        F.filter(F.sort_array(entries), lambda entry: entry["order"] < 0),
+        lambda entry: F.format_string("(%d,%s)\n", -entry["order"], entry["label"]),
     )
     return F.array_join(lines, "")
 
@@ -29,39 +30,23 @@ def write_snapshots(windows: DataFrame, folder: str) -> None:
     write_named_files(pieces.where("content != ''"), folder)
 
 
-def _line_fields() -> list[Column]:
-    millis = F.regexp_extract("file_path", _SNAPSHOT_FILE, 1).try_cast("bigint")
-    return [
-        F.timestamp_millis(millis).alias("saved_at"),
-        F.regexp_extract("raw_line", _LINE, 2).alias("sentiment"),
-        F.regexp_extract("raw_line", _LINE, 1).try_cast("bigint").alias("n_messages"),
-    ]
-
-
 def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `raw_line`s of all files under a folder, with relative `file_path` and `position`."""
-    return scan_text(spark, folder).selectExpr("file_path", "position", "value AS raw_line")
+    """The `raw_line`s of all files under a folder, with relative `file_path` and `line_no`."""
+    lines = F.split(F.rtrim(decode(F.col("file_bytes")), F.lit("\n")), "\n")
+    return (
+        read_whole_files(spark, folder)
+        .select("file_path", F.posexplode(lines).alias("index", "raw_line"))
+        .select("file_path", (F.col("index") + 1).alias("line_no"), "raw_line")
+    )
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """What `write_snapshots` saved, one row per line; `place` is the line's number in its file."""
-    place = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
     return read_snapshot_lines(spark, folder).select(
-        *_line_fields(), place.alias("place"), F.col("raw_line").alias("snapshot_line")
+        *_line_fields(), F.col("line_no").alias("place"), F.col("raw_line").alias("snapshot_line")
     )
 
 
-def _fault() -> Column:
-    bad_path, bad_line = ~F.col("file_path").rlike(_SITE_FILE), ~F.col("raw_line").rlike(_LINE)
-    return F.when(bad_path, "bad_path").when(bad_line, "bad_line")
-
-
-def invalid_site_lines(lines: DataFrame) -> DataFrame:
-    """The rows that `site_snapshots` leaves out, with the reason."""
-    faults = lines.select("file_path", "raw_line", _fault().alias("reason"))
-    return faults.where("reason IS NOT NULL")
-
-
 def site_snapshots(lines: DataFrame) -> DataFrame:
     """One row per snapshot, from the lines of files `SITE/sentiment/no_MILLIS/part-N`.
 
@@ -69,8 +54,30 @@ def site_snapshots(lines: DataFrame) -> DataFrame:
     """
     site = F.substring_index("file_path", "/", 1).alias("site")
     counts = (
-        F.expr(f"max(IF(sentiment = '{label}', n_messages, 0)) AS n_{label}")
+        F.max(F.when(has_sentiment(label), F.col("n_messages")).otherwise(0)).alias(f"n_{label}")
         for label in reversed(LABELS)
     )
     valid = lines.where(_fault().isNull()).select(site, *_line_fields())
     return valid.groupBy("site", "saved_at").agg(*counts)
+
+
+def invalid_site_lines(lines: DataFrame) -> DataFrame:
+    """The rows that `site_snapshots` leaves out, with the reason."""
+    faults = lines.select("file_path", "raw_line", _fault().alias("reason"))
+    return faults.where("reason IS NOT NULL")
+
+
+def _line_fields() -> list[Column]:
+    def between(name: str, start: str, end: str) -> Column:
+        return F.substring_index(F.substring_index(name, start, -1), end, 1)
+
+    return [
+        F.timestamp_millis(between("file_path", "no_", "/").try_cast("bigint")).alias("saved_at"),
+        between("raw_line", ",", ")").alias("sentiment"),
+        between("raw_line", "(", ",").try_cast("bigint").alias("n_messages"),
+    ]
+
+
+def _fault() -> Column:
+    bad_path, bad_line = ~F.col("file_path").rlike(_SITE_FILE), ~F.col("raw_line").rlike(_LINE)
+    return F.when(bad_path, "bad_path").when(bad_line, "bad_line")

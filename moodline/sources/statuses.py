@@ -27,7 +27,7 @@ def triage(statuses: DataFrame, language: str = "en") -> DataFrame:
     """Add `outcome` and `lang` to each `raw_line`, and the JSON `message` if it is forwarded.
 
     The outcome is the first that applies of `blank`, `bad_json`, `no_text`, `other_language`,
-    `bad_time` and `forwarded`.
+    `bad_time` and `forwarded`. Only broken lines keep their `raw_line`.
     """
     status = F.col("status")
     pieces = F.split(status["created_at"], " ")
@@ -48,6 +48,7 @@ def triage(statuses: DataFrame, language: str = "en") -> DataFrame:
         statuses.withColumn("status", parsed)
         .withColumns({"outcome": outcome, "lang": status["lang"]})
         .withColumn("message", F.when(F.col("outcome") == "forwarded", F.to_json(message)))
+        .withColumn("raw_line", F.when(F.col("outcome").isin(*BROKEN_OUTCOMES), F.col("raw_line")))
         .drop("status")
     )
 

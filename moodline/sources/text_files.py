@@ -1,80 +1,100 @@
-"""Text files cut into numbered pieces, without any file having to fit into one task."""
+"""Folders of text files: read whole where they are short, or in pieces however long they are.
 
-from collections.abc import Callable
+Paths are returned relative to the folder. As everywhere in Spark, names that start with a dot or
+an underscore are hidden.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodline.session import temporary_setting
-from moodline.sources.files import Location
+from moodline.session import temporary_settings
+from moodline.storage.files import Location
+from moodline.storage.scratch import materialize
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-POSITION_COLUMNS = ("file_path", "file_size", "split_start", "position", "n_bytes")
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_path`, `file_size` and `file_bytes` of each file.
 
-def scan_text(
+    A file that a filter on the first two rules out is never opened.
+    """
+    return _scan(spark, path, "binaryFile", F.col("content").alias("file_bytes"))
+
+
+def read_pieces(
     spark: SparkSession,
     path: str,
     separator: str = "\n",
-    wanted: Callable[[Column], Column] | None = None,
+    files: Column | bool = True,
+    containing: str = "",
 ) -> DataFrame:
-    """The pieces between the separators of a file, or of all files under a folder.
-
-    Returns the raw `value` and `POSITION_COLUMNS`, with `file_path` relative to the folder. Files
-    whose path is not `wanted` are never opened. As everywhere in Spark, names that start with a
-    dot or an underscore are hidden.
-    """
-    root = Location(spark, path).path
-    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        pieces = spark.read.text(root, lineSep=separator, recursiveFileLookup=True)
+    """The pieces between the separators of a file or folder. Long files are split between tasks.
 
-    def decoded(column: str) -> Column:
-        return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+    Args:
+        files: A condition on `file_path` and `file_size` for the files to read.
+        containing: Pieces without this text are neither returned nor numbered.
 
-    below_root = F.substr(decoded("_metadata.file_path"), F.lit(len(root) + 2))
-    relative = F.coalesce(F.nullif(below_root, F.lit("")), decoded("_metadata.file_name"))
-    if wanted:
-        pieces = pieces.where(wanted(relative))
-    return pieces.select(
-        relative.alias("file_path"),
-        "_metadata.file_size",
+    Returns:
+        `file_path`, `piece_no` (from 1 per file), the undecoded `value`, and `is_cut_off` for a
+        last piece that no separator follows.
+    """
+    columns = (
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
         (F.octet_length("value") + len(separator)).alias("n_bytes"),
-        "value",
+        F.col("value").cast("binary"),
+    )
+    scanned = _scan(spark, path, "text", *columns, lineSep=separator).where(F.lit(files))
+    is_counted = F.contains("value", F.lit(containing.encode()))
+    pieces = materialize(
+        scanned.withColumns({"position": F.monotonically_increasing_id(), "is_counted": is_counted})
+    )
+    split = ["file_path", "split_start"]
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
+    return (
+        pieces.where("is_counted")
+        .join(_place_splits(pieces), split)
+        .select(
+            "file_path",
+            (F.col("n_before") + in_split).alias("piece_no"),
+            "value",
+            F.col("position").eqNullSafe(F.col("cut_position")).alias("is_cut_off"),
+        )
     )
 
 
-def number_pieces(pieces: DataFrame, counted: Column) -> DataFrame:
-    """Keep the `counted` pieces of a materialized `scan_text`, and place them in their file.
-
-    `piece_no` numbers them from 1. `is_cut_off` marks a last piece that no separator follows.
-    Each split is numbered on its own and then shifted by the size of the splits before it.
-    """
-    split = ["file_path", "split_start"]
+def _place_splits(pieces: DataFrame) -> DataFrame:
+    """Per split: the file's pieces before it, and the position of a piece that is cut off."""
     so_far = Window.partitionBy("file_path").orderBy("split_start")
-    sizes = pieces.groupBy(*split, "file_size").agg(
-        F.count_if(counted).alias("n_pieces"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.max("position").alias("last_position"),
-    )
     # Every piece's size includes a separator, so the sum overshoots only where one is missing.
     overshoots = F.sum("n_bytes").over(so_far) > F.col("file_size")
-    splits = sizes.select(
-        *split,
-        (F.sum("n_pieces").over(so_far) - F.col("n_pieces")).alias("n_before"),
-        F.when(overshoots, F.col("last_position")).alias("cut_position"),
-    )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
-    content = [name for name in pieces.columns if name not in POSITION_COLUMNS]
     return (
-        pieces.where(counted)
-        .join(splits, split)
+        pieces.groupBy("file_path", "split_start", "file_size")
+        .agg(
+            F.count_if("is_counted").alias("n_pieces"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("position").alias("last_position"),
+        )
         .select(
             "file_path",
-            (F.col("n_before") + in_split).alias("piece_no"),
-            F.col("position").eqNullSafe(F.col("cut_position")).alias("is_cut_off"),
-            *content,
+            "split_start",
+            (F.sum("n_pieces").over(so_far) - F.col("n_pieces")).alias("n_before"),
+            F.when(overshoots, F.col("last_position")).alias("cut_position"),
         )
     )
+
+
+def _scan(
+    spark: SparkSession, path: str, source: str, *columns: Column, **options: str
+) -> DataFrame:
+    root = Location(spark, path).path
+    # By default Spark would list each sub-folder in a task of its own.
+    with temporary_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        rows = spark.read.load(root, source, recursiveFileLookup=True, **options)
+
+    def decoded(column: str) -> Column:
+        return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+    below_root = F.substr(decoded("_metadata.file_path"), F.lit(len(root) + 2))
+    relative = F.coalesce(F.nullif(below_root, F.lit("")), decoded("_metadata.file_name"))
+    return rows.select(relative.alias("file_path"), "_metadata.file_size", *columns)

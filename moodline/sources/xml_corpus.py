@@ -1,197 +1,86 @@
-"""The XML corpus format: Latin-1 files that hold a sequence of TWEET records, often without a root.
+"""The XML corpus: Latin-1 files that hold a sequence of records, often without a root element.
 
-Files are cut into records before anything is parsed, so a malformed record costs only itself.
-Both readers return one row per record:
-
-    file_path, record_no, doc_id, kept_topics, label, body, reason, raw_record
-
-`reason` is null for a sound record. Otherwise it is `cut_off`, `malformed` or `no_id`, and
-`raw_record` holds the text for the quarantine.
+Files are cut into records before anything is parsed, so a malformed record costs only itself. The
+readers return `file_path`, `record_no` and the columns of `xml_records.parse_records`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import allowed_topics
-from moodline.functions.parsing import ASCII_WHITE_SPACE, once
-from moodline.sources.files import safe_file_name, write_named_files
-from moodline.sources.scratch import materialize
-from moodline.sources.tables import Versions
-from moodline.sources.text_files import POSITION_COLUMNS, number_pieces, scan_text
+from moodline.functions.labels import LABELS
+from moodline.sources.text_files import read_pieces, read_whole_files
+from moodline.sources.xml_records import RECORD_END, RECORD_START, format_record, parse_records
+from moodline.storage.files import Location, decode_file_name, encode_file_name, write_named_files
+from moodline.storage.versions import Versions
 
 ENCODING = "ISO-8859-1"
-RECORD_START = "<TWEET"
-RECORD_END = "</TWEET>"
 ARCHIVE_FOLDER = "data/"
 
-# The characters that XML 1.0 forbids, and the entities that stand for its markup characters.
-FORBIDDEN_CHARACTER = r"[^\t\n\r\x20-\uD7FF\uE000-\uFFFD\x{10000}-\x{10FFFF}]"
-ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
-
-_SCHEMA = """
-    TWEET struct<
-        `@NEWID`: string,
-        TOPICS: array<struct<D: array<string>>>,
-        TEXT: array<struct<BODY: array<string>>>
-    >,
-    `#corrupt` string
-"""
-_OPTIONS = {
-    "attributePrefix": "@",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "#corrupt",
-}
-
-# `from_xml` skips or copies elements that the schema does not expect. The few records that have
-# one inside BODY or TOPICS, or a prefixed name, are parsed again with all other tags removed.
-_NESTED_MARKUP = (
-    r"<(?:BODY[^>]*+>[^<]*+<(?!/)"
-    r"|TOPICS[^>]*+>(?:[^<]++|<D>[^<]*+</D>)*+<(?!/)"
-    r"|[\w.-]++:)"
-)
-_OTHER_TAG = (
-    r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)"
-    r"""|<(?!/?(?:TWEET|TOPICS|D|TEXT|BODY)[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-)
-
-
-def is_corpus_file(file_path: Column, folder: str = "") -> Column:
-    """Whether training reads the file: it lies directly in `folder` and its name ends in `.xml`."""
-    return file_path.rlike(rf"\A\Q{folder}\E[^/]*\.xml\z")
-
-
-def _parse_xml(record: Column) -> Column:
-    # The outer element makes the parser look at whatever follows the record's own end.
-    return F.from_xml(F.concat(F.lit("<record>"), record, F.lit("</record>")), _SCHEMA, _OPTIONS)
-
-
-def _parse_records(framed: DataFrame) -> DataFrame:
-    """Replace the column `record` by the fields of the record in it."""
-    record, tweet = F.col("record"), F.col("tweet")
-    well_formed = F.col("parsed.`#corrupt`").isNull()
-    flattened = _parse_xml(F.regexp_replace(record, _OTHER_TAG, "$1"))
-    chosen = F.when(well_formed & record.rlike(_NESTED_MARKUP), flattened).otherwise(F.col("parsed"))
-    topics = F.flatten(F.array_compact(tweet["TOPICS"]["D"]))
-    body = F.concat_ws("", F.flatten(F.array_compact(tweet["TEXT"]["BODY"])))
-    return (
-        framed.withColumn("parsed", once(_parse_xml(record)))
-        .withColumn("tweet", once(chosen["TWEET"]))
-        .select(
-            *framed.columns,
-            tweet["@NEWID"].alias("doc_id"),
-            allowed_topics(topics).alias("kept_topics"),
-            F.btrim(body, F.lit(ASCII_WHITE_SPACE)).alias("body"),
-            F.when(~well_formed, "malformed")
-            .when(tweet["@NEWID"].isNull(), "no_id")
-            .alias("reason"),
-        )
-        .withColumn("raw_record", F.when(F.col("reason").isNotNull(), record))
-        .drop("record")
-    )
+# A longer file is not read whole but split between tasks.
+MAX_WHOLE_FILE_BYTES = 32 << 20
 
+_RECORD = f"{RECORD_START}(?:[^<]++|(?!{RECORD_END})<)*+(?:{RECORD_END})?"
 
-def _as_records(parsed: DataFrame, record_no: Column) -> DataFrame:
-    return parsed.select(
-        "file_path",
-        record_no.cast("int").alias("record_no"),
-        "doc_id",
-        "kept_topics",
-        F.get("kept_topics", 0).alias("label"),
-        "body",
-        F.when(F.col("is_cut_off"), "cut_off").otherwise(F.col("reason")).alias("reason"),
-        "raw_record",
-    )
 
+def is_corpus_file(folder: str = "") -> Column:
+    """Whether training reads a `file_path`: it lies directly in `folder` and ends in `.xml`."""
+    return F.col("file_path").rlike(rf"\A\Q{folder}\E[^/]*\.xml\z")
 
-def read_folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the `.xml` files directly in a folder, or of an output of `write_corpus`.
 
-    Long files are split between tasks.
-    """
-    converted = Versions(spark, folder).current()
-    if converted:
-        pieces = scan_text(spark, converted.folder.path, RECORD_END)
-    else:
-        pieces = scan_text(spark, folder, RECORD_END, wanted=is_corpus_file)
-    text = F.decode(F.col("value").cast("binary"), ENCODING)
-    opened = F.regexp_extract(text, f"(?s){RECORD_START}.*+", 0)
-    framed = pieces.select(*POSITION_COLUMNS, opened.alias("opened")).select(
-        *POSITION_COLUMNS,
-        (F.col("opened") != "").alias("is_record"),
-        F.concat(F.nullif("opened", F.lit("")), F.lit(RECORD_END)).alias("record"),
-    )
-    numbered = number_pieces(materialize(_parse_records(framed)), F.col("is_record"))
-    return _as_records(numbered, F.col("piece_no"))
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    labels: Sequence[str] = LABELS,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The records of the `.xml` files directly in a folder, or of an output of `write_corpus`."""
+    converted = Versions(spark, folder).current
+    root, is_read = (converted.folder.path, F.lit(True)) if converted else (folder, is_corpus_file())
+    is_long = F.col("file_size") > max_whole_file_bytes
+    files = read_whole_files(spark, root).where(is_read)
+    framed = _frame_whole_files(files.where(~is_long), Location(spark, root).n_tasks())
+    if not files.where(is_long).isEmpty():
+        framed = framed.unionByName(_frame_long_files(spark, root, is_read & is_long))
+    return parse_records(framed, labels)
 
 
-def read_archive_records(files: DataFrame, n_tasks: int) -> DataFrame:
-    """The records of a training folder that is archived as rows of `file_path` and `file_bytes`.
+def read_archive(files: DataFrame, n_tasks: int) -> DataFrame:
+    """The records of a training folder that is archived as rows of `file_path` and `file_bytes`."""
+    return parse_records(_frame_whole_files(files.where(is_corpus_file(ARCHIVE_FOLDER)), n_tasks))
 
-    Records are dealt out to `n_tasks` before parsing, so that a long file does not hold up the rest.
-    """
-    pattern = rf"(?s){RECORD_START}.*?(?:{RECORD_END}|\z)"
-    records = F.regexp_extract_all(F.decode("file_bytes", ENCODING), F.lit(pattern), 0)
-    framed = (
-        files.where(is_corpus_file(F.col("file_path"), ARCHIVE_FOLDER))
-        .select("file_path", F.posexplode(records).alias("index", "record"))
-        .repartition(n_tasks, "file_path", "index")
-        .withColumn("is_cut_off", ~F.col("record").endswith(RECORD_END))
-    )
-    return _as_records(_parse_records(framed), F.col("index") + 1)
 
-
-def unpack_archive(files: DataFrame, folder: str) -> None:
-    """Restore the corpus files of an archived training folder; `archived_path` undoes their names."""
-    name = F.substr("file_path", F.lit(len(ARCHIVE_FOLDER) + 1))
-    corpus_files = files.where(is_corpus_file(F.col("file_path"), ARCHIVE_FOLDER))
-    pieces = corpus_files.select(
-        safe_file_name(name).alias("path"), F.col("file_bytes").alias("content")
-    )
-    write_named_files(pieces, folder)
-
-
-def archived_path(file_name: Column | str) -> Column:
-    """The path in the archive of a file that `unpack_archive` wrote."""
-    return F.concat(F.lit(ARCHIVE_FOLDER), F.url_decode(file_name))
-
-
-def labelled_documents(records: DataFrame) -> DataFrame:
-    """The sound records that have a label."""
-    return records.where("reason IS NULL AND label IS NOT NULL").select(
-        "file_path", "record_no", "doc_id", "label", "kept_topics", "body"
+def _frame_whole_files(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Records are dealt out before they are parsed, so that no file holds up the rest."""
+    records = F.regexp_extract_all(F.decode("file_bytes", ENCODING), F.lit(_RECORD), 0)
+    return (
+        files.select("file_path", F.posexplode(records).alias("index", "raw_record"))
+        .select("file_path", (F.col("index") + 1).alias("record_no"), "raw_record")
+        .repartition(n_tasks, "file_path", "record_no")
     )
 
 
-def quarantined_records(records: DataFrame) -> DataFrame:
-    """The records that cannot be used, with their place and the reason."""
-    return records.where("reason IS NOT NULL").select(
-        "file_path", "record_no", "reason", "raw_record"
+def _frame_long_files(spark: SparkSession, root: str, files: Column) -> DataFrame:
+    opened = F.regexp_extract(F.decode("value", ENCODING), f"(?s){RECORD_START}.*+", 0)
+    closing = F.when(F.col("is_cut_off"), "").otherwise(RECORD_END)
+    return read_pieces(spark, root, RECORD_END, files, containing=RECORD_START).select(
+        "file_path",
+        F.col("piece_no").cast("int").alias("record_no"),
+        F.concat(opened, closing).alias("raw_record"),
     )
 
 
-def escape(text: Column) -> Column:
-    """Write a text in printable ASCII, which reads back unchanged as content or as an attribute."""
-    for character, entity in ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-
-    def printable(piece: Column) -> Column:
-        code = F.ascii(piece)
-        return F.when(code.between(32, 126), piece).otherwise(F.format_string("&#%d;", code))
-
-    pieces = F.regexp_extract_all(text, F.lit("(?s)[ -~]++|."), 0)
-    return F.array_join(F.transform(pieces, printable), "")
+def unpack_archive(files: DataFrame, folder: str) -> None:
+    """Restore the corpus files of an archived training folder, under encoded names."""
+    name = encode_file_name(F.substr("file_path", F.lit(len(ARCHIVE_FOLDER) + 1)))
+    pieces = files.where(is_corpus_file(ARCHIVE_FOLDER)).withColumnRenamed("file_bytes", "content")
+    write_named_files(pieces.withColumn("path", name), folder)
 
 
-def format_record(doc_id: Column, label: Column, body: Column) -> Column:
-    """One record as text. Without a label it has no TOPICS element."""
-    topics = F.concat(F.lit("<TOPICS><D>"), label, F.lit("</D></TOPICS>\n"))
-    return F.format_string(
-        '<TWEET TOPICS="YES" OLDID="%1$s" NEWID="%1$s">\n'
-        "%2$s<TEXT>\n<BODY>%3$s</BODY>\n</TEXT>\n</TWEET>\n",
-        escape(doc_id),
-        F.coalesce(topics, F.lit("")),
-        escape(body),
-    )
+def archived_path(file_name: Column | str) -> Column:
+    """The path in the archive of a file that `unpack_archive` wrote."""
+    return F.concat(F.lit(ARCHIVE_FOLDER), decode_file_name(file_name))
 
 
 def write_corpus(documents: DataFrame, location: str) -> None:
@@ -200,15 +89,14 @@ def write_corpus(documents: DataFrame, location: str) -> None:
     An output is a folder of parts that follow each other by name, so many tasks can share a long
     file. `documents` also has `doc_id`, `label` and `body`.
     """
-    order = ["file_name", "line_id"]
-    part = F.format_string("/part-%06d.xml", F.spark_partition_id())
-    path = F.concat(safe_file_name(F.concat("file_name", F.lit(".xml"))), part)
-    record = format_record(F.col("doc_id"), F.col("label"), F.col("body"))
+    order, fields = ["file_name", "line_id"], ["doc_id", "label", "body"]
+    part = F.concat(F.lit("/part-"), F.lpad(F.spark_partition_id(), 9, "0"), F.lit(".xml"))
+    path = F.concat(encode_file_name(F.concat("file_name", F.lit(".xml"))), part)
     pieces = (
-        documents.select(*order, record.alias("content"))
+        documents.select(*order, *fields)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(path.alias("path"), "content")
+        .select(path.alias("path"), format_record(*map(F.col, fields)).alias("content"))
     )
     with Versions(documents.sparkSession, location).publish() as draft:
         write_named_files(pieces, draft.folder.path)
@@ -216,4 +104,4 @@ def write_corpus(documents: DataFrame, location: str) -> None:
 
 def output_name(file_path: Column | str) -> Column:
     """The name of the output of `write_corpus` that a part file belongs to."""
-    return F.url_decode(F.substring_index(file_path, "/", 1))
+    return decode_file_name(F.substring_index(file_path, "/", 1))

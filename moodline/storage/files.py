@@ -1,6 +1,7 @@
 """Small file operations on any file system that the cluster is set up for."""
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -10,6 +11,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTES_PER_TASK = 32 << 20
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -40,6 +43,11 @@ class Location:
         """The size of the file, or of all files under the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def n_tasks(self) -> int:
+        """How many tasks should share heavy work on these files: at least one per core."""
+        by_size = math.ceil(self.n_bytes() / _BYTES_PER_TASK)
+        return max(self.spark.sparkContext.defaultParallelism, by_size)
+
     def find(self, pattern: str) -> list[str]:
         """The paths under this folder that match a glob pattern, relative to it and sorted."""
         matches = self._file_system.globStatus((self / pattern)._path) or []

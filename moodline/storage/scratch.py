@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import record
 from moodline.storage.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
     return context.getCheckpointDir()
@@ -70,14 +71,20 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
     The totals come back as plain Python values, with lists for arrays and dicts for structs.
     """
     observation = Observation()
-    named = F.struct(*(aggregate.alias(name) for name, aggregate in totals.items()))
-    stored = materialize(frame.observe(observation, F.to_json(named).alias("totals")))
+    stored = materialize(frame.observe(observation, F.to_json(record(**totals)).alias("totals")))
     return stored, json.loads(observation.get["totals"])
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame's rows, and their partitioning, for a block that runs several actions on it."""
+def cached(frame: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Keep a frame's rows for a block that runs several actions on it. Its lineage stays.
+
+    With `keys`, a materialized frame is first partitioned by them, so that no grouping by these
+    keys shuffles it again.
+    """
+    if keys:
+        n_cores = frame.sparkSession.sparkContext.defaultParallelism
+        frame = frame.repartition(max(n_cores, len(frame.inputFiles())), *keys)
     try:
         yield frame.persist()
     finally:

@@ -105,15 +105,16 @@ class UpsertTable:
         self._written.append(draft)
         self._remove_superseded()
 
-    def merge(self, updates: DataFrame, combine: Combine, batch_id: str) -> None:
+    def merge(self, updates: DataFrame, combine: Combine, batch_id: str | None = None) -> None:
         """Upsert a batch: `combine` reduces its rows together with those stored in their periods.
 
-        A stream replays only its last batch, so that is the one that is recognised and skipped.
+        A stream replays only its last batch, so that is the one whose id is recognised and skipped.
+        A `combine` that bears repeats needs no id.
         """
         current = self._versions.current
         if current is None:
             self.replace(combine(updates), batch_id=batch_id)
-        elif current.notes["batch_id"] != batch_id:
+        elif batch_id is None or batch_id != current.notes["batch_id"]:
             with cached(updates):
                 stored = self.read(self.periods.touched_by(updates))
                 self.replace(combine(updates.unionByName(stored)), batch_id=batch_id)
@@ -174,8 +175,9 @@ class AppendTable:
         with cached(frame):
             touched = self._periods.touched_by(frame)
             shared = [f"{self._location.path}/{at}" for at in stored if _period_of(at) in touched]
-            new = frame.join(self._scan(*shared), list(keys), "left_anti") if shared else frame
-            self.append(new, batch_id)
+            # Finding the repeats first lets Spark just scan the table when the batch is small.
+            repeats = self._scan(*shared).join(frame, list(keys), "semi")
+            self.append(frame.join(repeats, list(keys), "anti"), batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has brought a row yet."""
@@ -194,4 +196,6 @@ class AppendTable:
         return self._location.find(f"{self._periods.name}=*")
 
     def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

@@ -1,15 +1,18 @@
 """Classifying the sharded message stream, with the same plan that scores a table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import label_counts
-from moodline.operators.scoring import Scorer
+from moodline.functions.aggregates import total
+from moodline.functions.labels import LABEL_COUNTS, label_counts
+from moodline.jobs.training import train_from_folder
+from moodline.models.scoring import Scorer
+from moodline.models.store import load_model
 from moodline.session import concurrently
-from moodline.sources.models import load_model
 from moodline.sources.records import (
     MESSAGE_KEY,
     QUARANTINE_SCHEMA,
@@ -17,43 +20,72 @@ from moodline.sources.records import (
     unusable_lines,
     usable_messages,
 )
-from moodline.sources.tables import BatchLog, Periods, Versions, cached, merge_into_table
+from moodline.storage.files import Location
+from moodline.storage.scratch import cached
+from moodline.storage.tables import AppendTable, UpsertTable, by_hour
+from moodline.storage.versions import Versions
 from moodline.streaming.runner import Runner, each_batch
 
+START_POSITIONS = ("earliest", "latest")
+
 MESSAGE_SCHEMA = (
     "shard_id string, sequence_no bigint, line_no int, arrived_at timestamp, posted_at timestamp, "
     "n_known bigint, sentiment string"
 )
+SHARD_SCHEMA = (
+    "shard_id string, first_sequence_no bigint, last_sequence_no bigint, n_records bigint, "
+    "n_positive bigint, n_negative bigint"
+)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch of stream records, and the scored messages in them.
+
+    Copies of a record within the batch give each message once, with `n_copies` above 1.
+    """
+
+    id: str
+    records: DataFrame
+    messages: DataFrame
 
 
 class Classifier:
-    """Labels stream records with the model saved at `model`; bad lines go to `quarantine`, once."""
+    """Labels stream records with the model saved at `model`. Bad lines go to `quarantine`, once."""
 
     def __init__(self, runner: Runner, model: str, quarantine: str):
         self.runner = runner
         self._scorer = Scorer(load_model(runner.spark, model))
-        self._quarantine = BatchLog(
-            runner.spark, quarantine, QUARANTINE_SCHEMA, Periods.hours("arrived_at")
+        self._quarantine = AppendTable(
+            runner.spark, quarantine, QUARANTINE_SCHEMA, by_hour("arrived_at")
         )
 
+    @classmethod
+    def from_corpus(cls, runner: Runner, corpus: str, quarantine: str) -> "Classifier":
+        """Train on an XML corpus folder at the first start; restarts use that same model."""
+        model = f"{runner.checkpoint}/model"
+        if Versions(runner.spark, model).current is None:
+            train_from_folder(runner.spark, corpus, model, f"{quarantine}/corpus", term_ids=False)
+        return cls(runner, model, f"{quarantine}/messages")
+
     def start(
         self,
         records: DataFrame,
-        store: Callable[[DataFrame, DataFrame, int], None],
+        store: Callable[[Batch], None],
+        posting_times: bool = False,
         keep: Sequence[str] = (),
     ) -> None:
-        """For each micro-batch, call `store` with its scored messages, its records and its id.
-
-        Copies of a record within a batch give one message, with `n_copies` above 1.
-        """
+        """Call `store` for each micro-batch. Messages get a `posted_at` only on request."""
+        times = ["posted_at"] if posting_times else []
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(parse_messages(batch)) as parsed:
-                scored = self._scorer.classify(usable_messages(parsed, "posted_at"), keep)
+        def handle(batch: DataFrame, batch_id: str) -> None:
+            lines = parse_messages(batch)
+            with cached(lines if posting_times else lines.drop("posted_at")) as parsed:
+                scored = self._scorer.classify(usable_messages(parsed, *times), keep)
                 unusable = unusable_lines(parsed).distinct()
                 concurrently(
                     batch.sparkSession,
-                    lambda: store(scored, batch, batch_id),
+                    lambda: store(Batch(batch_id, batch, scored)),
                     lambda: self._quarantine.append_new(unusable, batch_id, MESSAGE_KEY),
                 )
 
@@ -68,45 +100,47 @@ def starting_from(
     The first start notes the instant in the checkpoint, and restarts keep to it. Records are told
     apart by `arrived_at`, so backlog stays out even when it is delivered again.
     """
-    if position not in ("earliest", "latest"):
-        raise ValueError("position must be 'earliest' or 'latest'")
-    starts = Versions(runner.spark, f"{runner.checkpoint}/start")
-    if not starts.numbers():
-        with starts.publish() as draft:
-            instant = (now or datetime.now(UTC)).astimezone(UTC).isoformat()
-            draft.notes["not_before"] = instant if position == "latest" else None
-    not_before = starts.get().notes["not_before"]
-    return records.where(f"arrived_at >= TIMESTAMP '{not_before}'") if not_before else records
-
-
-def store_messages(classifier: Classifier, records: DataFrame, location: str) -> BatchLog:
+    if position not in START_POSITIONS:
+        raise ValueError(f"position must be one of {', '.join(START_POSITIONS)}")
+    note = Location(runner.spark, runner.checkpoint) / "start.json"
+    if not note.exists():
+        instant = (now or datetime.now(UTC)).astimezone(UTC)
+        note.write_json({"position": position, "started_at": instant.isoformat()})
+    first_start = note.read_json()
+    if first_start["position"] == "earliest":
+        return records
+    return records.where(F.col("arrived_at") >= datetime.fromisoformat(first_start["started_at"]))
+
+
+def store_messages(classifier: Classifier, records: DataFrame, location: str) -> AppendTable:
     """Keep a table that holds each classified message once, however often it is delivered."""
-    table = BatchLog(classifier.runner.spark, location, MESSAGE_SCHEMA, Periods.hours("arrived_at"))
-    classifier.start(
-        records, lambda scored, _, batch_id: table.append_new(scored, batch_id, MESSAGE_KEY)
-    )
+    table = AppendTable(classifier.runner.spark, location, MESSAGE_SCHEMA, by_hour("arrived_at"))
+
+    def store(batch: Batch) -> None:
+        table.append_new(batch.messages, batch.id, MESSAGE_KEY)
+
+    classifier.start(records, store, posting_times=True)
     return table
 
 
 def track_shards(classifier: Classifier, records: DataFrame, location: str) -> None:
     """Keep a table of how far each shard has been read, and of the sentiments it brought."""
+    table = UpsertTable(classifier.runner.spark, location, SHARD_SCHEMA)
 
     def combine(rows: DataFrame) -> DataFrame:
-        counts = ("n_records", "n_positive", "n_negative")
         return rows.groupBy("shard_id").agg(
             F.min("first_sequence_no").alias("first_sequence_no"),
             F.max("last_sequence_no").alias("last_sequence_no"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+            *(total(name).alias(name) for name in ("n_records", *LABEL_COUNTS)),
         )
 
-    def store(scored: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        positions = batch.groupBy("shard_id").agg(
+    def store(batch: Batch) -> None:
+        positions = batch.records.groupBy("shard_id").agg(
             F.min("sequence_no").alias("first_sequence_no"),
             F.max("sequence_no").alias("last_sequence_no"),
             F.count("*").alias("n_records"),
         )
-        sentiments = scored.groupBy("shard_id").agg(*label_counts(weight="n_copies"))
-        updates = positions.unionByName(sentiments, allowMissingColumns=True)
-        merge_into_table(updates, location, combine, batch_id)
+        sentiments = batch.messages.groupBy("shard_id").agg(*label_counts(weight="n_copies"))
+        table.merge(positions.unionByName(sentiments, allowMissingColumns=True), combine, batch.id)
 
     classifier.start(records, store)

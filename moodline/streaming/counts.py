@@ -1,147 +1,128 @@
 """Sliding counts of positive and negative messages: by arrival, by posting time, by the clock.
 
 Scoring sums over a message's terms, and a streaming query cannot follow that with a second
-aggregation that reports open windows. So a first query classifies each micro-batch into a log, and
-a second reads that log as a stream and holds the windows as Spark state.
+aggregation that reports open windows. So a first query classifies each micro-batch into a table,
+and a second reads that table as a stream and holds the windows as Spark state.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import label_counts
-from moodline.jobs.training import train_from_folder
-from moodline.operators.windows import TALLY_SCHEMA, SlidingWindows
+from moodline.functions.aggregates import sums
+from moodline.functions.clock import MICROS_PER_SECOND, micros_between
+from moodline.functions.labels import LABEL_COUNTS, LABELS, has_sentiment, label_counts
+from moodline.operators.windows import COUNT_SCHEMA, LAST_MINUTE, TALLY_SCHEMA, SlidingWindows
 from moodline.sources.snapshots import snapshot_text, write_snapshots
-from moodline.sources.tables import (
-    BatchLog,
-    Periods,
-    PeriodTable,
-    Versions,
-    cached,
-    merge_into_table,
-    read_table,
-)
-from moodline.streaming.classifier import Classifier
-from moodline.streaming.runner import Runner, each_batch
+from moodline.storage.files import Location
+from moodline.storage.scratch import cached
+from moodline.storage.tables import AppendTable, UpsertTable, by_day
+from moodline.streaming.classifier import Batch, Classifier
+from moodline.streaming.runner import Runner, each_batch, to_files
 from moodline.streaming.windows import forget_after, store_windows
 
-Echo = Callable[[str], None]
-
 MAX_CLOCK_OFFSET_SECONDS = 120
 
 
-def classifier_from_corpus(runner: Runner, corpus: str, quarantine: str) -> Classifier:
-    """Train on an XML corpus folder at the first start. Restarts use the model of that start."""
-    model = f"{runner.checkpoint}/model"
-    if not Versions(runner.spark, model).numbers():
-        train_from_folder(runner.spark, corpus, model, f"{quarantine}/corpus", term_ids=False)
-    return Classifier(runner, model, f"{quarantine}/messages")
+@dataclass(frozen=True)
+class SnapshotSink:
+    """Saves windows as text snapshots in a folder, and passes one line per window to `echo`."""
+
+    folder: str
+    echo: Callable[[str], None] = print
+
+    def publish(self, windows: DataFrame) -> None:
+        """Save and show rows of `window_end`, `n_positive` and `n_negative`."""
+        with cached(windows):
+            write_snapshots(windows, self.folder)
+            shown = windows.select(F.unix_millis("window_end").alias("millis"), snapshot_text())
+            for millis, text in shown.orderBy("millis").toLocalIterator():
+                self.echo(" ".join([f"{millis} ms:", *text.split()]))
 
 
-def _save_and_show(windows: DataFrame, snapshots: str, echo: Echo) -> None:
-    with cached(windows):
-        write_snapshots(windows, snapshots)
-        shown = windows.select(F.unix_millis("window_end").alias("millis"), snapshot_text())
-        for millis, text in shown.orderBy("millis").toLocalIterator():
-            echo(" ".join([f"{millis} ms:", *text.split()]))
+def run_application(
+    runner: Runner,
+    corpus: str,
+    records: DataFrame,
+    output: str,
+    retention: str | None = None,
+    echo: Callable[[str], None] = print,
+) -> None:
+    """Train, classify the stream, and keep snapshots of the last minute in `output/sentiment`."""
+    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine")
+    count_by_arrival(classifier, records, SnapshotSink(f"{output}/sentiment", echo), retention)
 
 
 def count_by_arrival(
     classifier: Classifier,
     records: DataFrame,
-    snapshots: str,
-    windows: SlidingWindows = SlidingWindows(),
+    sink: SnapshotSink,
     retention: str | None = None,
-    echo: Echo = print,
+    windows: SlidingWindows = LAST_MINUTE,
 ) -> None:
-    """Show and save the counts of each window of `arrived_at`, again whenever they change."""
+    """Publish the counts of each window of `arrived_at`, and again whenever they change."""
     runner = classifier.runner
-    tallies = BatchLog(runner.spark, f"{runner.checkpoint}/tallies", TALLY_SCHEMA)
+    Location(runner.spark, sink.folder).make_folder()
+    tallies = AppendTable(runner.spark, f"{runner.checkpoint}/tallies", TALLY_SCHEMA)
 
-    def store(scored: DataFrame, _: DataFrame, batch_id: int) -> None:
-        tallies.append(windows.tally(scored, "arrived_at"), batch_id)
+    def store(batch: Batch) -> None:
+        tallies.append(windows.tally(batch.messages, "arrived_at"), batch.id)
 
     classifier.start(records, store)
     counts = windows.count(forget_after(tallies.read_stream(), "slot", retention))
-    runner.start_windowed(
-        "count", each_batch(counts, lambda changed, _: _save_and_show(changed, snapshots, echo))
-    )
-
-
-def run_application(
-    runner: Runner,
-    corpus: str,
-    records: DataFrame,
-    output: str,
-    windows: SlidingWindows = SlidingWindows(),
-    retention: str | None = None,
-    echo: Echo = print,
-) -> None:
-    """Train, classify the stream, and keep snapshots of its counts in `output/sentiment`."""
-    classifier = classifier_from_corpus(runner, corpus, f"{output}/quarantine")
-    count_by_arrival(classifier, records, f"{output}/sentiment", windows, retention, echo)
+    runner.start_windowed(each_batch(counts, lambda changed, _: sink.publish(changed)))
 
 
 def count_by_posting_time(
     runner: Runner,
-    messages: BatchLog,
+    messages: AppendTable,
     location: str,
     side_table: str,
-    windows: SlidingWindows = SlidingWindows(),
     retention: str | None = None,
-) -> PeriodTable:
+    windows: SlidingWindows = LAST_MINUTE,
+) -> None:
     """Keep the counts per window of `posted_at` for the table of `store_messages`.
 
     Whether a message is on time depends on its own arrival only, so one that is dated far ahead
     cannot push a watermark past the others. The rest go to `side_table`, with the reason.
     """
-    delay = "unix_micros(arrived_at) - unix_micros(posted_at)"
-    limit = MAX_CLOCK_OFFSET_SECONDS * 1_000_000
-    judged = messages.read_stream().selectExpr(
-        "*",
-        f"""CASE
-            WHEN posted_at IS NULL THEN 'undated'
-            WHEN {delay} > {limit} THEN 'late'
-            WHEN {delay} < -{limit} THEN 'early'
-        END AS reason""",
-    )
-    tallies = judged.where("reason IS NULL").selectExpr(
-        "posted_at AS slot",
-        "bigint(sentiment <=> 'positive') AS n_positive",
-        "bigint(sentiment <=> 'negative') AS n_negative",
+    delay = micros_between("posted_at", "arrived_at")
+    limit = MAX_CLOCK_OFFSET_SECONDS * MICROS_PER_SECOND
+    reason = F.when(delay.isNull(), "undated").when(delay > limit, "late").when(delay < -limit, "early")
+    judged = messages.read_stream().withColumn("reason", reason)
+    tallies = judged.where("reason IS NULL AND sentiment IS NOT NULL").select(
+        F.col("posted_at").alias("slot"),
+        *(has_sentiment(label).cast("bigint").alias(f"n_{label}") for label in LABELS),
     )
-    schema = "window_end timestamp, n_positive bigint, n_negative bigint"
-    table = PeriodTable(runner.spark, location, schema, Periods.days("window_end"))
-    off_time = judged.where("reason IS NOT NULL").writeStream.format("parquet")
-    counts = windows.count(forget_after(tallies, "slot", retention))
+    table = UpsertTable(runner.spark, location, COUNT_SCHEMA, by_day("window_end"))
     runner.start_windowed(
-        "count", store_windows(counts, table), set_aside=off_time.option("path", side_table)
+        store_windows(windows.count(forget_after(tallies, "slot", retention)), table),
+        off_time=to_files(judged.where("reason IS NOT NULL"), side_table),
     )
-    return table
 
 
 def count_by_clock(
-    classifier: Classifier, records: DataFrame, snapshots: str, length: int = 60, echo: Echo = print
+    classifier: Classifier, records: DataFrame, sink: SnapshotSink, length: int = 60
 ) -> None:
-    """After each batch, show and save the counts of the last `length` seconds of the job's clock.
+    """After each batch, publish the counts of the last `length` seconds of the job's own clock.
 
     The records need no time of their own. A snapshot is named after the time of its batch, which
     the checkpoint records, so a replayed batch saves the same folder again.
     """
-    recent = f"{classifier.runner.checkpoint}/recent"
-    totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
+    runner = classifier.runner
+    Location(runner.spark, sink.folder).make_folder()
+    recent = UpsertTable(runner.spark, f"{runner.checkpoint}/recent", TALLY_SCHEMA)
 
-    def store(scored: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        stamp = batch.select(F.unix_millis("arrived_at")).first()
+    def store(batch: Batch) -> None:
+        stamp = batch.records.select(F.unix_micros("arrived_at").alias("micros")).first()
         if stamp is None:
             return
-        now = F.timestamp_millis(F.lit(stamp[0]))
-        in_window = F.unix_millis("slot") > stamp[0] - 1000 * length
-        tally = scored.groupBy(now.alias("slot")).agg(*label_counts(weight="n_copies"))
-        merge_into_table(tally, recent, lambda tallies: tallies.where(in_window), batch_id)
-        window = read_table(batch.sparkSession, recent).groupBy(now.alias("window_end"))
-        _save_and_show(window.agg(*totals), snapshots, echo)
+        now = F.timestamp_micros(F.lit(stamp["micros"]))
+        is_recent = micros_between("slot", now) < length * MICROS_PER_SECOND
+        tally = batch.messages.groupBy(now.alias("slot")).agg(*label_counts(weight="n_copies"))
+        recent.merge(tally, lambda tallies: tallies.where(is_recent), batch.id)
+        sink.publish(recent.read().groupBy(now.alias("window_end")).agg(*sums(*LABEL_COUNTS)))
 
     classifier.start(records.withColumn("arrived_at", F.current_timestamp()), store)

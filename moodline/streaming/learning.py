@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import utc_day
+from moodline.models.naive_bayes import Model
+from moodline.models.store import load_model, save_model
+from moodline.models.validation import MODELS_PER_PASS, distinct_days, score_by_day, train_before
 from moodline.operators.corpus import analyze, stage_corpus, training_documents
-from moodline.operators.features import MIN_DF
-from moodline.operators.lookup import Lookup
-from moodline.operators.naive_bayes import Model
+from moodline.operators.features import MIN_DF, holdings
 from moodline.operators.ordering import top_per_group
-from moodline.operators.validation import MODELS_PER_PASS, score_by_day, train_before
 from moodline.session import concurrently
-from moodline.sources.models import load_model, save_model
-from moodline.sources.scratch import materialize
-from moodline.sources.tables import BatchLog, Versions, merge_into_table, read_table
+from moodline.storage.scratch import materialize
+from moodline.storage.tables import AppendTable, UpsertTable
+from moodline.storage.versions import Versions, read_table
 from moodline.streaming.runner import Runner, each_batch
 
+LABEL_SCHEMA = "message_id bigint, model_day date, n_train bigint, sentiment string"
+DOCUMENT_SCHEMA = "doc_id bigint, terms array<string>"
+FREQUENCY_SCHEMA = (
+    "term string, df bigint, earliest array<struct<added_at: timestamp, doc_id: bigint>>"
+)
+
 
 class DailyModels:
     """One saved model per day, trained on the documents delivered before that day began.
@@ -33,34 +39,31 @@ class DailyModels:
         self._location = location
         self._read_corpus = read_corpus
 
-    def for_days(self, days: Sequence[date]) -> list[Model]:
-        missing = [day for day in days if not Versions(self._spark, self._folder(day)).numbers()]
+    def for_days(self, days: Sequence[date]) -> dict[date, Model]:
+        """The models of these days. Those not saved yet are trained together, in the same passes."""
+        folders = {day: f"{self._location}/{day.isoformat()}" for day in days}
+        missing = [day for day in days if Versions(self._spark, folders[day]).current is None]
         if missing:
-            documents = training_documents(self._read_corpus())
-            dated = documents.withColumn("delivery_day", utc_day("added_at"))
-            models = train_before(stage_corpus(dated, "delivery_day"), missing)
-            folders = map(self._folder, missing)
-            saves = (partial(save_model, model, folder) for model, folder in zip(models, folders))
+            documents = training_documents(self._read_corpus()).select(
+                "doc_id", "label", "body", utc_day("added_at").alias("delivery_day")
+            )
+            models = train_before(stage_corpus(documents), missing)
+            saves = (partial(save_model, models[day], folders[day]) for day in missing)
             concurrently(self._spark, *saves)
-        return [load_model(self._spark, self._folder(day)) for day in days]
-
-    def _folder(self, day: date) -> str:
-        return f"{self._location}/day={day.isoformat()}"
+        return {day: load_model(self._spark, folder) for day, folder in folders.items()}
 
 
 def classify_with_daily_models(
     runner: Runner, messages: DataFrame, models: DailyModels, location: str
-) -> BatchLog:
+) -> AppendTable:
     """Label each message with the model of the day it arrived, whenever it is read."""
-    schema = "message_id bigint, model_day date, n_train bigint, sentiment string"
-    table = BatchLog(runner.spark, location, schema)
+    table = AppendTable(runner.spark, location, LABEL_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         dated = batch.select("message_id", utc_day("arrived_at").alias("model_day"), "body")
-        days = sorted(row[0] for row in dated.select("model_day").distinct().collect())
         scored = [
-            score_by_day(analyze(dated), "model_day", dict(zip(some, models.for_days(some))))
-            for some in batched(days, MODELS_PER_PASS)
+            score_by_day(analyze(dated), "model_day", models.for_days(days))
+            for days in batched(distinct_days(dated, "model_day"), MODELS_PER_PASS)
         ]
         if scored:
             table.append(reduce(DataFrame.unionByName, scored), batch_id)
@@ -72,53 +75,46 @@ def classify_with_daily_models(
 def keep_document_frequencies(runner: Runner, documents: DataFrame, location: str) -> None:
     """Keep each term's `df`, and the `earliest` documents that held it, as documents stream in.
 
-    Which `doc_id` holds which term is logged beside the checkpoint, so an id counts once even if it
+    The terms of each `doc_id` are logged beside the checkpoint, so an id counts once even if it
     returns much later. That log is only scanned for the batch's ids, never rewritten.
     """
-    schema = "term string, doc_id bigint, added_at timestamp, is_new boolean"
-    log = BatchLog(runner.spark, f"{runner.checkpoint}/holdings", schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = training_documents(batch)
-        holdings = (
-            analyze(labelled)
-            .select("doc_id", "added_at", F.explode(F.array_distinct("terms")).alias("term"))
-            .groupBy("term", "doc_id")
-            .agg(F.min("added_at").alias("added_at"), F.lit(True).alias("is_new"))
-        )
-        if batch_id:
-            ids = Lookup.measure(materialize(labelled.select("doc_id").distinct()), "doc_id")
-            seen = ids.join(log.read().where("is_new")).selectExpr("term", "doc_id", "1 AS seen")
-            holdings = holdings.join(seen, ["term", "doc_id"], "left")
-            holdings = holdings.withColumn("is_new", F.col("seen").isNull())
-        log.append(holdings, batch_id)
-        updates = log.read_batch(batch_id).selectExpr(
-            "term", "bigint(is_new) AS df", "array(struct(added_at, doc_id)) AS earliest"
+    log = AppendTable(runner.spark, f"{runner.checkpoint}/documents", DOCUMENT_SCHEMA)
+    table = UpsertTable(runner.spark, location, FREQUENCY_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        new = materialize(analyze(training_documents(batch).select("doc_id", "added_at", "body")))
+        known = None if log.is_empty() else log.read()
+        pairs = holdings(new, known, F.min("added_at").alias("added_at"))
+        gains = pairs.groupBy("term").agg(F.count_if("is_new").alias("df"))
+        earliest = top_per_group(pairs, ["term"], ["added_at", "doc_id"], MIN_DF).select(
+            "term", F.array(F.struct("added_at", "doc_id")).alias("earliest")
         )
-        merge_into_table(updates, location, _combine_frequencies, batch_id)
+        # The log comes last, so that a replay never mistakes its own documents for known ones.
+        table.merge(gains.unionByName(earliest, allowMissingColumns=True), _combine, batch_id)
+        log.append(new, batch_id)
 
     runner.start(frequencies=each_batch(documents, handle))
 
 
-def _combine_frequencies(rows: DataFrame) -> DataFrame:
-    first_times = (
-        rows.select("term", F.inline("earliest"))
-        .groupBy("term", "doc_id")
-        .agg(F.min("added_at").alias("added_at"))
+def _combine(rows: DataFrame) -> DataFrame:
+    """A term brings at most `MIN_DF` early documents from the table, and as many from the batch."""
+    ids = F.col("earliest.doc_id")
+    each_id_once = F.filter(
+        "earliest", lambda entry, index: F.array_position(ids, entry["doc_id"]) == index + 1
     )
-    earliest = (
-        top_per_group(first_times, ["term"], ["added_at", "doc_id"], MIN_DF)
-        .groupBy("term")
-        .agg(F.expr("sort_array(collect_list(struct(added_at, doc_id))) AS earliest"))
+    in_order = F.sort_array(F.flatten(F.collect_list("earliest")))
+    return (
+        rows.groupBy("term")
+        .agg(F.sum("df").alias("df"), in_order.alias("earliest"))
+        .withColumn("earliest", F.slice(each_id_once, 1, MIN_DF))
     )
-    return rows.groupBy("term").agg(F.sum("df").alias("df")).join(earliest, "term")
 
 
 def read_document_frequencies(spark: SparkSession, location: str) -> DataFrame:
     """Each term's `df`, when it was `first_seen`, and since when it is frequent enough to keep."""
-    return read_table(spark, location).selectExpr(
+    return read_table(spark, location).select(
         "term",
         "df",
-        "earliest[0].added_at AS first_seen",
-        f"get(earliest, {MIN_DF - 1}).added_at AS kept_since",
+        F.get("earliest", 0)["added_at"].alias("first_seen"),
+        F.get("earliest", MIN_DF - 1)["added_at"].alias("kept_since"),
     )

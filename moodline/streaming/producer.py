@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.sources.statuses import BROKEN_OUTCOMES, broken_lines, forwarded_records, triage
-from moodline.sources.tables import Periods, PeriodTable
-from moodline.streaming.runner import Runner
+from moodline.storage.tables import UpsertTable, by_day
+from moodline.streaming.runner import Runner, to_files
 from moodline.streaming.windows import forget_after, store_windows
 
 HEALTH_COUNTS = {
@@ -17,24 +17,21 @@ HEALTH_COUNTS = {
 
 
 def produce(runner: Runner, statuses: DataFrame, sink: str, quarantine: str) -> None:
-    """Forward the English statuses to a folder of stream records, and broken lines to another.
-
-    Both are Spark file sinks, whose commit log hides whatever a failed batch left behind.
-    """
+    """Forward the English statuses to a folder of stream records, and broken lines to another."""
     triaged = triage(statuses)
     runner.start(
-        forward=forwarded_records(triaged).writeStream.format("parquet").option("path", sink),
-        set_aside=broken_lines(triaged).writeStream.format("parquet").option("path", quarantine),
+        forward=to_files(forwarded_records(triaged), sink),
+        broken_statuses=to_files(broken_lines(triaged), quarantine),
     )
 
 
 def monitor_feed(
     runner: Runner, statuses: DataFrame, location: str, retention: str | None = None
-) -> PeriodTable:
+) -> None:
     """Keep a table of the lines received per minute, by what the producer does with them."""
     counts = ["n_lines", *HEALTH_COUNTS]
     schema = ", ".join(["minute_start timestamp", *(f"{name} bigint" for name in counts)])
-    table = PeriodTable(runner.spark, location, schema, Periods.days("minute_start"))
+    table = UpsertTable(runner.spark, location, schema, by_day("minute_start"))
     by_outcome = (
         F.count_if(F.col("outcome").isin(*outcomes)).alias(name)
         for name, outcomes in HEALTH_COUNTS.items()
@@ -43,7 +40,6 @@ def monitor_feed(
         forget_after(triage(statuses), "received_at", retention)
         .groupBy(F.window("received_at", "1 minute"))
         .agg(F.count("*").alias("n_lines"), *by_outcome)
-        .selectExpr("window.start AS minute_start", *counts)
+        .select(F.col("window.start").alias("minute_start"), *counts)
     )
-    runner.start_windowed("monitor", store_windows(minutes, table))
-    return table
+    runner.start_windowed(store_windows(minutes, table))

@@ -5,23 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodline.session import temporary_setting
-from moodline.sources.scratch import scratch_scope
+from moodline.session import temporary_settings
+from moodline.storage.scratch import scratch_scope
 
 BATCH_INTERVAL = "10 seconds"
 
 # State that has one row per window stays tiny however many messages there are.
-WINDOW_STATE_PARTITIONS = 2
+_WINDOW_STATE_SETTINGS = {"spark.sql.shuffle.partitions": 2}
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that passes each micro-batch and its id to `handle`, which must bear a replay."""
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A writer that passes each micro-batch and its id to `handle`, which must bear a replay.
 
-    def scoped(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
+    The id is the same in a replay, and differs from those of any other checkpoint.
+    """
+
+    @scratch_scope()
+    def run(batch: DataFrame, batch_no: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_no:09d}")
+
+    return stream.writeStream.foreachBatch(run)
 
-    return stream.writeStream.foreachBatch(scoped)
+
+def to_files(stream: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer to Spark's Parquet sink, whose commit log hides what a failed batch left behind."""
+    return stream.writeStream.format("parquet").option("path", folder)
 
 
 class Runner:
@@ -31,30 +40,28 @@ class Runner:
     off the input that is there and ends before the next starts, so one call catches a job up.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, live: bool = False):
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, live: bool = False, interval: str = BATCH_INTERVAL
+    ):
         self.spark = spark
         self.checkpoint = checkpoint
-        self.live = live
         self.queries: list[StreamingQuery] = []
+        self._live = live
+        self._trigger = {"processingTime": interval} if live else {"availableNow": True}
 
     def start(self, **writers: DataStreamWriter) -> None:
         """Start writers that do not depend on each other."""
         for name, writer in writers.items():
             self._launch(name, writer)
-        if not self.live:
+        if not self._live:
             self.wait()
 
-    def start_windowed(self, name: str, writer: DataStreamWriter, **others: DataStreamWriter) -> None:
-        """Start a window aggregation, which reports a window whenever it changes, and `others`."""
-        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", WINDOW_STATE_PARTITIONS):
-            self._launch(name, writer.outputMode("update"))
+    def start_windowed(self, windows: DataStreamWriter, **others: DataStreamWriter) -> None:
+        """Start the job's window aggregation, which reports each window that changes, and more."""
+        with temporary_settings(self.spark, _WINDOW_STATE_SETTINGS):
+            self._launch("windows", windows.outputMode("update"))
         self.start(**others)
 
-    def _launch(self, name: str, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": BATCH_INTERVAL} if self.live else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-        self.queries.append(writer.trigger(**trigger).start())
-
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         running = self.queries
@@ -66,5 +73,10 @@ class Runner:
             raise
 
     def stop(self) -> None:
+        """Stop all queries. A new runner with the same checkpoint goes on where they were."""
         for query in self.queries:
             query.stop()
+
+    def _launch(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
+        self.queries.append(writer.trigger(**self._trigger).start())

@@ -4,105 +4,108 @@ Each micro-batch is reduced and then merged into the periods of the table that i
 is held in memory, and no message is ever too late.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from moodline.functions.clock import HOUR, MINUTE, period_no, period_start
+from moodline.functions.aggregates import sums
+from moodline.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_no,
+    period_start,
+)
+from moodline.functions.labels import LABEL_COUNTS, NEGATIVE, has_sentiment, label_counts
+from moodline.models.scoring import Scorer
+from moodline.models.store import load_model
+from moodline.operators.corpus import distinct_terms
 from moodline.operators.ordering import top_per_group
-from moodline.operators.scoring import Scorer
 from moodline.operators.timelines import Runs
-from moodline.sources.models import load_model
-from moodline.sources.tables import Periods, PeriodTable
-from moodline.streaming.classifier import Classifier
+from moodline.storage.tables import Periods, UpsertTable, by_day
+from moodline.storage.versions import read_table
+from moodline.streaming.classifier import Batch, Classifier
 from moodline.streaming.runner import Runner, each_batch
 
 TERM_WINDOW_SECONDS = 10 * MINUTE
 BURST_GAP_SECONDS = 5 * MINUTE
 
+HOURLY_TOTAL_SCHEMA = (
+    "feed string, posting_hour timestamp, n_positive bigint, n_negative bigint, "
+    "last_arrived_at timestamp"
+)
+TERM_COUNT_SCHEMA = "window_end timestamp, sentiment string, term string, n_messages bigint"
+TOP_TERM_SCHEMA = (
+    "window_end timestamp, sentiment string, place int, term string, n_messages bigint"
+)
+BURST_SCHEMA = "feed string, first_at timestamp, last_at timestamp, n_messages bigint"
 
-def keep_hourly_totals(
-    runner: Runner, messages: DataFrame, model: str, location: str
-) -> PeriodTable:
+
+def keep_hourly_totals(runner: Runner, messages: DataFrame, model: str, location: str) -> None:
     """Totals per feed and hour of posting, or of arrival where the posting time is unknown."""
     scorer = Scorer(load_model(runner.spark, model))
-    schema = (
-        "feed string, posting_hour timestamp, n_positive bigint, n_negative bigint, "
-        "last_arrived_at timestamp"
-    )
-    table = PeriodTable(runner.spark, location, schema, Periods.days("posting_hour"))
+    table = UpsertTable(runner.spark, location, HOURLY_TOTAL_SCHEMA, by_day("posting_hour"))
+    hour = period_start(F.coalesce("posted_at", "arrived_at"), HOUR).alias("posting_hour")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("feed", "posting_hour").agg(
-            F.sum("n_positive").alias("n_positive"),
-            F.sum("n_negative").alias("n_negative"),
-            F.max("last_arrived_at").alias("last_arrived_at"),
-        )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = scorer.classify(batch).select(
-            "feed",
-            period_start("coalesce(posted_at, arrived_at)", HOUR).alias("posting_hour"),
-            F.expr("IF(sentiment = 'positive', n_copies, 0) AS n_positive"),
-            F.expr("IF(sentiment = 'negative', n_copies, 0) AS n_negative"),
-            F.col("arrived_at").alias("last_arrived_at"),
+        latest = F.max("last_arrived_at").alias("last_arrived_at")
+        return rows.groupBy("feed", "posting_hour").agg(*sums(*LABEL_COUNTS), latest)
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        updates = (
+            scorer.classify(batch)
+            .groupBy("feed", hour)
+            .agg(*label_counts(weight="n_copies"), F.max("arrived_at").alias("last_arrived_at"))
         )
-        table.merge(combine(updates), combine, batch_id)
+        table.merge(updates, combine, batch_id)
 
     runner.start(totals=each_batch(messages, handle))
-    return table
 
 
-def keep_top_terms(
-    classifier: Classifier, records: DataFrame, location: str, k: int = 10
-) -> PeriodTable:
-    """The `k` terms in most messages of each sentiment, for every ten minutes of arrival."""
+def keep_top_terms(classifier: Classifier, records: DataFrame, location: str, k: int = 10) -> None:
+    """The `k` terms in most messages of each sentiment, for every ten minutes of arrival.
+
+    The counts of all terms are kept beside the checkpoint, so the leaders are exact.
+    """
     runner, group = classifier.runner, ["window_end", "sentiment"]
-    schema = "window_end timestamp, sentiment string, term string, n_messages bigint"
-    periods = Periods.hours("window_end")
-    counts = PeriodTable(runner.spark, f"{runner.checkpoint}/term_counts", schema, periods)
-    leaders = PeriodTable(runner.spark, location, f"{schema}, place int", periods)
+    windows = Periods("epoch_window", "window_end", TERM_WINDOW_SECONDS)
+    counts = UpsertTable(runner.spark, f"{runner.checkpoint}/terms", TERM_COUNT_SCHEMA, windows)
+    leaders = UpsertTable(runner.spark, location, TOP_TERM_SCHEMA, windows)
+    end = (period_no("arrived_at", TERM_WINDOW_SECONDS) + 1) * TERM_WINDOW_SECONDS
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group, "term").agg(F.sum("n_messages").alias("n_messages"))
-
-    def store(scored: DataFrame, _: DataFrame, batch_id: int) -> None:
-        end = (period_no("arrived_at", TERM_WINDOW_SECONDS) + 1) * TERM_WINDOW_SECONDS
-        held = scored.select(
-            F.timestamp_seconds(end).alias("window_end"),
-            "sentiment",
-            F.explode(F.array_distinct("terms")).alias("term"),
-            F.col("n_copies").alias("n_messages"),
+        return rows.groupBy(*group, "term").agg(*sums("n_messages"))
+
+    def store(batch: Batch) -> None:
+        held = distinct_terms(batch.messages).withColumns(
+            {"window_end": F.timestamp_seconds(end), "n_messages": F.col("n_copies")}
         )
-        counts.merge(combine(held), combine, batch_id)
+        counts.merge(combine(held), combine, batch.id)
         changed = counts.read(counts.last_replaced())
         leaders.replace(top_per_group(changed, group, [F.desc("n_messages"), "term"], k))
 
     classifier.start(records, store, keep=["terms"])
-    return leaders
 
 
 def _within_gap(order: WindowSpec) -> Column:
     reached = F.max(F.lag("last_at").over(order)).over(order)
-    return F.unix_micros("first_at") - F.unix_micros(reached) <= BURST_GAP_SECONDS * 1_000_000
+    return micros_between(reached, "first_at") <= BURST_GAP_SECONDS * MICROS_PER_SECOND
 
 
-_BURSTS = Runs(["feed"], _within_gap, {"n_messages": "sum"})
+_BURSTS = Runs(["feed"], _within_gap, {"n_messages": F.sum})
 
 
-def keep_negative_bursts(
-    runner: Runner, messages: DataFrame, model: str, location: str
-) -> PeriodTable:
-    """Each feed's bursts of negative messages, cut at full hours; `whole_bursts` joins them up."""
+def keep_negative_bursts(runner: Runner, messages: DataFrame, model: str, location: str) -> None:
+    """Each feed's bursts of negative messages, cut at full hours; `read_bursts` joins them up."""
     scorer = Scorer(load_model(runner.spark, model))
-    schema = "feed string, first_at timestamp, last_at timestamp, n_messages bigint"
-    table = PeriodTable(runner.spark, location, schema, Periods.days("first_at"))
+    table = UpsertTable(runner.spark, location, BURST_SCHEMA, by_day("first_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         # Messages within one gap's length always share a burst, so a busy feed shrinks to one row
         # per such cell before anything is sorted.
         cells = (
             scorer.classify(batch.select("message_id", "feed", "arrived_at", "body"))
-            .where("sentiment = 'negative'")
+            .where(has_sentiment(NEGATIVE))
             .groupBy("feed", period_no("arrived_at", BURST_GAP_SECONDS).alias("cell"))
             .agg(
                 F.min("arrived_at").alias("first_at"),
@@ -113,11 +116,9 @@ def keep_negative_bursts(
         table.merge(cells.drop("cell"), _BURSTS.within_hours, batch_id)
 
     runner.start(bursts=each_batch(messages, handle))
-    return table
 
 
-def whole_bursts(hourly_bursts: DataFrame) -> DataFrame:
+def read_bursts(spark: SparkSession, location: str) -> DataFrame:
     """The stretches in which each negative message follows the last within five minutes."""
-    return _BURSTS.across_hours(hourly_bursts).selectExpr(
-        "feed", "first_at AS burst_start", "last_at AS burst_end", "n_messages"
-    )
+    bursts = _BURSTS.across_hours(read_table(spark, location))
+    return bursts.withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})

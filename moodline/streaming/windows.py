@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodline.sources.tables import PeriodTable
+from moodline.storage.tables import UpsertTable
 from moodline.streaming.runner import each_batch
 
 
@@ -17,7 +17,7 @@ def forget_after(stream: DataFrame, time: str, retention: str | None) -> DataFra
     return stream.withWatermark(time, retention) if retention else stream
 
 
-def store_windows(windows: DataFrame, table: PeriodTable) -> DataStreamWriter:
+def store_windows(windows: DataFrame, table: UpsertTable) -> DataStreamWriter:
     """A writer that upserts changed windows. Counts only grow, so the greater is the newer."""
     time = table.periods.time
     counts = [name for name in windows.columns if name != time]
