@@ -1,5 +1,6 @@
-"""Shorthands for aggregates that many operators need."""
+"""Shorthands for the aggregates, structs and constants that many operators need."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as one literal. `F.lit` would call into the JVM for each of its entries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def record(**fields: object) -> Column:
     """A struct of columns and constants, named by their keywords."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

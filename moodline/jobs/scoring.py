@@ -72,7 +72,7 @@ def backfill(
     """
     spark = records.sparkSession
     if hours is not None:
-        start, stop = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (hours.start, hours.stop))
+        start, stop = (F.timestamp_seconds(F.lit(end * HOUR)) for end in (hours.start, hours.stop))
         records = records.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < stop))
     parsed = materialize(parse_messages(records))
     scored = Scorer(load_model(spark, model)).classify(usable_messages(parsed, "posted_at"))

@@ -13,7 +13,6 @@ the idf and the likelihoods follow from them.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +83,7 @@ class Model:
 
     Attributes:
         table: One row per `term`. Models that were fitted together share it.
-        column: The table's struct with this model's `df` and `tf_sums`.
+        column: The table's struct with this model's `df` and `tf_sums`. Its idf stands beside it.
         kept_size: The size of the rows that any of the table's models keeps.
     """
 
@@ -97,21 +96,22 @@ class Model:
     @property
     def log_priors(self) -> dict[str, float | None]:
         """By label; None for a label without documents, which can never win."""
-        smoothed = {key: n + self.recipe.smoothing for key, n in self.totals.label_docs.items() if n}
+        smoothing = self.recipe.smoothing
+        smoothed = {label: n + smoothing for label, n in self.totals.label_docs.items() if n}
         priors = {label: math.log(n / sum(smoothed.values())) for label, n in smoothed.items()}
         return {label: priors.get(label) for label in self.recipe.labels}
 
-    @cached_property
+    @property
     def idf(self) -> Column:
         """The idf of a row of `table`; null if its term is not kept."""
-        return self.recipe.idf(F.col(self.column)["df"], self.totals.n_docs)
+        return F.col(f"{self.column}_idf")
 
     def log_likelihood(self, label: str) -> Column:
         """The log-likelihood of a row of `table` under a label."""
         smoothing = float(self.recipe.smoothing)
-        weight = F.coalesce(self.idf * F.col(self.column)["tf_sums"][label], F.lit(0.0))
-        all_weight = self.totals.label_weight[label] + smoothing * self.totals.n_terms
-        return F.ln(F.try_divide(weight + smoothing, F.lit(all_weight)))
+        weight = F.zeroifnull(self.idf * F.col(f"{self.column}.tf_sums")[label])
+        all_weight = self.totals.label_weight[label] + smoothing * max(self.totals.n_terms, 1)
+        return F.ln((weight + smoothing) / all_weight)
 
     @property
     def terms(self) -> DataFrame:
@@ -144,10 +144,14 @@ class Statistics:
         """Whether a term is frequent enough."""
         return F.col(self.column)["df"] >= self.recipe.min_df
 
+    def idf(self) -> Column:
+        """A term's idf; null if it is not kept."""
+        return self.recipe.idf(F.col(self.column)["df"], self.n_docs)
+
     def aggregate(self) -> Column:
         """A struct with those fields of `Totals` that are sums over all terms."""
         df, tf_sums = F.col(self.column)["df"], F.col(self.column)["tf_sums"]
-        idf, is_kept, labels = self.recipe.idf(df, self.n_docs), self.is_kept(), self.recipe.labels
+        idf, is_kept, labels = self.idf(), self.is_kept(), self.recipe.labels
         return record(
             n_terms=F.count_if(df > 0),
             n_kept_terms=F.count_if(is_kept),
@@ -163,11 +167,12 @@ def fit(terms: DataFrame, statistics: Sequence[Statistics]) -> list[Model]:
     """
     by_column = {each.column: each for each in statistics}
     kept_by_any = F.array_contains(F.array(*(each.is_kept() for each in by_column.values())), True)
-    table, sums = materialize_with_totals(
+    stored, sums = materialize_with_totals(
         terms,
         kept_size=Size.aggregate("term", kept_by_any),
         **{column: each.aggregate() for column, each in by_column.items()},
     )
+    table = stored.withColumns({f"{column}_idf": each.idf() for column, each in by_column.items()})
 
     def model(each: Statistics) -> Model:
         totals = Totals(n_docs=each.n_docs, label_docs=each.label_docs, **sums[each.column])

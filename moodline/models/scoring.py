@@ -1,12 +1,12 @@
 """Scoring texts with Naive Bayes models: one join from terms to evidence, and one sum per text."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.aggregates import record
+from moodline.functions.aggregates import constant, record
 from moodline.functions.labels import best_label, per_label
 from moodline.models.naive_bayes import Model
 from moodline.operators.corpus import analyze, occurrences, other_columns
@@ -59,7 +59,7 @@ class Scorer:
             self._evidence.join(exploded, "left")
             .groupBy(*keys)
             .agg(
-                *(F.any_value(name, True).alias(name) for name in keep),
+                *(F.get(F.collect_set(name), 0).alias(name) for name in keep),
                 F.count_if("is_first").alias("n_copies"),
                 *(self._scores(F.lit(choice)).alias(name) for name, choice in choices.items()),
             )
@@ -68,16 +68,17 @@ class Scorer:
 
     def _scores(self, choice: Column) -> Column:
         evidence, n_copies = F.col("evidence")[choice], F.count_if("is_first")
-        divides = F.lit([model.recipe.divides_by_length for model in self._models])[choice]
-        length = F.when(divides, F.count(evidence)).otherwise(n_copies)
+        n_known = F.count(evidence)
+        divides = [model.recipe.divides_by_length for model in self._models]
+        length = F.when(constant(divides, "array<boolean>")[choice], n_known).otherwise(n_copies)
 
         def score(label: str) -> Column:
-            priors = F.lit([model.log_priors[label] for model in self._models])
+            priors = constant([model.log_priors[label] for model in self._models], "array<double>")
             pull = F.coalesce(F.try_divide(F.sum(evidence[label]), length), F.lit(0.0))
-            return priors[choice].cast("double") + pull
+            return priors[choice] + pull
 
         scores = {f"score_{label}": score(label) for label in self._recipe.labels}
-        return record(n_known=(F.count(evidence) / n_copies).cast("bigint"), **scores)
+        return record(n_known=(n_known / n_copies).cast("bigint"), **scores)
 
     def _with_sentiment(self, result: Column) -> Column:
         scores = {label: result[f"score_{label}"] for label in self._recipe.labels}
@@ -101,11 +102,11 @@ def _evidence(models: Sequence[Model]) -> Lookup:
 
     def kept_rows(table: DataFrame) -> DataFrame:
         own = [model for model in names if model.table is table]
-        is_kept = F.coalesce(*(model.idf for model in own)).isNotNull()
+        is_kept = F.coalesce(*{model.column: model.idf for model in own}.values()).isNotNull()
         entries = (_evidence_by_label(model).alias(names[model]) for model in own)
         return table.where(is_kept).select("term", *entries)
 
-    joined = reduce(lambda left, right: left.join(right, "term", "full"), map(kept_rows, kept_sizes))
+    joined = reduce(partial(DataFrame.join, on="term", how="full"), map(kept_rows, kept_sizes))
     table = joined.select("term", F.array(*(names[model] for model in models)).alias("evidence"))
     n_values = sum(len(model.recipe.labels) + 3 for model in models)
     return Lookup(table, "term", sum(kept_sizes.values(), Size()), n_values)

@@ -59,5 +59,7 @@ def read_model(version: Version) -> Model:
     notes, settings = version.notes, version.notes["recipe"]
     typed = {"labels": tuple(settings["labels"]), "analyzer": Analyzer(**settings["analyzer"])}
     recipe, totals = Recipe(**(settings | typed)), Totals(**notes["totals"])
-    table = version.read("terms").select("term", F.struct("df", "tf_sums").alias("statistics"))
-    return Model(recipe, totals, table, "statistics", Size(**notes["kept_size"]))
+    table = version.read("terms").select(
+        "term", F.struct("df", "tf_sums").alias("saved"), F.col("idf").alias("saved_idf")
+    )
+    return Model(recipe, totals, table, "saved", Size(**notes["kept_size"]))

@@ -38,7 +38,9 @@ def cross_validate(
     return Scorer(*models).score_each(folded, choices)
 
 
-def grid_search(corpus: DataFrame, smoothings: Sequence[float], cutoffs: Sequence[int]) -> DataFrame:
+def grid_search(
+    corpus: DataFrame, smoothings: Sequence[float], cutoffs: Sequence[int]
+) -> DataFrame:
     """Cross-validate each `smoothing` with each `min_df`, all in the passes of a single training.
 
     `is_best` marks the most correct pair. Ties go to the smaller model, then to less smoothing.
@@ -64,7 +66,9 @@ def grid_search(corpus: DataFrame, smoothings: Sequence[float], cutoffs: Sequenc
     )
 
 
-def compare_recipes(training: DataFrame, test: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
+def compare_recipes(
+    training: DataFrame, test: DataFrame, recipes: Mapping[str, Recipe]
+) -> DataFrame:
     """Train each recipe on one set of documents and test it on another; one row per `recipe`.
 
     Recipes share as much of the analysis, training and scoring as their analyzers allow. The test

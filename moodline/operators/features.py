@@ -122,8 +122,11 @@ def weigh_terms(texts: DataFrame, kept: Lookup, *fields: str) -> DataFrame:
         copied = {name: known[name] for name in fields}
         return record(**copied, n_occurrences=n_occurrences, tf=tf, weight=tf * known["idf"])
 
-    with_ends = listed.withColumn("ends", once(F.array_compact(F.transform("known", end_of_run))))
-    return with_ends.select(*keys, once(F.transform("ends", feature)).alias("features"), "n_unknown")
+    return (
+        listed.withColumn("ends", once(F.array_compact(F.transform("known", end_of_run))))
+        .withColumn("features", once(F.transform("ends", feature)))
+        .select(*keys, "features", "n_unknown")
+    )
 
 
 def sparse_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

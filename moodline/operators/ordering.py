@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import constant
 from moodline.storage.scratch import materialize
 
 
@@ -65,4 +66,4 @@ def _sorted_blocks(frame: DataFrame, order: Column | str) -> DataFrame:
 
 def _by_block(values: Mapping[int, int]) -> Column:
     listed = [values.get(block, 0) for block in range(max(values, default=0) + 1)]
-    return F.from_json(F.lit(str(listed)), "array<bigint>")[F.col("block")]
+    return constant(listed, "array<bigint>")[F.col("block")]

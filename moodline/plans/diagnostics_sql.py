@@ -23,8 +23,9 @@ _MODEL = f"""{with_texts(DELIVERED_CORPUS, MESSAGES)},
     )"""
 
 POLAR_TERMS = f"""{_MODEL}
-    SELECT label,
-        row_number() OVER (PARTITION BY label ORDER BY round(log_ratio, 9) DESC, term)::INT AS place,
+    SELECT label, row_number() OVER (
+            PARTITION BY label ORDER BY round(log_ratio, 9) DESC, term
+        )::INT AS place,
         term, df, log_ratio
     FROM ratios QUALIFY place <= 50"""
 

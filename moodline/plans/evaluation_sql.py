@@ -19,7 +19,8 @@ _N_KEPT_TERMS = "(SELECT count(idf) FROM vocabulary v WHERE v.model = s.model) A
 
 def _for_models(texts: str, settings: str, condition: str = "true") -> str:
     """Each text once for every model whose settings meet the condition."""
-    return f"SELECT t.* REPLACE (s.model AS model) FROM ({texts}) t, ({settings}) s WHERE {condition}"
+    return f"""
+        SELECT t.* REPLACE (s.model AS model) FROM ({texts}) t JOIN ({settings}) s ON {condition}"""
 
 
 def _with_folds(settings: str) -> str:

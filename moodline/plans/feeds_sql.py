@@ -21,7 +21,8 @@ _BROKEN = f"{_STARTS_THREE}|(?:{_STARTS_FOUR})(?:{_TAIL})?|.."
 
 def _string(name: str) -> str:
     """The last top-level field of `object` with this name, if it is a string."""
-    value = f"json_extract(object, '$.*')[-list_position(list_reverse(json_keys(object)), '{name}')]"
+    from_end = f"list_position(list_reverse(json_keys(object)), '{name}')"
+    value = f"json_extract(object, '$.*')[-{from_end}]"
     return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END"
 
 
@@ -63,7 +64,8 @@ PARSED_MESSAGES = f"""
             ELSE 'ok' END AS outcome,
         body,
         CASE WHEN body IS NOT NULL AND NOT prefix(stamp, '0000') AND regexp_full_match(
-            stamp, '[0-9]{{4}}/({"|".join(MONTHS)})/[0-9][0-9]?/([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}'
+            stamp,
+            '[0-9]{{4}}/({"|".join(MONTHS)})/[0-9][0-9]?/([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}'
         ) THEN timezone('UTC', try_strptime(stamp, '%Y/%b/%d/%H:%M:%S')) END AS posted_at
     FROM (
         SELECT *, {_string("content")} AS body,

@@ -21,7 +21,8 @@ MODEL_PARAMETERS = f"""{with_model(XML_CORPUS)}
     SELECT label, term, term_id, idf, log_likelihood, log_prior FROM parameters"""
 
 MESSAGE_SCORES = f"""
-    SELECT message_id, n_known, score_negative, score_positive, sentiment FROM ({SCORED_MESSAGES})"""
+    SELECT message_id, n_known, score_negative, score_positive, sentiment
+    FROM ({SCORED_MESSAGES})"""
 
 THREE_CLASS_SCORES = f"""
     SELECT message_id, sentiment, best_score

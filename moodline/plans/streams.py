@@ -112,9 +112,8 @@ def stream_wall_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count over the last minute of the job's own clock, for records without an arrival time."""
     runner, work = _new_job(spark)
     corpus = inputs.corpus_folder(spark, data_dir)
-    classifier = Classifier.from_corpus(runner, corpus, f"{work}/quarantine")
     records = load_stream(spark, data_dir, "stream_records").drop("arrived_at")
-    counts.count_by_clock(classifier, records, counts.SnapshotSink(f"{work}/sentiment", _log.info))
+    counts.run_by_clock(runner, corpus, records, work, echo=_log.info)
     return read_snapshots(spark, f"{work}/sentiment")
 
 
@@ -129,8 +128,7 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sentiments in sliding windows of posting time, setting misdated messages aside."""
     classifier, work = _new_classifier(spark, data_dir)
     records = load_stream(spark, data_dir, "stream_records")
-    messages = store_messages(classifier, records, f"{work}/messages")
-    counts.count_by_posting_time(classifier.runner, messages, f"{work}/counts", f"{work}/off_time")
+    counts.count_by_posting_time(classifier, records, work)
     return by_sentiment(read_table(spark, f"{work}/counts"), "window_end")
 
 

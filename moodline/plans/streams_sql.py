@@ -94,7 +94,8 @@ NEGATIVE_BURSTS = f"""
             - lag(epoch_us(arrived_at)) OVER (PARTITION BY feed ORDER BY arrived_at) AS pause
         FROM ({SCORED_MESSAGES}) WHERE sentiment = 'negative'
     )
-    SELECT feed, min(arrived_at) AS burst_start, max(arrived_at) AS burst_end, count(*) AS n_messages
+    SELECT feed, min(arrived_at) AS burst_start, max(arrived_at) AS burst_end,
+        count(*) AS n_messages
     FROM (
         SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY feed ORDER BY arrived_at)
             AS burst
@@ -112,7 +113,8 @@ DAILY_MODEL_LABELS = f"""{with_texts(_EARLIER_DOCUMENTS, _DATED_MESSAGES, _DAYS)
     FROM ({verdicts()}) LEFT JOIN sizes USING (model)"""
 
 DOCUMENT_FREQUENCIES = f"""
-    SELECT term, count(*) AS df, min(since) AS first_seen, list(since ORDER BY since)[4] AS kept_since
+    SELECT term, count(*) AS df, min(since) AS first_seen,
+        list(since ORDER BY since)[4] AS kept_since
     FROM (
         SELECT term, min(added_at) AS since
         FROM (SELECT *, unnest(terms) AS term FROM ({DELIVERED_CORPUS})) GROUP BY term, doc_id

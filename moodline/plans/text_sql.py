@@ -1,4 +1,4 @@
-"""Text analysis in DuckDB SQL. It stems word by word and forwards, as the algorithm is published."""
+"""Text analysis in DuckDB SQL. It stems by measuring each word's vowels and consonants."""
 
 from moodline.functions.porter import COMPOUND_SUFFIXES, DERIVING_SUFFIXES, FINAL_SUFFIXES, PLURALS
 from moodline.functions.text import STOP_WORDS
@@ -89,7 +89,8 @@ def analysed(texts: str, stop_words: tuple[str, ...] = STOP_WORDS, stemming: boo
             WHERE normal_form NOT IN {stop_words} AND NOT regexp_matches(stem, '[0-9.]')
             GROUP BY body
         )
-        SELECT bodies.*, coalesce(terms, []) AS terms FROM bodies LEFT JOIN term_lists USING (body)"""
+        SELECT bodies.*, coalesce(terms, []) AS terms
+        FROM bodies LEFT JOIN term_lists USING (body)"""
 
 
 DOCUMENT_TERMS = f"SELECT row_id, terms FROM ({analysed('SELECT row_id, body FROM corpus_docs')})"

@@ -90,7 +90,9 @@ def sampled_daily_share(messages: DataFrame, scorer: Scorer, fraction: float = 0
     shares = (
         scorer.classify(dated.where(uniform < fraction))
         .groupBy("arrival_day")
-        .agg(F.count("*").alias("n_sampled"), share(has_sentiment(POSITIVE)).alias("positive_share"))
+        .agg(
+            F.count("*").alias("n_sampled"), share(has_sentiment(POSITIVE)).alias("positive_share")
+        )
     )
     days = dated.groupBy("arrival_day").agg(F.count("*").alias("n_messages"))
     return days.join(shares, "arrival_day", "left").fillna(0, "n_sampled")

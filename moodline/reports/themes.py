@@ -74,7 +74,7 @@ def find_themes(texts: DataFrame, k: int = 8, unsettled_share: float = 0.04) ->
 
 
 def _seed(texts: DataFrame, k: int) -> DataFrame:
-    """Start with a cluster for each of the `k` commonest terms; other texts are dealt out evenly."""
+    """Start with a cluster for each of the `k` commonest terms; deal the other texts out."""
     commonest = term_counts(texts).orderBy(F.desc("n_occurrences"), "term").take(k)
     by_term = [F.when(F.array_contains("terms", row.term), no) for no, row in enumerate(commonest)]
     dealt = F.pmod(F.hash("terms"), F.lit(k))
@@ -84,8 +84,13 @@ def _seed(texts: DataFrame, k: int) -> DataFrame:
 def _refill(members: DataFrame, empty_id: int) -> DataFrame | None:
     """Move one vector to an empty cluster, from a cluster that has two different ones, if any."""
     vector = F.xxhash64("terms")
-    spans = members.groupBy("cluster_id").agg(F.min(vector).alias("low"), F.max(vector).alias("high"))
-    donor = spans.where("low != high").orderBy("cluster_id").first()
+    donor = (
+        members.groupBy("cluster_id")
+        .agg(F.min(vector).alias("low"), F.max(vector).alias("high"))
+        .where("low != high")
+        .orderBy("cluster_id")
+        .first()
+    )
     if donor is None:
         return None
     moved = F.when(vector == donor["high"], empty_id).otherwise(F.col("cluster_id"))

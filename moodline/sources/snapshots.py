@@ -9,6 +9,7 @@ from moodline.functions.parsing import decode
 from moodline.sources.text_files import read_whole_files
 from moodline.storage.files import write_named_files
 
+_IN_SNAPSHOT = r"(?:\A|/)no_[^/]*/"
 _SITE_FILE = r"\A[^/]+/sentiment/no_[0-9]{13}/part-[0-9]+\z"
 _LINE = rf"\A\([0-9]{{1,10}},(?:{'|'.join(LABELS)})\)\z"
 
@@ -31,10 +32,11 @@ def write_snapshots(windows: DataFrame, folder: str) -> None:
 
 
 def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `raw_line`s of all files under a folder, with relative `file_path` and `line_no`."""
+    """The `raw_line`s of all snapshots under a folder, with relative `file_path` and `line_no`."""
     lines = F.split(F.rtrim(decode(F.col("file_bytes")), F.lit("\n")), "\n")
     return (
         read_whole_files(spark, folder)
+        .where(F.col("file_path").rlike(_IN_SNAPSHOT))
         .select("file_path", F.posexplode(lines).alias("index", "raw_line"))
         .select("file_path", (F.col("index") + 1).alias("line_no"), "raw_line")
     )

@@ -36,8 +36,9 @@ def read_folder(
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of the `.xml` files directly in a folder, or of an output of `write_corpus`."""
-    converted = Versions(spark, folder).current
-    root, is_read = (converted.folder.path, F.lit(True)) if converted else (folder, is_corpus_file())
+    root, is_read = folder, is_corpus_file()
+    if converted := Versions(spark, folder).current:
+        root, is_read = converted.folder.path, F.lit(True)
     is_long = F.col("file_size") > max_whole_file_bytes
     files = read_whole_files(spark, root).where(is_read)
     framed = _frame_whole_files(files.where(~is_long), Location(spark, root).n_tasks())

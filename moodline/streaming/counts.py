@@ -19,7 +19,7 @@ from moodline.sources.snapshots import snapshot_text, write_snapshots
 from moodline.storage.files import Location
 from moodline.storage.scratch import cached
 from moodline.storage.tables import AppendTable, UpsertTable, by_day
-from moodline.streaming.classifier import Batch, Classifier
+from moodline.streaming.classifier import Batch, Classifier, store_messages
 from moodline.streaming.runner import Runner, each_batch, to_files
 from moodline.streaming.windows import forget_after, store_windows
 
@@ -55,6 +55,18 @@ def run_application(
     count_by_arrival(classifier, records, SnapshotSink(f"{output}/sentiment", echo), retention)
 
 
+def run_by_clock(
+    runner: Runner,
+    corpus: str,
+    records: DataFrame,
+    output: str,
+    echo: Callable[[str], None] = print,
+) -> None:
+    """`run_application` for records without an arrival time: windows follow the job's clock."""
+    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine")
+    count_by_clock(classifier, records, SnapshotSink(f"{output}/sentiment", echo))
+
+
 def count_by_arrival(
     classifier: Classifier,
     records: DataFrame,
@@ -76,30 +88,32 @@ def count_by_arrival(
 
 
 def count_by_posting_time(
-    runner: Runner,
-    messages: AppendTable,
-    location: str,
-    side_table: str,
+    classifier: Classifier,
+    records: DataFrame,
+    output: str,
     retention: str | None = None,
     windows: SlidingWindows = LAST_MINUTE,
 ) -> None:
-    """Keep the counts per window of `posted_at` for the table of `store_messages`.
+    """Keep each message once in `output/messages`, and windows of `posted_at` in `output/counts`.
 
     Whether a message is on time depends on its own arrival only, so one that is dated far ahead
-    cannot push a watermark past the others. The rest go to `side_table`, with the reason.
+    cannot push a watermark past the others. The rest go to `output/off_time`, with the reason.
     """
+    runner, messages = classifier.runner, store_messages(classifier, records, f"{output}/messages")
     delay = micros_between("posted_at", "arrived_at")
     limit = MAX_CLOCK_OFFSET_SECONDS * MICROS_PER_SECOND
-    reason = F.when(delay.isNull(), "undated").when(delay > limit, "late").when(delay < -limit, "early")
+    reason = (
+        F.when(delay.isNull(), "undated").when(delay > limit, "late").when(delay < -limit, "early")
+    )
     judged = messages.read_stream().withColumn("reason", reason)
     tallies = judged.where("reason IS NULL AND sentiment IS NOT NULL").select(
         F.col("posted_at").alias("slot"),
         *(has_sentiment(label).cast("bigint").alias(f"n_{label}") for label in LABELS),
     )
-    table = UpsertTable(runner.spark, location, COUNT_SCHEMA, by_day("window_end"))
+    table = UpsertTable(runner.spark, f"{output}/counts", COUNT_SCHEMA, by_day("window_end"))
     runner.start_windowed(
         store_windows(windows.count(forget_after(tallies, "slot", retention)), table),
-        off_time=to_files(judged.where("reason IS NOT NULL"), side_table),
+        off_time=to_files(judged.where("reason IS NOT NULL"), f"{output}/off_time"),
     )
 
 

@@ -40,7 +40,7 @@ class DailyModels:
         self._read_corpus = read_corpus
 
     def for_days(self, days: Sequence[date]) -> dict[date, Model]:
-        """The models of these days. Those not saved yet are trained together, in the same passes."""
+        """The models of these days. Those not saved yet are trained in the same passes."""
         folders = {day: f"{self._location}/{day.isoformat()}" for day in days}
         missing = [day for day in days if Versions(self._spark, folders[day]).current is None]
         if missing:

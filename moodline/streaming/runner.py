@@ -41,7 +41,11 @@ class Runner:
     """
 
     def __init__(
-        self, spark: SparkSession, checkpoint: str, live: bool = False, interval: str = BATCH_INTERVAL
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        live: bool = False,
+        interval: str = BATCH_INTERVAL,
     ):
         self.spark = spark
         self.checkpoint = checkpoint

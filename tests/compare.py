@@ -1,15 +1,39 @@
-"""Comparing results as bags of rows."""
+"""Building small frames, and comparing results as bags of rows."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodline.sources.datasets import SCHEMAS, table_path
 
 
+def frame(spark: SparkSession, name: str, listed: list[tuple]) -> DataFrame:
+    """Rows with the schema of the named input table."""
+    return spark.createDataFrame(listed, SCHEMAS[name])
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """The value of a column function for each text, in order."""
+    source = spark.createDataFrame(pa.table({"text": pa.array([*texts], pa.string())}))
+    return source.select(function(source["text"]).alias("value")).toArrow()["value"].to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain()
+    return shown.getvalue()
+
+
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    return rows(pq.read_table(table_path(data_dir, name)))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -29,6 +53,8 @@ def rows(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 
 def _exact_part(value: object) -> str:
+    if isinstance(value, dict):
+        return _exact_part([*value.items()])
     if isinstance(value, list | tuple):
         return repr([*map(_exact_part, value)])
     return "" if isinstance(value, float) else f"{value is None}{value}"
@@ -37,6 +63,8 @@ def _exact_part(value: object) -> str:
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(left, dict) and isinstance(right, dict):
+        return _close([*left.items()], [*right.items()])
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
     return left == right

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All texts, and all damage to them, are made up for the tests."""
+"""Small input tables full of odd rows. All texts and all damage are made up for the tests."""
 
 import json
 import random
@@ -111,7 +111,8 @@ def labelled_texts(count: int, seed: int) -> list[tuple[str, str]]:
 
 
 def corpus_lines() -> list[tuple]:
-    lines = [f"{n % 70}%%%{label}%%%{text}" for n, (label, text) in enumerate(labelled_texts(80, 1))]
+    texts = enumerate(labelled_texts(80, 1))
+    lines = [f"{n % 70}%%%{label}%%%{text}" for n, (label, text) in texts]
     lines += [
         "ItemID%%%Sentiment%%%Text",
         "",
@@ -139,7 +140,9 @@ def corpus_files() -> list[tuple]:
         xml_record(100, "raw & ampersand", "positive"),
         xml_record(101, "i <3 it", "positive"),
         xml_record(102, "unknown&nbsp;entity", "negative"),
-        xml_record(103, " a &amp;amp; b&#x21;\r\nc\xa0 ", "other", "negative", "positive", "negative"),
+        xml_record(
+            103, " a &amp;amp; b&#x21;\r\nc\xa0 ", "other", "negative", "positive", "negative"
+        ),
         xml_record(104, "padded topic", " positive "),
         xml_record("", "", "positive"),
         xml_record(105, "no id", "positive").replace("NEWID", "OLDID"),
@@ -248,8 +251,8 @@ def snapshot_lines() -> list[tuple]:
     path = lines[0][0]
     lines += [(path, line) for line in ("", "(5,pos", "(5,Positive)", "(12345678901,negative)")]
     lines += [(path, "(9999999999,negative)"), (path, "(7,positive)\n"), lines[1]]
-    lines += [(path.replace("part", "_temporary/part"), "(50,positive)"), (f"x/{path}", lines[0][1])]
-    return lines
+    lines += [(path.replace("part", "_temporary/part"), "(50,positive)")]
+    return [*lines, (f"x/{path}", lines[0][1])]
 
 
 def all_tables() -> dict[str, list[tuple]]:
