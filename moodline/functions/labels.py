@@ -27,6 +27,11 @@ def label_id(label: str = "label", labels: Sequence[str] = LABELS) -> Column:
     return (F.array_position(F.lit(list(labels)), F.col(label)) - 1).cast("int")
 
 
+def label_name(label_id: str = "label_id", labels: Sequence[str] = LABELS) -> Column:
+    """The label whose id is in the named column."""
+    return F.lit(list(labels))[F.col(label_id)]
+
+
 def has_label(label: str) -> Column:
     """Whether a row's true `label` is this one."""
     return F.col("label") == label

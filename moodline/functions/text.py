@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodline.functions.porter import stem_words
+from moodline.functions.segmentation import unicode_words
 
 # The classic list of 33 English stop words.
 STOP_WORDS = tuple(
@@ -69,6 +70,7 @@ class Analyzer:
     Attributes:
         stem: Whether words are stemmed.
         negations: Whether "no" and "not" stay, although they are stop words.
+        unicode_boundaries: Whether words are those of `unicode_words` rather than of `words`.
         pairs: Whether every two neighbouring terms are added as one more term.
         distinct: Whether a repeated term is listed only once.
         n_slots: If set, each term is replaced by its hash modulo this number.
@@ -76,6 +78,7 @@ class Analyzer:
 
     stem: bool = True
     negations: bool = False
+    unicode_boundaries: bool = False
     pairs: bool = False
     distinct: bool = False
     n_slots: int | None = None
@@ -83,11 +86,8 @@ class Analyzer:
     def __call__(self, text: Column) -> Column:
         stop_words = [word for word in STOP_WORDS if not (self.negations and word in NEGATIONS)]
         stop_forms = [word + ending for word in stop_words for ending in ("", *POSSESSIVES)]
-        # Stemming never removes a word's last digit or dot, so such words can go before it. They
-        # match outside the group, which leaves an empty string.
-        found = F.regexp_extract_all(
-            fold_case(F.coalesce(text, F.lit(""))), F.lit(f"({_PLAIN_WORD})|{_WORD}"), 1
-        )
+        # Stemming never removes a word's last digit or dot, so such words can go before it.
+        found = self._plain_words(fold_case(F.coalesce(text, F.lit(""))))
         kept = F.filter(
             found, lambda word: ~word.isin("", *stop_forms) & (F.length(word) <= MAX_WORD_LENGTH)
         )
@@ -99,7 +99,7 @@ class Analyzer:
     @property
     def unrefined(self) -> "Analyzer":
         """The costly first part of the analysis, which `refine` completes."""
-        return Analyzer(self.stem, self.negations)
+        return Analyzer(self.stem, self.negations, self.unicode_boundaries)
 
     def refine(self, terms: Column) -> Column:
         """Apply `pairs`, `distinct` and `n_slots` to the terms of the `unrefined` analyzer."""
@@ -112,5 +112,11 @@ class Analyzer:
             terms = slots.cast("array<string>")
         return terms
 
+    def _plain_words(self, text: Column) -> Column:
+        """The words without a digit or a dot. The others are left out, or leave an empty string."""
+        if self.unicode_boundaries:
+            return F.filter(unicode_words(text), lambda word: ~word.rlike(DIGIT_OR_DOT))
+        return F.regexp_extract_all(text, F.lit(f"({_PLAIN_WORD})|{_WORD}"), 1)
+
 
 ENGLISH = Analyzer()

@@ -1,11 +1,9 @@
 """Jobs that train models and save them."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.models.adaptation import add_documents
-from moodline.models.logistic import train_logistic
 from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.models.store import read_model, save_model, write_model
 from moodline.models.training import train_models
@@ -58,16 +56,3 @@ def update_model(documents: DataFrame, location: str, recipe: Recipe = STANDARD)
             all_parts = earlier.parts("documents") + draft.parts("documents")
             draft.declare(known.schema, all_parts, "documents")
         write_model(model, draft, term_ids=True)
-
-
-@scratch_scope()
-def train_challenger(documents: DataFrame, location: str) -> None:
-    """Train a logistic regression on documents with `label` and `body`, and save it."""
-    model = train_logistic(documents)
-    with Versions(documents.sparkSession, location).publish() as draft:
-        model.save(f"{draft.folder.path}/logistic")
-
-
-def load_challenger(spark: SparkSession, location: str) -> LogisticRegressionModel:
-    """The latest model of `train_challenger`."""
-    return LogisticRegressionModel.load(f"{Versions(spark, location).get().folder.path}/logistic")

@@ -1,56 +1,63 @@
 """A logistic regression on the same terms as Naive Bayes, for probabilities that can be trusted."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import NEGATIVE, POSITIVE, label_id
+from moodline.functions.aggregates import total
+from moodline.functions.labels import LABELS, NEGATIVE, POSITIVE, label_id
 from moodline.operators.corpus import analyze, other_columns
-from moodline.storage.scratch import materialize_with_totals
+from moodline.operators.features import MIN_DF
+from moodline.storage.scratch import materialize_with_totals, scratch_scope
+from moodline.storage.versions import Versions
 
-# Terms are hashed to slots. Their number follows the corpus, between these powers of two, which
-# bounds the coefficient vector that every iteration sends to the executors at 32 MiB.
-MIN_SLOT_BITS = 12
-MAX_SLOT_BITS = 22
+# MLlib broadcasts the vocabulary and the coefficients, so their number must have a bound.
+MAX_FEATURES = 1 << 20
 
 
-def train_logistic(
-    documents: DataFrame, penalty: float = 1.0, max_iterations: int = 50
-) -> LogisticRegressionModel:
-    """Fit to documents with `label` and `body`. A text's vector marks its terms and has length 1.
+@scratch_scope()
+def train_logistic(documents: DataFrame, location: str, penalty: float = 0.2) -> None:
+    """Fit to documents with `label` and `body`, and publish the model at a location.
 
-    `penalty` weighs the squared coefficients against the summed loss of all documents.
+    A text's vector marks its frequent terms and has length 1. The frequency that a term needs
+    rises with the corpus, so that no more than `MAX_FEATURES` terms can have it.
     """
-    examples = analyze(documents.select(label_id().alias("label_id"), "body"))
-    examples, totals = materialize_with_totals(examples, n_docs=F.count("*"))
-    n_docs = totals["n_docs"]
-    if not n_docs:
-        raise ValueError("a logistic regression needs at least one labelled document")
-    slot_bits = min(max(n_docs.bit_length() + 2, MIN_SLOT_BITS), MAX_SLOT_BITS)
-    regression = LogisticRegression(
-        labelCol="label_id",
-        family="binomial",
-        regParam=penalty / n_docs,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-3,
+    spark = documents.sparkSession
+    examples, totals = materialize_with_totals(
+        analyze(documents.select(label_id().alias("label_id"), "body")),
+        n_occurrences=total(F.size("terms")),
     )
-    return regression.fit(_with_features(examples, 1 << slot_bits))
-
-
-def classify_logistic(texts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace each text's `body` by `p_positive` and `sentiment`."""
+    min_df = max(MIN_DF, math.ceil(totals["n_occurrences"] / MAX_FEATURES))
+    # Smoothing: a few examples of each label, with a term that no text has, keep the fit defined
+    # when the corpus lacks a label or frequent terms.
+    prior = spark.range(len(LABELS) * MIN_DF, numPartitions=1).select(
+        (F.col("id") % len(LABELS)).alias("label_id"), F.lit([""]).alias("terms")
+    )
+    stages = [
+        CountVectorizer(
+            inputCol="terms", outputCol="marks", minDF=min_df, vocabSize=MAX_FEATURES, binary=True
+        ),
+        Normalizer(inputCol="marks", outputCol="features"),
+        LogisticRegression(labelCol="label_id", regParam=penalty, tol=1e-4),
+    ]
+    model = Pipeline(stages=stages).fit(examples.unionByName(prior))
+    with Versions(spark, location).publish() as draft:
+        model.save(f"{draft.folder.path}/logistic")
+
+
+def classify_logistic(texts: DataFrame, location: str) -> DataFrame:
+    """Replace each text's `body` by `p_positive` and `sentiment`, by the model at a location."""
+    version = Versions(texts.sparkSession, location).get()
     p_positive = vector_to_array(F.col("probability"))[1]
     sentiment = F.when(F.col("p_positive") > 0.5, POSITIVE).otherwise(NEGATIVE)
     return (
-        model.transform(_with_features(analyze(texts), model.numFeatures))
+        PipelineModel.load(f"{version.folder.path}/logistic")
+        .transform(analyze(texts))
         .select(*other_columns(texts, "body"), p_positive.alias("p_positive"))
         .withColumn("sentiment", sentiment)
     )
-
-
-def _with_features(texts: DataFrame, n_slots: int) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="slots", numFeatures=n_slots, binary=True)
-    return Normalizer(inputCol="slots", outputCol="features").transform(hashing.transform(texts))

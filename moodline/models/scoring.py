@@ -67,8 +67,9 @@ class Scorer:
         )
 
     def _scores(self, choice: Column) -> Column:
-        evidence, n_copies = F.col("evidence")[choice], F.count_if("is_first")
-        n_known = F.count(evidence)
+        labels = self._recipe.labels
+        evidence = {label: F.col("evidence")[label][choice] for label in labels}
+        n_known, n_copies = F.count(evidence[labels[0]]), F.count_if("is_first")
         divides = [model.recipe.divides_by_length for model in self._models]
         length = F.when(constant(divides, "array<boolean>")[choice], n_known).otherwise(n_copies)
 
@@ -77,7 +78,7 @@ class Scorer:
             pull = F.coalesce(F.try_divide(F.sum(evidence[label]), length), F.lit(0.0))
             return priors[choice] + pull
 
-        scores = {f"score_{label}": score(label) for label in self._recipe.labels}
+        scores = {f"score_{label}": score(label) for label in labels}
         return record(n_known=(n_known / n_copies).cast("bigint"), **scores)
 
     def _with_sentiment(self, result: Column) -> Column:
@@ -96,23 +97,27 @@ def known_terms(texts: DataFrame, model: Model) -> DataFrame:
 
 
 def _evidence(models: Sequence[Model]) -> Lookup:
-    """Per term a list `evidence`, with an entry for each model that keeps the term."""
-    names = {model: f"evidence_{model_no}" for model_no, model in enumerate(models)}
+    """What an occurrence of each term adds to a score, before the division by the text's length.
+
+    `evidence` has a list for each label, with an entry per model; null if that prunes the term.
+    """
+    labels = models[0].recipe.labels
+    names = {model: f"model_{model_no}" for model_no, model in enumerate(models)}
     kept_sizes = {model.table: model.kept_size for model in models}
 
+    def by_label(model: Model) -> Column:
+        return per_label(lambda label: model.idf * model.log_likelihood(label), labels)
+
     def kept_rows(table: DataFrame) -> DataFrame:
         own = [model for model in names if model.table is table]
         is_kept = F.coalesce(*{model.column: model.idf for model in own}.values()).isNotNull()
-        entries = (_evidence_by_label(model).alias(names[model]) for model in own)
+        entries = (by_label(model).alias(names[model]) for model in own)
         return table.where(is_kept).select("term", *entries)
 
+    def by_model(label: str) -> Column:
+        return F.array(*(f"{names[model]}.`{label}`" for model in models))
+
     joined = reduce(partial(DataFrame.join, on="term", how="full"), map(kept_rows, kept_sizes))
-    table = joined.select("term", F.array(*(names[model] for model in models)).alias("evidence"))
-    n_values = sum(len(model.recipe.labels) + 3 for model in models)
+    table = joined.select("term", per_label(by_model, labels).alias("evidence"))
+    n_values = len(labels) * (len(models) + 3)
     return Lookup(table, "term", sum(kept_sizes.values(), Size()), n_values)
-
-
-def _evidence_by_label(model: Model) -> Column:
-    """What one occurrence of a term adds to each score, before the division by the length."""
-    weighted = per_label(lambda label: model.idf * model.log_likelihood(label), model.recipe.labels)
-    return F.when(model.idf.isNotNull(), weighted)

@@ -140,3 +140,19 @@ def sparse_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.col("features.weight").alias("weights"),
         "n_unknown",
     )
+
+
+def decode_weights(vectors: DataFrame, dictionary: DataFrame, *keys: str) -> DataFrame:
+    """Sum sparse vectors per value of the `keys`, and name each `term_id` by the dictionary.
+
+    Returns `term`, `n_vectors` and `total_weight`. Summing comes first, so that the join sees a
+    common term no more often than a rare one.
+    """
+    entries = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
+    return (
+        vectors.select(*keys, entries)
+        .groupBy(*keys, "term_id")
+        .agg(F.count("*").alias("n_vectors"), F.sum("weight").alias("total_weight"))
+        .join(dictionary, "term_id")
+        .select(*keys, "term", "n_vectors", "total_weight")
+    )

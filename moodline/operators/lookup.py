@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import record, total
-from moodline.storage.scratch import materialize, materialize_with_totals
+from moodline.storage.scratch import materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.moodline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -58,33 +58,39 @@ class Lookup:
         """Add the table's columns to `facts`; `how` is `inner` or `left`.
 
         A table within the broadcast limit is broadcast, and the facts stay where they are. Of a
-        larger one, only the keys that the facts use most are broadcast. The other facts take a
-        shuffle join, in which no key is frequent any more.
+        larger one, only the keys that the facts use most are broadcast, which for a micro-batch
+        are usually all. Any other facts take a shuffle join, in which no key is frequent any more.
         """
         setting = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         limit = int(setting or DEFAULT_BROADCAST_LIMIT)
         if self.size.key_bytes + self.size.n_rows * self._row_bytes <= limit:
             return facts.join(F.broadcast(self.table), self.key, how)
 
-        facts, totals = materialize_with_totals(facts, n_facts=F.count("*"))
-        hot_keys = F.broadcast(self._hot_keys(facts, totals["n_facts"], limit))
-        hot_entries = F.broadcast(self.table.join(hot_keys, self.key, "semi"))
-        marked = facts.join(hot_keys, self.key, "left")
-        stays = F.col("is_hot").isNotNull() | F.col(self.key).isNull()
+        facts, totals = materialize_with_totals(facts, n_keyed=F.count(self.key))
+        hot_keys, n_hot_facts = self._hot_keys(facts, totals["n_keyed"], limit)
+        hot_entries = F.broadcast(self.table.join(F.broadcast(hot_keys), self.key, "semi"))
+        if n_hot_facts == totals["n_keyed"]:
+            return facts.join(hot_entries, self.key, how)
+
+        marked = facts.join(F.broadcast(hot_keys), self.key, "left")
+        stays = F.col("n_uses").isNotNull() | F.col(self.key).isNull()
         in_place = marked.where(stays).join(hot_entries, self.key, how)
         shuffled = marked.where(~stays).join(self.table.hint("merge"), self.key, how)
-        return in_place.unionByName(shuffled).drop("is_hot")
+        return in_place.unionByName(shuffled).drop("n_uses")
 
     @property
     def _row_bytes(self) -> int:
         return _BYTES_PER_ROW + _BYTES_PER_VALUE * (len(self.table.columns) + self.n_values)
 
-    def _hot_keys(self, facts: DataFrame, n_facts: int, limit: int) -> DataFrame:
-        """The keys with at least as large a share of the facts as their row has of the limit.
+    def _hot_keys(self, facts: DataFrame, n_facts: int, limit: int) -> tuple[DataFrame, int]:
+        """The keys to broadcast, and how many facts have one of them.
 
-        The shares of the facts sum to 1, so these rows together never exceed the limit.
+        A key is hot if its share of the facts is at least its row's share of the limit. The shares
+        of the facts sum to 1, so the hot rows together never exceed the limit.
         """
-        allowance = F.col("count") * (limit / max(n_facts, 1))
-        uses = facts.groupBy(self.key).count()
-        hot = uses.where(_key_bytes(self.key) + self._row_bytes <= allowance)
-        return materialize(hot.select(self.key, F.lit(True).alias("is_hot")))
+        uses = facts.dropna(subset=self.key).groupBy(self.key).agg(F.count("*").alias("n_uses"))
+        allowance = F.col("n_uses") * (limit / max(n_facts, 1))
+        hot_keys, totals = materialize_with_totals(
+            uses.where(_key_bytes(self.key) + self._row_bytes <= allowance), n_uses=total("n_uses")
+        )
+        return hot_keys, totals["n_uses"]

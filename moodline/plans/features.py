@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.labels import label_id
+from moodline.functions.labels import label_id, label_name
 from moodline.operators.corpus import analyze
 from moodline.operators.features import (
     Vocabulary,
+    decode_weights,
     sparse_vectors,
     term_counts,
     term_statistics,
@@ -26,6 +27,15 @@ def _corpus_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return corpus, Vocabulary.build(corpus, corpus.count())
 
 
+def _training_set_and_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
+    numbered = vocabulary.numbered()
+    texts = corpus.select("row_id", label_id().alias("label_id"), "terms")
+    size = F.lit(vocabulary.size.n_rows).cast("bigint").alias("vector_size")
+    columns = ("row_id", "label_id", size, "term_ids", "weights")
+    return inputs.stored(sparse_vectors(texts, numbered).select(*columns)), numbered.terms
+
+
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training vocabulary, numbered in code-point order and stored as a table."""
     counts = term_counts(analyze(inputs.delivered_documents(spark, data_dir)))
@@ -49,11 +59,14 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set, one labelled sparse vector per document, stored as a table."""
-    corpus, vocabulary = _corpus_and_vocabulary(spark, data_dir)
-    texts = corpus.select("row_id", label_id().alias("label_id"), "terms")
-    size = F.lit(vocabulary.size.n_rows).cast("bigint").alias("vector_size")
-    vectors = sparse_vectors(texts, vocabulary.numbered())
-    return inputs.stored(vectors.select("row_id", "label_id", size, "term_ids", "weights"))
+    vectors, _ = _training_set_and_dictionary(spark, data_dir)
+    return vectors
+
+
+def decode_training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored training set back into words: the weight that each term gives each label."""
+    vectors, dictionary = _training_set_and_dictionary(spark, data_dir)
+    return decode_weights(vectors.withColumn("label", label_name()), dictionary, "label")
 
 
 def message_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

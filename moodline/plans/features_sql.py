@@ -26,6 +26,10 @@ TRAINING_VECTORS = f"""{_MODEL}
         coalesce(ids, []) AS term_ids, coalesce(amounts, []) AS weights
     FROM training LEFT JOIN ({_vectors("features")}) USING (key)"""
 
+LABEL_TERM_WEIGHTS = f"""{_MODEL}
+    SELECT label, term, count(*) AS n_vectors, sum(weight) AS total_weight
+    FROM features JOIN training USING (key) GROUP BY ALL"""
+
 MESSAGE_VECTORS = f"""{with_texts(DELIVERED_CORPUS, MESSAGES)}
     SELECT message_id, coalesce(ids, []) AS term_ids, coalesce(amounts, []) AS weights,
         (len(terms) - coalesce(n_known, 0))::BIGINT AS n_unknown

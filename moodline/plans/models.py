@@ -7,14 +7,9 @@ from moodline.functions.clock import HOUR, period_no
 from moodline.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodline.functions.text import Analyzer
 from moodline.jobs.scoring import backfill, refresh_sentiments, score_archive
-from moodline.jobs.training import (
-    load_challenger,
-    train_challenger,
-    train_from_folder,
-    update_model,
-)
+from moodline.jobs.training import train_from_folder, update_model
 from moodline.models.adaptation import adapt_to_messages
-from moodline.models.logistic import classify_logistic
+from moodline.models.logistic import classify_logistic, train_logistic
 from moodline.models.naive_bayes import Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model, load_parameters, save_model
@@ -57,6 +52,13 @@ def score_three_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("message_id", "sentiment", best_score)
 
 
+def score_with_unicode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score with full Unicode word boundaries, for feeds with many other scripts."""
+    recipe = Recipe(analyzer=Analyzer(unicode_boundaries=True))
+    scorer = Scorer(train(inputs.delivered_documents(spark, data_dir), recipe))
+    return scorer.classify(inputs.messages(spark, data_dir)).drop("n_copies")
+
+
 def backfill_scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify stored stream records into an hourly table, then load the latest hour again."""
     work = scratch_folder(spark)
@@ -115,6 +117,6 @@ def semi_supervised_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression on the XML corpus, and score the delivered documents with it."""
     location = f"{scratch_folder(spark)}/model"
-    train_challenger(inputs.archived_documents(spark, data_dir), location)
+    train_logistic(inputs.archived_documents(spark, data_dir), location)
     documents = inputs.delivered_documents(spark, data_dir).select("row_id", "label", "body")
-    return classify_logistic(documents, load_challenger(spark, location))
+    return classify_logistic(documents, location)

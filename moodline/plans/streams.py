@@ -12,7 +12,7 @@ from moodline.operators.windows import by_sentiment
 from moodline.plans import inputs
 from moodline.session import concurrently
 from moodline.sources.datasets import load, load_stream, read_input, replay_in_batches, stream_input
-from moodline.sources.records import MESSAGE_FIELDS
+from moodline.sources.records import MESSAGE_FIELDS, unite
 from moodline.sources.snapshots import read_snapshots
 from moodline.storage.scratch import materialize, scratch_folder
 from moodline.storage.versions import read_table
@@ -141,6 +141,17 @@ def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{work}/shards")
 
 
+def stream_combined_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the producer's output and the other shards as one stream, and total by shard."""
+    classifier, work = _new_classifier(spark, data_dir)
+    statuses = load_stream(spark, data_dir, "raw_statuses")
+    producer.produce(classifier.runner, statuses, f"{work}/records", f"{work}/broken_statuses")
+    produced = stream_input(spark, "stream_records", f"{work}/records")
+    records = unite(produced, load_stream(spark, data_dir, "stream_records"))
+    track_shards(classifier, records, f"{work}/shards")
+    return read_table(spark, f"{work}/shards")
+
+
 def stream_upsert_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals per feed current while late messages correct past hours."""
     runner, work = _new_job(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import LABELS
-from moodline.functions.parsing import ASCII_WHITE_SPACE, decode
+from moodline.functions.parsing import ASCII_WHITE_SPACE, decode, once
 from moodline.sources.text_files import read_pieces
 
 SEPARATOR = "%%%"
@@ -35,4 +35,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     label = F.when(sentiment.isin(*LABELS), sentiment)
     outcome = F.when(~complete, "short").when(label.isNull(), "unlabelled").otherwise("labelled")
     columns = {"outcome": outcome, "doc_id": doc_id, "label": label, "body": clean_body(text)}
-    return lines.withColumn("fields", fields).withColumns(columns).drop("fields")
+    return lines.withColumn("fields", once(fields)).withColumns(columns).drop("fields")

@@ -28,7 +28,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def unite(*shards: DataFrame) -> DataFrame:
-    """Take several sources of records as one, keeping repeats."""
+    """Take several sources of records as one, keeping repeats. Their shard ids should differ."""
     return reduce(DataFrame.unionByName, shards)
 
 

@@ -68,7 +68,7 @@ def forwarded_records(triaged: DataFrame, n_shards: int = 32) -> DataFrame:
     key = F.xxhash64("line_id")
     return triaged.where(F.col("outcome") == "forwarded").select(
         F.col("line_id").alias("sequence_no"),
-        F.format_string("shard-%03d", F.pmod(key, F.lit(n_shards))).alias("shard_id"),
+        F.format_string("status-%03d", F.pmod(key, F.lit(n_shards))).alias("shard_id"),
         F.hex(key).alias("partition_key"),
         F.col("received_at").alias("arrived_at"),
         F.col("message").cast("binary").alias("payload"),

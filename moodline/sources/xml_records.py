@@ -12,7 +12,7 @@ RECORD_START = "<TWEET"
 RECORD_END = "</TWEET>"
 
 # The characters that XML 1.0 forbids, and the entities that stand for its markup characters.
-FORBIDDEN_CHARACTER = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 _SCHEMA = """
@@ -89,25 +89,31 @@ def quarantined_records(records: DataFrame) -> DataFrame:
 
 def format_record(doc_id: Column, label: Column, body: Column) -> Column:
     """One record as text. Without a label it has no TOPICS element."""
-    topics = F.concat(F.lit("<TOPICS><D>"), label, F.lit("</D></TOPICS>\n"))
-    return F.format_string(
-        '<TWEET TOPICS="YES" OLDID="%1$s" NEWID="%1$s">\n'
-        "%2$s<TEXT>\n<BODY>%3$s</BODY>\n</TEXT>\n</TWEET>\n",
-        _escape(doc_id),
-        F.coalesce(topics, F.lit("")),
+    attribute = _escape(doc_id)
+    pieces = (
+        '<TWEET TOPICS="YES" OLDID="',
+        attribute,
+        '" NEWID="',
+        attribute,
+        '">\n',
+        F.concat(F.lit("<TOPICS><D>"), label, F.lit("</D></TOPICS>\n")),
+        "<TEXT>\n<BODY>",
         _escape(body),
+        "</BODY>\n</TEXT>\n</TWEET>\n",
     )
+    return F.concat_ws("", *map(F.lit, pieces))
 
 
 def _escape(text: Column) -> Column:
     """Write a text in printable ASCII, which reads back unchanged as content or as an attribute."""
-    is_printable = text.rlike(r"\A[ -~]*+\z")
+    is_plain = text.rlike(rf"\A[ -~&&[^{''.join(ENTITIES)}]]*+\z")
+    with_entities = text
     for character, entity in ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
+        with_entities = F.replace(with_entities, F.lit(character), F.lit(entity))
 
     def printable(piece: Column) -> Column:
         code = F.ascii(piece)
         return F.when(code.between(32, 126), piece).otherwise(F.format_string("&#%d;", code))
 
-    pieces = F.regexp_extract_all(text, F.lit("(?s)[ -~]++|."), 0)
-    return F.when(is_printable, text).otherwise(F.array_join(F.transform(pieces, printable), ""))
+    pieces = F.regexp_extract_all(with_entities, F.lit("(?s)[ -~]++|."), 0)
+    return F.when(is_plain, text).otherwise(F.array_join(F.transform(pieces, printable), ""))

@@ -5,6 +5,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
@@ -119,14 +120,13 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(address)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for path, file_rows in groupby(rows, key=lambda row: row["path"]):
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, file_rows in groupby(rows, key=itemgetter(0)):
             parent = f"{root}/{path}".rpartition("/")[0]
             pending = f"{parent}/.{uuid.uuid4().hex}.pending"
             file_system.create_dir(parent)
             with file_system.open_output_stream(pending, buffer_size=1 << 16) as stream:
-                for row in file_rows:
-                    stream.write(row["content"])
+                stream.writelines(content for _, content in file_rows)
             file_system.move(pending, f"{root}/{path}")
         yield from ()
 

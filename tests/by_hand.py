@@ -57,8 +57,18 @@ def stem(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
-def terms(text: str | None) -> list[str]:
-    words = regex.findall(r"[\pL\pN_]+(?:[.'’][\pL\pN_]+)*", text or "")
+def simple_words(text: str) -> list[str]:
+    return regex.findall(r"[\pL\pN_]+(?:[.'’][\pL\pN_]+)*", text)
+
+
+def unicode_words(text: str) -> list[str]:
+    """Unlike ours, these boundaries cut unspaced scripts apart and know French apostrophes."""
+    pieces = regex.split(r"(?V1w)\b", text)
+    return [piece for piece in pieces if regex.search(r"[\p{Alphabetic}\p{Nd}]", piece)]
+
+
+def terms(text: str | None, split: Callable = simple_words) -> list[str]:
+    words = split(text or "")
     lowered = ("".join(letter.lower()[0] for letter in word) for word in words if len(word) <= 255)
     forms = (regex.sub("['’]s$", "", word) for word in lowered)
     stems = (stem(form) for form in forms if form not in STOP_WORDS)
@@ -68,11 +78,11 @@ def terms(text: str | None) -> list[str]:
 class NaiveBayes:
     """A model of documents given as (doc_id, label, body). Both labels must have some."""
 
-    def __init__(self, documents: Iterable[tuple], min_df: int = 4, smoothing: float = 1):
-        documents = list(documents)
+    def __init__(self, documents: Iterable[tuple], min_df=4, smoothing=1, split=simple_words):
+        documents, self.split = list(documents), split
         holders = defaultdict(set)
         for doc_id, _, body in documents:
-            for term in terms(body):
+            for term in terms(body, split):
                 holders[term].add(doc_id)
         self.df = {term: len(ids) for term, ids in holders.items()}
         self.idf = {term: len(documents) / df for term, df in self.df.items() if df >= min_df}
@@ -85,16 +95,17 @@ class NaiveBayes:
         self.totals = {label: sum(masses.values()) for label, masses in self.masses.items()}
 
     @classmethod
-    def of_table(cls, corpus_docs: Iterable[tuple]) -> "NaiveBayes":
+    def of_table(cls, corpus_docs: Iterable[tuple], **settings) -> "NaiveBayes":
         """The model of rows of `corpus_docs`."""
-        return cls(
+        documents = (
             (doc_id, kept[0], body)
             for _, doc_id, body, topics, _ in corpus_docs
             if (kept := [topic for topic in topics or [] if topic in LABELS])
         )
+        return cls(documents, **settings)
 
     def weights(self, body: str | None) -> dict[str, float]:
-        known = Counter(term for term in terms(body) if term in self.idf)
+        known = Counter(term for term in terms(body, self.split) if term in self.idf)
         return {term: self.idf[term] * n / known.total() for term, n in known.items()}
 
     def score(self, body: str | None, label: str) -> float:

@@ -37,6 +37,7 @@ EXPECTED_SQL = {
     features.idf_table: features_sql.IDF_TABLE,
     features.tfidf_features: features_sql.TFIDF_FEATURES,
     features.training_vectors: features_sql.TRAINING_VECTORS,
+    features.decode_training_vectors: features_sql.LABEL_TERM_WEIGHTS,
     features.message_vectors: features_sql.MESSAGE_VECTORS,
     features.class_priors: features_sql.CLASS_PRIORS,
     features.corpus_summary: features_sql.CORPUS_SUMMARY,

@@ -5,7 +5,7 @@ import numpy as np
 from moodline.plans.evaluation_sql import HOLDOUT_REPORT
 from moodline.plans.models import logistic_sentiment_model
 from tests import by_hand, samples
-from tests.compare import rows, run_sql
+from tests.compare import assert_same_rows, rows, run_sql
 
 
 def test_it_keeps_up_with_naive_bayes_and_beats_any_constant(spark, medium_dir):
@@ -24,3 +24,9 @@ def test_equal_terms_get_equal_probabilities(spark, odd_dir):
         assert 0 <= p_positive <= 1 and (sentiment == "positive") == (p_positive > 0.5)
         assert by_terms.setdefault(tuple(by_hand.terms(bodies[row_id])), p_positive) == p_positive
     assert () in by_terms
+
+
+def test_without_training_documents_both_labels_are_equally_likely(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, corpus_docs=samples.corpus_docs())
+    probabilities = logistic_sentiment_model(spark, data_dir).select("p_positive").distinct()
+    assert_same_rows(probabilities, [(0.5,)])

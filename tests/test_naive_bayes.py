@@ -17,8 +17,10 @@ from moodline.models.training import train, train_models
 from moodline.models.validation import cross_validate
 from moodline.operators.corpus import analyze, stage_corpus
 from moodline.plans.features import training_vectors
+from moodline.plans.models import score_with_unicode_words
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, rows
+from tests.samples import START
 
 DOCUMENTS = [(n % 50, label, text) for n, (label, text) in enumerate(samples.labelled_texts(70, 9))]
 BODIES = [text for _, text in samples.labelled_texts(30, 10)] + samples.ODD_TEXTS
@@ -94,6 +96,20 @@ def test_a_loaded_model_brings_its_recipe_and_scores_the_same(spark, tmp_path):
     assert_same_rows(Scorer(loaded).classify(texts(spark)), Scorer(trained).classify(texts(spark)))
 
 
+def test_a_model_on_unicode_words_learns_single_ideographs(spark, tmp_path):
+    extra = [("positive", "好天"), ("negative", "雨天 re:act")] * 4
+    corpus_docs = samples.corpus_docs()
+    corpus_docs += [(-n, 500 + n, text, [label], START) for n, (label, text) in enumerate(extra, 1)]
+    messages = [(n, None, body, None, START) for n, body in enumerate([*BODIES, "天好", "re:act"])]
+    data_dir = samples.write_tables(tmp_path, corpus_docs=corpus_docs, messages=messages)
+    exact = by_hand.NaiveBayes.of_table(corpus_docs, split=by_hand.unicode_words)
+    assert {"好", "re:act"} <= set(exact.idf)
+    assert_same_rows(
+        score_with_unicode_words(spark, data_dir).drop("n_known", "sentiment"),
+        [(n, *(exact.score(body, label) for label in LABELS)) for n, _, body, _, _ in messages],
+    )
+
+
 def test_a_hashed_model_holds_no_term_text(spark, tmp_path):
     save_model(train(documents(spark), Recipe(analyzer=Analyzer(n_slots=16))), str(tmp_path))
     slots = {term for (term,) in rows(load_parameters(spark, str(tmp_path)).select("term"))}

@@ -32,6 +32,14 @@ def test_a_lookup_gives_the_same_rows_whatever_may_be_broadcast(spark, how, limi
     assert rows(joined) == rows(expected)
 
 
+def test_few_facts_need_no_shuffle_of_a_table_beyond_the_limit(spark):
+    lookup = Lookup.store(spark.range(1000).withColumn("twice", 2 * F.col("id")), "id")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: 1000}):
+        joined = lookup.join(spark.range(998, 1001), "left")
+    assert "Exchange hashpartitioning" not in physical_plan(joined)
+    assert dict(rows(joined)) == {998: 1996, 999: 1998, 1000: None}
+
+
 def test_rows_are_numbered_in_code_point_order_across_partitions(spark):
     words = sorted({"", "Z", "é", "\N{FULLWIDTH LATIN SMALL LETTER W}", "𝐰", *map(str, range(500))})
     shuffled = spark.createDataFrame([(word,) for word in words], "word string").repartition(5)

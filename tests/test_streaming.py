@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from moodline.operators.windows import by_sentiment
 from moodline.plans import inputs, streams_sql
 from moodline.plans.feeds_sql import PARSED_MESSAGES, STATUS_OUTCOMES
+from moodline.plans.streams import stream_combined_sources
 from moodline.sources.datasets import load, stream_input
 from moodline.sources.snapshots import read_snapshots
 from moodline.storage.versions import read_table
@@ -185,6 +186,18 @@ def test_a_restart_goes_on_from_the_checkpoint_and_not_from_the_new_end(spark, s
     assert rows(read_table(spark, site.output)) == [("shard", 2, 3, 2, 1, 1)]
 
 
+def test_combined_sources_bring_the_messages_of_both(spark, tmp_path):
+    data_dir = samples.write_tables(
+        tmp_path,
+        corpus_docs=samples.corpus_docs(),
+        raw_statuses=[(1, at(0), samples.status_json("bad")), (2, at(0), "cut off")],
+        stream_records=2 * [record(1, 0, "good", "good")],
+    )
+    own, produced = rows(stream_combined_sources(spark, data_dir))
+    assert own == ("shard", 1, 1, 2, 4, 0)
+    assert produced[0].startswith("status-") and produced[1:] == (1, 1, 1, 0, 1)
+
+
 def test_with_a_retention_old_windows_take_no_more_rows(spark, site):
     sink = SnapshotSink(site.output)
     for sequence_no, second in enumerate([1000, 0]):

@@ -125,7 +125,6 @@ def test_unicode_words_agree_with_another_implementation_of_the_boundaries(spark
     found = {}
     for message_id, word_no, word, _ in rows(segment_words_unicode(spark, small_dir)):
         found.setdefault(message_id, {})[word_no] = word
-    # The other implementation cuts unspaced scripts apart, and has a French rule for apostrophes.
     comparable = {
         message_id: body or ""
         for message_id, _, body, _, _ in table_rows(small_dir, "messages")
@@ -133,6 +132,4 @@ def test_unicode_words_agree_with_another_implementation_of_the_boundaries(spark
     }
     assert len(comparable) > 100
     for message_id, body in comparable.items():
-        pieces = regex.split(r"(?V1w)\b", body)
-        expected = [piece for piece in pieces if regex.search(r"[\p{Alphabetic}\p{Nd}]", piece)]
-        assert found.get(message_id, {}) == dict(enumerate(expected, 1))
+        assert found.get(message_id, {}) == dict(enumerate(by_hand.unicode_words(body), 1))
