@@ -44,6 +44,8 @@ def update_model(documents: DataFrame, location: str, recipe: Recipe = STANDARD)
     versions = Versions(documents.sparkSession, location)
     delivered = documents.select(F.col("row_id").alias("doc_key"), "doc_id", "label", "body")
     earlier = versions.current
+    if earlier and "documents" not in earlier.notes["tables"]:
+        raise ValueError(f"the model at {location} was saved without the state that updates need")
     with versions.publish() as draft:
         if earlier is None:
             draft.write(analyze(delivered, recipe.analyzer), "documents")

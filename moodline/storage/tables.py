@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from moodline.functions.clock import DAY, HOUR, period_no
 from moodline.session import empty_frame
 from moodline.storage.files import Location, OwnFolder
-from moodline.storage.scratch import cached
+from moodline.storage.scratch import materialize_with_totals
 from moodline.storage.versions import Version, Versions
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -33,17 +33,16 @@ class Periods:
 
     def column(self) -> Column:
         """The number of a row's period."""
-        return (period_no(self.time, self.seconds) if self.time else F.lit(0)).alias(self.name)
+        return period_no(self.time, self.seconds) if self.time else F.lit(0)
 
-    def touched_by(self, frame: DataFrame) -> set[int]:
-        """The periods that hold rows. Their number grows with the calendar, not with the rows."""
-        if not self.time:
-            return {0}
-        return {row[0] for row in frame.select(self.column()).distinct().collect()}
+    def stage(self, frame: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Materialize a batch and find its periods, whose number grows with the calendar only."""
+        staged, totals = materialize_with_totals(frame, periods=F.collect_set(self.column()))
+        return staged, set(totals["periods"])
 
     def write(self, frame: DataFrame, folder: Location) -> None:
         """Write one sub-folder per period. A busy period is split and quiet ones share a task."""
-        rows = frame.select("*", self.column())
+        rows = frame.withColumn(self.name, self.column())
         if self.time:
             rows = rows.hint("rebalance", self.name)
         rows.write.partitionBy(self.name).parquet(folder.path)
@@ -69,7 +68,8 @@ def _period_of(folder: str) -> int:
 class UpsertTable:
     """A table of which each new version rewrites some periods and refers to the others.
 
-    Versions that this object wrote are removed again once they are old and no longer referred to.
+    A new table starts with an empty version, so it can be read before its first batch. Versions
+    that this object wrote are removed again once they are old and no longer referred to.
     """
 
     def __init__(
@@ -80,12 +80,13 @@ class UpsertTable:
         self._schema = StructType.fromDDL(schema)
         self._versions = Versions(spark, location)
         self._written: list[Version] = []
+        if self._versions.current is None:
+            with self._versions.publish(batch_id=None) as draft:
+                draft.declare(self._schema, [])
 
     def read(self, only: Container[int] | None = None) -> DataFrame:
         """The current rows, of all periods or `only` some."""
         parts = [part for part in self._parts() if only is None or _period_of(part) in only]
-        if not parts:
-            return empty_frame(self._spark, self._schema)
         return self._versions.current.read(parts=parts)
 
     def replace(
@@ -111,13 +112,12 @@ class UpsertTable:
         A stream replays only its last batch, so that is the one whose id is recognised and skipped.
         A `combine` that bears repeats needs no id.
         """
-        current = self._versions.current
-        if current is None:
-            self.replace(combine(updates), batch_id=batch_id)
-        elif batch_id is None or batch_id != current.notes["batch_id"]:
-            with cached(updates):
-                stored = self.read(self.periods.touched_by(updates))
-                self.replace(combine(updates.unionByName(stored)), batch_id=batch_id)
+        if batch_id is not None and batch_id == self._versions.current.notes["batch_id"]:
+            return
+        if self._parts():
+            updates, touched = self.periods.stage(updates)
+            updates = updates.unionByName(self.read(touched))
+        self.replace(combine(updates), batch_id=batch_id)
 
     def last_replaced(self) -> set[int]:
         """The periods that the current version wrote."""
@@ -125,7 +125,7 @@ class UpsertTable:
         return {_period_of(part) for part in self._parts() if part.startswith(current.folder.name)}
 
     def _parts(self) -> list[str]:
-        return self._versions.current.parts() if self._versions.current else []
+        return self._versions.current.parts()
 
     def _remove_superseded(self) -> None:
         old, recent = self._written[:-RETAINED_VERSIONS], self._written[-RETAINED_VERSIONS:]
@@ -160,7 +160,8 @@ class AppendTable:
             self._periods.write(frame.select(*self._schema.names), pending / "rows")
             pending.rename(commit)
         for file in (commit / "rows").find("*/part-*"):
-            (commit / f"rows/{file}").rename(self._location / file)
+            target = file if self._periods.time else file.rpartition("/")[2]
+            (commit / f"rows/{file}").rename(self._location / target)
 
     def append_new(self, frame: DataFrame, batch_id: str, keys: Sequence[str]) -> None:
         """Add those rows of a batch whose keys the table does not hold yet.
@@ -168,20 +169,16 @@ class AppendTable:
         Rows with equal keys must lie in the same period. Only the batch's own periods are
         searched, so a repeat is recognised however late it comes, and no state is held.
         """
-        stored = self._period_folders()
-        if not stored:
-            self.append(frame, batch_id)
-            return
-        with cached(frame):
-            touched = self._periods.touched_by(frame)
-            shared = [f"{self._location.path}/{at}" for at in stored if _period_of(at) in touched]
+        if not self.is_empty():
+            frame, touched = self._periods.stage(frame)
             # Finding the repeats first lets Spark just scan the table when the batch is small.
-            repeats = self._scan(*shared).join(frame, list(keys), "semi")
-            self.append(frame.join(repeats, list(keys), "anti"), batch_id)
+            repeats = self._scan(*self._folders_of(touched)).join(frame, list(keys), "semi")
+            frame = frame.join(repeats, list(keys), "anti")
+        self.append(frame, batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has brought a row yet."""
-        return not self._period_folders()
+        return not self._location.find("[^_]*")
 
     def read(self) -> DataFrame:
         """All rows added so far."""
@@ -192,8 +189,11 @@ class AppendTable:
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self._location.path, recursiveFileLookup=True)
 
-    def _period_folders(self) -> list[str]:
-        return self._location.find(f"{self._periods.name}=*")
+    def _folders_of(self, periods: Container[int]) -> list[str]:
+        if not self._periods.time:
+            return [self._location.path]
+        names = self._location.find(f"{self._periods.name}=*")
+        return [f"{self._location.path}/{name}" for name in names if _period_of(name) in periods]
 
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:

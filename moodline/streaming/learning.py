@@ -16,7 +16,7 @@ from moodline.operators.corpus import analyze, stage_corpus, training_documents
 from moodline.operators.features import MIN_DF, holdings
 from moodline.operators.ordering import top_per_group
 from moodline.session import concurrently
-from moodline.storage.scratch import cached, materialize
+from moodline.storage.scratch import materialize
 from moodline.storage.tables import AppendTable, UpsertTable
 from moodline.storage.versions import Versions, read_table
 from moodline.streaming.runner import Runner, each_batch
@@ -84,8 +84,8 @@ def keep_document_frequencies(runner: Runner, documents: DataFrame, location: st
     def handle(batch: DataFrame, batch_id: str) -> None:
         new = materialize(analyze(training_documents(batch).select("doc_id", "added_at", "body")))
         known = None if log.is_empty() else log.read()
-        with cached(holdings(new, known, F.min("added_at").alias("added_at"))) as pairs:
-            table.merge(_updates(pairs), _combine, batch_id)
+        pairs = materialize(holdings(new, known, F.min("added_at").alias("added_at")))
+        table.merge(_updates(pairs), _combine, batch_id)
         # The log comes last, so that a replay never mistakes its own documents for known ones.
         log.append(new, batch_id)
 

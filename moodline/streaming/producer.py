@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.session import concurrently
+from moodline.sources.datasets import SCHEMAS
 from moodline.sources.statuses import BROKEN_OUTCOMES, broken_lines, forwarded_records, triage
-from moodline.storage.tables import UpsertTable, by_day
-from moodline.streaming.runner import Runner, to_files
+from moodline.storage.scratch import cached
+from moodline.storage.tables import AppendTable, UpsertTable, by_day
+from moodline.streaming.runner import Runner, each_batch
 from moodline.streaming.windows import forget_after, store_windows
 
+BROKEN_LINE_SCHEMA = "line_id bigint, received_at timestamp, reason string, raw_line string"
+
 HEALTH_COUNTS = {
     "n_forwarded": ("forwarded",),
     "n_other_language": ("other_language",),
@@ -18,11 +23,18 @@ HEALTH_COUNTS = {
 
 def produce(runner: Runner, statuses: DataFrame, sink: str, quarantine: str) -> None:
     """Forward the English statuses to a folder of stream records, and broken lines to another."""
-    triaged = triage(statuses)
-    runner.start(
-        forward=to_files(forwarded_records(triaged), sink),
-        broken_statuses=to_files(broken_lines(triaged), quarantine),
-    )
+    records = AppendTable(runner.spark, sink, SCHEMAS["stream_records"])
+    broken = AppendTable(runner.spark, quarantine, BROKEN_LINE_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        with cached(triage(batch)) as triaged:
+            concurrently(
+                batch.sparkSession,
+                lambda: records.append(forwarded_records(triaged), batch_id),
+                lambda: broken.append(broken_lines(triaged), batch_id),
+            )
+
+    runner.start(produce=each_batch(statuses, handle))
 
 
 def monitor_feed(

@@ -77,7 +77,7 @@ def keep_top_terms(classifier: Classifier, records: DataFrame, location: str, k:
         return rows.groupBy(*group, "term").agg(*sums("n_messages"))
 
     def store(batch: Batch) -> None:
-        held = distinct_terms(batch.messages).withColumns(
+        held = distinct_terms(batch.messages.where("sentiment IS NOT NULL")).withColumns(
             {"window_end": F.timestamp_seconds(end), "n_messages": F.col("n_copies")}
         )
         counts.merge(combine(held), combine, batch.id)

@@ -14,9 +14,6 @@ from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Tiny queries end before the optimizing compiler could pay for itself.
-SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_RUN_JAVA_OPTIONS,
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

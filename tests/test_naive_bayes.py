@@ -127,6 +127,11 @@ def test_overlapping_updates_give_the_model_of_a_full_training(spark, tmp_path,
     assert load_model(spark, str(tmp_path), version=1).totals.n_docs == 10
 
 
+def test_a_model_without_its_documents_cannot_be_updated(spark, saved_model):
+    with pytest.raises(ValueError, match="state that updates need"):
+        update_model(documents(spark), saved_model)
+
+
 def test_the_labels_of_a_fold_do_not_reach_its_scores(spark):
     def scores_of_first_fold(labelled):
         scored = cross_validate(stage_corpus(documents(spark, labelled)), {"result": STANDARD})

@@ -20,6 +20,8 @@ WITH_MISSING_LABELS = (
     diagnostics.term_drift,
     evaluation.roc_curve,
     streams.run_sentiment_stream,
+    streams.stream_event_time_counts,
+    streams.stream_top_terms,
 )
 WITH_LARGE_LOOKUPS = (
     features.message_vectors,

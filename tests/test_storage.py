@@ -69,7 +69,9 @@ def test_old_versions_go_unless_referred_to_or_of_another_run(spark, tmp_path, m
     table = UpsertTable(spark, str(tmp_path), SCHEMA, by_hour("at"))
     for second in (7200, 0, 0):
         table.merge(batch(spark, (second, 1)), add_up)
-    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir()) == [1, 2, 4]
+    numbers = sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir())
+    of_the_earlier_run, referred_to, latest = [1, 2], 3, 5
+    assert numbers == [*of_the_earlier_run, referred_to, latest]
     assert rows(table.read()) == [(at(0), 3), (at(7200), 1)]
 
 
@@ -90,8 +92,9 @@ def test_an_append_that_was_interrupted_is_completed_once(spark, tmp_path, monke
     assert rows(table.read()) == [(at(0), 1), (at(7200), 2)]
 
 
-def test_known_keys_are_not_appended_again(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA, by_hour("at"))
+@pytest.mark.parametrize("periods", [by_hour("at"), tables.UNDIVIDED])
+def test_known_keys_are_not_appended_again(spark, tmp_path, periods):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, periods)
     for batch_id, entries in enumerate([[(0, 1)], [(7200, 2)], [(0, 1), (0, 3)], []]):
         table.append_new(batch(spark, *entries), str(batch_id), ["n"])
     assert rows(spark.read.parquet(str(tmp_path)).select("n")) == [(1,), (2,), (3,)]
