@@ -140,21 +140,17 @@ class Statistics:
         """The documents of all labels."""
         return sum(self.label_docs.values())
 
-    def is_kept(self) -> Column:
-        """Whether a term is frequent enough."""
-        return F.col(self.column)["df"] >= self.recipe.min_df
-
     def idf(self) -> Column:
-        """A term's idf; null if it is not kept."""
-        return self.recipe.idf(F.col(self.column)["df"], self.n_docs)
+        """A term's idf, named as `Model` expects it; null if the term is not kept."""
+        return self.recipe.idf(F.col(f"{self.column}.df"), self.n_docs).alias(f"{self.column}_idf")
 
     def aggregate(self) -> Column:
-        """A struct with those fields of `Totals` that are sums over all terms."""
-        df, tf_sums = F.col(self.column)["df"], F.col(self.column)["tf_sums"]
-        idf, is_kept, labels = self.idf(), self.is_kept(), self.recipe.labels
+        """A struct with those fields of `Totals` that are sums over all terms and their idf."""
+        idf, tf_sums = F.col(f"{self.column}_idf"), F.col(f"{self.column}.tf_sums")
+        is_kept, labels = idf.isNotNull(), self.recipe.labels
         return record(
-            n_terms=F.count_if(df > 0),
-            n_kept_terms=F.count_if(is_kept),
+            n_terms=F.count_if(F.col(f"{self.column}.df") > 0),
+            n_kept_terms=F.count(idf),
             label_tf=per_label(lambda label: total(tf_sums[label], is_kept), labels),
             label_weight=per_label(lambda label: total(idf * tf_sums[label]), labels),
         )
@@ -166,13 +162,12 @@ def fit(terms: DataFrame, statistics: Sequence[Statistics]) -> list[Model]:
     Statistics that share a column may differ in smoothing only.
     """
     by_column = {each.column: each for each in statistics}
-    kept_by_any = F.array_contains(F.array(*(each.is_kept() for each in by_column.values())), True)
-    stored, sums = materialize_with_totals(
-        terms,
+    kept_by_any = F.coalesce(*(f"{column}_idf" for column in by_column)).isNotNull()
+    table, sums = materialize_with_totals(
+        terms.select("*", *(each.idf() for each in by_column.values())),
         kept_size=Size.aggregate("term", kept_by_any),
         **{column: each.aggregate() for column, each in by_column.items()},
     )
-    table = stored.withColumns({f"{column}_idf": each.idf() for column, each in by_column.items()})
 
     def model(each: Statistics) -> Model:
         totals = Totals(n_docs=each.n_docs, label_docs=each.label_docs, **sums[each.column])

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.aggregates import constant, record
+from moodline.functions.aggregates import constant, named, record
 from moodline.functions.labels import best_label, per_label
 from moodline.models.naive_bayes import Model
 from moodline.operators.corpus import analyze, occurrences, other_columns
@@ -68,7 +68,7 @@ class Scorer:
 
     def _scores(self, choice: Column) -> Column:
         labels = self._recipe.labels
-        evidence = {label: F.col("evidence")[label][choice] for label in labels}
+        evidence = {label: F.col(f"evidence_{no}")[choice] for no, label in enumerate(labels)}
         n_known, n_copies = F.count(evidence[labels[0]]), F.count_if("is_first")
         divides = [model.recipe.divides_by_length for model in self._models]
         length = F.when(constant(divides, "array<boolean>")[choice], n_known).otherwise(n_copies)
@@ -99,25 +99,30 @@ def known_terms(texts: DataFrame, model: Model) -> DataFrame:
 def _evidence(models: Sequence[Model]) -> Lookup:
     """What an occurrence of each term adds to a score, before the division by the text's length.
 
-    `evidence` has a list for each label, with an entry per model; null if that prunes the term.
+    Each label has a list `evidence_N`, with an entry per model; null if that prunes the term. The
+    columns are kept flat, as optimizing nested structs for dozens of models takes far too long.
     """
     labels = models[0].recipe.labels
-    names = {model: f"model_{model_no}" for model_no, model in enumerate(models)}
     kept_sizes = {model.table: model.kept_size for model in models}
 
-    def by_label(model: Model) -> Column:
-        return per_label(lambda label: model.idf * model.log_likelihood(label), labels)
-
     def kept_rows(table: DataFrame) -> DataFrame:
-        own = [model for model in names if model.table is table]
-        is_kept = F.coalesce(*{model.column: model.idf for model in own}.values()).isNotNull()
-        entries = (by_label(model).alias(names[model]) for model in own)
+        own = {model_no: model for model_no, model in enumerate(models) if model.table is table}
+        is_kept = F.coalesce(*{each.column: each.idf for each in own.values()}.values()).isNotNull()
+        entries = (
+            (model.idf * model.log_likelihood(label)).alias(f"entry_{label_no}_{model_no}")
+            for model_no, model in own.items()
+            for label_no, label in enumerate(labels)
+        )
         return table.where(is_kept).select("term", *entries)
 
-    def by_model(label: str) -> Column:
-        return F.array(*(f"{names[model]}.`{label}`" for model in models))
-
-    joined = reduce(partial(DataFrame.join, on="term", how="full"), map(kept_rows, kept_sizes))
-    table = joined.select("term", per_label(by_model, labels).alias("evidence"))
-    n_values = len(labels) * (len(models) + 3)
-    return Lookup(table, "term", sum(kept_sizes.values(), Size()), n_values)
+    wide, *others = map(kept_rows, kept_sizes)
+    if others:
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, wide)
+        merged = (F.max(name).alias(name) for name in other_columns(stacked, "term"))
+        wide = stacked.groupBy("term").agg(*merged)
+    lists = {
+        f"evidence_{label_no}": F.array(*(f"entry_{label_no}_{no}" for no in range(len(models))))
+        for label_no in range(len(labels))
+    }
+    size, n_values = sum(kept_sizes.values(), Size()), len(labels) * (len(models) + 2)
+    return Lookup(wide.select("term", *named(lists)), "term", size, n_values)
