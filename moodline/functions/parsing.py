@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
+# An object that holds nothing but strings, as nearly every message is, needs no further checks.
 _VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _STRING_FIELD = f"{_VALID_STRING}: ?{_VALID_STRING}"
 _OBJECT_OF_STRINGS = rf"\A\{{{_STRING_FIELD}(?:, ?{_STRING_FIELD})*+\}}\z"

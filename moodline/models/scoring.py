@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import constant, named, record
-from moodline.functions.labels import best_label, per_label
+from moodline.functions.labels import best_label
 from moodline.models.naive_bayes import Model
 from moodline.operators.corpus import analyze, occurrences, other_columns
 from moodline.operators.lookup import Lookup, Size
@@ -22,6 +22,8 @@ class Scorer:
     """
 
     def __init__(self, *models: Model):
+        if len({(model.recipe.labels, model.recipe.analyzer) for model in models}) != 1:
+            raise ValueError("a scorer needs models with the same labels and analyzer")
         self._models = models
         self._recipe = models[0].recipe
         self._evidence = _evidence(models)
@@ -107,7 +109,7 @@ def _evidence(models: Sequence[Model]) -> Lookup:
 
     def kept_rows(table: DataFrame) -> DataFrame:
         own = {model_no: model for model_no, model in enumerate(models) if model.table is table}
-        is_kept = F.coalesce(*{each.column: each.idf for each in own.values()}.values()).isNotNull()
+        is_kept = F.coalesce(*(model.idf for model in own.values())).isNotNull()
         entries = (
             (model.idf * model.log_likelihood(label)).alias(f"entry_{label_no}_{model_no}")
             for model_no, model in own.items()

@@ -40,7 +40,7 @@ class Lookup:
     """A table of numbers under a unique key, whose size is known.
 
     Attributes:
-        n_values: The numbers in a row, if lists make them more than one per column.
+        n_values: The further numbers that lists or structs add to each row.
     """
 
     table: DataFrame

@@ -76,7 +76,6 @@ class UpsertTable:
         self, spark: SparkSession, location: str, schema: str, periods: Periods = UNDIVIDED
     ):
         self.periods = periods
-        self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._versions = Versions(spark, location)
         self._written: list[Version] = []
@@ -137,7 +136,7 @@ class UpsertTable:
 
 
 class AppendTable:
-    """A plain partitioned Parquet table that grows by whole batches and can be read as a stream."""
+    """A plain Parquet folder that grows by whole batches and can be read as a stream."""
 
     def __init__(
         self, spark: SparkSession, location: str, schema: str, periods: Periods = UNDIVIDED

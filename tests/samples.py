@@ -53,7 +53,7 @@ ODD_TEXTS = [
     "unheard-of wording",
     "x" * 255 + " " + "y" * 256,
     "a@b #a#b ##twice 𝐰#glued é#no #𝐰ow ＯＷ ﬁne",
-    "Don't U.S.A. O'Neil’s it's 1,200 ٣ ½ é 😀 no break",
+    "Don't U.S.A. O'Neil’s it's 1,200 ٣ ½ e\N{COMBINING ACUTE ACCENT} 😀 no\xa0break",
     "good bad " * 1500,
     " ".join(f"#t{number}" for number in range(150)) + " #joy",
     " ".join(f"#t{number}" for number in range(70, 200)) + " #gloom bad",
@@ -122,7 +122,7 @@ def corpus_lines() -> list[tuple]:
         "4%%%positive%%%a%%%b",
         "6%%%%negative%%%%5%",
         "%%%%%%",
-        ' "7"\t<&>\' %%%negative%%%R&D <3 &amp; ]]> é 😀\x85 </TWEET>',
+        ' "7"\t<&>\' %%%negative%%%R&D <3 &amp; ]]> é\xa0😀\x85 </TWEET>',
         "8%%%positive%%%bell\x07",
         "9\x0c%%%positive%%%fine",
         lines[0],
@@ -158,7 +158,7 @@ def corpus_files() -> list[tuple]:
         "data/_rooted.xml": f'<?xml version="1.0"?>\n<CORPUS>{"".join(sound[40:])}</CORPUS>',
         "data/odd.xml": "".join(odd).rstrip(),
         "data/.cut.xml": sound[1] + sound[2].removesuffix("</TWEET>\n"),
-        "data/utf8.xml": ("﻿" + xml_record(111, "café", "positive")).encode().decode("latin-1"),
+        "data/utf8.xml": xml_record(111, "café", "positive").encode("utf-8-sig").decode("latin-1"),
         "data/empty.xml": "",
         "data/upper.XML": sound[0],
         "data/backup.xml~": sound[0],

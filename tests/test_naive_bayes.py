@@ -87,6 +87,11 @@ def test_copies_of_a_text_give_one_row_with_the_same_score(spark, model):
     assert_same_rows(thrice, expected)
 
 
+def test_models_that_analyse_differently_cannot_share_a_scorer(model):
+    with pytest.raises(ValueError, match="same labels and analyzer"):
+        Scorer(model, replace(model, recipe=Recipe(analyzer=Analyzer(stem=False))))
+
+
 def test_a_loaded_model_brings_its_recipe_and_scores_the_same(spark, tmp_path):
     recipe = Recipe(2, 0.5, "log_idf", (*LABELS, "unused"), Analyzer(negations=True, pairs=True))
     trained = train(documents(spark), recipe)

@@ -3,6 +3,7 @@
 import random
 import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from moodline.operators.windows import by_sentiment
 from moodline.plans import inputs, streams_sql
 from moodline.plans.feeds_sql import PARSED_MESSAGES, STATUS_OUTCOMES
-from moodline.plans.streams import stream_combined_sources
+from moodline.plans.streams import stream_combined_sources, stream_wall_clock_counts
 from moodline.sources.datasets import load, stream_input
 from moodline.sources.snapshots import read_snapshots
 from moodline.storage.versions import read_table
@@ -222,6 +223,17 @@ def test_clock_windows_hold_the_recent_batches_once_each(site):
     assert saved == ["(1,positive)\n", "(2,negative)\n(1,positive)\n", "(3,positive)\n"]
 
 
+def test_a_clock_snapshot_counts_all_that_was_just_read(spark, odd_dir):
+    started = datetime.now(UTC)
+    snapshots = stream_wall_clock_counts(spark, odd_dir)
+    totals = f"""
+        SELECT sentiment, (sum(n_messages) // 6)::BIGINT AS n_messages
+        FROM ({streams_sql.WINDOW_SNAPSHOTS}) GROUP BY sentiment"""
+    assert_matches_sql(snapshots.select("sentiment", "n_messages"), totals, odd_dir)
+    ((saved_at,),) = rows(snapshots.select("saved_at").distinct())
+    assert started < saved_at < datetime.now(UTC)
+
+
 def test_a_live_job_takes_up_records_as_they_arrive(site):
     classifier = site.classifier(live=True, interval="200 milliseconds")
     records = site.deliver("stream_records", [record(1, 0, "good")])

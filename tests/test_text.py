@@ -121,13 +121,14 @@ def test_unicode_words_follow_the_script(spark):
     assert [*zip(found, evaluate(spark, word_kind, found))] == expected
 
 
-def test_unicode_words_agree_with_another_implementation_of_the_boundaries(spark, small_dir):
-    found = {}
-    for message_id, word_no, word, _ in rows(segment_words_unicode(spark, small_dir)):
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_unicode_words_agree_with_another_implementation_of_the_boundaries(spark, request, tables):
+    data_dir, found = request.getfixturevalue(tables), {}
+    for message_id, word_no, word, _ in rows(segment_words_unicode(spark, data_dir)):
         found.setdefault(message_id, {})[word_no] = word
     comparable = {
         message_id: body or ""
-        for message_id, _, body, _, _ in table_rows(small_dir, "messages")
+        for message_id, _, body, _, _ in table_rows(data_dir, "messages")
         if not regex.search(r"\p{Thai}|['’][aeiouAEIOU]", body or "")
     }
     assert len(comparable) > 100
