@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 import regex
 
@@ -44,6 +45,7 @@ def _uninflect(word: str) -> str:
     return base[:-1] if is_doubled and base[-1] not in "lsz" else base
 
 
+@cache
 def stem(word: str) -> str:
     if len(word) <= 2:
         return word
