@@ -123,7 +123,8 @@ def count_by_clock(
     """After each batch, publish the counts of the last `length` seconds of the job's own clock.
 
     The records need no time of their own. A snapshot is named after the time of its batch, which
-    the checkpoint records, so a replayed batch saves the same folder again.
+    the checkpoint records, so a replayed batch saves the same folder again. A heartbeat keeps
+    batches coming, so that messages also leave the window while the source is quiet.
     """
     runner = classifier.runner
     Location(runner.spark, sink.folder).make_folder()
@@ -139,4 +140,6 @@ def count_by_clock(
         recent.merge(tally, lambda tallies: tallies.where(is_recent), batch.id)
         sink.publish(recent.read().groupBy(now.alias("window_end")).agg(*sums(*LABEL_COUNTS)))
 
-    classifier.start(records.withColumn("arrived_at", F.current_timestamp()), store)
+    beats = runner.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    beating = records.unionByName(beats.drop(*beats.columns), allowMissingColumns=True)
+    classifier.start(beating.withColumn("arrived_at", F.current_timestamp()), store)

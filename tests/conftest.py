@@ -17,10 +17,10 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its time zone is an odd one, as no result may depend on it."""
+    """A local session that retries failed tasks. No result may depend on its odd time zone."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",

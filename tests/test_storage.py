@@ -4,11 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodline.storage import tables
-from moodline.storage.files import Location, decode_file_name, encode_file_name
-from moodline.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from moodline.storage.files import Location, decode_file_name, encode_file_name, write_named_files
+from moodline.storage.scratch import (
+    materialize,
+    materialize_with_totals,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from moodline.storage.tables import AppendTable, UpsertTable, by_hour
 from moodline.storage.versions import Versions, publish_table, read_table
 from tests.compare import evaluate, rows
@@ -110,6 +117,30 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert set(shared.iterdir()) == before
 
 
+def ids_whose_tasks_fail_once(spark):
+    @F.udf("long", useArrow=False)
+    def unreliable(number):
+        if number % 15_000 == 14_999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        return number
+
+    return spark.range(30_000, numPartitions=2).select(unreliable("id").alias("id"))
+
+
+def test_a_retried_task_counts_once_in_rows_and_totals(spark):
+    stored, totals = materialize_with_totals(ids_whose_tasks_fail_once(spark), n_rows=F.count("*"))
+    assert totals["n_rows"] == stored.count() == 30_000
+
+
+def test_a_retried_task_leaves_whole_named_files(spark, tmp_path):
+    pieces = ids_whose_tasks_fail_once(spark).selectExpr(
+        "string(id div 15000) AS path", "concat(id, ' ') AS content"
+    )
+    write_named_files(pieces, str(tmp_path))
+    written = "".join(file.read_text() for file in sorted(tmp_path.glob("[!.]*")))
+    assert written.split() == [*map(str, range(30_000))]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -217,12 +218,24 @@ def test_clock_windows_hold_the_recent_batches_once_each(site):
     run(3600, "good")
     site.crash()
     run(3600, "bad", "bad")
+    site.crash()
     time.sleep(1)
     run(1, "good", "good", "good")
     saved = [part.read_text() for part in sorted(site.folder.glob("output/no_*/part-00000"))]
     assert saved == ["(1,positive)\n", "(2,negative)\n(1,positive)\n", "(3,positive)\n"]
 
 
+def test_a_live_clock_goes_on_saving_while_the_source_is_quiet(site):
+    shown, classifier = Queue(), site.classifier(live=True, interval="200 milliseconds")
+    records = site.deliver("stream_records", [record(1, 0, "good")]).drop("arrived_at")
+    counts.count_by_clock(classifier, records, SnapshotSink(site.output, shown.put), length=3600)
+    try:
+        lines = dict(shown.get(timeout=120).split(" ms: ") for _ in range(2))
+    finally:
+        classifier.runner.stop()
+    assert [*lines.values()] == 2 * ["(1,positive)"]
+
+
 def test_a_clock_snapshot_counts_all_that_was_just_read(spark, odd_dir):
     started = datetime.now(UTC)
     snapshots = stream_wall_clock_counts(spark, odd_dir)
