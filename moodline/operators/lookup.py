@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import record, total
@@ -15,6 +15,11 @@ _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_LIMIT)
+
+
 @dataclass(frozen=True)
 class Size:
     """The counted rows of a table, and the bytes in their keys."""
@@ -61,8 +66,7 @@ class Lookup:
         larger one, only the keys that the facts use most are broadcast, which for a micro-batch
         are usually all. Any other facts take a shuffle join, in which no key is frequent any more.
         """
-        setting = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        limit = int(setting or DEFAULT_BROADCAST_LIMIT)
+        limit = broadcast_limit(self.table.sparkSession)
         if self.size.key_bytes + self.size.n_rows * self._row_bytes <= limit:
             return facts.join(F.broadcast(self.table), self.key, how)
 

@@ -3,15 +3,16 @@
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.storage.task_access import Connect, task_access
+
 _BYTES_PER_TASK = 32 << 20
 
 
@@ -64,11 +65,15 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
-        """Create a small JSON file, which appears whole or not at all."""
+        """Create a small JSON file."""
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         pending = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._file_system.create(pending._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.rename(self)
@@ -79,6 +84,14 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
 
+    def for_tasks(self) -> tuple[Connect, str]:
+        """How Python tasks reach the file system of this existing folder, and its path there."""
+        address = self._file_system.resolvePath(self._path).toUri()
+        configuration = self.spark._jsc.hadoopConfiguration()
+        is_local = address.getScheme() == "file"
+        settings = {} if is_local else dict(configuration.getPropsWithPrefix(""))
+        return task_access(address.getScheme(), address.getAuthority(), address.getPath(), settings)
+
 
 class OwnFolder(Location):
     """A folder made just now under a random name: the only kind of path that can be removed."""
@@ -107,26 +120,28 @@ def decode_file_name(name: Column | str) -> Column:
     return F.url_decode(F.replace(name, F.lit("~")))
 
 
-def write_named_files(pieces: DataFrame, folder: str) -> None:
+def write_named_files(
+    pieces: DataFrame, folder: str, encode: Callable[[bytes], bytes] = bytes
+) -> None:
     """Write files with names of their own from the executors, which Spark's writers cannot do.
 
-    `pieces` has a relative `path` and its `content`. The pieces of one file must be consecutive
-    rows of one partition. A file is written under a hidden name and then moved into place, so
-    readers never see half of it and a repeated task leaves the same result.
+    `pieces` has a relative `path` and its `content`, which passes through `encode`. The pieces of
+    one file must be consecutive rows of one partition. A file is written under a hidden name and
+    then moved into place, so readers never see half of it and a repeated task changes nothing.
     """
     target = Location(pieces.sparkSession, folder)
     target.make_folder()
-    address = target.path.replace("s3a://", "s3://", 1).removeprefix("file:")
+    connect, root = target.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(address)
+        file_system = connect()
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, file_rows in groupby(rows, key=itemgetter(0)):
             parent = f"{root}/{path}".rpartition("/")[0]
             pending = f"{parent}/.{uuid.uuid4().hex}.pending"
             file_system.create_dir(parent)
             with file_system.open_output_stream(pending, buffer_size=1 << 16) as stream:
-                stream.writelines(content for _, content in file_rows)
+                stream.writelines(encode(content) for _, content in file_rows)
             file_system.move(pending, f"{root}/{path}")
         yield from ()
 

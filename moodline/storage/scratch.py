@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="moodline-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -57,6 +62,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class Rounds:
+    """The scratch space of an iteration in which a round reads only what the one before stored."""
+
+    def __init__(self) -> None:
+        self._previous: list[OwnFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one round. When it is over, the scratch folders of the round before are removed."""
+        made: list[OwnFolder] = []
+        token = _scope.set(made)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            if (enclosing := _scope.get()) is not None:
+                enclosing.extend(made)
+        for folder in self._previous:
+            folder.remove()
+        self._previous = made
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and return a scan of the stored rows."""
     spark = frame.sparkSession
