@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm.frames import unused_name, whole_text
 from moodline.llm.warc import header, header_field, sha1_base32
+from moodline.session import temporary_settings
 from moodline.storage.files import Location
 from moodline.storage.scratch import materialize, scratch_scope
 
@@ -23,6 +24,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _PAYLOAD_SCHEMA = "address binary, payload binary, n_uses bigint"
 _NOTES_FILE = "_archive.json"
 
+# Otherwise a second copy of all payloads stays on the executors' disks until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -105,7 +109,8 @@ class Archive:
         )
         name = unused_name()
         writer = once.write.bucketBy(n_buckets, "address").sortBy("address")
-        writer.saveAsTable(name, "parquet", path=self._path("payloads"), compression="zstd")
+        with temporary_settings(self.spark, _FREE_SHUFFLE_FILES):
+            writer.saveAsTable(name, "parquet", path=self._path("payloads"), compression="zstd")
         self.spark.sql(f"DROP TABLE {name}")
         (Location(self.spark, self.folder) / _NOTES_FILE).write_json({"n_buckets": n_buckets})
 
