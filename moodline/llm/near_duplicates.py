@@ -6,8 +6,8 @@ bucket are never listed:
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Each document is compared with the most central member of each of its buckets. That joins even a
    very large family of near copies with a few comparisons per document.
-3. Where a bucket still spans several groups, exact bounds rule out most members, and those that
-   remain are compared in tiles of bounded size.
+3. The buckets whose centres are in one group make up a crowd. Where that still spans several
+   groups, exact bounds rule out most members, and the rest are compared in tiles of bounded size.
 """
 
 from functools import partial
@@ -47,20 +47,19 @@ def near_duplicate_groups(
         texts = documents.select("doc_id", "text")
         sketches = materialize(similarity.with_sketches(texts).drop("text"))
         originals, copies = _collapse_copies(sketches.dropna().where("n_shingles > 0"))
-        members = materialize(_bucket_members(originals, similarity))
-        candidates = materialize(members.select("doc_id", "centre").distinct())
+        candidates = materialize(_candidates(originals, similarity))
         involved = store(candidates.select("doc_id").distinct()).for_join()
         sets = similarity.with_sets(texts.join(involved, "doc_id", "semi"))
         sets = materialize(sets.drop("text"))
 
         groups = connected_components(_confirmed(candidates, sets, similarity).union(copies))
-        unsettled = _unsettled(members.where("n_members > 2"), groups, sets, similarity)
+        unsettled = _unsettled(candidates.where("n_members > 2"), groups, sets, similarity)
         further = store(_compare_in_tiles(unsettled, sets, similarity, tile_shingles))
         if further.n_rows:
             groups = connected_components(groups.union(further.rows))
     with rounds.next():
-        rows = _with_component(sketches.select("doc_id", "n_shingles"), groups)
-        rows = materialize(rows.withColumnRenamed("component", "component_id"))
+        rows = sketches.select("doc_id", "n_shingles")
+        rows = materialize(_with_group(rows, groups, "doc_id", "component_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -94,8 +93,8 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return originals, sketches.join(copied, "fingerprint").select("doc_id", "first")
 
 
-def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per document and `bucket` that it shares, with `n_members` and the `centre`.
+def _candidates(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per document and `centre` of a bucket that it shares, with the most `n_members`.
 
     A table key is shared only if both its halves are, so most documents never form any. The centre
     is the member whose halves are shared most, as those of the source of many near copies are.
@@ -119,7 +118,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     )
     centre = F.max_by("doc_id", "centrality")
     members = _contested(entries, "bucket", "doc_id", n_members=F.count("*"), centre=centre)
-    return members.drop("centrality")
+    pairs = members.groupBy("doc_id", "n_shingles", "centre")
+    return pairs.agg(F.max("n_members").alias("n_members"))
 
 
 def _contested(rows: DataFrame, key: str, holder: str, **totals: Column) -> DataFrame:
@@ -144,24 +144,23 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
 
 
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+def _with_group(rows: DataFrame, groups: DataFrame, member: str, name: str) -> DataFrame:
+    joined = rows.join(groups.toDF(member, name), member, "left")
+    return joined.withColumn(name, F.coalesce(name, member))
 
 
 def _unsettled(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity
+    candidates: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members that might still be similar to one of another group in their bucket.
+    """The documents that might still be similar to one of another group in their crowd.
 
     A document can have in common with those only its shingles that occur in other groups at all.
     Mostly these are too few, as when documents share a licence and each has a text of its own.
     """
-    placed = materialize(_with_component(members, groups))
-    main = F.max(F.when(F.col("doc_id") == F.col("centre"), F.col("component")))
-    crowds = materialize(
-        _contested(placed, "bucket", "component", smallest=F.min("n_shingles"), main=main)
-    )
+    placed = _with_group(candidates, groups, "doc_id", "component")
+    placed = _with_group(placed, groups, "centre", "main")
+    placed = materialize(placed.select("main", "doc_id", "n_shingles", "component").distinct())
+    crowds = _contested(placed, "main", "component", smallest=F.min("n_shingles"))
     suspects = sets.join(crowds.select("doc_id", "component").distinct(), "doc_id")
     shingles = materialize(suspects).withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = _contested(shingles, "shingle", "component").groupBy("doc_id").count()
@@ -173,15 +172,15 @@ def _unsettled(
 def _compare_in_tiles(
     members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
-    """Links between groups, from comparing all outside a bucket's `main` group with all in it."""
+    """Links between groups, by comparing those outside a crowd's `main` group with the crowd."""
     schema = "component bigint, other bigint"
     outsiders = members.where("component != main")
     weight = F.col("n_shingles") + _SHINGLES_PER_ROW
-    tiling = Tiling.plan(outsiders, members, "bucket", weight, tile_shingles)
+    tiling = Tiling.plan(outsiders, members, "main", weight, tile_shingles)
     if not tiling.grid.n_rows:
         return empty_frame(members.sparkSession, schema)
     left, right = (
-        side.select("bucket", *TILE, "doc_id", "component").join(sets, "doc_id")
+        side.select("main", *TILE, "doc_id", "component").join(sets, "doc_id")
         for side in (tiling.left(outsiders, "doc_id"), tiling.right(members, "doc_id"))
     )
     return tiling.apply(left, right, partial(_link_tile, similarity), schema).distinct()
