@@ -1,5 +1,7 @@
 """UTC calendar arithmetic. It works on epoch offsets, so the session's time zone plays no part."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ MICROS_PER_SECOND = 1_000_000
 # The month names that the status feed uses.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+_CALENDAR_ENDS = (datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59))
 _CALENDAR_TIME = (
     rf"\A(?!0000)[0-9]{{4}} (?:{'|'.join(MONTHS)}) [0-9]{{1,2}} "
     r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -42,3 +45,21 @@ def calendar_time(year: Column, month: Column, day: Column, time: Column) -> Col
     text = F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in (year, month, day, time)))
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy MMM d HH:mm:ssX"))
     return F.when(text.rlike(_CALENDAR_TIME), instant)
+
+
+def is_in_calendar(time: Column | str) -> Column:
+    """Whether there is a time, and it lies in the UTC years 1 to 9999."""
+    first, last = (int(day.replace(tzinfo=UTC).timestamp()) for day in _CALENDAR_ENDS)
+    return F.coalesce(F.unix_seconds(time).between(first, last), F.lit(False))
+
+
+def calendar_fields(time: Column | str) -> dict[str, Column]:
+    """The texts from which `calendar_time` gives the time back, cut down to the second."""
+    day, second = utc_day(time), F.pmod(F.unix_seconds(time), F.lit(DAY))
+    clock = F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE
+    return {
+        "year": F.format_string("%04d", F.year(day)),
+        "month": F.lit(list(MONTHS))[F.month(day) - 1],
+        "date": F.format_string("%02d", F.day(day)),
+        "time": F.format_string("%02d:%02d:%02d", *clock),
+    }

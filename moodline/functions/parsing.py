@@ -45,13 +45,24 @@ def once(value: Column) -> Column:
 def json_strings(line: Column | str, names: Sequence[str]) -> Column:
     """The named top-level strings of a line, as a struct; null unless it is one JSON object.
 
-    A field that is missing or not a string is null. Of a repeated name, the last one counts.
+    A field that is missing or not a string is null. Of a repeated name, the last one counts. The
+    parser gives up on numbers of over 1,000 digits and on nesting about as deep; those lines too
+    are null.
     """
     plainly_read = F.from_json(line, ", ".join(f"{name} string" for name in names))
     is_plain = F.regexp_like(line, F.lit(_OBJECT_OF_STRINGS))
     return F.when(is_plain, plainly_read).otherwise(_strictly_read(line, names))
 
 
+def json_integer(line: Column | str, *path: str) -> Column:
+    """The value at a path of a JSON object, if it is a 64-bit integer and is written as one."""
+    value = F.regexp_replace(line, _ANY_STRING, f'"{_STRING_MARK}$1')
+    for name in path:
+        marked = _STRING_MARK + name
+        value = F.from_json(value, f"{marked} string", _STRICT_JSON)[marked]
+    return F.regexp_substr(value, F.lit(r"\A-?[0-9]+\z")).try_cast("bigint")
+
+
 def _strictly_read(line: Column | str, names: Sequence[str]) -> Column:
     """`from_json` alone would turn `5` into "5" and overlook anything after the first value.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodline.storage.task_access import Connect, task_access
 
 _BYTES_PER_TASK = 32 << 20
+_MAX_NAME_BYTES = 255
 
 
 class Location:
@@ -33,6 +34,11 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that this lies in."""
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -56,6 +62,12 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in matches)
 
+    def names(self, pattern: str) -> list[str]:
+        """The files directly in this folder whose names, colons or not, match a glob pattern."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._file_system.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def read_json(self) -> dict:
         """The content of a small JSON file."""
         stream = self._file_system.open(self._path)
@@ -104,20 +116,28 @@ class OwnFolder(Location):
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder and what was written to it."""
-        self._file_system.cancelDeleteOnExit(self._path)
-        self._file_system.delete(self._path, True)
+    def remove(self, below: str = "") -> None:
+        """Remove the folder and what was written to it, or just one path `below` it."""
+        path = (self / below)._path if below else self._path
+        self._file_system.cancelDeleteOnExit(path)
+        self._file_system.delete(path, True)
+
+
+def is_file_name(name: Column) -> Column:
+    """Whether a file can have exactly this name."""
+    return ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= _MAX_NAME_BYTES)
 
 
 def encode_file_name(name: Column | str) -> Column:
-    """Percent-encode a name so that it stays inside its folder, and Spark does not hide it."""
-    return F.regexp_replace(F.url_encode(name), r"\A(?=[._])", "~")
+    """Percent-encode just what would take a name out of its folder, or out of Spark's reach."""
+    for character in "%/:\0":
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
 
 
 def decode_file_name(name: Column | str) -> Column:
-    """Undo `encode_file_name`."""
-    return F.url_decode(F.replace(name, F.lit("~")))
+    """Undo percent-encoding."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def write_named_files(

@@ -4,10 +4,13 @@ Both can be divided by hour or day, so the work for a batch depends on the perio
 and not on the size of the table.
 """
 
-from collections.abc import Callable, Container, Sequence
+import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +18,15 @@ from moodline.functions.clock import DAY, HOUR, period_no
 from moodline.session import empty_frame
 from moodline.storage.files import Location, OwnFolder
 from moodline.storage.scratch import materialize_with_totals
-from moodline.storage.versions import Version, Versions
+from moodline.storage.versions import Versions
 
 Combine = Callable[[DataFrame], DataFrame]
 
 # At one version per ten-second batch, a reader has an hour before its files can disappear.
 RETAINED_VERSIONS = 360
 
+_SLOT_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -40,12 +45,10 @@ class Periods:
         staged, totals = materialize_with_totals(frame, periods=F.collect_set(self.column()))
         return staged, set(totals["periods"])
 
-    def write(self, frame: DataFrame, folder: Location) -> None:
-        """Write one sub-folder per period. A busy period is split and quiet ones share a task."""
+    def arrange(self, frame: DataFrame) -> DataFrame:
+        """Add the period, to write by. A busy period is split and quiet ones share a task."""
         rows = frame.withColumn(self.name, self.column())
-        if self.time:
-            rows = rows.hint("rebalance", self.name)
-        rows.write.partitionBy(self.name).parquet(folder.path)
+        return rows.hint("rebalance", self.name) if self.time else rows
 
 
 UNDIVIDED = Periods("period")
@@ -68,17 +71,22 @@ def _period_of(folder: str) -> int:
 class UpsertTable:
     """A table of which each new version rewrites some periods and refers to the others.
 
-    A new table starts with an empty version, so it can be read before its first batch. Versions
-    that this object wrote are removed again once they are old and no longer referred to.
+    A new table starts with an empty version, so it can be read before its first batch. What this
+    object wrote is removed again once none of the latest `n_retained` versions refers to it.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, periods: Periods = UNDIVIDED
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        periods: Periods = UNDIVIDED,
+        n_retained: int = RETAINED_VERSIONS,
     ):
         self.periods = periods
         self._schema = StructType.fromDDL(schema)
         self._versions = Versions(spark, location)
-        self._written: list[Version] = []
+        self._n_retained = n_retained
         if self._versions.current is None:
             with self._versions.publish(batch_id=None) as draft:
                 draft.declare(self._schema, [])
@@ -98,12 +106,12 @@ class UpsertTable:
         parts = {_period_of(part): part for part in self._parts()}
         parts = {period: part for period, part in parts.items() if period not in emptied}
         with self._versions.publish(batch_id=batch_id) as draft:
-            self.periods.write(frame.select(*self._schema.names), draft.folder / "rows")
+            rows = self.periods.arrange(frame.select(*self._schema.names))
+            rows.write.parquet(f"{draft.folder.path}/rows", partitionBy=self.periods.name)
             for folder in draft.folder.find(f"rows/{self.periods.name}=*"):
                 parts[_period_of(folder)] = f"{draft.folder.name}/{folder}"
             draft.declare(self._schema, list(parts.values()))
-        self._written.append(draft)
-        self._remove_superseded()
+        self._versions.remove_superseded(self._n_retained)
 
     def merge(self, updates: DataFrame, combine: Combine, batch_id: str | None = None) -> None:
         """Upsert a batch: `combine` reduces its rows together with those stored in their periods.
@@ -111,13 +119,17 @@ class UpsertTable:
         A stream replays only its last batch, so that is the one whose id is recognised and skipped.
         A `combine` that bears repeats needs no id.
         """
-        if batch_id is not None and batch_id == self._versions.current.notes["batch_id"]:
+        if batch_id is not None and self.holds(batch_id):
             return
         if self._parts():
             updates, touched = self.periods.stage(updates)
             updates = updates.unionByName(self.read(touched))
         self.replace(combine(updates), batch_id=batch_id)
 
+    def holds(self, batch_id: str) -> bool:
+        """Whether the current version was written by this batch."""
+        return batch_id == self._versions.current.notes["batch_id"]
+
     def last_replaced(self) -> set[int]:
         """The periods that the current version wrote."""
         current = self._versions.current
@@ -126,17 +138,13 @@ class UpsertTable:
     def _parts(self) -> list[str]:
         return self._versions.current.parts()
 
-    def _remove_superseded(self) -> None:
-        old, recent = self._written[:-RETAINED_VERSIONS], self._written[-RETAINED_VERSIONS:]
-        in_use = {part.partition("/")[0] for part in recent[0].parts()}
-        for version in old:
-            if version.folder.name not in in_use:
-                version.folder.remove()
-                self._written.remove(version)
-
 
 class AppendTable:
-    """A plain Parquet folder that grows by whole batches and can be read as a stream."""
+    """A plain Parquet folder that grows by whole batches and can be read as a stream.
+
+    Spark writes a batch aside, and it appears by the rename of its folder, or of one folder per
+    period. There its name tells its first and last ten seconds: `batch=FIRST_LAST_ID`.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, schema: str, periods: Periods = UNDIVIDED
@@ -148,30 +156,29 @@ class AppendTable:
         self._periods = periods
 
     def append(self, frame: DataFrame, batch_id: str) -> None:
-        """Add a batch, unless it was added before.
-
-        The batch is written aside and committed by one rename; its files then move into the table.
-        A replay finds the commit and only moves the files that are still there.
-        """
-        commit = self._location / f"_batches/{batch_id}"
-        if not commit.exists():
-            pending = OwnFolder(self._location, "_pending")
-            self._periods.write(frame.select(*self._schema.names), pending / "rows")
-            pending.rename(commit)
-        for file in (commit / "rows").find("*/part-*"):
-            target = file if self._periods.time else file.rpartition("/")[2]
-            (commit / f"rows/{file}").rename(self._location / target)
+        """Add a batch. A replay adds only those of its folders that are not there yet."""
+        pending, written = OwnFolder(self._location, "_pending"), Observation()
+        try:
+            rows = self._periods.arrange(frame.select(*self._schema.names))
+            observed = rows.observe(written, F.to_json(self._slots()).alias("slots"))
+            observed.write.parquet(f"{pending.path}/rows", partitionBy=self._periods.name)
+            for period, slots in self._by_period(json.loads(written.get["slots"])):
+                target = self._location / f"{period}/batch={slots[0]}_{slots[-1]}_{batch_id}"
+                if not target.exists():
+                    (pending / f"rows/{period}").rename(target)
+        finally:
+            pending.remove()
 
     def append_new(self, frame: DataFrame, batch_id: str, keys: Sequence[str]) -> None:
         """Add those rows of a batch whose keys the table does not hold yet.
 
-        Rows with equal keys must lie in the same period. Only the batch's own periods are
-        searched, so a repeat is recognised however late it comes, and no state is held.
+        Rows with equal keys must have the same time. Only the folders that cover a time of the
+        batch are searched, so a repeat is recognised however late it comes, at the same cost.
         """
         if not self.is_empty():
-            frame, touched = self._periods.stage(frame)
+            frame, found = materialize_with_totals(frame, slots=self._slots())
             # Finding the repeats first lets Spark just scan the table when the batch is small.
-            repeats = self._scan(*self._folders_of(touched)).join(frame, list(keys), "semi")
+            repeats = self._scan(*self._covering(found["slots"])).join(frame, list(keys), "semi")
             frame = frame.join(repeats, list(keys), "anti")
         self.append(frame, batch_id)
 
@@ -183,16 +190,27 @@ class AppendTable:
         """All rows added so far."""
         return self._scan(self._location.path)
 
-    def read_stream(self) -> DataFrame:
-        """The rows as they are added."""
-        reader = self._spark.readStream.schema(self._schema)
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as they are added, for a query of the given session."""
+        reader = spark.readStream.schema(self._schema)
         return reader.parquet(self._location.path, recursiveFileLookup=True)
 
-    def _folders_of(self, periods: Container[int]) -> list[str]:
-        if not self._periods.time:
-            return [self._location.path]
-        names = self._location.find(f"{self._periods.name}=*")
-        return [f"{self._location.path}/{name}" for name in names if _period_of(name) in periods]
+    def _slots(self) -> Column:
+        """An aggregate of the ten-second slots with rows, whose number grows with the calendar."""
+        time = self._periods.time
+        return F.collect_set(period_no(time, _SLOT_SECONDS) if time else F.lit(0))
+
+    def _by_period(self, slots: list[int]) -> Iterator[tuple[str, list[int]]]:
+        seconds = self._periods.seconds or _SLOT_SECONDS
+        for period, own in groupby(sorted(slots), lambda slot: slot * _SLOT_SECONDS // seconds):
+            yield f"{self._periods.name}={period}", list(own)
+
+    def _covering(self, wanted: list[int]) -> Iterator[str]:
+        for period, slots in self._by_period(wanted):
+            for folder in self._location.find(f"{period}/batch=*"):
+                first, last = map(int, folder.partition("batch=")[2].split("_")[:2])
+                if bisect_left(slots, first) < bisect_right(slots, last):
+                    yield f"{self._location.path}/{folder}"
 
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:

@@ -3,6 +3,8 @@
 Each run writes a new numbered folder in its location, and last of all a small notes file. The
 highest number with such a file is current. So a failed run leaves the earlier result readable, and
 a merge can read the version that it replaces. A location has one writer at a time.
+
+A table that is replaced whole is simpler: its rows always lie in the folder `version=current`.
 """
 
 from collections.abc import Iterator, Mapping
@@ -16,7 +18,10 @@ from pyspark.sql.types import StructType
 from moodline.session import concurrently, empty_frame
 from moodline.storage.files import Location, OwnFolder
 
+CURRENT = "version=current"
+
 _NOTES_FILE = "_notes.json"
+_SCHEMA_FILE = "_schema.json"
 
 
 def _prefix(number: int) -> str:
@@ -48,6 +53,10 @@ class Version:
         """The folders that a table consists of, relative to the location."""
         return self.notes["tables"][name]["parts"]
 
+    def all_parts(self) -> set[str]:
+        """The folders of all tables."""
+        return {part for name in self.notes["tables"] for part in self.parts(name)}
+
     def read(self, name: str = "rows", parts: list[str] | None = None) -> DataFrame:
         """One of the tables, or only some of its `parts`."""
         spark, location = self.folder.spark, self.folder.path.rpartition("/")[0]
@@ -61,6 +70,8 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = Location(spark, location)
+        self._own: list[Version] = []
+        self._still_used: dict[OwnFolder, set[str]] = {}
 
     @cached_property
     def current(self) -> Version | None:
@@ -91,8 +102,27 @@ class Versions:
             raise
         (folder / _NOTES_FILE).write_json(draft.notes)
         self.current = draft
+        self._own.append(draft)
+
+    def remove_superseded(self, n_retained: int) -> None:
+        """Remove what this object wrote, unless one of its latest `n_retained` versions uses it."""
+        for version in self._own[:-n_retained]:
+            own = (part for part in version.all_parts() if part.startswith(version.folder.name))
+            self._still_used[version.folder] = set(own)
+        del self._own[:-n_retained]
+        in_use = self._own[0].all_parts()
+        for folder, parts in list(self._still_used.items()):
+            for part in parts - in_use:
+                folder.remove(part.partition("/")[2])
+            parts &= in_use
+            if not parts:
+                folder.remove()
+                del self._still_used[folder]
 
     def _published(self, prefix: str) -> list[str]:
+        if not self.location.exists() or self.location.names("*:*"):
+            # Hadoop cannot glob beside a name with a colon, and no output has one.
+            return []
         notes_files = self.location.find(f"{prefix}-*/{_NOTES_FILE}")
         return [path.partition("/")[0] for path in notes_files]
 
@@ -102,9 +132,38 @@ class Versions:
 
 
 def publish_table(frame: DataFrame, location: str) -> None:
-    """Replace the table at a location."""
-    with Versions(frame.sparkSession, location).publish() as draft:
-        draft.write(frame)
+    """Replace the table at a location. Any Parquet reader sees just the new rows there.
+
+    The rows of the run before move into a hidden folder, `_run-*/replaced`, which may be deleted.
+    """
+    root = Location(frame.sparkSession, location)
+    current, run = _current_folder(root), OwnFolder(root, "_run")
+    try:
+        frame.write.parquet(f"{run.path}/rows")
+        (run / f"rows/{_SCHEMA_FILE}").write_json(frame.schema.jsonValue())
+    except Exception:
+        run.remove()
+        raise
+    if replaces := current.exists():
+        current.rename(run / "replaced")
+    (run / "rows").rename(current)
+    if not replaces:
+        run.remove()
+
+
+def _current_folder(root: Location) -> Location:
+    """Where the current rows belong. A run that died between its two renames is completed."""
+    current = root / CURRENT
+    if not current.exists():
+        for replaced in root.find("_run-*/replaced"):
+            if (rows := (root / replaced).parent / "rows").exists():
+                rows.rename(current)
+    return current
+
+
+def has_table(spark: SparkSession, location: str) -> bool:
+    """Whether `publish_table` has written to a location."""
+    return _current_folder(Location(spark, location)).exists()
 
 
 def publish_tables(spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
@@ -114,4 +173,8 @@ def publish_tables(spark: SparkSession, frames: Mapping[str, DataFrame]) -> None
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The current rows of a table written by `publish_table` or an `UpsertTable`."""
-    return Versions(spark, location).get().read()
+    current = _current_folder(Location(spark, location))
+    if not current.exists():
+        return Versions(spark, location).get().read()
+    schema = StructType.fromJson((current / _SCHEMA_FILE).read_json())
+    return spark.read.schema(schema).parquet(current.path)

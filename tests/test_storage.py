@@ -3,13 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodline.storage import tables
 from moodline.storage.files import Location, decode_file_name, encode_file_name, write_named_files
+from moodline.storage.layers import add_layer, clustered_by, in_buckets_of
 from moodline.storage.scratch import (
+    Rounds,
     materialize,
     materialize_with_totals,
     scratch_folder,
@@ -17,6 +20,7 @@ from moodline.storage.scratch import (
     shared_folder,
 )
 from moodline.storage.tables import AppendTable, UpsertTable, by_hour
+from moodline.storage.task_access import task_access
 from moodline.storage.versions import Versions, publish_table, read_table
 from tests.compare import evaluate, rows
 from tests.samples import at
@@ -32,9 +36,73 @@ def add_up(frame):
     return frame.groupBy("at").agg(F.sum("n").alias("n"))
 
 
+def publish_version(frame, location):
+    with Versions(frame.sparkSession, location).publish() as draft:
+        draft.write(frame)
+
+
+def test_any_reader_sees_only_the_last_run_that_succeeded(spark, tmp_path):
+    location = str(tmp_path)
+    publish_table(spark.range(2), location)
+    publish_table(read_table(spark, location).selectExpr("id + 5 AS id"), location)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_table(spark.range(1).selectExpr("int(raise_error('made-up failure')) id"), location)
+    for found in (
+        read_table(spark, location),
+        spark.read.parquet(location),
+        spark.read.parquet(location, recursiveFileLookup=True),
+        pq.read_table(location),
+    ):
+        assert rows(found.select(["id"])) == [(5,), (6,)]
+
+
+def test_a_small_change_adds_a_layer_and_layers_of_like_size_merge(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for changes in [spark.range(20_000), *4 * [spark.range(1)]]:
+        earlier = versions.current
+        with versions.publish() as draft:
+            add_layer(draft, earlier, changes, clustered_by("id"))
+        versions.remove_superseded(1)
+    assert draft.parts()[0].startswith("version-000000001") and len(draft.parts()) == 2
+    assert len([*tmp_path.iterdir()]) == 2 and draft.read().count() == 20_004
+    assert 5 <= in_buckets_of(draft.read(), spark.range(1), "id").count() < 30
+
+
+def test_named_files_follow_the_hadoop_settings(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.named.link./out"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    write_named_files(spark.sql("SELECT 'a' AS path, 'b' AS content"), "viewfs://named/out/files")
+    assert (tmp_path / "files/a").read_text() == "b"
+    settings = {"fs.s3a.endpoint": "all.example", "fs.s3a.bucket.own.endpoint": "own.example"}
+    connect, path = task_access("s3a", "own", "/files", settings)
+    assert (connect.keywords, path) == ({"endpoint_override": "own.example"}, "own/files")
+
+
+def test_a_batch_reads_only_the_stored_batches_that_cover_its_times(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, by_hour("at"))
+    for n in range(2):
+        table.append_new(batch(spark, (10 * n, n)), f"id{n}", ["n"])
+    (unrelated,) = tmp_path.glob("*/*_id1/part-*")
+    content = unrelated.read_bytes()
+    unrelated.write_text("corrupted for the test, so that reading it would fail")
+    table.append_new(batch(spark, (0, 0), (20, 2)), "id2", ["n"])
+    unrelated.write_bytes(content)
+    assert rows(table.read().select("n")) == [(0,), (1,), (2,)]
+    assert not [*tmp_path.glob("_*")]
+
+
+def test_scratch_use_does_not_grow_with_the_rounds(spark):
+    shared, rounds, state = Path(spark.conf.get("spark.checkpoint.dir")), Rounds(), spark.range(1)
+    before = set(shared.iterdir())
+    for _ in range(3):
+        with rounds.next():
+            state = materialize(state.selectExpr("id + 1 AS id"))
+    assert len(set(shared.iterdir()) - before) == 1 and rows(state) == [(3,)]
+
+
 def test_a_failed_run_leaves_the_earlier_version_and_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
-    publish_table(spark.range(1), str(tmp_path))
+    publish_version(spark.range(1), str(tmp_path))
     before = set(tmp_path.iterdir())
     with pytest.raises(OSError, match="disk"), Versions(spark, str(tmp_path)).publish() as draft:
         draft.write(spark.range(5))
@@ -44,8 +112,8 @@ def test_a_failed_run_leaves_the_earlier_version_and_foreign_files(spark, tmp_pa
 
 
 def test_a_new_version_keeps_the_earlier_one_readable(spark, tmp_path):
-    publish_table(spark.range(1), str(tmp_path))
-    publish_table(read_table(spark, str(tmp_path)).selectExpr("id + 1 AS id"), str(tmp_path))
+    publish_version(spark.range(1), str(tmp_path))
+    publish_version(read_table(spark, str(tmp_path)).selectExpr("id + 1 AS id"), str(tmp_path))
     versions = Versions(spark, str(tmp_path))
     assert [rows(versions.get(number).read()) for number in (1, 2)] == [[(0,)], [(1,)]]
     with pytest.raises(FileNotFoundError, match="no version 3"):
@@ -54,7 +122,7 @@ def test_a_new_version_keeps_the_earlier_one_readable(spark, tmp_path):
 
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     with pytest.raises(FileExistsError), Versions(spark, str(tmp_path)).publish():
-        publish_table(spark.range(1), str(tmp_path))
+        publish_version(spark.range(1), str(tmp_path))
     assert rows(read_table(spark, str(tmp_path))) == [(0,)]
 
 
@@ -70,10 +138,9 @@ def test_an_upsert_rewrites_only_its_periods_and_skips_a_replay(spark, tmp_path)
     assert rows(table.read(table.last_replaced())) == [(at(0), 11)]
 
 
-def test_old_versions_go_unless_referred_to_or_of_another_run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RETAINED_VERSIONS", 1)
+def test_old_versions_go_unless_referred_to_or_of_another_run(spark, tmp_path):
     UpsertTable(spark, str(tmp_path), SCHEMA, by_hour("at")).replace(batch(spark, (0, 1)))
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, by_hour("at"))
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, by_hour("at"), n_retained=1)
     for second in (7200, 0, 0):
         table.merge(batch(spark, (second, 1)), add_up)
     numbers = sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir())
@@ -86,13 +153,13 @@ def test_an_append_that_was_interrupted_is_completed_once(spark, tmp_path, monke
     table = AppendTable(spark, str(tmp_path), SCHEMA, by_hour("at"))
     rename, moved = Location.rename, []
 
-    def fail_at_second_file(source, target):
-        if len(moved) == 2:
+    def fail_at_second_folder(source, target):
+        if moved:
             raise OSError("connection lost")
         moved.append(rename(source, target))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection"):
-        patch.setattr(Location, "rename", fail_at_second_file)
+        patch.setattr(Location, "rename", fail_at_second_folder)
         table.append(batch(spark, (0, 1), (7200, 2)), "only")
     for _ in range(2):
         table.append(batch(spark, (0, 1), (7200, 2)), "only")
