@@ -1,6 +1,7 @@
 """Scoring texts with Naive Bayes models: one join from terms to evidence, and one sum per text."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from moodline.functions.labels import best_label
 from moodline.models.naive_bayes import Model
 from moodline.operators.corpus import analyze, occurrences, other_columns
 from moodline.operators.lookup import Lookup, Size
+from moodline.storage.scratch import materialize
 
 
 class Scorer:
@@ -28,9 +30,14 @@ class Scorer:
         self._recipe = models[0].recipe
         self._evidence = _evidence(models)
 
+    def prepared(self) -> "Scorer":
+        """Work the evidence out once and store it, for a stream that scores batch after batch."""
+        self._evidence = replace(self._evidence, table=materialize(self._evidence.table))
+        return self
+
     def classify(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """`score` for texts that still have a `body`."""
-        return self.score(analyze(texts, self._recipe.analyzer), keep=keep)
+        return self.score(self._evidence.staged(analyze(texts, self._recipe.analyzer)), keep=keep)
 
     def score(
         self, texts: DataFrame, choice: Column | int = 0, keep: Sequence[str] = ()
@@ -90,9 +97,9 @@ class Scorer:
 
 def known_terms(texts: DataFrame, model: Model) -> DataFrame:
     """Reduce each text's `terms` to those that the model keeps, in no particular order."""
+    kept = model.kept("df")
     return (
-        model.kept("df")
-        .join(occurrences(texts), "left")
+        kept.join(occurrences(kept.staged(texts)), "left")
         .groupBy(*other_columns(texts, "terms"))
         .agg(F.collect_list(F.when(F.col("df").isNotNull(), F.col("term"))).alias("terms"))
     )

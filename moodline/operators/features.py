@@ -103,7 +103,7 @@ def weigh_terms(texts: DataFrame, kept: Lookup, *fields: str) -> DataFrame:
     keys = other_columns(texts, "terms")
     entry = F.when(F.col("idf").isNotNull(), F.struct(*fields, "idf"))
     listed = (
-        kept.join(occurrences(texts), "left")
+        kept.join(occurrences(kept.staged(texts)), "left")
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("known"),

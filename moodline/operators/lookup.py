@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import record, total
-from moodline.storage.scratch import materialize_with_totals
+from moodline.storage.scratch import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.moodline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -59,21 +59,24 @@ class Lookup:
         stored, totals = materialize_with_totals(table, size=Size.aggregate(key))
         return cls(stored, key, Size(**totals["size"]))
 
+    def staged(self, texts: DataFrame) -> DataFrame:
+        """Store costly rows before their keys are exploded, if `join` will read them repeatedly."""
+        return texts if self._is_small else materialize(texts)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `facts`; `how` is `inner` or `left`.
 
         A table within the broadcast limit is broadcast, and the facts stay where they are. Of a
         larger one, only the keys that the facts use most are broadcast, which for a micro-batch
         are usually all. Any other facts take a shuffle join, in which no key is frequent any more.
+        The facts are never written, so they must be the same whenever they are computed.
         """
-        limit = broadcast_limit(self.table.sparkSession)
-        if self.size.key_bytes + self.size.n_rows * self._row_bytes <= limit:
+        if self._is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
 
-        facts, totals = materialize_with_totals(facts, n_keyed=F.count(self.key))
-        hot_keys, n_hot_facts = self._hot_keys(facts, totals["n_keyed"], limit)
+        hot_keys, are_all_hot = self._hot_keys(facts)
         hot_entries = F.broadcast(self.table.join(F.broadcast(hot_keys), self.key, "semi"))
-        if n_hot_facts == totals["n_keyed"]:
+        if are_all_hot:
             return facts.join(hot_entries, self.key, how)
 
         marked = facts.join(F.broadcast(hot_keys), self.key, "left")
@@ -86,15 +89,24 @@ class Lookup:
     def _row_bytes(self) -> int:
         return _BYTES_PER_ROW + _BYTES_PER_VALUE * (len(self.table.columns) + self.n_values)
 
-    def _hot_keys(self, facts: DataFrame, n_facts: int, limit: int) -> tuple[DataFrame, int]:
-        """The keys to broadcast, and how many facts have one of them.
+    @property
+    def _is_small(self) -> bool:
+        n_bytes = self.size.key_bytes + self.size.n_rows * self._row_bytes
+        return n_bytes <= broadcast_limit(self.table.sparkSession)
+
+    def _hot_keys(self, facts: DataFrame) -> tuple[DataFrame, bool]:
+        """The keys to broadcast, and whether the facts have no others.
 
         A key is hot if its share of the facts is at least its row's share of the limit. The shares
         of the facts sum to 1, so the hot rows together never exceed the limit.
         """
-        uses = facts.dropna(subset=self.key).groupBy(self.key).agg(F.count("*").alias("n_uses"))
-        allowance = F.col("n_uses") * (limit / max(n_facts, 1))
-        hot_keys, totals = materialize_with_totals(
-            uses.where(_key_bytes(self.key) + self._row_bytes <= allowance), n_uses=total("n_uses")
+        limit = broadcast_limit(self.table.sparkSession)
+        n_bytes = _key_bytes(self.key) + self._row_bytes
+        uses, totals = materialize_with_totals(
+            facts.dropna(subset=self.key).groupBy(self.key).agg(F.count("*").alias("n_uses")),
+            n_facts=total("n_uses"),
+            n_bytes=total(n_bytes),
         )
-        return hot_keys, totals["n_uses"]
+        if totals["n_bytes"] <= limit:
+            return uses, True
+        return uses.where(n_bytes <= F.col("n_uses") * (limit / totals["n_facts"])), False

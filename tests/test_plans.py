@@ -5,7 +5,9 @@ import re
 from moodline.models.scoring import Scorer
 from moodline.operators.corpus import analyze
 from moodline.operators.features import term_counts
+from moodline.operators.lookup import BROADCAST_LIMIT_SETTING
 from moodline.reports.estimates import delay_quantiles, sampled_daily_share
+from moodline.session import temporary_settings
 from moodline.sources.datasets import load
 from moodline.sources.records import parse_messages, usable_messages
 from tests.compare import physical_plan
@@ -39,3 +41,12 @@ def test_a_sample_is_drawn_before_the_analysis(spark, odd_dir, model):
 def test_a_report_without_texts_does_not_read_them(spark, odd_dir):
     plan = physical_plan(delay_quantiles(load(spark, odd_dir, "messages", spread=False)))
     assert "body" not in plan and "PushedFilters: [IsNotNull(posted_at)]" in plan
+
+
+def test_a_large_model_stores_no_row_per_token(spark, model):
+    texts = spark.range(50).selectExpr("id", "repeat('good bad train rainy smiles ', 40) AS body")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: 300}):
+        scored = Scorer(model).classify(texts)
+    staged = set(scored.inputFiles()) - set(model.table.inputFiles())
+    assert "SortMergeJoin" in physical_plan(scored)
+    assert sum(spark.read.parquet(file).count() for file in staged) == 50 + 5
