@@ -1,63 +1,115 @@
-"""A logistic regression on the same terms as Naive Bayes, for probabilities that can be trusted."""
+"""A logistic regression on the same terms as Naive Bayes, for probabilities that can be trusted.
+
+The weights are a table keyed by term, so the vocabulary has no limit. They are fitted by gradient
+descent with momentum. Each term divides its step by a bound on its own curvature, so no learning
+rate has to be tuned to the corpus.
+"""
 
 import math
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import total
-from moodline.functions.labels import LABELS, NEGATIVE, POSITIVE, label_id
-from moodline.operators.corpus import analyze, other_columns
-from moodline.operators.features import MIN_DF
-from moodline.storage.scratch import materialize_with_totals, scratch_scope
+from moodline.functions.labels import NEGATIVE, POSITIVE, has_label
+from moodline.functions.text import Analyzer
+from moodline.operators.corpus import analyze, occurrences, other_columns, stage_corpus
+from moodline.operators.features import MIN_DF, term_counts
+from moodline.operators.lookup import Lookup, Size
+from moodline.storage.scratch import Rounds, cached, materialize_with_totals, scratch_scope
 from moodline.storage.versions import Versions
 
-# MLlib broadcasts the vocabulary and the coefficients, so their number must have a bound.
-MAX_FEATURES = 1 << 20
+_ANALYZER = Analyzer(distinct=True)
+_MOMENTUM = 0.6
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """A point of the descent. Beside each `weight` stands the value `ahead` of it by momentum."""
+
+    terms: Lookup
+    intercept: float
+    intercept_ahead: float
 
 
 @scratch_scope()
-def train_logistic(documents: DataFrame, location: str, penalty: float = 0.2) -> None:
+def train_logistic(
+    documents: DataFrame,
+    location: str,
+    penalty: float = 0.2,
+    min_df: int = MIN_DF,
+    iterations: int = 10,
+) -> None:
     """Fit to documents with `label` and `body`, and publish the model at a location.
 
-    A text's vector marks its frequent terms and has length 1. The frequency that a term needs
-    rises with the corpus, so that no more than `MAX_FEATURES` terms can have it.
+    A text's vector marks its terms that `min_df` documents hold, and has length 1. A corpus that
+    lacks a label gives a constant model: its share of positive documents, smoothed by one of each.
     """
-    spark = documents.sparkSession
-    examples, totals = materialize_with_totals(
-        analyze(documents.select(label_id().alias("label_id"), "body")),
-        n_occurrences=total(F.size("terms")),
-    )
-    min_df = max(MIN_DF, math.ceil(totals["n_occurrences"] / MAX_FEATURES))
-    # Smoothing: a few examples of each label, with a term that no text has, keep the fit defined
-    # when the corpus lacks a label or frequent terms.
-    prior = spark.range(len(LABELS) * MIN_DF, numPartitions=1).select(
-        (F.col("id") % len(LABELS)).alias("label_id"), F.lit([""]).alias("terms")
-    )
-    stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="marks", minDF=min_df, vocabSize=MAX_FEATURES, binary=True
-        ),
-        Normalizer(inputCol="marks", outputCol="features"),
-        LogisticRegression(labelCol="label_id", regParam=penalty, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(examples.unionByName(prior))
-    with Versions(spark, location).publish() as draft:
-        model.save(f"{draft.folder.path}/logistic")
+    targets = documents.select(has_label(POSITIVE).cast("int").alias("target"), "body")
+    examples = stage_corpus(targets, _ANALYZER)
+    n_docs, n_positive = examples.select(F.count("*"), total("target")).first()
+    frequent = term_counts(examples).where(F.col("n_occurrences") >= min_df)
+    zeros = frequent.select("term", F.lit(0.0).alias("weight"), F.lit(0.0).alias("ahead"))
+    prior = math.log((n_positive + 1) / (n_docs - n_positive + 1))
+    fitted, rounds = _Descent(Lookup.store(zeros, "term"), prior, prior), Rounds()
+    if 0 < n_positive < n_docs:
+        with cached(examples, "doc_key") as grouped:
+            for _ in range(iterations):
+                with rounds.next():
+                    fitted = _step(grouped, n_docs, fitted, penalty)
+    notes = {"intercept": fitted.intercept, "size": vars(fitted.terms.size)}
+    with Versions(documents.sparkSession, location).publish(**notes) as draft:
+        draft.write(fitted.terms.table.select("term", "weight"))
 
 
 def classify_logistic(texts: DataFrame, location: str) -> DataFrame:
-    """Replace each text's `body` by `p_positive` and `sentiment`, by the model at a location."""
-    version = Versions(texts.sparkSession, location).get()
-    p_positive = vector_to_array(F.col("probability"))[1]
-    sentiment = F.when(F.col("p_positive") > 0.5, POSITIVE).otherwise(NEGATIVE)
+    """Replace each text's `body` by `p_positive` and `sentiment`, by the model at a location.
+
+    The other columns must identify a text.
+    """
+    saved = Versions(texts.sparkSession, location).get()
+    weights = Lookup(saved.read(), "term", Size(**saved.notes["size"]))
     return (
-        PipelineModel.load(f"{version.folder.path}/logistic")
-        .transform(analyze(texts))
-        .select(*other_columns(texts, "body"), p_positive.alias("p_positive"))
-        .withColumn("sentiment", sentiment)
+        weights.join(occurrences(weights.staged(analyze(texts, _ANALYZER))), "left")
+        .groupBy(*other_columns(texts, "body"))
+        .agg(_probability("weight", saved.notes["intercept"]).alias("p_positive"))
+        .withColumn("sentiment", F.when(F.col("p_positive") > 0.5, POSITIVE).otherwise(NEGATIVE))
+    )
+
+
+def _probability(weight: str, intercept: float) -> Column:
+    """An aggregate over a text's terms. As decimals, they give the same sum in any order."""
+    summed = F.sum(F.col(weight).cast("decimal(18, 12)")).cast("double")
+    return 1 / (1 + F.exp(-intercept - F.zeroifnull(F.try_divide(summed, F.sqrt(F.count(weight))))))
+
+
+def _step(examples: DataFrame, n_docs: int, last: _Descent, penalty: float) -> _Descent:
+    errors = (
+        last.terms.join(occurrences(examples), "left")
+        .groupBy("doc_key", "target")
+        .agg(
+            F.collect_list(F.when(F.col("ahead").isNotNull(), F.col("term"))).alias("terms"),
+            (1 / F.sqrt(F.greatest(F.count("ahead"), F.lit(1)))).alias("value"),
+            (_probability("ahead", last.intercept_ahead) - F.col("target")).alias("error"),
+        )
+    )
+    value, error = F.col("value"), F.col("error")
+    # The penalty acts on standardized features: it grows with the sum of a term's squared values.
+    stiffness = penalty * F.sum(value**2)
+    gradient = F.sum(error * value) + stiffness * F.max("ahead")
+    weight = F.max("ahead") - gradient / (F.sum(1 + value) / 4 + stiffness)
+    table, totals = materialize_with_totals(
+        occurrences(errors.select("terms", "value", "error"))
+        .unionByName(last.terms.table, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            weight.alias("weight"),
+            (weight + _MOMENTUM * (weight - F.max("weight"))).alias("ahead"),
+            F.sum(error * value**2).alias("error_share"),
+        ),
+        error=total("error_share"),
     )
+    intercept = last.intercept_ahead - totals["error"] / n_docs
+    terms = Lookup(table.where("term IS NOT NULL").drop("error_share"), "term", last.terms.size)
+    return _Descent(terms, intercept, intercept + _MOMENTUM * (intercept - last.intercept))

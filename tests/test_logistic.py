@@ -2,8 +2,10 @@
 
 import numpy as np
 
+from moodline.models.logistic import classify_logistic, train_logistic
 from moodline.plans.evaluation_sql import HOLDOUT_REPORT
 from moodline.plans.models import logistic_sentiment_model
+from moodline.storage.versions import read_table
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, rows, run_sql
 
@@ -30,3 +32,11 @@ def test_without_training_documents_both_labels_are_equally_likely(spark, tmp_pa
     data_dir = samples.write_tables(tmp_path, corpus_docs=samples.corpus_docs())
     probabilities = logistic_sentiment_model(spark, data_dir).select("p_positive").distinct()
     assert_same_rows(probabilities, [(0.5,)])
+
+
+def test_one_label_gives_its_smoothed_share_and_only_the_corpus_gives_terms(spark, tmp_path):
+    documents = spark.createDataFrame(4 * [("positive", "good day")], "label string, body string")
+    train_logistic(documents, str(tmp_path))
+    assert rows(read_table(spark, str(tmp_path))) == [("dai", 0.0), ("good", 0.0)]
+    scored = classify_logistic(documents.limit(1), str(tmp_path))
+    assert_same_rows(scored.select("p_positive"), [(5 / 6,)])
