@@ -16,7 +16,7 @@ from moodline.sources.records import (
 )
 from moodline.storage.scratch import materialize, scratch_scope
 from moodline.storage.tables import UpsertTable, by_hour
-from moodline.storage.versions import Versions, publish_table
+from moodline.storage.versions import Versions, has_table, publish_table, read_table
 
 HOURLY_SCHEMA = (
     "shard_id string, sequence_no bigint, line_no int, arrival_hour timestamp, "
@@ -49,9 +49,10 @@ def refresh_sentiments(messages: DataFrame, model: str, table: str) -> None:
         )
 
     scored = Scorer(read_model(version)).classify(messages.select("message_id", "body"))
-    if current := Versions(spark, table).current:
+    if has_table(spark, table):
         fields = F.struct("sentiment", "previous_sentiment", "model_version")
-        stored, old = current.read().select("message_id", fields.alias("old")), F.col("old")
+        stored = read_table(spark, table).select("message_id", fields.alias("old"))
+        old = F.col("old")
         is_confirmed = old.isNotNull() & old["sentiment"].eqNullSafe(F.col("sentiment"))
         stays = is_confirmed | F.col("n_copies").isNull()
         result = F.when(stays, old).otherwise(labelled_now(old["sentiment"]))

@@ -51,8 +51,12 @@ def stream_input(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch should take."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:

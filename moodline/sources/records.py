@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import calendar_time
 from moodline.functions.parsing import decode, is_blank, json_strings, once
+from moodline.sources.text_files import stream_lines
 
 MESSAGE_FIELDS = ("content", "year", "month", "date", "time")
 MESSAGE_KEY = ("shard_id", "sequence_no", "line_no")
@@ -27,6 +28,22 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_keyed(records: DataFrame) -> DataFrame:
+    """Just the `key` and `value` of each record, which is what Spark's Kafka sink takes."""
+    return records.selectExpr("partition_key AS key", "string(payload) AS value")
+
+
+def stream_text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of files with one JSON message per line. Each line is a record."""
+    return stream_lines(spark, folder).selectExpr(
+        "line_id AS sequence_no",
+        "'text' AS shard_id",
+        "hex(line_id) AS partition_key",
+        "written_at AS arrived_at",
+        "value AS payload",
+    )
+
+
 def unite(*shards: DataFrame) -> DataFrame:
     """Take several sources of records as one, keeping repeats. Their shard ids should differ."""
     return reduce(DataFrame.unionByName, shards)

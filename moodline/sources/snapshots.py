@@ -28,7 +28,8 @@ def write_snapshots(windows: DataFrame, folder: str) -> None:
     """Save each row of `window_end`, `n_negative` and `n_positive`, replacing an earlier save."""
     path = F.format_string("no_%d/part-00000", F.unix_millis("window_end"))
     pieces = windows.select(path.alias("path"), snapshot_text().alias("content"))
-    write_named_files(pieces.where("content != ''"), folder)
+    n_cores = windows.sparkSession.sparkContext.defaultParallelism
+    write_named_files(pieces.where("content != ''").repartition(n_cores, "path"), folder)
 
 
 def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.parsing import is_blank, json_strings, once
+from moodline.functions.parsing import decode, is_blank, json_strings, once
+from moodline.sources.text_files import stream_lines
 
 # Where a message's time fields stand in a `created_at` like "Sun Dec 31 22:01:22 +0000 2023".
 TIME_PIECES = {"year": 5, "month": 1, "date": 2, "time": 3}
@@ -12,14 +13,11 @@ BROKEN_OUTCOMES = ("bad_json", "bad_time")
 
 
 def stream_status_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a folder of text files captured from the feed.
-
-    A line counts as received when its file was written. Equal lines of a file share a `line_id`.
-    """
-    return spark.readStream.text(folder, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.make_valid_utf8("value").alias("raw_line"),
+    """Follow a folder of captured text files. A line is received when its file was written."""
+    return stream_lines(spark, folder).select(
+        "line_id",
+        F.col("written_at").alias("received_at"),
+        decode(F.col("value")).alias("raw_line"),
     )
 
 

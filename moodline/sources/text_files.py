@@ -1,14 +1,20 @@
 """Folders of text files: read whole where they are short, or in pieces however long they are.
 
 Paths are returned relative to the folder. As everywhere in Spark, names that start with a dot or
-an underscore are hidden.
+an underscore are hidden; `read_by_name` reaches those too.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.session import temporary_settings
-from moodline.storage.files import Location
+from moodline.sources.datasets import batch_bytes
+from moodline.storage.files import Location, decode_file_name
 from moodline.storage.scratch import materialize
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -22,6 +28,44 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, "binaryFile", F.col("content").alias("file_bytes"))
 
 
+def read_by_name(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """`file_path` and `file_bytes` of the named files, even those that Spark's readers skip."""
+    connect, root = Location(spark, folder).for_tasks()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = connect()
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                yield pa.record_batch({"file_path": [name], "file_bytes": [file.read()]})
+
+    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "name")
+    return spread.mapInArrow(read, "file_path string, file_bytes binary")
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of text files: each line's undecoded `value`, and when it was `written_at`.
+
+    Its `line_id` comes from its file and its place there, so equal lines stay apart. Long files
+    are split between tasks. A stream has no built-in way to number rows, so the tasks count them.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = defaultdict(count)
+        for batch in batches:
+            places = [next(counters[split]) for split in batch["split"].to_pylist()]
+            yield batch.append_column("place", pa.array(places, pa.int64()))
+
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+    lines = reader.text(folder, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").cast("binary"),
+    )
+    numbered = lines.mapInArrow(number, f"{lines.schema.toDDL()}, place bigint")
+    return numbered.select(F.xxhash64("split", "place").alias("line_id"), "written_at", "value")
+
+
 def read_pieces(
     spark: SparkSession,
     path: str,
@@ -91,10 +135,6 @@ def _scan(
     # By default Spark would list each sub-folder in a task of its own.
     with temporary_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         rows = spark.read.load(root, source, recursiveFileLookup=True, **options)
-
-    def decoded(column: str) -> Column:
-        return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
-
-    below_root = F.substr(decoded("_metadata.file_path"), F.lit(len(root) + 2))
-    relative = F.coalesce(F.nullif(below_root, F.lit("")), decoded("_metadata.file_name"))
+    below_root = F.substr(decode_file_name("_metadata.file_path"), F.lit(len(root) + 2))
+    relative = F.coalesce(F.nullif(below_root, F.lit("")), decode_file_name("_metadata.file_name"))
     return rows.select(relative.alias("file_path"), "_metadata.file_size", *columns)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import constant
 from moodline.functions.labels import LABELS
-from moodline.sources.text_files import read_pieces, read_whole_files
-from moodline.sources.xml_records import RECORD_END, RECORD_START, format_record, parse_records
+from moodline.sources.text_files import read_by_name, read_pieces, read_whole_files
+from moodline.sources.xml_records import RECORD_END, RECORD_START, parse_records
 from moodline.storage.files import Location, decode_file_name, encode_file_name, write_named_files
 from moodline.storage.versions import Versions
 
@@ -36,30 +37,49 @@ def read_folder(
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of the `.xml` files directly in a folder, or of an output of `write_corpus`."""
-    root, is_read = folder, is_corpus_file()
     if converted := Versions(spark, folder).current:
-        root, is_read = converted.folder.path, F.lit(True)
+        root, is_read, awkward = converted.folder.path, F.lit(True), []
+    else:
+        root, is_read, awkward = folder, _is_ordinary_corpus_file(), _awkward_names(spark, folder)
     is_long = F.col("file_size") > max_whole_file_bytes
     files = read_whole_files(spark, root).where(is_read)
-    framed = _frame_whole_files(files.where(~is_long), Location(spark, root).n_tasks())
+    framed = _frame_whole_files(files.where(~is_long))
     if not files.where(is_long).isEmpty():
         framed = framed.unionByName(_frame_long_files(spark, root, is_read & is_long))
+    if awkward:
+        framed = framed.unionByName(_frame_whole_files(read_by_name(spark, root, awkward)))
     return parse_records(framed, labels)
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of each `.xml` file with any content directly in a folder."""
+    awkward = F.explode(constant(_awkward_names(spark, folder), "array<string>"))
+    ordinary = read_whole_files(spark, folder).where(_is_ordinary_corpus_file())
+    return ordinary.select("file_path").union(spark.range(1).select(awkward))
+
+
+def _awkward_names(spark: SparkSession, folder: str) -> list[str]:
+    """The corpus files that Spark's readers hide or cannot open."""
+    return Location(spark, folder).names("{,[._]*,*:*}.xml")
+
+
+def _is_ordinary_corpus_file() -> Column:
+    return is_corpus_file() & ~F.col("file_path").rlike(r"\A[._]|:")
+
+
 def read_archive(files: DataFrame, n_tasks: int) -> DataFrame:
-    """The records of a training folder that is archived as rows of `file_path` and `file_bytes`."""
-    return parse_records(_frame_whole_files(files.where(is_corpus_file(ARCHIVE_FOLDER)), n_tasks))
+    """The records of a training folder that is archived as rows of `file_path` and `file_bytes`.
 
+    A row cannot be split as a long file is, so the records are dealt out before they are parsed.
+    """
+    framed = _frame_whole_files(files.where(is_corpus_file(ARCHIVE_FOLDER)))
+    return parse_records(framed.repartition(n_tasks, "file_path", "record_no"))
 
-def _frame_whole_files(files: DataFrame, n_tasks: int) -> DataFrame:
-    """Records are dealt out before they are parsed, so that no file holds up the rest."""
+
+def _frame_whole_files(files: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(F.decode("file_bytes", ENCODING), F.lit(_RECORD), 0)
-    return (
-        files.select("file_path", F.posexplode(records).alias("index", "raw_record"))
-        .select("file_path", (F.col("index") + 1).alias("record_no"), "raw_record")
-        .repartition(n_tasks, "file_path", "record_no")
-    )
+    numbered = files.select("file_path", F.posexplode(records).alias("index", "raw_record"))
+    return numbered.select("file_path", (F.col("index") + 1).alias("record_no"), "raw_record")
 
 
 def _frame_long_files(spark: SparkSession, root: str, files: Column) -> DataFrame:
@@ -73,34 +93,43 @@ def _frame_long_files(spark: SparkSession, root: str, files: Column) -> DataFram
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
-    """Restore the corpus files of an archived training folder, under encoded names."""
-    name = encode_file_name(F.substr("file_path", F.lit(len(ARCHIVE_FOLDER) + 1)))
+    """Restore the corpus files of an archived training folder."""
+    name = F.substr("file_path", F.lit(len(ARCHIVE_FOLDER) + 1))
     pieces = files.where(is_corpus_file(ARCHIVE_FOLDER)).withColumnRenamed("file_bytes", "content")
     write_named_files(pieces.withColumn("path", name), folder)
 
 
 def archived_path(file_name: Column | str) -> Column:
     """The path in the archive of a file that `unpack_archive` wrote."""
-    return F.concat(F.lit(ARCHIVE_FOLDER), decode_file_name(file_name))
+    return F.concat(F.lit(ARCHIVE_FOLDER), file_name)
 
 
-def write_corpus(documents: DataFrame, location: str) -> None:
+def write_corpus(lines: DataFrame, location: str) -> None:
     """Publish one output `FILE_NAME.xml` per `file_name`, with its records in `line_id` order.
 
     An output is a folder of parts that follow each other by name, so many tasks can share a long
-    file. `documents` also has `doc_id`, `label` and `body`.
+    file. `lines` also has the `content` that each line adds, which may be empty.
     """
-    order, fields = ["file_name", "line_id"], ["doc_id", "label", "body"]
+    order = ["file_name", "line_id"]
     part = F.concat(F.lit("/part-"), F.lpad(F.spark_partition_id(), 9, "0"), F.lit(".xml"))
     path = F.concat(encode_file_name(F.concat("file_name", F.lit(".xml"))), part)
-    pieces = (
-        documents.select(*order, *fields)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(path.alias("path"), format_record(*map(F.col, fields)).alias("content"))
+    pieces = lines.select(*order, "content").repartitionByRange(*order).sortWithinPartitions(*order)
+    with Versions(lines.sparkSession, location).publish() as draft:
+        write_named_files(pieces.withColumn("path", path), draft.folder.path)
+
+
+def write_plain_files(lines: DataFrame, folder: str) -> None:
+    """Write the lines of `write_corpus` as one regular file `FILE_NAME.xml` each, for other tools.
+
+    A regular file has a single writer, which streams it. Other files in the folder stay.
+    """
+    # Readers skip files of no bytes, so every file ends with a blank line.
+    endings = lines.select("file_name", F.lit("\n").alias("content")).distinct()
+    pieces = lines.select("file_name", "line_id", "content").unionByName(endings, True)
+    ordered = pieces.repartition("file_name").sortWithinPartitions(
+        "file_name", F.asc_nulls_last("line_id")
     )
-    with Versions(documents.sparkSession, location).publish() as draft:
-        write_named_files(pieces, draft.folder.path)
+    write_named_files(ordered.withColumn("path", F.concat("file_name", F.lit(".xml"))), folder)
 
 
 def output_name(file_path: Column | str) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import record
 from moodline.functions.labels import LABELS, allowed_topics
 from moodline.functions.parsing import ASCII_WHITE_SPACE, once
 
@@ -29,17 +30,17 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "#corrupt",
 }
 
-# `from_xml` skips or copies elements that the schema does not expect. The few records that have
-# one inside BODY or TOPICS, or a prefixed name, are parsed again with all other tags removed.
-_NESTED_MARKUP = (
+# `from_xml` ignores the case and prefix of names, and skips or copies elements that the schema does
+# not expect. The few records where that could matter are read again, by exact paths.
+_NAMES = r"(?:TWEET|TOPICS|D|TEXT|BODY)[\s/>]"
+_IRREGULAR = (
     r"<(?:BODY[^>]*+>[^<]*+<(?!/)"
     r"|TOPICS[^>]*+>(?:[^<]++|<D>[^<]*+</D>)*+<(?!/)"
-    r"|[\w.-]++:)"
-)
-_OTHER_TAG = (
-    r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)"
-    r"""|<(?!/?(?:TWEET|TOPICS|D|TEXT|BODY)[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+    rf"|[\w.-]++:|(?!{_NAMES})(?i:{_NAMES}))"
+    r"|:(?i:NEWID)|\s(?!NEWID)(?i:NEWID)"
 )
+_SECTION = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[.*?]]>)"
+_TWEET = "/record/TWEET[last()]"
 
 
 def parse_records(framed: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -49,21 +50,21 @@ def parse_records(framed: DataFrame, labels: Sequence[str] = LABELS) -> DataFram
     records keep their text, for the quarantine.
     """
     text, parsed, tweet = F.col("raw_record"), F.col("parsed"), F.col("tweet")
+    # The outer element makes the parser look at whatever follows the record's own end.
+    wrapped = F.concat(F.lit("<record>"), text, F.lit("</record>"))
     is_well_formed = parsed["#corrupt"].isNull()
-    flattened = _parse(F.regexp_replace(text, _OTHER_TAG, "$1"))
-    chosen = F.when(is_well_formed & text.rlike(_NESTED_MARKUP), flattened).otherwise(parsed)
-    body = F.concat_ws("", F.flatten(F.array_compact(tweet["TEXT"]["BODY"])))
+    chosen = F.when(is_well_formed & text.rlike(_IRREGULAR), _by_paths(wrapped, labels))
     fields = {
-        "doc_id": tweet["@NEWID"],
-        "kept_topics": allowed_topics(F.flatten(F.array_compact(tweet["TOPICS"]["D"])), labels),
-        "body": F.btrim(body, F.lit(ASCII_WHITE_SPACE)),
+        "doc_id": tweet["id"],
+        "kept_topics": allowed_topics(tweet["topics"], labels),
+        "body": F.btrim(F.concat_ws("", tweet["texts"]), F.lit(ASCII_WHITE_SPACE)),
         "reason": F.when(~text.endswith(RECORD_END), "cut_off")
         .when(~is_well_formed, "malformed")
-        .when(tweet["@NEWID"].isNull(), "no_id"),
+        .when(tweet["id"].isNull(), "no_id"),
     }
     return (
-        framed.withColumn("parsed", once(_parse(text)))
-        .withColumn("tweet", once(chosen["TWEET"]))
+        framed.withColumn("parsed", once(F.from_xml(wrapped, _SCHEMA, _OPTIONS)))
+        .withColumn("tweet", once(chosen.otherwise(_by_schema(parsed["TWEET"]))))
         .withColumns(fields)
         .withColumn("label", F.get("kept_topics", 0))
         .withColumn("raw_record", F.when(F.col("reason").isNotNull(), text))
@@ -71,9 +72,29 @@ def parse_records(framed: DataFrame, labels: Sequence[str] = LABELS) -> DataFram
     )
 
 
-def _parse(text: Column) -> Column:
-    # The outer element makes the parser look at whatever follows the record's own end.
-    return F.from_xml(F.concat(F.lit("<record>"), text, F.lit("</record>")), _SCHEMA, _OPTIONS)
+def _by_schema(tweet: Column) -> Column:
+    return record(
+        id=tweet["@NEWID"],
+        topics=F.flatten(F.array_compact(tweet["TOPICS"]["D"])),
+        texts=F.flatten(F.array_compact(tweet["TEXT"]["BODY"])),
+    )
+
+
+def _by_paths(wrapped: Column, labels: Sequence[str]) -> Column:
+    # `xpath` loses a CDATA section that touches other text, so comments are put between them.
+    xml = F.regexp_replace(wrapped, _SECTION, "<!---->$1<!---->")
+
+    def placed(label: str) -> Column:
+        first = f"({_TWEET}/TOPICS//D[. = '{label}'])[1]"
+        place = F.xpath_int(xml, F.lit(f"count({first} | {first}/preceding::D)"))
+        return record(place=place, label=label)
+
+    found = F.filter(F.array(*map(placed, labels)), lambda topic: topic["place"] > 0)
+    return record(
+        id=F.get(F.xpath(xml, F.lit(f"{_TWEET}/@*[name() = 'NEWID']")), 0),
+        topics=F.sort_array(found)["label"],
+        texts=F.xpath(xml, F.lit(f"{_TWEET}/TEXT/BODY//text()")),
+    )
 
 
 def labelled_documents(records: DataFrame) -> DataFrame:

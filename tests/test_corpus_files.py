@@ -4,10 +4,12 @@ from xml.etree import ElementTree
 
 import pytest
 
-from moodline.jobs.corpus import convert_lines, prepare_lines, read_corpus_folder
+from moodline.jobs.corpus import convert_lines, prepare_lines, publish_folder, read_corpus_folder
+from moodline.plans.corpus import publish_training_folder, read_xml_corpus
 from moodline.session import temporary_settings
 from moodline.sources import xml_corpus
 from moodline.sources.delimited import read_delimited_files
+from moodline.sources.xml_records import parse_records
 from moodline.storage.versions import read_table
 from tests import samples
 from tests.compare import frame, rows
@@ -87,3 +89,62 @@ def test_a_rerun_replaces_all_outputs(spark, tmp_path):
     assert rows(read_table(spark, corpus).select("body")) == [("new",)]
     assert rows(xml_corpus.read_folder(spark, xml).select("body")) == [("new",)]
     assert rows(read_table(spark, rejects)) == rows(read_table(spark, bad)) == []
+
+
+def test_irregular_records_are_read_as_another_parser_reads_them(spark):
+    contents = [
+        "<topics><d>positive</d></topics><TEXT><body>no</body></TEXT>",
+        "<TEXT><BODY>a <D>x</D> b</BODY></TEXT>",
+        "<TEXT><TITLE><BODY>t</BODY></TITLE><BODY>a<b>x</b></BODY></TEXT>",
+        "<TEXT><BODY>a<![CDATA[<b>]]>c<!-- d -->e&amp;&#233;</BODY></TEXT>",
+        "<D>negative</D><TOPICS><D>posi<i/>tive</D><d>other</d><D>negative</D></TOPICS>",
+    ]
+    records = [f'<TWEET NEWID="{n}" newid="no">{each}</TWEET>' for n, each in enumerate(contents)]
+    records += [f'<TWEET NEWID="">{each}</TWEET>' for each in contents]
+    records += ['<TWEET newid="1"></TWEET>']
+    expected = [
+        (
+            xml.get("NEWID"),
+            ["".join(topic.itertext()) for topic in xml.findall("TOPICS/D")],
+            "".join("".join(body.itertext()) for body in xml.findall("TEXT/BODY")),
+        )
+        for xml in map(ElementTree.fromstring, records)
+    ]
+    parsed = parse_records(spark.createDataFrame(zip(records), "raw_record string"))
+    assert rows(parsed.select("doc_id", "kept_topics", "body")) == rows(expected)
+
+
+def test_hidden_and_awkward_names_are_read_too(spark, tmp_path):
+    names = ["a.xml", "_b.xml", ".c.xml", ".xml", "d:e %41+.xml", "漢" * 80 + ".xml"]
+    files = [(f"data/{name}", xml_record(1, "text", "positive").encode()) for name in names]
+    found = read_xml_corpus(spark, samples.write_tables(tmp_path, corpus_files=files))
+    assert rows(found.select("file_path")) == rows((path,) for path, _ in files)
+
+
+def test_an_input_without_usable_lines_still_gets_its_output(spark, tmp_path):
+    lines = frame(spark, "corpus_lines", [(1, "漢" * 80, "short")])
+    convert_lines(lines, f"{tmp_path}/xml", f"{tmp_path}/bad")
+    assert [part.parent.name for part in tmp_path.glob("xml/*/*/part-*")] == ["漢" * 80 + ".xml"]
+
+
+def test_a_published_folder_has_one_plain_file_per_input(spark, tmp_path):
+    lines = [
+        (3, "a", "%%%negative%%%last"),
+        (1, "a", "id%%%sentiment%%%text"),
+        (2, "a", "7%%%positive%%%é"),
+        (4, "_b:c", "short"),
+        (5, "in/side", "1%%%positive%%%text"),
+        (6, "é" * 126, "1%%%positive%%%text"),
+    ]
+    found = publish_training_folder(spark, samples.write_tables(tmp_path, corpus_lines=lines))
+    assert rows(found) == [("_b:c.xml", 0, 0, 0, None, None), ("a.xml", 3, 1, 1, "id", "")]
+
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in ("a.xml", "other.xml"):
+        (folder / name).write_text("before")
+    publish_folder(frame(spark, "corpus_lines", lines), str(folder), f"{tmp_path}/bad")
+    is_old = {file.name: file.read_text() == "before" for file in folder.iterdir()}
+    assert is_old == {"a.xml": False, "_b:c.xml": False, "other.xml": True}
+    reasons = read_table(spark, f"{tmp_path}/bad").select("line_id", "reason")
+    assert rows(reasons) == [(4, "short"), (5, "bad_file_name"), (6, "bad_file_name")]

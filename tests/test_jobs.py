@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import HOUR
-from moodline.jobs.corpus import merge_deliveries
+from moodline.jobs.corpus import merge_deliveries, read_merged
 from moodline.jobs.feeds import check_messages, check_statuses
 from moodline.jobs.scoring import backfill, refresh_sentiments
 from moodline.models.store import save_model
@@ -15,11 +15,12 @@ from tests.compare import assert_matches_sql, frame, rows
 from tests.samples import START, at, message_json, status_json
 
 
-def test_deliveries_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
+def test_deliveries_can_be_merged_in_any_order_in_parts_and_again(spark, odd_dir, tmp_path):
     documents, added_at = load(spark, odd_dir, "corpus_docs"), F.col("added_at")
-    for delivered in (added_at > START, added_at < START, added_at > at(-4_000)):
+    first_part = (added_at > START) & (F.col("row_id") % 2 == 0)
+    for delivered in (first_part, added_at > START, added_at < START, added_at > at(-4_000)):
         merge_deliveries(documents.where(delivered), str(tmp_path))
-    assert_matches_sql(read_table(spark, str(tmp_path)), CURRENT_DOCUMENTS, odd_dir)
+    assert_matches_sql(read_merged(spark, str(tmp_path)), CURRENT_DOCUMENTS, odd_dir)
 
 
 def test_a_refresh_changes_only_labels_that_differ_and_adds_new_messages(spark, tmp_path):
