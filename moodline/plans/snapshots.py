@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.jobs.snapshots import import_snapshots
-from moodline.reports.snapshots import hourly_trend, lead_runs, outages
+from moodline.reports.snapshots import combined_series, hourly_trend, lead_runs, outages
 from moodline.sources.datasets import load
 from moodline.sources.snapshots import site_snapshots
 from moodline.storage.scratch import scratch_folder
@@ -34,3 +34,8 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_lead_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's history as periods in which one sentiment stays ahead."""
     return lead_runs(site_snapshots(_lines(spark, data_dir)))
+
+
+def combine_site_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the counts that the sites saved at their own moments into one ten-second series."""
+    return combined_series(site_snapshots(_lines(spark, data_dir)))

@@ -43,3 +43,16 @@ LEAD_RUNS = f"""
             - row_number() OVER (PARTITION BY site, leader ORDER BY saved_at) AS run
         FROM led
     ) GROUP BY site, leader, run"""
+
+COMBINED_SERIES = f"""
+    WITH saved AS (SELECT *, epoch_ms(saved_at) AS millis FROM ({SNAPSHOTS})),
+    ticks AS (
+        SELECT DISTINCT site, (millis // 10000 + ahead) * 10000 AS tick
+        FROM saved, range(5) AS steps(ahead)
+    )
+    SELECT timezone('UTC', epoch_ms(tick)) AS tick_at, count(*) AS n_sites,
+        sum(n_positive)::BIGINT AS n_positive, sum(n_negative)::BIGINT AS n_negative,
+        sum(n_positive) / nullif(sum(n_positive + n_negative), 0) AS positive_share
+    FROM ticks ASOF JOIN saved ON ticks.site = saved.site AND tick >= millis
+    WHERE tick - millis <= 30000
+    GROUP BY tick"""

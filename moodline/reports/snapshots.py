@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import sums
 from moodline.functions.clock import HOUR, period_start
-from moodline.functions.labels import NEGATIVE, POSITIVE
+from moodline.functions.labels import LABEL_COUNTS, NEGATIVE, POSITIVE
 from moodline.operators.timelines import Runs, find_gaps
 
+TICK_SECONDS = 10
+
 # A pause longer than three batch intervals is a gap.
 MAX_PAUSE_SECONDS = 30
 
@@ -55,3 +58,21 @@ def lead_runs(snapshots: DataFrame) -> DataFrame:
         "n_snapshots",
         "max_lead",
     )
+
+
+def combined_series(snapshots: DataFrame) -> DataFrame:
+    """The counts of all sites at every tick, each by its latest snapshot unless that is stale.
+
+    A snapshot is offered to the few ticks that it can serve, so no site's history is sorted.
+    """
+    saved, step = F.unix_millis("saved_at"), 1000 * TICK_SECONDS
+    ticks = F.sequence(F.ceil(saved / step), F.floor((saved + 1000 * MAX_PAUSE_SECONDS) / step))
+    n_positive = F.col("n_positive")
+    return (
+        snapshots.withColumn("tick", F.explode(ticks))
+        .groupBy("tick", "site")
+        .agg(*(F.max_by(name, "saved_at").alias(name) for name in LABEL_COUNTS))
+        .groupBy(F.timestamp_millis(F.col("tick") * step).alias("tick_at"))
+        .agg(F.count("*").alias("n_sites"), *sums(*LABEL_COUNTS))
+        .withColumn("positive_share", F.try_divide(n_positive, n_positive + F.col("n_negative")))
+    )

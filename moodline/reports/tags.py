@@ -4,7 +4,7 @@ A message with k tags links k * (k - 1) pairs of them. These pairs are never lis
 kept as memberships of tags in distinct tag sets, of which that message adds only k.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import label_counts
@@ -12,9 +12,10 @@ from moodline.functions.parsing import once
 from moodline.functions.text import tags
 from moodline.operators.lookup import Lookup
 from moodline.session import concurrently
-from moodline.storage.scratch import cached, materialize
+from moodline.storage.scratch import Rounds, materialize
 
 _BITS_PER_BLOCK = 64
+_TAGS_PER_SLICE = 1024
 
 
 def with_tags(messages: DataFrame, signs: str = "#@") -> DataFrame:
@@ -48,9 +49,10 @@ def propagate_polarity(scored: DataFrame, iterations: int = 10) -> DataFrame:
 
     def spread() -> DataFrame:
         values = nodes.table.select("tag", F.col("base_polarity").alias("polarity"))
-        with cached(links, "set_id") as by_set:
-            for _ in range(iterations):
-                values = materialize(_spread_once(Lookup(values, "tag", nodes.size).join(by_set)))
+        rounds = Rounds()
+        for _ in range(iterations):
+            with rounds.next():
+                values = materialize(_spread_once(Lookup(values, "tag", nodes.size).join(links)))
         return values
 
     values, neighbours = concurrently(
@@ -77,12 +79,14 @@ def _memberships(scored: DataFrame) -> DataFrame:
 def _nodes(memberships: DataFrame) -> Lookup:
     """Per `tag`: `base_polarity`, the `link_weight` to all its neighbours, `home_id` and `tag_no`.
 
-    A tag's home is its largest set. Tags with the same home get consecutive numbers.
+    A tag's home is its largest set. Tags with the same home get consecutive numbers. Tags that are
+    in exactly the same sets have the same `kin`.
     """
     nodes = memberships.groupBy("tag").agg(
         ((F.sum("n_positive") + 1) / (F.sum("n_messages") + 2)).alias("base_polarity"),
         F.sum(F.col("n_messages") * (F.col("set_size") - 1)).alias("link_weight"),
         F.max(F.struct("set_size", "set_id"))["set_id"].alias("home_id"),
+        F.bit_xor(F.xxhash64("set_id")).alias("kin"),
     )
     by_home = nodes.repartition("home_id").sortWithinPartitions("home_id")
     return Lookup.store(by_home.withColumn("tag_no", F.monotonically_increasing_id()), "tag")
@@ -93,30 +97,38 @@ def _count_neighbours(links: DataFrame) -> DataFrame:
 
     The neighbours in a tag's home set are counted from that set's size. Its other sets are united
     as bitmaps, one block of tag numbers per row, and the bits that the home set covers are cleared.
+    That is done once for all tags of a kin, and the blocks of a large set are spread over tasks.
     """
     block = F.expr(f"tag_no div {_BITS_PER_BLOCK}").alias("block")
     bit = F.expr(f"shiftleft(1L, int(tag_no % {_BITS_PER_BLOCK}))")
-    bitmaps = links.groupBy("set_id", block).agg(F.bit_or(bit).alias("bits"))
-    home_bitmaps = bitmaps.withColumnsRenamed({"set_id": "home_id", "bits": "home_bits"})
+    n_slices = F.ceil(F.col("set_size") / _TAGS_PER_SLICE)
+    bitmaps = links.groupBy("set_id", "set_size", block).agg(F.bit_or(bit).alias("bits"))
+    home_bitmaps = bitmaps.selectExpr("set_id AS home_id", "block", "bits AS home_bits")
     beyond_home = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("home_bits")))
     elsewhere = (
         links.where("set_id != home_id")
-        .join(bitmaps, "set_id")
-        .groupBy("tag", "home_id", "block")
+        .select("kin", "home_id", "set_id", "set_size")
+        .distinct()
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .join(bitmaps.withColumn("slice", F.col("block") % n_slices), ["set_id", "slice"])
+        .groupBy("kin", "home_id", "block")
         .agg(F.bit_or("bits").alias("bits"))
         .join(home_bitmaps, ["home_id", "block"], "left")
-        .select("tag", F.bit_count(beyond_home).alias("n"))
+        .groupBy("kin", "home_id")
+        .agg(F.sum(F.bit_count(beyond_home)).alias("n_elsewhere"))
     )
-    at_home = links.where("set_id = home_id").select("tag", (F.col("set_size") - 1).alias("n"))
-    return at_home.unionByName(elsewhere).groupBy("tag").agg(F.sum("n").alias("n_neighbours"))
+    n_neighbours = (F.col("set_size") - 1 + F.zeroifnull("n_elsewhere")).alias("n_neighbours")
+    at_home = links.where("set_id = home_id")
+    return at_home.join(elsewhere, ["kin", "home_id"], "left").select("tag", n_neighbours)
 
 
 def _spread_once(valued: DataFrame) -> DataFrame:
     """A tag's neighbours in one set sum to the set's total less the tag's own value."""
-    others = F.sum("polarity").over(Window.partitionBy("set_id")) - F.col("polarity")
+    totals = Lookup.store(valued.groupBy("set_id").agg(F.sum("polarity").alias("total")), "set_id")
     neighbour_mean = F.sum("pull") / F.col("link_weight")
     return (
-        valued.withColumn("pull", others * F.col("n_messages"))
+        totals.join(valued)
+        .withColumn("pull", (F.col("total") - F.col("polarity")) * F.col("n_messages"))
         .groupBy("tag", "base_polarity", "link_weight")
         .agg(((F.col("base_polarity") + neighbour_mean) / 2).alias("polarity"))
         .select("tag", "polarity")

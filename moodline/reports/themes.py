@@ -11,7 +11,7 @@ from moodline.operators.corpus import occurrences, other_columns
 from moodline.operators.features import term_counts
 from moodline.operators.lookup import Lookup, Size
 from moodline.operators.ordering import top_per_group
-from moodline.storage.scratch import materialize, materialize_with_totals
+from moodline.storage.scratch import Rounds, cached, materialize, materialize_with_totals
 
 # A text moves only for a gain in cosine above this, so that it cannot swing between equal centres.
 _MIN_GAIN = 1e-7
@@ -57,20 +57,25 @@ def find_themes(texts: DataFrame, k: int = 8, unsettled_share: float = 0.04) ->
 
     Iterates until at most `unsettled_share` of the texts lie closer to another centre than to
     their own. Every iteration raises the total similarity, so that point is always reached.
+    The vectors are partitioned once, and a round stores only its centres and assignments.
     """
     term_sets = texts.withColumn("terms", F.sort_array(F.array_distinct("terms")))
-    members = _seed(materialize(term_sets.where(F.size("terms") > 0)), k)
-    while True:
-        centres = _centres(members, k)
-        while 0 in centres.sizes and (refilled := _refill(members, centres.sizes.index(0))):
-            members, centres = refilled, _centres(refilled, k)
-        compared, totals = materialize_with_totals(
-            _compare(members, centres),
-            n_unsettled=F.count_if(F.col("best_id") != F.col("cluster_id")),
-        )
-        if totals["n_unsettled"] <= unsettled_share * sum(centres.sizes):
-            return Themes(compared.drop("terms", "best_id"), centres.sums.table, centres.sizes)
-        members = compared.select(*texts.columns, F.col("best_id").alias("cluster_id"))
+    keys, rounds = other_columns(texts, "terms"), Rounds()
+    with cached(materialize(term_sets.where(F.size("terms") > 0)), *keys) as vectors:
+        members = _seed(vectors, k)
+        while True:
+            with rounds.next():
+                centres = _centres(members, k)
+                while 0 in centres.sizes and (refilled := _refill(members, centres.sizes.index(0))):
+                    members, centres = refilled, _centres(refilled, k)
+                compared, totals = materialize_with_totals(
+                    _compare(members, centres),
+                    n_unsettled=F.count_if(F.col("best_id") != F.col("cluster_id")),
+                )
+            if totals["n_unsettled"] <= unsettled_share * sum(centres.sizes):
+                return Themes(compared.drop("best_id"), centres.sums.table, centres.sizes)
+            moved = compared.select(*keys, F.col("best_id").alias("cluster_id"))
+            members = vectors.join(moved, keys)
 
 
 def _seed(texts: DataFrame, k: int) -> DataFrame:
@@ -128,9 +133,7 @@ def _compare(members: DataFrame, centres: _Centres) -> DataFrame:
     return (
         centres.sums.join(occurrences(members))
         .groupBy(*other_columns(members, "terms"))
-        .agg(
-            F.sort_array(F.collect_list("term")).alias("terms"), F.array(*cosines).alias("cosines")
-        )
+        .agg(F.array(*cosines).alias("cosines"))
         .withColumns({"similarity": F.least(own, F.lit(1.0)), "best_id": best_id})
         .drop("cosines")
     )
