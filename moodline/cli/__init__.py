@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from moodline.cli import batch, streams
 from moodline.session import build_session
 from moodline.streaming.classifier import START_POSITIONS
+from moodline.streaming.producer import SINK_FORMATS
 from moodline.streaming.runner import Runner
 
 
@@ -32,6 +33,7 @@ _OPTIONS = {
     "model": {"help": "location of the model"},
     "name": {"help": "name of the query"},
     "output": {"help": "location of the result"},
+    "output_format": {"choices": SINK_FORMATS, "help": "stream records, keys and values, or lines"},
     "quarantine": {"help": "location for input that cannot be used"},
     "records": {"help": "Parquet files of stored stream records"},
     "retention": {"help": "how long windows stay open, such as '7 days'; by default for ever"},
@@ -40,7 +42,10 @@ _OPTIONS = {
     "start": {"choices": START_POSITIONS, "help": "where the first start begins to read"},
     "status_format": {"choices": ("text", "parquet"), "help": "format of the status files"},
     "statuses": {"help": "folder in which files of raw statuses arrive"},
-    "stream": {"nargs": "+", "help": "folders in which Parquet files of stream records arrive"},
+    "stream": {"nargs": "+", "help": "folders in which files of messages arrive"},
+    "stream_format": {"choices": ("records", "text"), "help": "Parquet records, or lines of JSON"},
+    "with_content": {"action": "store_true", "help": "store each message's text too"},
+    "words": {"choices": ("simple", "unicode"), "help": "the rule for word boundaries"},
 }
 
 

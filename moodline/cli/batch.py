@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from moodline.functions.clock import HOUR
 from moodline.jobs import corpus as corpus_jobs
-from moodline.jobs import scoring, training
+from moodline.jobs import replay, scoring, training
 from moodline.jobs import snapshots as snapshot_jobs
 from moodline.models import training as fitting
 from moodline.models.naive_bayes import STANDARD, Recipe
@@ -33,6 +33,18 @@ def convert_corpus(
     corpus_jobs.convert_lines(read_delimited_files(spark, lines, encoding), output, quarantine)
 
 
+def publish_corpus(
+    spark: SparkSession, lines: str, output: str, quarantine: str, encoding: str = "UTF-8"
+) -> None:
+    """Convert delimited corpus files to a flat folder with one plain XML file for each."""
+    corpus_jobs.publish_folder(read_delimited_files(spark, lines, encoding), output, quarantine)
+
+
+def replay_archive(spark: SparkSession, messages: str, output: str, quarantine: str) -> None:
+    """Write archived messages as the JSON of the stream, both keyed and as lines of text."""
+    replay.replay_archive(read_input(spark, "messages", messages), output, quarantine)
+
+
 def merge_deliveries(spark: SparkSession, documents: str, output: str) -> None:
     """Upsert labelled documents into a corpus table, so that corrections win."""
     corpus_jobs.merge_deliveries(read_input(spark, "corpus_docs", documents), output)
@@ -109,6 +121,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 COMMANDS = (
     prepare_corpus,
     convert_corpus,
+    publish_corpus,
+    replay_archive,
     merge_deliveries,
     train,
     train_on_table,

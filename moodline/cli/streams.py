@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from moodline.functions.text import Analyzer
+from moodline.models.naive_bayes import Recipe
 from moodline.sources.datasets import read_input, stream_input
-from moodline.sources.records import unite
+from moodline.sources.records import stream_text_records, unite
 from moodline.sources.statuses import stream_status_files
-from moodline.streaming import classifier, counts, learning, producer, summaries
+from moodline.streaming import classifier, counts, deletions, learning, producer, summaries
 from moodline.streaming.classifier import Classifier
 from moodline.streaming.runner import Runner
 
@@ -18,8 +20,11 @@ def _statuses(runner: Runner, folder: str, status_format: str) -> DataFrame:
     return stream_input(runner.spark, "raw_statuses", folder)
 
 
-def _records(runner: Runner, folders: Sequence[str], start: str) -> DataFrame:
-    shards = (stream_input(runner.spark, "stream_records", folder) for folder in folders)
+def _records(runner: Runner, folders: Sequence[str], start: str, stream_format: str) -> DataFrame:
+    if stream_format == "text":
+        shards = (stream_text_records(runner.spark, folder) for folder in folders)
+    else:
+        shards = (stream_input(runner.spark, "stream_records", folder) for folder in folders)
     return classifier.starting_from(runner, unite(*shards), start)
 
 
@@ -28,10 +33,16 @@ def _messages(runner: Runner, folder: str) -> DataFrame:
 
 
 def produce(
-    runner: Runner, statuses: str, output: str, quarantine: str, status_format: str = "text"
+    runner: Runner,
+    statuses: str,
+    output: str,
+    quarantine: str,
+    status_format: str = "text",
+    output_format: str = "records",
 ) -> None:
     """Turn the raw status feed into the stream of English messages."""
-    producer.produce(runner, _statuses(runner, statuses, status_format), output, quarantine)
+    lines = _statuses(runner, statuses, status_format)
+    producer.produce(runner, lines, output, quarantine, output_format)
 
 
 def monitor_feed(
@@ -51,15 +62,18 @@ def run(
     stream: Sequence[str],
     output: str,
     start: str = "earliest",
+    stream_format: str = "records",
+    words: str = "simple",
     clock: str = "arrival",
     retention: str | None = None,
 ) -> None:
     """Train, classify the stream, and show and save the last minute's counts."""
-    records = _records(runner, stream, start)
+    records = _records(runner, stream, start, stream_format)
+    recipe = Recipe(analyzer=Analyzer(unicode_boundaries=words == "unicode"))
     if clock == "arrival":
-        counts.run_application(runner, corpus, records, output, retention)
+        counts.run_application(runner, corpus, records, output, retention, recipe=recipe)
     else:
-        counts.run_by_clock(runner, corpus, records, output)
+        counts.run_by_clock(runner, corpus, records, output, recipe=recipe)
 
 
 def classify(
@@ -69,10 +83,12 @@ def classify(
     output: str,
     quarantine: str,
     start: str = "earliest",
+    stream_format: str = "records",
+    with_content: bool = False,
 ) -> None:
     """Classify the stream into a table that holds each message exactly once."""
-    records = _records(runner, stream, start)
-    classifier.store_messages(Classifier(runner, model, quarantine), records, output)
+    records = _records(runner, stream, start, stream_format)
+    classifier.store_messages(Classifier(runner, model, quarantine), records, output, with_content)
 
 
 def count_by_posting_time(
@@ -82,10 +98,11 @@ def count_by_posting_time(
     output: str,
     quarantine: str,
     start: str = "earliest",
+    stream_format: str = "records",
     retention: str | None = None,
 ) -> None:
     """Keep sliding counts by posting time, setting late and misdated messages aside."""
-    records = _records(runner, stream, start)
+    records = _records(runner, stream, start, stream_format)
     counts.count_by_posting_time(Classifier(runner, model, quarantine), records, output, retention)
 
 
@@ -96,9 +113,10 @@ def track_shards(
     output: str,
     quarantine: str,
     start: str = "earliest",
+    stream_format: str = "records",
 ) -> None:
     """Keep a table of how far each shard has been read, and of its sentiments."""
-    records = _records(runner, stream, start)
+    records = _records(runner, stream, start, stream_format)
     classifier.track_shards(Classifier(runner, model, quarantine), records, output)
 
 
@@ -109,9 +127,10 @@ def top_terms(
     output: str,
     quarantine: str,
     start: str = "earliest",
+    stream_format: str = "records",
 ) -> None:
     """Keep the leading terms of each sentiment for every ten minutes of the stream."""
-    records = _records(runner, stream, start)
+    records = _records(runner, stream, start, stream_format)
     summaries.keep_top_terms(Classifier(runner, model, quarantine), records, output)
 
 
@@ -138,8 +157,16 @@ def document_frequencies(runner: Runner, documents: str, output: str) -> None:
     learning.keep_document_frequencies(runner, arriving, output)
 
 
+def keep_statuses(
+    runner: Runner, model: str, statuses: str, output: str, status_format: str = "text"
+) -> None:
+    """Keep a table of classified statuses, erasing those that delete notices withdraw."""
+    deletions.keep_statuses(runner, _statuses(runner, statuses, status_format), model, output)
+
+
 COMMANDS = (
     produce,
+    keep_statuses,
     monitor_feed,
     run,
     classify,

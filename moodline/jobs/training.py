@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.models.adaptation import add_documents
-from moodline.models.naive_bayes import STANDARD, Recipe
+from moodline.models.adaptation import add_documents, rare_postings
+from moodline.models.naive_bayes import STANDARD, Model, Recipe
 from moodline.models.store import read_model, save_model, write_model
 from moodline.models.training import train_models
 from moodline.operators.corpus import analyze, stage_corpus
@@ -12,7 +12,7 @@ from moodline.session import concurrently
 from moodline.sources import xml_corpus
 from moodline.sources.xml_records import labelled_documents, quarantined_records
 from moodline.storage.scratch import scratch_scope
-from moodline.storage.versions import Versions, publish_table
+from moodline.storage.versions import Version, Versions, publish_table
 
 
 @scratch_scope()
@@ -35,7 +35,9 @@ def train_from_folder(
 
 
 @scratch_scope()
-def update_model(documents: DataFrame, location: str, recipe: Recipe = STANDARD) -> None:
+def update_model(
+    documents: DataFrame, location: str, recipe: Recipe = STANDARD, **notes: object
+) -> None:
     """Fold documents with `row_id`, `doc_id`, `label` and `body` into the model at a location.
 
     The first call trains by `recipe`. Every version stores the term lists of the documents that it
@@ -44,17 +46,26 @@ def update_model(documents: DataFrame, location: str, recipe: Recipe = STANDARD)
     versions = Versions(documents.sparkSession, location)
     delivered = documents.select(F.col("row_id").alias("doc_key"), "doc_id", "label", "body")
     earlier = versions.current
-    if earlier and "documents" not in earlier.notes["tables"]:
+    if earlier and "postings" not in earlier.notes["tables"]:
         raise ValueError(f"the model at {location} was saved without the state that updates need")
-    with versions.publish() as draft:
+    with versions.publish(**notes) as draft:
         if earlier is None:
             draft.write(analyze(delivered, recipe.analyzer), "documents")
-            (model,) = train_models(draft.read("documents"), [recipe])
-        else:
-            model, known = read_model(earlier), earlier.read("documents")
-            unseen = delivered.join(known, "doc_key", "anti")
-            draft.write(analyze(unseen, model.recipe.analyzer), "documents")
-            model = add_documents(model, known, draft.read("documents"))
-            all_parts = earlier.parts("documents") + draft.parts("documents")
-            draft.declare(known.schema, all_parts, "documents")
-        write_model(model, draft, term_ids=True)
+            write_updatable(train_models(draft.read("documents"), [recipe])[0], draft)
+            return
+        model, known = read_model(earlier), earlier.read("documents")
+        unseen = delivered.join(known.join(delivered, "doc_key", "semi"), "doc_key", "anti")
+        draft.write(analyze(unseen, model.recipe.analyzer), "documents")
+        model = add_documents(model, known, earlier.read("postings"), draft.read("documents"))
+        write_updatable(model, draft)
+        for name in ("documents", "postings"):
+            draft.declare(draft.read(name).schema, earlier.parts(name) + draft.parts(name), name)
+
+
+def write_updatable(model: Model, draft: Version) -> None:
+    """Store a model in a draft that holds its new `documents`, with their `rare_postings`."""
+    concurrently(
+        model.table.sparkSession,
+        lambda: write_model(model, draft, term_ids=True),
+        lambda: draft.write(rare_postings(model, draft.read("documents")), "postings"),
+    )

@@ -11,19 +11,26 @@ from moodline.functions.labels import has_label, per_label
 from moodline.models.naive_bayes import Model, Statistics, fit
 from moodline.models.scoring import Scorer
 from moodline.models.training import documents_by_label
-from moodline.operators.corpus import occurrences, other_columns
+from moodline.operators.corpus import distinct_terms, occurrences, other_columns
 from moodline.operators.features import holdings
 from moodline.operators.lookup import Lookup, Size
 from moodline.session import concurrently
-from moodline.storage.scratch import cached, materialize_with_totals
+from moodline.storage.scratch import Rounds, cached, materialize_with_totals
 
 
-def add_documents(model: Model, known: DataFrame, new: DataFrame) -> Model:
+def rare_postings(model: Model, corpus: DataFrame) -> DataFrame:
+    """Each `term` that the model prunes, with the `doc_key` of every document that holds it."""
+    held = model.kept("df").join(distinct_terms(corpus.select("doc_key", "terms")), "left")
+    return held.where("df IS NULL").select("term", "doc_key")
+
+
+def add_documents(model: Model, known: DataFrame, postings: DataFrame, new: DataFrame) -> Model:
     """The model that training on both corpora would give, from the model of the `known` one.
 
     Both are analysed, with unique `doc_key`s. Known documents are scanned, but only two kinds are
     shuffled: those whose `doc_id` returns, which must not count twice in a df, and those that hold
-    a term which has just become frequent enough, as their tf values change.
+    a term which has just become frequent enough, as their tf values change. The `rare_postings`
+    of the known documents tell which these are.
     """
     labels = model.recipe.labels
     added, (terms, kept, promoted) = concurrently(
@@ -31,7 +38,7 @@ def add_documents(model: Model, known: DataFrame, new: DataFrame) -> Model:
         lambda: new.select(documents_by_label(labels)).first()[0],
         lambda: _grow_vocabulary(model, known, new),
     )
-    changed_keys = promoted.join(occurrences(known)).select("doc_key").distinct()
+    changed_keys = promoted.join(postings).select("doc_key").distinct()
     changed = Lookup.store(changed_keys, "doc_key").join(known).withColumn("is_known", F.lit(True))
     reweighed = changed.unionByName(new.withColumn("is_known", F.lit(False)))
 
@@ -64,12 +71,13 @@ def adapt_to_messages(model: Model, texts: DataFrame, iterations: int = 5) -> Mo
     odds = {label: F.coalesce(F.exp(score - best), F.lit(0.0)) for label, score in scores.items()}
     soft_tf = per_label(lambda label: odds[label] / sum(odds.values()) / F.col("n_known"), labels)
 
-    current = model
+    current, rounds = model, Rounds()
     with cached(texts, *other_columns(texts, "terms")) as grouped:
         for _ in range(iterations):
-            scored = Scorer(current).score(grouped, keep=["terms"]).where("n_known > 0")
-            changes = occurrences(scored.select("terms", soft_tf.alias("tf_sums")))
-            current = _refit(model, model.terms, changes, labelled.label_docs)
+            with rounds.next():
+                scored = Scorer(current).score(grouped, keep=["terms"]).where("n_known > 0")
+                changes = occurrences(scored.select("terms", soft_tf.alias("tf_sums")))
+                current = _refit(model, model.terms, changes, labelled.label_docs)
             # The tf values of a text sum to 1, so a label's gain in tf is its gain in documents.
             label_docs = {
                 label: n + current.totals.label_tf[label] - labelled.label_tf[label]

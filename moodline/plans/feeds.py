@@ -1,12 +1,15 @@
 """Queries that inspect the raw status feed and the sharded message stream in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline.jobs.feeds import check_messages, check_statuses
+from moodline.jobs.replay import replay_archive
 from moodline.reports.shards import load_by_shard
 from moodline.sources.datasets import load
-from moodline.sources.records import frame_lines
+from moodline.sources.records import MESSAGE_FIELDS, frame_lines
 from moodline.storage.scratch import scratch_folder
+from moodline.storage.versions import read_table
 
 
 def triage_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,14 @@ def parse_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How records, bytes and redeliveries spread over the shards, and each shard's busiest key."""
     return load_by_shard(load(spark, data_dir, "stream_records", spread=False))
+
+
+def replay_archive_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the message archive as keyed JSON in the stream's wire format, and read it back."""
+    work = scratch_folder(spark)
+    replay_archive(load(spark, data_dir, "messages"), work, f"{work}/quarantine")
+    fields = F.json_tuple("value", *MESSAGE_FIELDS)
+    return read_table(spark, f"{work}/keyed").select(
+        F.col("key").alias("message_key"),
+        fields.alias("content", "msg_year", "msg_month", "msg_date", "msg_time"),
+    )

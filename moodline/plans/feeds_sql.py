@@ -85,3 +85,10 @@ SHARD_LOAD = """
         first(partition_key ORDER BY n DESC, partition_key) AS top_key,
         max(n) / count(*) AS top_key_share
     FROM keyed GROUP BY shard_id"""
+
+REPLAYED_MESSAGES = """
+    SELECT message_id::VARCHAR AS message_key, replace(body, chr(10), '') AS content,
+        printf('%04d', year(utc)) AS msg_year, strftime(utc, '%b') AS msg_month,
+        strftime(utc, '%d') AS msg_date, strftime(utc, '%H:%M:%S') AS msg_time
+    FROM (SELECT *, timezone('UTC', posted_at) AS utc FROM messages)
+    WHERE body IS NOT NULL AND year(utc) BETWEEN 1 AND 9999"""

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import label_counts
+from moodline.functions.text import Analyzer
 from moodline.jobs.corpus import convert_lines
+from moodline.models.naive_bayes import Recipe
 from moodline.operators.windows import by_sentiment
 from moodline.plans import inputs
 from moodline.session import concurrently
 from moodline.sources.datasets import load, load_stream, read_input, replay_in_batches, stream_input
-from moodline.sources.records import MESSAGE_FIELDS, unite
+from moodline.sources.records import MESSAGE_FIELDS, stream_text_records, unite
 from moodline.sources.snapshots import read_snapshots
 from moodline.storage.scratch import materialize, scratch_folder
 from moodline.storage.versions import read_table
-from moodline.streaming import counts, learning, producer, summaries
+from moodline.streaming import counts, deletions, learning, producer, summaries
 from moodline.streaming.classifier import Classifier, starting_from, store_messages, track_shards
 from moodline.streaming.runner import Runner
 
@@ -203,3 +205,24 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     runner, work = _new_job(spark)
     producer.monitor_feed(runner, load_stream(spark, data_dir, "raw_statuses"), f"{work}/health")
     return read_table(spark, f"{work}/health")
+
+
+def classify_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the payloads from a folder of plain text files, with Unicode word boundaries."""
+    runner, work = _new_job(spark)
+    payloads = load(spark, data_dir, "stream_records").selectExpr("string(payload)").dropna()
+    payloads.write.text(f"{work}/text")
+    recipe = Recipe(analyzer=Analyzer(unicode_boundaries=True))
+    corpus = inputs.corpus_folder(spark, data_dir)
+    classifier = Classifier.from_corpus(runner, corpus, f"{work}/quarantine", recipe)
+    records = stream_text_records(spark, f"{work}/text")
+    stored = store_messages(classifier, records, f"{work}/messages", with_content=True)
+    return stored.read().selectExpr("content AS body", "posted_at", "n_known", "sentiment")
+
+
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of classified statuses, erasing those that the feed's notices withdraw."""
+    runner, work = _new_job(spark)
+    lines, model = load_stream(spark, data_dir, "raw_statuses"), _saved_model(spark, data_dir)
+    deletions.keep_statuses(runner, lines, model, f"{work}/statuses")
+    return read_table(spark, f"{work}/statuses").drop("received_at")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodline.functions.aggregates import total
 from moodline.functions.labels import LABEL_COUNTS, label_counts
 from moodline.jobs.training import train_from_folder
+from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model
 from moodline.session import concurrently
@@ -55,17 +56,20 @@ class Classifier:
 
     def __init__(self, runner: Runner, model: str, quarantine: str):
         self.runner = runner
-        self._scorer = Scorer(load_model(runner.spark, model))
+        self._scorer = Scorer(load_model(runner.spark, model)).prepared()
         self._quarantine = AppendTable(
             runner.spark, quarantine, QUARANTINE_SCHEMA, by_hour("arrived_at")
         )
 
     @classmethod
-    def from_corpus(cls, runner: Runner, corpus: str, quarantine: str) -> "Classifier":
+    def from_corpus(
+        cls, runner: Runner, corpus: str, quarantine: str, recipe: Recipe = STANDARD
+    ) -> "Classifier":
         """Train on an XML corpus folder at the first start; restarts use that same model."""
         model = f"{runner.checkpoint}/model"
         if Versions(runner.spark, model).current is None:
-            train_from_folder(runner.spark, corpus, model, f"{quarantine}/corpus", term_ids=False)
+            bad_records = f"{quarantine}/corpus"
+            train_from_folder(runner.spark, corpus, model, bad_records, recipe, term_ids=False)
         return cls(runner, model, f"{quarantine}/messages")
 
     def start(
@@ -75,13 +79,19 @@ class Classifier:
         posting_times: bool = False,
         keep: Sequence[str] = (),
     ) -> None:
-        """Call `store` for each micro-batch. Messages get a `posted_at` only on request."""
+        """Call `store` for each micro-batch.
+
+        Messages get a `posted_at` only on request, and `keep` may name their `terms` and `content`.
+        """
         times = ["posted_at"] if posting_times else []
 
         def handle(batch: DataFrame, batch_id: str) -> None:
             lines = parse_messages(batch)
             with cached(lines if posting_times else lines.drop("posted_at")) as parsed:
-                scored = self._scorer.classify(usable_messages(parsed, *times), keep)
+                messages = usable_messages(parsed, *times)
+                if "content" in keep:
+                    messages = messages.withColumn("content", F.col("body"))
+                scored = self._scorer.classify(messages, keep)
                 unusable = unusable_lines(parsed).distinct()
                 concurrently(
                     batch.sparkSession,
@@ -112,14 +122,17 @@ def starting_from(
     return records.where(F.col("arrived_at") >= datetime.fromisoformat(first_start["started_at"]))
 
 
-def store_messages(classifier: Classifier, records: DataFrame, location: str) -> AppendTable:
+def store_messages(
+    classifier: Classifier, records: DataFrame, location: str, with_content: bool = False
+) -> AppendTable:
     """Keep a table that holds each classified message once, however often it is delivered."""
-    table = AppendTable(classifier.runner.spark, location, MESSAGE_SCHEMA, by_hour("arrived_at"))
+    schema = f"{MESSAGE_SCHEMA}, content string" if with_content else MESSAGE_SCHEMA
+    table = AppendTable(classifier.runner.spark, location, schema, by_hour("arrived_at"))
 
     def store(batch: Batch) -> None:
         table.append_new(batch.messages, batch.id, MESSAGE_KEY)
 
-    classifier.start(records, store, posting_times=True)
+    classifier.start(records, store, posting_times=True, keep=["content"] if with_content else [])
     return table
 
 

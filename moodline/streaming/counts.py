@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodline.functions.aggregates import sums
 from moodline.functions.clock import MICROS_PER_SECOND, micros_between
 from moodline.functions.labels import LABEL_COUNTS, LABELS, has_sentiment, label_counts
+from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.operators.windows import COUNT_SCHEMA, LAST_MINUTE, TALLY_SCHEMA, SlidingWindows
 from moodline.sources.snapshots import snapshot_text, write_snapshots
 from moodline.storage.files import Location
@@ -49,9 +50,10 @@ def run_application(
     output: str,
     retention: str | None = None,
     echo: Callable[[str], None] = print,
+    recipe: Recipe = STANDARD,
 ) -> None:
     """Train, classify the stream, and keep snapshots of the last minute in `output/sentiment`."""
-    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine")
+    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine", recipe)
     count_by_arrival(classifier, records, SnapshotSink(f"{output}/sentiment", echo), retention)
 
 
@@ -61,9 +63,10 @@ def run_by_clock(
     records: DataFrame,
     output: str,
     echo: Callable[[str], None] = print,
+    recipe: Recipe = STANDARD,
 ) -> None:
     """`run_application` for records without an arrival time: windows follow the job's clock."""
-    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine")
+    classifier = Classifier.from_corpus(runner, corpus, f"{output}/quarantine", recipe)
     count_by_clock(classifier, records, SnapshotSink(f"{output}/sentiment", echo))
 
 
@@ -83,7 +86,8 @@ def count_by_arrival(
         tallies.append(windows.tally(batch.messages, "arrived_at"), batch.id)
 
     classifier.start(records, store)
-    counts = windows.count(forget_after(tallies.read_stream(), "slot", retention))
+    stored = tallies.read_stream(runner.window_session)
+    counts = windows.count(forget_after(stored, "slot", retention))
     runner.start_windowed(each_batch(counts, lambda changed, _: sink.publish(changed)))
 
 
@@ -105,7 +109,7 @@ def count_by_posting_time(
     reason = (
         F.when(delay.isNull(), "undated").when(delay > limit, "late").when(delay < -limit, "early")
     )
-    judged = messages.read_stream().withColumn("reason", reason)
+    judged = messages.read_stream(runner.window_session).withColumn("reason", reason)
     tallies = judged.where("reason IS NULL AND sentiment IS NOT NULL").select(
         F.col("posted_at").alias("slot"),
         *(has_sentiment(label).cast("bigint").alias(f"n_{label}") for label in LABELS),

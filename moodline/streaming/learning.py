@@ -7,18 +7,22 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodline.functions.clock import utc_day
+from moodline.jobs.training import update_model, write_updatable
 from moodline.models.naive_bayes import Model
 from moodline.models.store import load_model, save_model
 from moodline.models.validation import MODELS_PER_PASS, distinct_days, score_by_day, train_before
-from moodline.operators.corpus import analyze, stage_corpus, training_documents
+from moodline.operators.corpus import analyze, training_documents
 from moodline.operators.features import MIN_DF, holdings
+from moodline.operators.lookup import Lookup
 from moodline.operators.ordering import top_per_group
 from moodline.session import concurrently
+from moodline.storage.layers import add_layer, clustered_by, in_buckets_of
 from moodline.storage.scratch import materialize
-from moodline.storage.tables import AppendTable, UpsertTable
-from moodline.storage.versions import Versions, read_table
+from moodline.storage.tables import RETAINED_VERSIONS, AppendTable
+from moodline.storage.versions import Versions
 from moodline.streaming.runner import Runner, each_batch
 
 LABEL_SCHEMA = "message_id bigint, model_day date, n_train bigint, sentiment string"
@@ -37,21 +41,51 @@ class DailyModels:
     def __init__(self, spark: SparkSession, location: str, read_corpus: Callable[[], DataFrame]):
         self._spark = spark
         self._location = location
+        self._latest = f"{location}/latest"
         self._read_corpus = read_corpus
 
     def for_days(self, days: Sequence[date]) -> dict[date, Model]:
-        """The models of these days. Those not saved yet are trained in the same passes."""
+        """The models of these days.
+
+        When just the next day is missing, as at midnight, the latest model is updated with what
+        was delivered since. Several missing days are trained afresh, in the same passes.
+        """
         folders = {day: f"{self._location}/{day.isoformat()}" for day in days}
         missing = [day for day in days if Versions(self._spark, folders[day]).current is None]
         if missing:
-            documents = training_documents(self._read_corpus()).select(
-                "doc_id", "label", "body", utc_day("added_at").alias("delivery_day")
-            )
-            models = train_before(stage_corpus(documents), missing)
+            saved = Versions(self._spark, self._latest).current
+            latest_day = date.fromisoformat(saved.notes["day"]) if saved else date.min
+            if saved and len(missing) == 1 and missing[0] > latest_day:
+                models = {missing[0]: self._update(missing[0])}
+            else:
+                models = self._train(missing, latest_day)
             saves = (partial(save_model, models[day], folders[day]) for day in missing)
             concurrently(self._spark, *saves)
         return {day: load_model(self._spark, folder) for day, folder in folders.items()}
 
+    def _documents(self) -> DataFrame:
+        documents = training_documents(self._read_corpus())
+        return documents.withColumn("delivery_day", utc_day("added_at"))
+
+    def _update(self, day: date) -> Model:
+        # Ids and not days tell what is new, as a document can turn up after its day has passed.
+        due = self._documents().where(F.col("delivery_day") < day)
+        known = Versions(self._spark, self._latest).get().read("documents")
+        unseen = due.select("row_id").join(known, F.expr("row_id = doc_key"), "anti")
+        update_model(Lookup.store(unseen, "row_id").join(due), self._latest, day=day.isoformat())
+        return load_model(self._spark, self._latest)
+
+    def _train(self, days: Sequence[date], latest_day: date) -> dict[date, Model]:
+        columns = ("row_id AS doc_key", "doc_id", "label", "body", "delivery_day")
+        corpus = materialize(analyze(self._documents().selectExpr(*columns)))
+        models, last = train_before(corpus, days), max(days)
+        if last > latest_day:
+            with Versions(self._spark, self._latest).publish(day=last.isoformat()) as draft:
+                trained_on = corpus.where(F.col("delivery_day") < last).drop("delivery_day")
+                draft.write(trained_on, "documents")
+                write_updatable(models[last], draft)
+        return models
+
 
 def classify_with_daily_models(
     runner: Runner, messages: DataFrame, models: DailyModels, location: str
@@ -75,19 +109,26 @@ def classify_with_daily_models(
 def keep_document_frequencies(runner: Runner, documents: DataFrame, location: str) -> None:
     """Keep each term's `df`, and the `earliest` documents that held it, as documents stream in.
 
-    The terms of each `doc_id` are logged beside the checkpoint, so an id counts once even if it
-    returns much later. That log is only scanned for the batch's ids, never rewritten.
+    A batch adds a layer with just its own terms. The terms of each `doc_id` are logged too, so an
+    id counts once even if it returns much later. Only the buckets of the batch's ids are searched.
     """
-    log = AppendTable(runner.spark, f"{runner.checkpoint}/documents", DOCUMENT_SCHEMA)
-    table = UpsertTable(runner.spark, location, FREQUENCY_SCHEMA)
+    versions = Versions(runner.spark, location)
+    if versions.current is None:
+        with versions.publish(batch_id=None) as draft:
+            draft.declare(StructType.fromDDL(FREQUENCY_SCHEMA), [], "layers")
+            draft.declare(StructType.fromDDL(DOCUMENT_SCHEMA), [], "log")
 
     def handle(batch: DataFrame, batch_id: str) -> None:
+        earlier = versions.current
+        if earlier.notes["batch_id"] == batch_id:
+            return
         new = materialize(analyze(training_documents(batch).select("doc_id", "added_at", "body")))
-        known = None if log.is_empty() else log.read()
+        known = in_buckets_of(earlier.read("log"), new, "doc_id") if earlier.parts("log") else None
         pairs = materialize(holdings(new, known, F.min("added_at").alias("added_at")))
-        table.merge(_updates(pairs), _combine, batch_id)
-        # The log comes last, so that a replay never mistakes its own documents for known ones.
-        log.append(new, batch_id)
+        with versions.publish(batch_id=batch_id) as draft:
+            add_layer(draft, earlier, _updates(pairs), _combine, "layers")
+            add_layer(draft, earlier, new.drop("added_at"), clustered_by("doc_id"), "log")
+        versions.remove_superseded(RETAINED_VERSIONS)
 
     runner.start(frequencies=each_batch(documents, handle))
 
@@ -101,7 +142,7 @@ def _updates(pairs: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    """A term brings at most `MIN_DF` early documents from the table, and as many from the batch."""
+    """A term brings at most `MIN_DF` early documents from each of the few layers."""
     ids = F.col("earliest.doc_id")
     each_id_once = F.filter(
         "earliest", lambda entry, index: F.array_position(ids, entry["doc_id"]) == index + 1
@@ -116,7 +157,7 @@ def _combine(rows: DataFrame) -> DataFrame:
 
 def read_document_frequencies(spark: SparkSession, location: str) -> DataFrame:
     """Each term's `df`, when it was `first_seen`, and since when it is frequent enough to keep."""
-    return read_table(spark, location).select(
+    return _combine(Versions(spark, location).get().read("layers")).select(
         "term",
         "df",
         F.get("earliest", 0)["added_at"].alias("first_seen"),

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.session import concurrently
-from moodline.sources.datasets import SCHEMAS
+from moodline.sources.records import to_keyed
 from moodline.sources.statuses import BROKEN_OUTCOMES, broken_lines, forwarded_records, triage
-from moodline.storage.scratch import cached
-from moodline.storage.tables import AppendTable, UpsertTable, by_day
-from moodline.streaming.runner import Runner, each_batch
+from moodline.storage.tables import UpsertTable, by_day
+from moodline.streaming.runner import Runner, to_files
 from moodline.streaming.windows import forget_after, store_windows
 
-BROKEN_LINE_SCHEMA = "line_id bigint, received_at timestamp, reason string, raw_line string"
+SINK_FORMATS = ("records", "keyed", "text")
 
 HEALTH_COUNTS = {
     "n_forwarded": ("forwarded",),
@@ -21,20 +19,23 @@ HEALTH_COUNTS = {
 }
 
 
-def produce(runner: Runner, statuses: DataFrame, sink: str, quarantine: str) -> None:
-    """Forward the English statuses to a folder of stream records, and broken lines to another."""
-    records = AppendTable(runner.spark, sink, SCHEMAS["stream_records"])
-    broken = AppendTable(runner.spark, quarantine, BROKEN_LINE_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        with cached(triage(batch)) as triaged:
-            concurrently(
-                batch.sparkSession,
-                lambda: records.append(forwarded_records(triaged), batch_id),
-                lambda: broken.append(broken_lines(triaged), batch_id),
-            )
-
-    runner.start(produce=each_batch(statuses, handle))
+def produce(
+    runner: Runner, statuses: DataFrame, sink: str, quarantine: str, sink_format: str = "records"
+) -> None:
+    """Forward the English statuses to one of Spark's file sinks, and broken lines to another.
+
+    The sink gets Parquet files of stream `records`, Parquet files of `keyed` values, or `text`
+    files with one message per line.
+    """
+    if sink_format not in SINK_FORMATS:
+        raise ValueError(f"sink_format must be one of {', '.join(SINK_FORMATS)}")
+    triaged = triage(statuses)
+    records = forwarded_records(triaged)
+    if sink_format == "text":
+        messages = to_files(to_keyed(records).select("value"), sink, "text")
+    else:
+        messages = to_files(to_keyed(records) if sink_format == "keyed" else records, sink)
+    runner.start(messages=messages, broken_lines=to_files(broken_lines(triaged), quarantine))
 
 
 def monitor_feed(

@@ -1,11 +1,11 @@
 """Starting the streaming queries of a job."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodline.session import temporary_settings
 from moodline.storage.scratch import scratch_scope
 
 BATCH_INTERVAL = "10 seconds"
@@ -28,9 +28,9 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> D
     return stream.writeStream.foreachBatch(run)
 
 
-def to_files(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer to Spark's Parquet sink, whose commit log hides what a failed batch left behind."""
-    return stream.writeStream.format("parquet").option("path", folder)
+def to_files(stream: DataFrame, folder: str, file_format: str = "parquet") -> DataStreamWriter:
+    """A writer to Spark's file sink, whose commit log hides what a failed batch left behind."""
+    return stream.writeStream.format(file_format).option("path", folder)
 
 
 class Runner:
@@ -53,6 +53,16 @@ class Runner:
         self._live = live
         self._trigger = {"processingTime": interval} if live else {"availableNow": True}
 
+    @cached_property
+    def window_session(self) -> SparkSession:
+        """A copy of the session for queries with little state, which need few partitions."""
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        for name, value in (self.spark.conf.getAll | _WINDOW_STATE_SETTINGS).items():
+            if inherited.get(name) != value:
+                session.conf.set(name, value)
+        return session
+
     def start(self, **writers: DataStreamWriter) -> None:
         """Start writers that do not depend on each other."""
         for name, writer in writers.items():
@@ -62,9 +72,7 @@ class Runner:
 
     def start_windowed(self, windows: DataStreamWriter, **others: DataStreamWriter) -> None:
         """Start the job's window aggregation, which reports each window that changes, and more."""
-        with temporary_settings(self.spark, _WINDOW_STATE_SETTINGS):
-            self._launch("windows", windows.outputMode("update"))
-        self.start(**others)
+        self.start(windows=windows.outputMode("update"), **others)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""

@@ -43,7 +43,7 @@ BURST_SCHEMA = "feed string, first_at timestamp, last_at timestamp, n_messages b
 
 def keep_hourly_totals(runner: Runner, messages: DataFrame, model: str, location: str) -> None:
     """Totals per feed and hour of posting, or of arrival where the posting time is unknown."""
-    scorer = Scorer(load_model(runner.spark, model))
+    scorer = Scorer(load_model(runner.spark, model)).prepared()
     table = UpsertTable(runner.spark, location, HOURLY_TOTAL_SCHEMA, by_day("posting_hour"))
     hour = period_start(F.coalesce("posted_at", "arrived_at"), HOUR).alias("posting_hour")
 
@@ -97,7 +97,7 @@ _BURSTS = Runs(["feed"], _within_gap, {"n_messages": F.sum})
 
 def keep_negative_bursts(runner: Runner, messages: DataFrame, model: str, location: str) -> None:
     """Each feed's bursts of negative messages, cut at full hours; `read_bursts` joins them up."""
-    scorer = Scorer(load_model(runner.spark, model))
+    scorer = Scorer(load_model(runner.spark, model)).prepared()
     table = UpsertTable(runner.spark, location, BURST_SCHEMA, by_day("first_at"))
 
     def handle(batch: DataFrame, batch_id: str) -> None:

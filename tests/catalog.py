@@ -92,4 +92,6 @@ EXPECTED_SQL = {
     streams.stream_model_refresh: streams_sql.DAILY_MODEL_LABELS,
     streams.stream_document_frequency: streams_sql.DOCUMENT_FREQUENCIES,
     streams.stream_feed_health: streams_sql.FEED_HEALTH,
+    feeds.replay_archive_as_json: feeds_sql.REPLAYED_MESSAGES,
+    snapshots.combine_site_snapshots: snapshots_sql.COMBINED_SERIES,
 }

@@ -1,13 +1,16 @@
 """The commands, run on real files as a user would."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from moodline.cli import batch, main, streams
 from moodline.models.store import load_model
 from moodline.plans import models_sql
+from moodline.sources.records import parse_messages
 from moodline.storage.versions import read_table
 from tests import samples
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, frame, rows
 
 
 def run(command: str, **options: object) -> None:
@@ -39,6 +42,31 @@ def test_from_delimited_files_and_a_raw_feed_to_a_table_of_snapshots(spark, tmp_
     assert rows(read_table(spark, f"{tmp_path}/odd")) == []
 
 
+@pytest.mark.parametrize("wire", ["records", "text"])
+def test_equal_status_lines_stay_separate_messages(spark, saved_model, tmp_path, wire):
+    feed, stream, output = map(tmp_path.joinpath, ("feed", "stream", "messages"))
+    feed.mkdir()
+    (feed / "capture.txt").write_text(3 * f"{samples.status_json('good')}\n")
+    first, second = ({"quarantine": tmp_path / f"q{n}", "checkpoint": tmp_path / n} for n in "ab")
+    run("produce", statuses=feed, output=stream, output_format=wire, **first)
+    run("classify", model=saved_model, stream=stream, stream_format=wire, output=output, **second)
+    assert rows(spark.read.parquet(str(output)).select("sentiment")) == 3 * [("positive",)]
+
+
+def test_a_replayed_archive_parses_back_and_a_rerun_adds_nothing(spark, tmp_path):
+    times = [datetime(1, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 5000, UTC), None]
+    archive = [(n, None, 'a\n"é"\r', time, samples.START) for n, time in enumerate(times)]
+    samples.write_table(tmp_path / "archive", "messages", archive)
+    for _ in range(2):
+        places = {"output": tmp_path, "quarantine": tmp_path / "bad"}
+        run("replay-archive", messages=tmp_path / "archive", **places)
+    lines = b"".join(file.read_bytes() for file in tmp_path.glob("text/part-*"))
+    parsed = parse_messages(frame(spark, "stream_records", [(1, "a", "a", samples.START, lines)]))
+    expected = [('a"é"\r', time.replace(microsecond=0)) for time in times[:2]]
+    assert rows(parsed.select("body", "posted_at")) == expected
+    assert rows(read_table(spark, f"{tmp_path}/bad").select("reason")) == [("no_time",)]
+
+
 def test_train_score_and_reload_an_hour(spark, odd_dir, tmp_path):
     model, scores, hourly = (f"{tmp_path}/{name}" for name in ("model", "scores", "hourly"))
     run("train-on-table", documents=f"{odd_dir}/corpus_docs.parquet", model=model)

@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame
 
 from moodline.operators.windows import by_sentiment
 from moodline.plans import inputs, streams_sql
+from moodline.plans.corpus_sql import XML_DOCUMENTS
 from moodline.plans.feeds_sql import PARSED_MESSAGES, STATUS_OUTCOMES
-from moodline.plans.streams import stream_combined_sources, stream_wall_clock_counts
+from moodline.plans.streams import (
+    classify_text_stream,
+    stream_combined_sources,
+    stream_wall_clock_counts,
+)
 from moodline.sources.datasets import load, stream_input
 from moodline.sources.snapshots import read_snapshots
-from moodline.storage.versions import read_table
-from moodline.streaming import counts, learning, producer, summaries
+from moodline.storage.versions import Versions, read_table
+from moodline.streaming import counts, deletions, learning, producer, summaries
 from moodline.streaming.classifier import Classifier, starting_from, store_messages, track_shards
 from moodline.streaming.counts import SnapshotSink
 from moodline.streaming.runner import Runner, each_batch
-from tests import samples
-from tests.compare import assert_matches_sql, rows
+from tests import by_hand, samples
+from tests.compare import assert_matches_sql, assert_same_rows, frame, rows, run_sql
 from tests.samples import at, message_json
 
 
@@ -169,6 +174,58 @@ def test_a_message_gets_the_model_of_its_day_in_whichever_batch(spark, odd_dir,
     assert_matches_sql(labels, streams_sql.DAILY_MODEL_LABELS, odd_dir)
 
 
+def test_the_next_days_model_is_an_update_that_equals_a_retraining(spark, tmp_path):
+    texts = enumerate(samples.labelled_texts(40, 3))
+    listed = [(n, n % 30, text, [label], at(n % 2 * 86_400)) for n, (label, text) in texts]
+    models = learning.DailyModels(spark, str(tmp_path), lambda: frame(spark, "corpus_docs", listed))
+    for n_days in (1, 2):
+        (model,) = models.for_days([at(n_days * 86_400).date()]).values()
+    assert len(Versions(spark, f"{tmp_path}/latest").get().parts("documents")) == 2
+    truth = by_hand.NaiveBayes.of_table(listed, smoothing=1.0)
+    masses = model.terms.selectExpr("term", "exp(log_likelihoods.positive)")
+    found = [(term, share * truth.totals["positive"]) for term, share in rows(masses)]
+    assert_same_rows(found, truth.masses["positive"].items())
+
+
+def test_notices_erase_statuses_whichever_comes_first(spark, site):
+    def status(status_id: str, text: str) -> str:
+        return f'{samples.status_json(text)[:-1]}, "id": {status_id}}}'
+
+    def notice(status_id: str) -> str:
+        return '{"delete": {"status": {"id": ' + status_id + "}}}"
+
+    first = [status("1", "good secret"), notice("2"), notice('"3"'), status('4, "id": 4.0', "bad")]
+    second = [notice("1"), status("2", "bad secret"), status("3", "good"), notice("2"), notice("4")]
+    third = [status("1", "good secret"), notice("3")[:-1], status("9223372036854775808", "bad")]
+    numbered = [(n, at(700 * n), line) for n, line in enumerate(first + second + third)]
+    site.deliver("raw_statuses", numbered[:4])
+    for delivered in (numbered[4:9], numbered[9:]):
+        lines = site.deliver("raw_statuses", delivered)
+        deletions.keep_statuses(site.runner(), lines, site.model, site.output)
+        site.crash()
+    assert rows(read_table(spark, site.output).drop("received_at")) == rows(
+        [
+            (0, 1, None, None, at(2800)),
+            (3, None, "bad", "negative", None),
+            (5, 2, None, None, at(700)),
+            (6, 3, "good", "positive", None),
+            (9, 1, None, None, at(2800)),
+            (11, None, "bad", "negative", None),
+        ]
+    )
+    every_file = spark.read.parquet(site.output, recursiveFileLookup=True)
+    assert every_file.where("content LIKE '%secret'").count() == 0
+
+
+def test_text_files_give_every_line_with_its_unicode_words(spark, odd_dir):
+    corpus = run_sql(f"SELECT doc_id, label, body FROM ({XML_DOCUMENTS})", odd_dir)
+    truth = by_hand.NaiveBayes(rows(corpus), split=by_hand.unicode_words)
+    found = classify_text_stream(spark, odd_dir)
+    usable = f"SELECT body, posted_at FROM ({PARSED_MESSAGES}) WHERE outcome = 'ok'"
+    assert_matches_sql(found.select("body", "posted_at"), usable, odd_dir)
+    assert all(sentiment == truth.sentiment(body) for body, *_, sentiment in rows(found))
+
+
 def test_an_id_that_returns_counts_once_in_a_document_frequency(spark, odd_dir, site):
     def job(documents):
         learning.keep_document_frequencies(site.runner(), documents, site.output)
