@@ -7,9 +7,30 @@ from functools import cache
 
 import regex
 
-from moodline.functions.labels import LABELS
-from moodline.functions.porter import COMPOUND_SUFFIXES, DERIVING_SUFFIXES, FINAL_SUFFIXES, PLURALS
-from moodline.functions.text import STOP_WORDS
+LABELS = ("negative", "positive")
+
+# The 33 English stop words.
+STOP_WORDS = (
+    "a an and are as at be but by for if in into is it no not of on or such that the their then "
+    "there these they this to was will with"
+).split()
+
+
+def _rules(listed: str) -> dict[str, str]:
+    return dict(rule.partition(">")[::2] for rule in listed.split())
+
+
+# Porter's suffix rules as `suffix>replacement`, stated apart from the library so as to check it.
+PLURALS = _rules("sses>ss ies>i ss>ss s")
+COMPOUND_SUFFIXES = _rules(
+    "ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble alli>al entli>ent eli>e "
+    "ousli>ous ization>ize ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous "
+    "aliti>al iviti>ive biliti>ble logi>log"
+)
+DERIVING_SUFFIXES = _rules("icate>ic ative alize>al iciti>ic ical>ic ful ness")
+FINAL_SUFFIXES = _rules(
+    "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize"
+)
 
 
 def _shape(word: str) -> str:
