@@ -43,7 +43,7 @@ def read_folder(
         root, is_read, awkward = folder, _is_ordinary_corpus_file(), _awkward_names(spark, folder)
     is_long = F.col("file_size") > max_whole_file_bytes
     files = read_whole_files(spark, root).where(is_read)
-    framed = _frame_whole_files(files.where(~is_long))
+    framed = _frame_whole_files(files.where(~is_long).coalesce(Location(spark, root).n_tasks()))
     if not files.where(is_long).isEmpty():
         framed = framed.unionByName(_frame_long_files(spark, root, is_read & is_long))
     if awkward:
