@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodline.functions.aggregates import record
 from moodline.llm.batches import numbers, offsets
 from moodline.llm.block_quotas import MAX_BLOCKS, SplittingTree, capped_shares
-from moodline.llm.frames import Stored, ship_package, whole_text
+from moodline.llm.frames import Stored, ship_package, store, whole_text
 from moodline.operators.ordering import running_totals
 from moodline.storage.scratch import materialize
 
@@ -86,7 +87,8 @@ class Mixer:
         )
         tree = self._tree(sources)
         draws = self._draws(rows, tree).join(_deal_blocks(spark, tree), list(_BLOCK_COLUMNS))
-        return Mix(documents, rows, draws.withColumn("position", F.row_number().over(in_shard) - 1))
+        draws = draws.withColumn("position", F.row_number().over(in_shard) - 1)
+        return Mix(documents, rows, draws, tree.n_shards)
 
     def _plan_sources(self, sized: DataFrame) -> pa.Table:
         totals = sized.groupBy(F.make_valid_utf8("source").alias("name"), "source_hash").sum("size")
@@ -142,6 +144,7 @@ class Mix:
     input: DataFrame
     rows: DataFrame
     draws: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
         """For each input row: its size, its source's size and target, and the words `taken`."""
@@ -154,20 +157,27 @@ class Mix:
         return rows.join(uses, "row_no", "left").fillna(0, ["taken", "n_draws"]).drop("row_no")
 
     def documents(self) -> DataFrame:
-        """The input rows as often as they are drawn, shard by shard and in order within each."""
+        """The input rows as often as they are drawn. Each partition is one shard, in its order.
+
+        So no task outgrows a shard. The texts are shuffled to their shards, and before that only
+        if the draws are too many to broadcast, or if whole rows are repeated.
+        """
         keyed = self.input.select(_row_key(), F.struct("*").alias("row"))
-        drawn = self.draws.join(keyed.dropDuplicates(["row_key"]), "row_key")
+        if not self.rows.groupBy("row_key").count().where("count > 1").isEmpty():
+            keyed = keyed.dropDuplicates(["row_key"])
+        draws = store(self.draws.select("row_key.*", "shard", "position", "size", "taken"))
+        drawn = keyed.select("row_key.*", "row").join(draws.for_join(), ["id_hash", "row_hash"])
         first_words = F.format_string(rf"\A(?:[{_SPACE}]*+[^{_SPACE}]++){{%d}}+", "taken")
         cut = F.col("row").withField("text", F.regexp_substr("row.text", first_words))
         row = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row"))
-        in_order = drawn.repartition("shard").sortWithinPartitions("shard", "position")
-        return in_order.select(row.alias("row")).select("row.*")
+        shards = drawn.repartitionById(self.n_shards, F.col("shard").cast("int"))
+        return shards.sortWithinPartitions("position").select(row.alias("row")).select("row.*")
 
 
 def _row_key() -> Column:
-    """The id, and a hash of all columns that tells apart the rows that share it."""
+    """A hash of the id, and one of all columns that tells apart the rows that share an id."""
     row_hash = F.xxhash64(F.struct("*").cast("string"), F.isnull("text"), F.isnull("source"))
-    return F.struct("doc_id", row_hash.alias("hash")).alias("row_key")
+    return record(id_hash=F.xxhash64("doc_id"), row_hash=row_hash).alias("row_key")
 
 
 def _deal_blocks(spark: SparkSession, tree: SplittingTree) -> DataFrame:

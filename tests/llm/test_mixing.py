@@ -1,13 +1,17 @@
+import re
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.llm import queries
 from moodline.llm.block_quotas import SplittingTree, capped_shares
 from moodline.llm.mixing import Mixer
-from tests.compare import rows, table_rows
+from moodline.operators.lookup import BROADCAST_LIMIT_SETTING
+from moodline.session import temporary_settings
+from tests.compare import physical_plan, rows, table_rows
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashes, words
 
 LISTED = [(n, prose(n, 5 + n % 40), "aa", "ABaaa"[n % 5]) for n in range(150)] + ODD_DOCUMENTS
@@ -89,6 +93,19 @@ def test_whole_documents_are_interleaved_by_named_weights(spark):
     assert sum(a.source != b.source for a, b in zip(mixed, mixed[1:])) > len(mixed) / 3
 
 
+@pytest.mark.parametrize(("limit", "n_shuffles"), [(1 << 20, 1), (0, 3)])
+def test_each_partition_is_one_shard_in_its_order(spark, limit, n_shuffles):
+    mixer = Mixer(queries.alternating_weights, block_words=50, min_shards=11)
+    mix = mixer.mix(documents(spark, LISTED[:150]))
+    planned = mix.draws.orderBy("shard", "position").select("shard", "doc_id").collect()
+    settings = {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, settings):
+        mixed = mix.documents()
+        # Without a broadcast, the draws are shuffled once and the texts twice.
+        assert len(re.findall(r"\bExchange [a-z]", physical_plan(mixed))) == n_shuffles
+        assert mixed.select(F.spark_partition_id(), "doc_id").collect() == planned
+
+
 def test_an_empty_table(spark):
     mix = Mixer(queries.alternating_weights).mix(documents(spark, []))
     assert mix.usage().count() == mix.documents().count() == 0
