@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import lists, numbers
-from moodline.llm.frames import Tiling, ship_package, unit_hash
+from moodline.llm.frames import Tiling, ship_package, store, unit_hash
 from moodline.llm.multiprobe import HashTables
 from moodline.operators.ordering import top_per_group
 from moodline.storage.scratch import materialize, materialize_with_totals
@@ -94,13 +94,14 @@ class VectorIndex:
             recall: The least chance that a true neighbour is found. With 1, all rows are compared.
         """
         asked = _usable(queries).toDF("query_id", "embedding").withColumn("floor", F.lit(-math.inf))
-        found = self._visit(asked, k, None if recall < 1 else recall)
+        rows = self._contenders(k)
+        found = self._visit(rows, asked, k, None if recall < 1 else recall)
         if recall < 1:
             first = materialize(_best(found, k))
             floors = first.where(F.col("rank") == k).select("query_id", "score")
             raised = asked.join(floors, "query_id", "left")
             raised = raised.withColumn("floor", F.coalesce("score", "floor")).drop("score")
-            found = self._visit(raised, k, recall).union(first.drop("rank"))
+            found = self._visit(rows, raised, k, recall).union(first.drop("rank"))
         return _best(found, k)
 
     def measure_recall(self, queries: DataFrame, k: int, recall: float = 0.97) -> float | None:
@@ -109,7 +110,24 @@ class VectorIndex:
         compared = self.search(queries, k, 1).join(found, ["query_id", "vec_id"], "left")
         return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
-    def _visit(self, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among any query's `k` best.
+
+        Copies of a vector tie for every query, so all but their `k` + 1 smallest ids always lose;
+        one of those may be the query's own. This spares a group of copies meeting itself in pairs.
+        """
+        rows = self.rows.withColumn("content", F.xxhash64("embedding"))
+        crowds = store(rows.groupBy("content").count().where(F.col("count") > k + 1).drop("count"))
+        if not crowds.n_rows:
+            return self.rows
+        copies, others = (rows.join(crowds.for_join(), "content", how) for how in ("semi", "anti"))
+        copies = copies.dropDuplicates(["vec_id", "embedding"])
+        firsts = materialize(top_per_group(copies, ["embedding"], ["vec_id"], k + 1).drop("place"))
+        return others.unionByName(firsts)
+
+    def _visit(
+        self, rows: DataFrame, queries: DataFrame, k: int, recall: float | None
+    ) -> DataFrame:
         """Take each query to its buckets, and return its best rows of every tile."""
         prober = self.prober
 
@@ -131,7 +149,7 @@ class VectorIndex:
         spread = queries.repartition(n_tasks, "query_id")
         planned = materialize(spread.mapInArrow(add_visits, f"{queries.schema.toDDL()}, {visits}"))
         asking = planned.select(*queries.columns, F.inline("visits"))
-        stored = self.rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+        stored = rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         stored = stored.withColumn("cell", F.col("bucket") % prober.n_cells)
         tiling = Tiling.plan(asking, stored, "cell", F.lit(1), self.tile_rows)
         left, right = tiling.left(asking, "query_id"), tiling.right(stored, "vec_id")

@@ -67,6 +67,18 @@ def test_recall_with_clusters_uneven_lengths_and_a_hot_vector(spark):
     assert index.measure_recall(asked, 10) >= 0.95
 
 
+def test_a_group_of_copies_competes_with_its_smallest_ids_alone(spark):
+    points = np.random.default_rng(4).normal(size=(300, 4)).astype(np.float32)
+    points[::2] = 3.0
+    listed = list(enumerate(points.tolist()))
+    vectors = table(spark, listed + listed[:9], SCHEMA)
+    index = VectorIndex.build(vectors)
+    assert index.rows.count() == 309
+    copies = index._contenders(3).where("vec_id % 2 = 0").select("vec_id")
+    assert rows(copies) == [(0,), (2,), (4,), (6,)]
+    assert rows(index.search(vectors, 3, recall=1)) == nearest_by_hand(listed, 3, 1)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 2.0]), (-20, [-1.0, -0.5]), (3, [1.0, 2.0]), (2, [1.0, 2.0]), (40, [4.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
