@@ -68,6 +68,12 @@ def unit_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def max_broadcast_rows(frame: DataFrame) -> int:
+    """How many rows of a frame that holds numbers only are within the broadcast limit."""
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(frame.columns)
+    return broadcast_limit(frame.sparkSession) // row_bytes
+
+
 @dataclass(frozen=True)
 class Stored:
     """A table in the shared scratch folder, and the number of its rows."""
@@ -81,9 +87,7 @@ class Stored:
         A larger table takes a shuffle join. As it is a plain scan and not the output of an
         aggregate, adaptive execution can split any hot key on the other side.
         """
-        n_bytes = self.n_rows * (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(self.rows.columns))
-        is_small = n_bytes <= broadcast_limit(self.rows.sparkSession)
-        return F.broadcast(self.rows) if is_small else self.rows
+        return F.broadcast(self.rows) if self.n_rows <= max_broadcast_rows(self.rows) else self.rows
 
 
 def store(frame: DataFrame) -> Stored:

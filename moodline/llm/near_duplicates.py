@@ -23,6 +23,7 @@ from moodline.functions.aggregates import named
 from moodline.llm.batches import numbers, offsets
 from moodline.llm.components import connected_components
 from moodline.llm.frames import TILE, Tiling, store, unused_name
+from moodline.llm.id_bitmaps import join_ids
 from moodline.llm.minhash import Similarity
 from moodline.session import empty_frame
 from moodline.storage.scratch import Rounds, materialize
@@ -48,9 +49,7 @@ def near_duplicate_groups(
         sketches = materialize(similarity.with_sketches(texts).drop("text"))
         originals, copies = _collapse_copies(sketches.dropna().where("n_shingles > 0"))
         candidates = materialize(_candidates(originals, similarity))
-        involved = store(candidates.select("doc_id").distinct()).for_join()
-        sets = similarity.with_sets(texts.join(involved, "doc_id", "semi"))
-        sets = materialize(sets.drop("text"))
+        sets = materialize(similarity.with_sets(join_ids(texts, candidates, "semi")).drop("text"))
 
         groups = connected_components(_confirmed(candidates, sets, similarity).union(copies))
         unsettled = _unsettled(candidates.where("n_members > 2"), groups, sets, similarity)
@@ -69,9 +68,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of rows that repeat that id, the one with the greatest text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, similarity).dropna(subset="doc_id")
-    dropped_id = unused_name()
-    dropped = store(groups.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id)))
-    remaining = documents.join(dropped.for_join(), F.col("doc_id") == F.col(dropped_id), "anti")
+    remaining = join_ids(documents, groups.where(~F.col("kept")), "anti")
     if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
         return remaining
     place = unused_name()

@@ -2,6 +2,7 @@
 
 A trigram index says which documents can match which rule, and only there is the rule's regular
 expression run. A rule without mandatory trigrams, like a run of hex digits, is run on every text.
+No text is shuffled at any size: the candidates reach the texts as a broadcast of bounded size.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import record
 from moodline.functions.parsing import once
-from moodline.llm.frames import store, unused_name, whole_text
-from moodline.llm.trigram_index import build_index, id_block, lists_row, search_index
+from moodline.llm.frames import unused_name, whole_text
+from moodline.llm.id_bitmaps import lists_row, with_folded_bitmaps
+from moodline.llm.trigram_index import build_index, search_index
 from moodline.llm.trigram_queries import ANY_TEXT, trigram_query
 
 Measure = Callable[[Column], Column]
@@ -120,12 +122,12 @@ def _with_spans(
     """The documents with a further column of sorted spans, and the name of that column."""
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     queries = {rule: query for rule, query in queries.items() if query != ANY_TEXT}
-    block, bitmaps = unused_name(), {rule: unused_name() for rule in queries}
+    bitmaps = {rule: unused_name() for rule in queries}
     if queries:
         if index is None:
             index = build_index(documents, set().union(*(q.trigrams() for q in queries.values())))
-        candidates = search_index(index, [*queries.values()]).toDF(block, *bitmaps.values())
-        documents = documents.join(store(candidates).for_join(), id_block() == F.col(block), "left")
+        candidates = search_index(index, [*queries.values()])
+        documents = with_folded_bitmaps(documents, candidates, [*bitmaps.values()])
 
     def verified(rule_no: int, rule: Rule) -> Column:
         text = whole_text("text")
@@ -137,7 +139,7 @@ def _with_spans(
 
     name = unused_name()
     spans = F.sort_array(F.concat(*(verified(*numbered) for numbered in enumerate(rules))))
-    return documents.withColumn(name, once(spans)).drop(block, *bitmaps.values()), name
+    return documents.withColumn(name, once(spans)).drop(*bitmaps.values()), name
 
 
 def _spans(text: Column, rule: Rule, rule_no: int, measure: Measure) -> Column:

@@ -12,22 +12,12 @@ from pyspark.sql import functions as F
 
 from moodline.functions.parsing import once
 from moodline.llm.frames import whole_text
+from moodline.llm.id_bitmaps import block_bitmap, id_block
 from moodline.llm.trigram_queries import Query
 
-_BLOCK_BITS = 6
 _CHUNK_BYTES = 4096
 
 
-def id_block() -> Column:
-    """The block that a row's `doc_id` lies in."""
-    return F.shiftright(F.col("doc_id").cast("bigint"), _BLOCK_BITS)
-
-
-def lists_row(bitmap: Column) -> Column:
-    """Whether a bitmap of the row's block has its `doc_id`."""
-    return F.bit_get(bitmap, _id_bit()) == 1
-
-
 def build_index(documents: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The postings of the lower-cased, whole texts: `trigram` (3 bytes, hashed), `block`, `bitmap`.
 
@@ -48,8 +38,8 @@ def build_index(documents: DataFrame, only: Collection[str] | None = None) -> Da
     )
     if only is not None:
         occurrences = occurrences.where(F.col("trigram").isin(*map(_key, sorted(only))))
-    bitmap = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _id_bit()))
-    return occurrences.groupBy("trigram", id_block().alias("block")).agg(bitmap.alias("bitmap"))
+    postings = occurrences.groupBy("trigram", id_block().alias("block"))
+    return postings.agg(block_bitmap().alias("bitmap"))
 
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
@@ -62,10 +52,6 @@ def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return found.select("block", *(F.col("bitmaps")[n].alias(f"_{n}") for n in range(len(queries))))
 
 
-def _id_bit() -> Column:
-    return F.pmod("doc_id", 1 << _BLOCK_BITS).cast("int")
-
-
 def _key(trigram: str) -> Column:
     return F.hash(F.lit(trigram.encode()))
 
