@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodline.llm.frames import ship_package, whole_text, with_fields
+from moodline.llm.frames import prepare_python_tasks, whole_text, with_fields
 
 Compute = Callable[[pa.Array], Mapping[str, object]]
 
@@ -29,7 +29,7 @@ def with_text_fields(
 
     Only the texts go to Python, where they are worked off in slices to keep its memory flat.
     """
-    ship_package(frame.sparkSession)
+    prepare_python_tasks(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -45,7 +45,7 @@ def with_text_fields(
 
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     """Runs of consecutive texts, each of about `n_bytes` plus one text at most."""
-    slice_no = np.cumsum(numbers(pc.binary_length(texts))) // n_bytes
+    slice_no = offsets(numbers(pc.binary_length(texts)))[:-1] // n_bytes
     edges = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(texts)]
     return (texts[start:end] for start, end in pairwise(edges))
 

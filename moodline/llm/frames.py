@@ -22,6 +22,8 @@ from moodline.storage.scratch import materialize_with_totals, shared_folder
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 TILE = ("tile_row", "tile_column")
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
@@ -29,7 +31,19 @@ _BYTES_PER_VALUE = 8
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep the batches that Python gets there small.
+
+    Spark's default batch is ten thousand rows, which is tens of megabytes of texts. Buffers of that
+    size are held several times over outside the JVM's heap, where nothing can spill them. A session
+    that has set a bound of its own keeps it. No result depends on the bound.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this library, unless it already came as a zip in `--py-files`."""
     package = Path(moodline.__file__).parent
     if spark.sparkContext in _supplied or not package.is_dir():

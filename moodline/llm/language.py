@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import constant
 from moodline.llm.batches import SLICE_BYTES, mix, numbers, slices, with_text_fields
-from moodline.llm.frames import ship_package, unit_hash, whole_text
+from moodline.llm.frames import prepare_python_tasks, unit_hash, whole_text
 from moodline.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -142,7 +142,7 @@ def keep_identified(
 
 
 def _typical_ngrams(sample: DataFrame, min_rate: float, min_relative_rate: float) -> DataFrame:
-    ship_package(sample.sparkSession)
+    prepare_python_tasks(sample.sparkSession)
     partial_counts = sample.mapInArrow(_count_ngrams, "language_no bigint, ngram bigint, n bigint")
     counts = materialize(partial_counts.groupBy("language_no", "ngram").agg(F.sum("n").alias("n")))
     totals = dict(counts.groupBy("language_no").sum("n").collect())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from moodline.functions.aggregates import record
 from moodline.llm.batches import numbers, offsets
 from moodline.llm.block_quotas import MAX_BLOCKS, SplittingTree, capped_shares
-from moodline.llm.frames import Stored, ship_package, store, whole_text
+from moodline.llm.frames import Stored, prepare_python_tasks, store, whole_text
 from moodline.operators.ordering import running_totals
 from moodline.storage.scratch import materialize
 
@@ -188,7 +188,7 @@ def _deal_blocks(spark: SparkSession, tree: SplittingTree) -> DataFrame:
             rows = np.array([(*block, shard) for block in tree.blocks(shard)], np.int64)
             yield pa.record_batch([*rows.reshape(-1, 4).T], [*_BLOCK_COLUMNS, "shard"])
 
-    ship_package(spark)
+    prepare_python_tasks(spark)
     schema = ", ".join(f"{name} bigint" for name in (*_BLOCK_COLUMNS, "shard"))
     # Spark would take the blocks to be as few as the shards, and broadcast them.
     return spark.range(tree.n_shards).mapInArrow(deal, schema).hint("merge")

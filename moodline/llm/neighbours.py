@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import lists, numbers
-from moodline.llm.frames import Tiling, ship_package, store, unit_hash
+from moodline.llm.frames import Tiling, prepare_python_tasks, store, unit_hash
 from moodline.llm.multiprobe import HashTables
 from moodline.operators.ordering import top_per_group
 from moodline.storage.scratch import materialize, materialize_with_totals
@@ -57,7 +57,7 @@ class VectorIndex:
             sample_size: Bounds the sample that gives the centre and scale of the hash functions.
             tile_rows: About the most vectors, and the most queries, that one task compares at once.
         """
-        ship_package(vectors.sparkSession)
+        prepare_python_tasks(vectors.sparkSession)
         usable = _usable(vectors)
         n_rows, n_dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         drawn = usable.where(unit_hash("vec_id", "embedding") * n_rows < 2 * sample_size)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import ship_package, whole_text
+from moodline.llm.frames import prepare_python_tasks, whole_text
 from moodline.llm.tokenizer import Tokenizer
 from moodline.operators.ordering import number_rows
 from moodline.storage.scratch import materialize
@@ -51,7 +51,7 @@ class Packer:
         without a sequence. Repeated rows and rows without an id are packed like any others. The
         result does not depend on the order of the rows, and no other columns are read.
         """
-        ship_package(documents.sparkSession)
+        prepare_python_tasks(documents.sparkSession)
         sized = materialize(
             tokenizer.with_counts(_identified(documents)).select(
                 "doc_id",

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import Stored, ship_package, store, unit_hash, unused_name
+from moodline.llm.frames import Stored, prepare_python_tasks, store, unit_hash, unused_name
 from moodline.storage.scratch import materialize
 
 MIN_WORDS = 20
@@ -179,7 +179,7 @@ def _certify(good: DataFrame, useful: list[int], policy: Policy) -> DataFrame:
             allowed = {"n_steps": n_steps, "n_rejected": n_rejected, "risk_bound": bound}
         return histogram[["stratum"]].head(1).assign(n_good=n_good, **allowed)
 
-    ship_package(good.sparkSession)
+    prepare_python_tasks(good.sparkSession)
     stratum = f"stratum {good.schema['stratum'].dataType.simpleString()}"
     schema = f"{stratum}, n_steps int, n_good bigint, n_rejected bigint, risk_bound double"
     return histograms.groupBy("stratum").applyInPandas(test_steps, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import ship_package
+from moodline.llm.frames import prepare_python_tasks
 from moodline.storage.files import Location, write_named_files
 
 LINE_END = "\r\n"
@@ -74,7 +74,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are streamed, so only a record has to fit into memory. A damaged file fails the job.
     """
-    ship_package(spark)
+    prepare_python_tasks(spark)
     connect, root = Location(spark, folder).for_tasks()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
