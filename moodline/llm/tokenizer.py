@@ -67,20 +67,30 @@ class Tokenizer:
         return {"n_tokens": list(map(len, map(_encoder(self), texts.to_pylist())))}
 
 
-class _WordLengths(dict[bytes, int]):
-    """The encoded lengths of words. Short ones are remembered, until there are too many."""
+class _WordLengths:
+    """The encoded lengths of words. Short ones are remembered, in arrays as a dict is too bulky.
 
-    def __init__(self, encode: Encode):
-        super().__init__()
-        self._encode = encode
+    When there are too many, the later half is forgotten: frequent words are among the first seen.
+    """
+
+    def __init__(self, encode: Encode, capacity: int = _REMEMBERED_WORDS):
+        self._encode, self._capacity = encode, capacity
+        self._words, self._lengths = pa.array([], pa.binary()), np.zeros(0, np.uint8)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The length of each of some different words, none of them empty."""
+        places = pc.index_in(self._words, words)
+        lengths = np.zeros(len(words), np.int64)
+        lengths[numbers(places.drop_null())] = self._lengths[numbers(places.is_valid())]
+        is_new = lengths == 0
+        new_words = numbers(words.filter(is_new))
+        lengths[is_new] = [len(self._encode(word.decode())) for word in new_words]
 
-    def __missing__(self, word: bytes) -> int:
-        n_tokens = len(self._encode(word.decode()))
-        if len(word) <= _REMEMBERED_BYTES:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = n_tokens
-        return n_tokens
+        is_kept = is_new & (numbers(pc.binary_length(words)) <= _REMEMBERED_BYTES)
+        n_old = len(self._words) if len(self._words) < self._capacity else self._capacity // 2
+        self._words = pa.concat_arrays([self._words[:n_old], words.filter(is_kept)])
+        self._lengths = np.concatenate([self._lengths[:n_old], lengths[is_kept].astype(np.uint8)])
+        return lengths
 
 
 def _count_by_words(texts: pa.Array, lengths: _WordLengths) -> np.ndarray:
@@ -97,8 +107,7 @@ def _count_by_words(texts: pa.Array, lengths: _WordLengths) -> np.ndarray:
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    spellings = words.dictionary.to_numpy(zero_copy_only=False)
-    n_tokens = np.fromiter(map(lengths.__getitem__, spellings), np.int64)
+    n_tokens = lengths.of(words.dictionary.cast(pa.binary()))
     return np.diff(offsets(n_tokens[numbers(words.indices)])[np.searchsorted(cuts, edges)])
 
 
