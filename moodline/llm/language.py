@@ -28,7 +28,8 @@ LONGEST_NGRAM = 4
 
 _N_PROBES = 3
 _MAX_CELL_BITS = 64 // _N_PROBES
-_WINDOW = 1 << 15
+# The arrays of a larger window would be handed back to the system, and paged in again, each time.
+_WINDOW = 1 << 13
 _BLANK = ord(" ")
 _FIRST_PLANE_WITHOUT_LETTERS = 0x40000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
