@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # A function has four slots, each 1.5 deviations wide but for the outer ones, which are open-ended.
 # On average it then tells a vector from all but one in 2.55.
@@ -20,6 +21,8 @@ _SLOT_WIDTH = 1.5
 _SPLIT_PER_FUNCTION = 2.55
 _MAX_FUNCTIONS = 28
 _EDGES = np.array([-np.inf, *range(1, _N_SLOTS), np.inf])
+_N_LEVELS = 256
+_COSTS_PER_STEP = 1 << 20
 
 _erf = np.vectorize(math.erf, otypes=[float])
 
@@ -70,14 +73,11 @@ class HashTables:
         away from the point. A bucket is the point's own with some functions moved to other slots.
         A heap makes these perturbations one from another, so only those that are wanted are built.
         """
-        to_edges = _EDGES - (self.projections @ point + self.shifts)[..., None]
-        gaps = np.maximum(np.maximum(to_edges[..., :-1], -to_edges[..., 1:]), 0)
-        scatter_in_slots = scatter / (_SLOT_WIDTH * self.deviation)
-        chances = np.maximum(np.diff(_erf(to_edges / scatter_in_slots / math.sqrt(2))) / 2, 1e-9)
+        all_costs, chances = self._slots(point, scatter)
         keys = np.outer(_N_SLOTS ** np.arange(self.shifts.shape[1]), range(_N_SLOTS)).tolist()
 
         heap, moves = [], []
-        for table, (costs, shares) in enumerate(zip((gaps**2).tolist(), chances.tolist())):
+        for table, (costs, shares) in enumerate(zip(all_costs.tolist(), chances.tolist())):
             functions = [sorted(zip(*slots)) for slots in zip(costs, keys, shares)]
             own = [slots[0] for slots in functions]
             bucket = table * self.buckets_per_table + sum(key for _, key, _ in own)
@@ -101,6 +101,67 @@ class HashTables:
                 if rank == 0:
                     push(base, table, function + 1, 0)
 
+    def cost_limit(self, point: np.ndarray, scatter: float, chance: float) -> float:
+        """A cost that the `probes` do not exceed before they reach this chance.
+
+        The cost of a bucket is its squared distance from the point, a sum over the functions. So
+        the chance of each sum follows by convolution, and no bucket is built. Costs are rounded up
+        to levels, first coarse and then fine ones, which can only add probes.
+        """
+        costs, chances = self._slots(point, scatter)
+        n_tables, n_functions = self.shifts.shape
+        tables = np.arange(n_tables)[:, None]
+        padded = np.zeros((n_tables, 2 * _N_LEVELS))
+        within = padded[:, _N_LEVELS:]
+        shifted = sliding_window_view(padded, _N_LEVELS, axis=1)[:, ::-1]
+        limit = costs.max(axis=2).sum(axis=1).max() + 1
+        for _ in range(2):
+            step = limit / _N_LEVELS
+            levels = np.minimum(np.ceil(costs / step), _N_LEVELS).astype(np.int64)
+            within[:] = 1
+            for function in range(n_functions):
+                by_slot = shifted[tables, levels[:, function]]
+                within[:] = np.einsum("ts,tsl->tl", chances[:, function], by_slot)
+            n_short = np.count_nonzero(1 - np.prod(1 - within, axis=0) < chance)
+            limit = step * max(n_short, 1)
+        return float(limit)
+
+    def within_limits(
+        self, points: np.ndarray, limits: np.ndarray, buckets: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The buckets, each with the numbers of the centred points whose cost limit covers it.
+
+        An infinite limit covers the first table alone, as that already holds every vector.
+        """
+        weights = _N_SLOTS ** np.arange(self.shifts.shape[1])
+        for table, (projections, shifts) in enumerate(zip(self.projections, self.shifts)):
+            asked = np.flatnonzero(np.isfinite(limits) | (table == 0))
+            if not len(asked):
+                continue
+            costs = _costs((points @ projections.T + shifts)[asked]).reshape(len(asked), -1)
+            own, bounds = buckets[buckets // self.buckets_per_table == table], limits[asked]
+            n_at_once = max(_COSTS_PER_STEP // max(costs.shape), 1)
+            for start in range(0, len(own), n_at_once):
+                part = own[start : start + n_at_once]
+                slots = np.eye(_N_SLOTS)[part[:, None] // weights % _N_SLOTS]
+                is_covered = slots.reshape(len(part), -1) @ costs.T <= bounds
+                yield from zip(part, (asked[np.flatnonzero(each)] for each in is_covered))
+
+    def _slots(self, point: np.ndarray, scatter: float) -> tuple[np.ndarray, np.ndarray]:
+        """By table, function and slot: its cost, and the chance that a neighbour falls into it."""
+        places = self.projections @ point + self.shifts
+        to_edges = _EDGES - places[..., None]
+        scatter_in_slots = scatter / (_SLOT_WIDTH * self.deviation)
+        chances = np.maximum(np.diff(_erf(to_edges / scatter_in_slots / math.sqrt(2))) / 2, 1e-9)
+        return _costs(places), chances
+
+
+def _costs(places: np.ndarray) -> np.ndarray:
+    """The squared distance from each place to each slot."""
+    gaps = np.clip(places[..., None], _EDGES[:-1], _EDGES[1:])
+    gaps -= places[..., None]
+    return np.square(gaps, out=gaps)
+
 
 def _moves(slots: list[tuple[float, int, float]]) -> list[tuple[float, int, float]]:
     """What moving a function from its nearest slot to each other does to cost, key and chance."""

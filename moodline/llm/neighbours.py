@@ -3,19 +3,25 @@
 Buckets are dealt into cells, and a query travels only to the cells of the buckets that it probes.
 A search takes two passes. A few probes give each query a score that its k-th neighbour at least
 has. That tells how far away any better one can lie, and so how many probes reach the wanted recall.
+
+Only a few probes are ever listed. A query that needs more takes just their greatest distance to all
+cells, and each cell works out which of its buckets lie within it.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from moodline.llm.batches import lists, numbers
 from moodline.llm.frames import Tiling, prepare_python_tasks, store, unit_hash
@@ -24,9 +30,16 @@ from moodline.operators.ordering import top_per_group
 from moodline.storage.scratch import materialize, materialize_with_totals
 
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
-_VISITS = pa.list_(pa.struct({"cell": pa.int64(), "buckets": pa.list_(pa.int64())}))
+_ROUTE_SCHEMA = (
+    "scale double, cost_limit double, visits array<struct<cell: bigint, buckets: array<bigint>>>"
+)
 _FIRST_PROBES_PER_TABLE = 8
+_MAX_LISTED_PROBES = 256
 _QUERIES_PER_STEP = 256
+_VALUES_PER_STEP = 1 << 16
+_VALUES_PER_TILE = 1 << 22
+_MAX_TILE_ROWS = 1 << 16
+_MAX_PENDING_PAIRS = 1 << 18
 _ROUNDING = 1e-12
 
 
@@ -45,7 +58,7 @@ class VectorIndex:
         n_tables: int = 4,
         rows_per_bucket: int = 128,
         sample_size: int = 4096,
-        tile_rows: int = 4096,
+        tile_rows: int | None = None,
         seed: int = 0,
     ) -> "VectorIndex":
         """Index every row's `embedding` under its `vec_id`. No other columns are read.
@@ -56,6 +69,7 @@ class VectorIndex:
         Args:
             sample_size: Bounds the sample that gives the centre and scale of the hash functions.
             tile_rows: About the most vectors, and the most queries, that one task compares at once.
+                By default, so many that either side takes 32 MiB at most.
         """
         prepare_python_tasks(vectors.sparkSession)
         usable = _usable(vectors)
@@ -79,7 +93,9 @@ class VectorIndex:
         rows, totals = materialize_with_totals(
             usable.mapInArrow(add_buckets, schema), radius=F.max("radius")
         )
-        n_cells = math.ceil(2 * n_rows * n_tables / tile_rows) | 1
+        tile_rows = tile_rows or min(math.ceil(_VALUES_PER_TILE / points.shape[1]), _MAX_TILE_ROWS)
+        n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+        n_cells = max(math.ceil(2 * n_rows * n_tables / tile_rows), n_cores) | 1
         return cls(rows, _Prober(tables, float(totals.get("radius", 0)), n_cells), tile_rows)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
@@ -129,32 +145,52 @@ class VectorIndex:
         self, rows: DataFrame, queries: DataFrame, k: int, recall: float | None
     ) -> DataFrame:
         """Take each query to its buckets, and return its best rows of every tile."""
-        prober = self.prober
-
-        def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _QUERIES_PER_STEP):
-                    part = batch.slice(start, _QUERIES_PER_STEP)
-                    vectors = _matrix(part["embedding"], prober.n_dimensions)
-                    pairs = zip(vectors, numbers(part["floor"]))
-                    visits = [prober.visits(vector, floor, recall) for vector, floor in pairs]
-                    yield part.append_column("visits", pa.array(visits, _VISITS))
+        prober, asking = self.prober, self._route(queries, recall)
 
         def search_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
             return _Tile(asking, stored, prober, k).best()
 
-        visits = "visits array<struct<cell: bigint, buckets: array<bigint>>>"
-        n_cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(n_cores, len(self.rows.inputFiles()))
-        spread = queries.repartition(n_tasks, "query_id")
-        planned = materialize(spread.mapInArrow(add_visits, f"{queries.schema.toDDL()}, {visits}"))
-        asking = planned.select(*queries.columns, F.inline("visits"))
         stored = rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         stored = stored.withColumn("cell", F.col("bucket") % prober.n_cells)
         tiling = Tiling.plan(asking, stored, "cell", F.lit(1), self.tile_rows)
         left, right = tiling.left(asking, "query_id"), tiling.right(stored, "vec_id")
         return tiling.apply(left, right, search_tile, _FOUND_SCHEMA)
 
+    def _route(self, queries: DataFrame, recall: float | None) -> DataFrame:
+        """Each query once for every `cell` that it visits, with what it probes there."""
+        prober, route_type = self.prober, to_arrow_type(StructType.fromDDL(_ROUTE_SCHEMA))
+
+        def add_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _QUERIES_PER_STEP):
+                    part = batch.slice(start, _QUERIES_PER_STEP)
+                    vectors = _matrix(part["embedding"], prober.n_dimensions)
+                    pairs = zip(vectors, numbers(part["floor"]))
+                    routes = [prober.route(vector, floor, recall) for vector, floor in pairs]
+                    for field, values in zip(route_type, pa.array(routes, route_type).flatten()):
+                        part = part.append_column(field, values)
+                    yield part
+
+        n_cores = queries.sparkSession.sparkContext.defaultParallelism
+        spread = queries.repartition(max(n_cores, len(self.rows.inputFiles())), "query_id")
+        schema = f"{queries.schema.toDDL()}, {_ROUTE_SCHEMA}"
+        planned = materialize(spread.mapInArrow(add_routes, schema))
+        listed = planned.select(*queries.columns, "scale", "cost_limit", F.inline_outer("visits"))
+        all_cells = F.sequence(F.lit(0).cast("bigint"), F.lit(prober.n_cells - 1))
+        cells = F.when(F.col("cell").isNull(), all_cells).otherwise(F.array("cell"))
+        return listed.withColumn("cell", F.explode(cells))
+
+
+class _Route(NamedTuple):
+    """What a query probes: the `visits`, which are pairs of a cell and its buckets.
+
+    Without them, it probes all buckets within `cost_limit` of the query times `scale`.
+    """
+
+    scale: float = 0.0
+    cost_limit: float = math.inf
+    visits: list[tuple[int, list[int]]] | None = None
+
 
 @dataclass(frozen=True)
 class _Prober:
@@ -168,33 +204,30 @@ class _Prober:
     def n_dimensions(self) -> int:
         return len(self.tables.centre)
 
-    def visits(self, query: np.ndarray, floor: float, recall: float | None) -> list[tuple]:
-        """Pairs of a cell and its buckets to probe, or None for all of them."""
-        buckets = self._buckets(query, floor, recall)
-        if buckets is None:
-            return [(cell, None) for cell in range(self.n_cells)]
-        by_cell = defaultdict(list)
-        for bucket in buckets:
-            by_cell[bucket % self.n_cells].append(bucket)
-        return list(by_cell.items())
-
-    def _buckets(self, query: np.ndarray, floor: float, recall: float | None) -> list[int] | None:
+    def route(self, query: np.ndarray, floor: float, recall: float | None) -> _Route:
+        """The first few probes or, with a `recall`, those that reach it for rows above `floor`."""
         length = math.hypot(*query)
         if not 0 < length * self.radius < math.inf or (recall and not math.isfinite(floor)):
-            return None
+            return _Route()
         direction = query / length
         if recall is None:
             probes = self.tables.probes(direction * self.tables.deviation, self.radius)
             n_probes = _FIRST_PROBES_PER_TABLE * len(self.tables.shifts)
-            return [bucket for bucket, _ in islice(probes, n_probes)]
+            return self._listed([bucket for bucket, _ in islice(probes, n_probes)])
         reach = np.clip((floor - query @ self.tables.centre) / length / self.radius, 0, 1 - 1e-6)
-        scatter = self.radius * math.sqrt(1 - reach**2)
+        point, scatter = direction * reach * self.radius, self.radius * math.sqrt(1 - reach**2)
         buckets = []
-        for bucket, chance in self.tables.probes(direction * reach * self.radius, scatter):
+        for bucket, chance in islice(self.tables.probes(point, scatter), _MAX_LISTED_PROBES):
             buckets.append(bucket)
             if chance >= recall:
-                break
-        return buckets
+                return self._listed(buckets)
+        return _Route(reach * self.radius / length, self.tables.cost_limit(point, scatter, recall))
+
+    def _listed(self, buckets: list[int]) -> _Route:
+        by_cell = defaultdict(list)
+        for bucket in buckets:
+            by_cell[bucket % self.n_cells].append(bucket)
+        return _Route(visits=list(by_cell.items()))
 
 
 class _Tile:
@@ -207,54 +240,72 @@ class _Tile:
         self._vec_ids, self._buckets = numbers(stored["vec_id"]), numbers(stored["bucket"])
         self._queries = _matrix(asking["embedding"], prober.n_dimensions)
         self._vectors = _matrix(stored["embedding"], prober.n_dimensions)
-        first_table = np.unique(self._buckets[self._buckets < prober.tables.buckets_per_table])
-        wanted = asking["buckets"].combine_chunks()
-        self._wanted = wanted.fill_null(pa.scalar(first_table, wanted.type))
+        self._magnitudes = np.abs(self._queries).sum(axis=1)
+        self._tables, self._wanted = prober.tables, asking["buckets"].combine_chunks()
+        self._scales, self._cost_limits = numbers(asking["scale"]), numbers(asking["cost_limit"])
 
     def best(self) -> pa.Table:
         """The `k` best rows of each query that are not below its floor."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         pending, n_pending = [], 0
         for asked, rows in self._probed():
-            pending.append(self._shortlist(asked, rows))
-            n_pending += pending[-1].shape[1]
-            if n_pending > 1 << 18:
-                found.append(self._rerank(*np.hstack(pending)))
+            if (pairs := self._shortlist(asked, rows)).size:
+                pending.append(pairs)
+                n_pending += pairs.shape[1]
+            if n_pending > max(_MAX_PENDING_PAIRS, len(found[0]) // 2):
+                found = self._merge(found, pending)
                 pending, n_pending = [], 0
         if pending:
-            found.append(self._rerank(*np.hstack(pending)))
-        columns = self._top(*map(np.concatenate, zip(*found)))
-        return pa.table(list(columns), ["query_id", "vec_id", "score"])
+            found = self._merge(found, pending)
+        return pa.table(list(found), ["query_id", "vec_id", "score"])
 
     def _probed(self) -> Iterator[tuple[np.ndarray, slice]]:
         """The rows of each probed bucket, with some of the queries that probe it."""
+        for bucket, asked in chain(self._listed(), self._unlisted()):
+            first, end = np.searchsorted(self._buckets, [bucket, bucket + 1])
+            n_at_once = max(_VALUES_PER_STEP // max(end - first, self._queries.shape[1]), 32)
+            for start in range(0, len(asked), n_at_once):
+                yield asked[start : start + n_at_once], slice(first, end)
+
+    def _listed(self) -> Iterator[tuple[int, np.ndarray]]:
         buckets = numbers(self._wanted.flatten())
         order = np.argsort(buckets, kind="stable")
         buckets, query_no = buckets[order], numbers(self._wanted.value_parent_indices())[order]
         for bucket in np.intersect1d(buckets, self._buckets):
-            first, end = np.searchsorted(buckets, [bucket, bucket + 1])
-            rows = slice(*np.searchsorted(self._buckets, [bucket, bucket + 1]))
-            for start in range(first, end, _QUERIES_PER_STEP):
-                yield query_no[start : min(start + _QUERIES_PER_STEP, end)], rows
+            yield bucket, query_no[slice(*np.searchsorted(buckets, [bucket, bucket + 1]))]
+
+    def _unlisted(self) -> Iterator[tuple[int, np.ndarray]]:
+        query_no = np.flatnonzero(numbers(self._wanted.is_null()))
+        points, limits = self._queries[query_no], self._cost_limits[query_no]
+        points *= self._scales[query_no, None]
+        for bucket, near in self._tables.within_limits(points, limits, np.unique(self._buckets)):
+            yield bucket, query_no[near]
 
     def _shortlist(self, asked: np.ndarray, rows: slice) -> np.ndarray:
         """The pairs that may be among the best, by a matrix product that rounds unevenly."""
-        queries, vectors, ids = self._queries[asked], self._vectors[rows], self._vec_ids[rows]
-        scores = queries @ vectors.T
-        bars = self._floors[asked]
+        vectors, ids = self._vectors[rows], self._vec_ids[rows]
+        scores = self._queries.take(asked, axis=0) @ vectors.T
+        slack = _ROUNDING * self._magnitudes[asked] * max(vectors.max(), -vectors.min())
+        is_good = scores >= (self._floors[asked] - slack)[:, None]
         n_best = self._k + 1 + np.count_nonzero(ids[1:] == ids[:-1])
-        if len(ids) > n_best:
-            bars = np.maximum(bars, np.partition(scores, -n_best, axis=1)[:, -n_best])
-        slack = _ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-        query_no, row_no = np.nonzero(scores >= (bars - slack)[:, None])
+        if np.count_nonzero(is_good) > n_best * len(asked):
+            bars = np.partition(scores, -n_best, axis=1)[:, -n_best]
+            is_good &= scores >= (bars - slack)[:, None]
+        query_no, row_no = np.divmod(np.flatnonzero(is_good), len(ids))
         return np.stack([asked[query_no], row_no + rows.start])
 
+    def _merge(self, found: tuple, pending: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The best of what was found before and of some shortlists."""
+        pairs = np.hstack(pending)
+        n_steps = math.ceil(pairs.shape[1] * self._queries.shape[1] / _VALUES_PER_STEP)
+        scored = (self._rerank(*part) for part in np.array_split(pairs, n_steps, axis=1))
+        return self._top(*map(np.concatenate, zip(found, *scored)))
+
     def _rerank(self, query_no: np.ndarray, row_no: np.ndarray) -> tuple[np.ndarray, ...]:
         """Add the products up in order, so that equal vectors always get equal scores."""
         scores = np.zeros(len(query_no))
-        for of_queries, of_vectors in zip(self._queries.T, self._vectors.T):
-            scores += of_queries[query_no] * of_vectors[row_no]
-        return self._top(self._query_ids[query_no], self._vec_ids[row_no], scores)
+        scores += np.cumsum(self._queries[query_no] * self._vectors[row_no], axis=1)[:, -1]
+        return self._query_ids[query_no], self._vec_ids[row_no], scores
 
     def _top(self, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
         query_ids, vec_ids, scores = columns

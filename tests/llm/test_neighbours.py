@@ -3,10 +3,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from moodline.llm import queries
+from moodline.llm import neighbours, queries
 from moodline.llm.multiprobe import HashTables
 from moodline.llm.neighbours import VectorIndex
+from moodline.storage.scratch import materialize
 from tests.compare import rows, table_rows
 from tests.llm.samples import table, with_clashes
 
@@ -53,6 +55,39 @@ def test_the_estimated_chance_is_the_real_one():
         assert found == pytest.approx(chances[n_probes - 1], abs=0.06)
 
 
+@pytest.mark.parametrize("wanted", [0.5, 0.97, 0.999])
+def test_a_cost_limit_covers_the_needed_probes_and_few_more(wanted):
+    draw = np.random.default_rng(5)
+    tables = HashTables.fit(draw.normal(size=(99, 32)), 4, 300, seed=0)
+    point = draw.normal(size=32) / 2
+    buckets, chances = map(np.array, zip(*tables.probes(point, scatter=5.0)))
+    needed = set(buckets[: np.searchsorted(chances, wanted) + 1])
+    limits = np.array([tables.cost_limit(point, 5.0, wanted), math.inf])
+    near = dict(tables.within_limits(np.array([point, point]), limits, buckets))
+    covered, unlimited = ({each for each in near if n in near[each]} for n in range(2))
+    assert needed <= covered and len(covered) <= 1.1 * len(needed)
+    assert unlimited == set(range(tables.buckets_per_table))
+
+
+def test_stored_queries_stay_small_however_many_probes_they_need(spark, monkeypatch):
+    stored = []
+
+    def remembered(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbours, "materialize", remembered)
+    points = np.random.default_rng(6).normal(size=(2000, 32)).astype(np.float32)
+    listed = list(enumerate(points.tolist()))
+    vectors = table(spark, listed, SCHEMA)
+    index = VectorIndex.build(vectors, rows_per_bucket=2)
+    found = rows(index.search(vectors.where("vec_id % 100 = 0"), 10))
+    assert recall(found, nearest_by_hand(listed, 10, 100)) >= 0.95
+    longest = F.max(F.size(F.flatten("visits.buckets")))
+    sizes = [each.agg(longest).first()[0] or 0 for each in stored if "visits" in each.columns]
+    assert len(sizes) == 2 and max(sizes) <= 256
+
+
 def test_recall_with_clusters_uneven_lengths_and_a_hot_vector(spark):
     draw = np.random.default_rng(3)
     centres = 2 + draw.normal(size=(12, 16))
