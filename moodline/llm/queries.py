@@ -1,6 +1,7 @@
 """Each operator applied to the whole of its table in a data folder, with production parameters."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from moodline.llm.near_duplicates import near_duplicate_groups
 from moodline.llm.neighbours import VectorIndex
 from moodline.llm.packing import Packer
 from moodline.llm.quality import calibrate
-from moodline.llm.secret_scan import BASE_RULES, find_secrets
+from moodline.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from moodline.llm.text_measures import measure_texts
 from moodline.llm.token_counts import length_histogram
 from moodline.llm.tokenizer import Tokenizer
@@ -96,7 +97,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every document, with counts and a digest of those that the base rules find."""
+    """The secrets in every document, with counts and a digest of those that the base rules find.
+
+    The span of a base rule is its whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -106,7 +110,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(load(spark, data_dir, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(load(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spelled(of_kind(*kinds)), 256).alias("base_sha256"),
