@@ -47,6 +47,10 @@ _WORD = "|".join(
     ]
 )
 
+# Shortcuts past the lookups of Unicode properties: the commonest words, and ASCII that starts none.
+_ASCII_WORD = "[a-zA-Z]++(?![^ ])"
+_ASCII_GAP = r"[\x00-/:-@\[-^`{-\x7F]*+"
+
 _KINDS = {
     "ideograph": _unit(_IDEOGRAPH),
     "hiragana": _unit(_HIRAGANA),
@@ -60,7 +64,8 @@ _KINDS = {
 def unicode_words(text: Column | str) -> Column:
     """The words of a text as written, in order; blanks, punctuation and emoji are left out."""
     # Bare connectors are consumed outside the group, so a long run of them is scanned only once.
-    return F.array_remove(F.regexp_extract_all(text, F.lit(f"({_WORD})|{_CONNECTORS}"), 1), "")
+    pattern = f"(?:({_ASCII_WORD}|{_WORD})|{_CONNECTORS}){_ASCII_GAP}"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
 def word_kind(word: Column) -> Column:

@@ -3,6 +3,7 @@
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.jobs.corpus import convert_lines, prepare_lines, publish_folder, read_corpus_folder
 from moodline.plans.corpus import publish_training_folder, read_xml_corpus
@@ -12,7 +13,7 @@ from moodline.sources.delimited import read_delimited_files
 from moodline.sources.xml_records import parse_records
 from moodline.storage.versions import read_table
 from tests import samples
-from tests.compare import frame, rows
+from tests.compare import frame, physical_plan, rows
 from tests.samples import xml_record
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
@@ -37,6 +38,16 @@ def test_long_files_are_split_into_the_same_records(spark, tmp_path, limit):
         assert len(whole) > 100 and rows(split) == whole
 
 
+def test_the_longest_files_do_not_meet_in_one_task(spark, tmp_path):
+    lengths = [200] * 12 + [1] * 90
+    for number, length in enumerate(lengths):
+        (tmp_path / f"{number}.xml").write_text(xml_record(number, "text", "positive") * length)
+    records = xml_corpus.read_folder(spark, str(tmp_path))
+    by_task = [n for _, n in rows(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == sum(lengths) and max(by_task) < sum(lengths) / 2
+    assert "Exchange" not in physical_plan(records)
+
+
 def test_only_xml_files_directly_in_the_folder_are_read(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name in ("a.xml", "b.XML", "c.xml~", "old/d.xml"):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from moodline.functions import porter
+from moodline.functions import porter, segmentation
 from moodline.functions.segmentation import unicode_words, word_kind
 from moodline.functions.text import ENGLISH, Analyzer, tags, words
 from moodline.plans.text import segment_words_unicode
@@ -121,6 +121,18 @@ def test_unicode_words_follow_the_script(spark):
     assert [*zip(found, evaluate(spark, word_kind, found))] == expected
 
 
+def test_the_ascii_shortcuts_change_no_unicode_word(spark):
+    chance = random.Random(2)
+    signs = [*map(chr, range(128)), *8 * "aZ 1_.:,'é東のタ😀\N{COMBINING ACUTE ACCENT}"]
+    texts = ["".join(chance.choices(signs, k=30)) for _ in range(3000)]
+    pattern = F.lit(f"({segmentation._WORD})|{segmentation._CONNECTORS}")
+
+    def without_shortcuts(text):
+        return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
+
+    assert evaluate(spark, unicode_words, texts) == evaluate(spark, without_shortcuts, texts)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_unicode_words_agree_with_another_implementation_of_the_boundaries(spark, request, tables):
     data_dir, found = request.getfixturevalue(tables), {}
