compare_analyzers: shuffle less in training

Symptom: compare_analyzers wrote 408 MB of shuffle and read 473 MB for 0.03 GB of input.
Evidence: Its four trainings shuffled a row per term and document id (139 MB), each document's terms as text (103 MB) and the whole vocabulary again (42 MB). The XML records were dealt out and parsed three times (65 MB).
Fix: The documents are read once and marked where they share an id. Only those are shuffled by term and id; the rest are counted in place. Term frequencies travel by term number, and pruned terms skip that shuffle. All Naive Bayes training uses this plan, and no new broadcast is forced.
Effect: at 1 GB of input CPU 1418 -> 1116 s, shuffle 4.14 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.45 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 10426 -> 7236 s, shuffle 30.64 -> 15.80 GB, spill 11.24 -> 3.31 GB, read 15.52 -> 16.67 GB, longest task 79 -> 39 s, peak JVM execution memory of a task 1309 -> 638 MB; with hot keys, at 1 GB of input CPU 1329 -> 1170 s, shuffle 4.14 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.45 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,21 +1,28 @@
 """Training by aggregation: one pass counts document frequencies, a second sums term frequencies.
 
 Several models can be trained in the same two passes. Each adds a few columns to them, and no rows.
+Before them, a pass over ids and labels alone counts the documents and finds the ids that repeat.
 """
 
+import json
 from collections.abc import Collection, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moodline.functions.aggregates import named, record, total
 from moodline.functions.labels import has_label, per_label
 from moodline.models.naive_bayes import STANDARD, Model, Recipe, Statistics, fit
-from moodline.operators.corpus import occurrences, stage_corpus
+from moodline.operators.corpus import (
+    distinct_terms,
+    group_ids,
+    mark_shared_ids,
+    occurrences,
+    stage_corpus,
+)
 from moodline.operators.lookup import Lookup, Size
-from moodline.session import concurrently
-from moodline.storage.scratch import materialize_with_totals
+from moodline.storage.scratch import materialize_split
 
 
 def train(documents: DataFrame, recipe: Recipe = STANDARD) -> Model:
@@ -30,16 +37,15 @@ def train_models(
     """Fit one model per recipe and subset of a corpus from `stage_corpus`, recipe by recipe.
 
     A subset is a condition on the corpus; by default there is one, with all documents. The recipes
-    must have the same labels, and the analyzer that the corpus was staged with.
+    must have the same labels, and the analyzer that the corpus was staged with. Documents that
+    serve several trainings may have been through `mark_shared_ids`, which is then not repeated.
     """
     labels = recipes[0].labels
     flags = {f"subset_{no}": subset for no, subset in enumerate(subsets or [F.lit(True)])}
-    documents = corpus.select("doc_key", "doc_id", "label", "terms", *named(flags))
-    label_docs, (frequencies, usable) = concurrently(
-        corpus.sparkSession,
-        lambda: _count_labels(documents, flags, labels),
-        lambda: _count_frequencies(documents, flags, min(recipe.min_df for recipe in recipes)),
-    )
+    marks = ["shares_id"] if "shares_id" in corpus.columns else []
+    documents = corpus.select("doc_key", "doc_id", "label", "terms", *marks, *named(flags))
+    label_docs, marked = _count_labels(documents, flags, labels)
+    usable, pruned = _count_frequencies(marked, flags, min(recipe.min_df for recipe in recipes))
 
     tfs, columns, statistics = {}, {}, []
     for recipe, flag in product(recipes, flags):
@@ -47,17 +53,21 @@ def train_models(
         statistics.append(Statistics(recipe, label_docs[flag], name))
         if name not in columns:
             tfs[name] = _tf_per_occurrence(recipe, flag)
-            columns[name] = record(df=F.max(f"{flag}_df"), tf_sums=_sums_by_label(name, labels))
+            columns[name] = record(df=F.col(f"{flag}_df"), tf_sums=F.col(name))
 
-    per_term = (
+    # Terms are shuffled by their numbers, and the pruned ones, which have no tf, not at all.
+    tf_sums = (
         usable.join(occurrences(documents))
         .groupBy("doc_key", "label", *flags)
-        .agg(F.collect_list("term").alias("terms"), *named(tfs))
-        .select(F.explode("terms").alias("term"), "label", *tfs)
-        .unionByName(frequencies, allowMissingColumns=True)
-        .groupBy("term")
-        .agg(*named(columns))
+        .agg(F.collect_list("term_no").alias("term_nos"), *named(tfs))
+        .select(F.explode("term_nos").alias("term_no"), "label", *tfs)
+        .groupBy("term_no")
+        .agg(*(_sums_by_label(name, labels).alias(name) for name in tfs))
     )
+    # Both sides have one row per number, so their partitions are even and need no sorting.
+    summed = tf_sums.join(usable.table.hint("shuffle_hash"), "term_no")
+    no_tf = dict.fromkeys(tfs, per_label(lambda _: F.lit(0.0), labels))
+    per_term = summed.unionByName(pruned.withColumns(no_tf)).select("term", *named(columns))
     return fit(per_term, statistics)
 
 
@@ -76,23 +86,47 @@ def _tf_per_occurrence(recipe: Recipe, flag: str) -> Column:
     return F.when(F.col(flag), F.try_divide(F.lit(1), length) if recipe.divides_by_length else 1.0)
 
 
-def _count_labels(documents: DataFrame, flags: Collection[str], labels: Sequence[str]) -> dict:
+def _count_labels(
+    documents: DataFrame, flags: Collection[str], labels: Sequence[str]
+) -> tuple[dict, DataFrame]:
+    """Each subset's documents by label, and from the same pass the documents with `shares_id`."""
     counts = (documents_by_label(labels, F.col(flag)).alias(flag) for flag in flags)
-    return documents.select(*counts).first().asDict(recursive=True)
+    if "shares_id" in documents.columns:
+        return documents.select(*counts).first().asDict(recursive=True), documents
+
+    def over_all_ids(flag: str) -> Column:
+        return per_label(lambda label: total(F.col(flag)[label]), labels).alias(flag)
+
+    observation = Observation()
+    label_docs = F.to_json(F.struct(*map(over_all_ids, flags))).alias("label_docs")
+    per_id = group_ids(documents, *counts).observe(observation, label_docs)
+    marked = mark_shared_ids(documents, per_id)
+    return json.loads(observation.get["label_docs"]), marked
 
 
 def _count_frequencies(
     documents: DataFrame, flags: Collection[str], min_df: int
-) -> tuple[DataFrame, Lookup]:
-    """Each term's df in each subset, and a lookup of the terms that reach `min_df` in any."""
-    dfs = {f"{flag}_df": F.count_if(flag) for flag in flags}
+) -> tuple[Lookup, DataFrame]:
+    """Each term's df in each subset: a lookup of those that reach `min_df` in any, and the rest.
+
+    Documents with an id of their own are counted where they lie. Only those that share one are
+    shuffled by term and id, so that the id counts once. Each term gets an arbitrary `term_no`.
+    """
+    shared_id = F.when(F.col("shares_id"), F.col("doc_id")).alias("shared_id")
+
+    def n_ids(n_docs: Column) -> Column:
+        return F.when(F.col("shares_id"), F.least(n_docs, F.lit(1))).otherwise(n_docs)
+
+    dfs = {f"{flag}_df": F.sum(n_ids(F.col(flag))) for flag in flags}
     is_usable = F.array_max(F.array(*dfs)) >= min_df
-    frequencies, totals = materialize_with_totals(
-        documents.select("doc_id", *flags, F.explode("terms").alias("term"))
-        .groupBy("term", "doc_id")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    usable, pruned, totals = materialize_split(
+        distinct_terms(documents)
+        .groupBy("term", "shares_id", shared_id)
+        .agg(*(F.count_if(flag).alias(flag) for flag in flags))
         .groupBy("term")
-        .agg(*named(dfs)),
+        .agg(*named(dfs))
+        .withColumn("term_no", F.monotonically_increasing_id()),
+        is_usable,
         size=Size.aggregate("term", is_usable),
     )
-    return frequencies, Lookup(frequencies.where(is_usable), "term", Size(**totals["size"]))
+    return Lookup(usable, "term", Size(**totals["size"])), pruned

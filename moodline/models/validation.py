@@ -13,9 +13,10 @@ from moodline.functions.labels import POSITIVE
 from moodline.models.naive_bayes import STANDARD, Model, Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.training import train_models
-from moodline.operators.corpus import analyze, stage_corpus
+from moodline.operators.corpus import analyze, group_ids, mark_shared_ids, stage_corpus
 from moodline.operators.summaries import summary_rows
 from moodline.session import concurrently, empty_frame
+from moodline.storage.scratch import materialize
 
 N_FOLDS = 5
 
@@ -77,6 +78,8 @@ def compare_recipes(
     spark = training.sparkSession
     analyzers = dict.fromkeys(recipe.analyzer for recipe in recipes.values())
     unrefined = dict.fromkeys(analyzer.unrefined for analyzer in analyzers)
+    if len(unrefined) > 1:
+        training = _store_marked(training)
     stagings = (partial(stage_corpus, training, analyzer) for analyzer in unrefined)
     corpora = dict(zip(unrefined, concurrently(spark, *stagings)))
     trials = (
@@ -91,6 +94,12 @@ def compare_recipes(
     return reduce(DataFrame.unionByName, concurrently(spark, *trials))
 
 
+def _store_marked(documents: DataFrame) -> DataFrame:
+    """Do once what every analyzer needs: reading the documents, and marking their shared ids."""
+    stored = materialize(documents)
+    return materialize(mark_shared_ids(stored, group_ids(stored)))
+
+
 def _test_recipes(corpus: DataFrame, texts: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
     models = train_models(corpus, [*recipes.values()])
     scored = Scorer(*models).score_each(texts, {name: no for no, name in enumerate(recipes)})

@@ -42,6 +42,22 @@ def stage_corpus(documents: DataFrame, analyzer: Analyzer = ENGLISH) -> DataFram
     return materialize(analysed.withColumn("doc_key", F.monotonically_increasing_id()))
 
 
+def group_ids(documents: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per `doc_id`, with `shares_id` if several documents have it, and any `aggregates`."""
+    return documents.groupBy("doc_id").agg((F.count("*") > 1).alias("shares_id"), *aggregates)
+
+
+def mark_shared_ids(documents: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Give documents the `shares_id` that `group_ids` found. Null ids count as one shared id.
+
+    The shared ids grow with the corpus, so the kind of join is left to Spark. As they are stored
+    first, it knows their size, and can split the documents of a very common id between tasks.
+    """
+    shared_ids = materialize(per_id.where("shares_id").select("doc_id", "shares_id"))
+    marked = documents.join(shared_ids, "doc_id", "left")
+    return marked.withColumn("shares_id", F.coalesce("shares_id", F.col("doc_id").isNull()))
+
+
 def occurrences(texts: DataFrame) -> DataFrame:
     """One row per entry of each text's `terms`, as `term`; a text without any gives a null one."""
     return texts.select(*other_columns(texts, "terms"), F.explode_outer("terms").alias("term"))

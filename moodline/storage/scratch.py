@@ -102,6 +102,23 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
     return stored, json.loads(observation.get["totals"])
 
 
+def materialize_split(
+    frame: DataFrame, condition: Column, **totals: Column
+) -> tuple[DataFrame, DataFrame, dict]:
+    """Like `materialize_with_totals`, but give the rows that meet a condition, and the others.
+
+    The two are stored in separate folders, so a step that needs one does not read the other.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    path = f"{scratch_folder(spark)}/rows"
+    observed = frame.observe(observation, F.to_json(record(**totals)).alias("totals"))
+    divided = observed.withColumn("is_met", condition.eqNullSafe(True))
+    divided.write.parquet(path, partitionBy="is_met")
+    stored = spark.read.schema(divided.schema).parquet(path)
+    met, others = (stored.where(side).drop("is_met") for side in ("is_met", "NOT is_met"))
+    return met, others, json.loads(observation.get["totals"])
+
+
 @contextmanager
 def cached(frame: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """Keep a frame's rows for a block that runs several actions on it. Its lineage stays.

@@ -14,12 +14,15 @@ from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model, load_parameters, save_model
 from moodline.models.training import train, train_models
-from moodline.models.validation import cross_validate
+from moodline.models.validation import compare_recipes, cross_validate
 from moodline.operators.corpus import analyze, stage_corpus
+from moodline.operators.lookup import BROADCAST_LIMIT_SETTING
 from moodline.plans.features import training_vectors
 from moodline.plans.models import score_with_unicode_words
+from moodline.session import temporary_settings
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, rows
+from tests.costs import counted
 from tests.samples import START
 
 DOCUMENTS = [(n % 50, label, text) for n, (label, text) in enumerate(samples.labelled_texts(70, 9))]
@@ -80,6 +83,51 @@ def test_a_term_needs_four_distinct_ids_and_a_tie_is_negative(spark):
     assert rows(scored.select("text_id", "n_known", "sentiment")) == expected
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 200}],
+    ids=["broadcast", "shuffled"],
+)
+def test_repeated_and_null_ids_count_once_in_a_df(spark, settings):
+    labelled = DOCUMENTS + [(None, "positive", "good good orphan")] * 5
+    labelled += [(7, "negative", "bad rainy")] * 20
+    labelled += [(90, "negative", None), (91, "positive", ""), (92, "positive", "unheard")]
+    truth = by_hand.NaiveBayes(labelled)
+    recipes = {"standard": STANDARD, "unstemmed": Recipe(analyzer=Analyzer(stem=False))}
+    corpus = documents(spark, labelled)
+    with temporary_settings(spark, settings):
+        model = train(corpus)
+        compared = rows(compare_recipes(corpus, corpus, recipes).drop("n_predicted_positive"))
+    assert dict(rows(model.terms.select("term", "df"))) == truth.df
+    assert rows(model.terms.where("term = 'orphan'").select("tf_sums.*")) == [(0.0, 0.0)]
+    scored = Scorer(model).classify(texts(spark)).drop("n_copies", "n_known")
+    assert_same_rows(scored, scores_by_hand(truth))
+    n_correct = sum(truth.sentiment(body) == label for _, label, body in labelled)
+    assert compared[0] == ("standard", len(truth.df), len(truth.idf), len(labelled), n_correct)
+
+
+def test_training_shuffles_no_row_per_word(spark):
+    body = " ".join(f"{letter}x" for letter in "abcdefghijklmnopqrst")
+    corpus = documents(spark, [(n, LABELS[n % 2], body) for n in range(500)])
+    with counted(spark) as costs:
+        assert train(corpus).totals.n_kept_terms == 20
+    assert 500 <= costs["rows_shuffled"] < 3 * 500
+
+
+def test_analyzers_are_compared_on_one_reading_of_the_documents(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    corpus = documents(spark)
+    recipes = {"standard": STANDARD, "negations": Recipe(analyzer=Analyzer(negations=True))}
+    assert len(rows(compare_recipes(corpus.mapInArrow(read, corpus.schema), corpus, recipes))) == 2
+    assert n_read.value == len(DOCUMENTS)
+
+
 def test_copies_of_a_text_give_one_row_with_the_same_score(spark, model):
     once = texts(spark)
     thrice = Scorer(model).classify(once.union(once).union(once), keep=["terms"])
