@@ -13,7 +13,6 @@ from moodline.jobs.training import train_from_folder
 from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model
-from moodline.session import concurrently
 from moodline.sources.records import (
     MESSAGE_KEY,
     QUARANTINE_SCHEMA,
@@ -88,16 +87,14 @@ class Classifier:
         def handle(batch: DataFrame, batch_id: str) -> None:
             lines = parse_messages(batch)
             with cached(lines if posting_times else lines.drop("posted_at")) as parsed:
+                # This fills the cache. Readers that start together would each parse the batch.
+                unusable = unusable_lines(parsed).distinct()
+                self._quarantine.append_new(unusable, batch_id, MESSAGE_KEY)
                 messages = usable_messages(parsed, *times)
                 if "content" in keep:
                     messages = messages.withColumn("content", F.col("body"))
                 scored = self._scorer.classify(messages, keep)
-                unusable = unusable_lines(parsed).distinct()
-                concurrently(
-                    batch.sparkSession,
-                    lambda: store(Batch(batch_id, batch, scored)),
-                    lambda: self._quarantine.append_new(unusable, batch_id, MESSAGE_KEY),
-                )
+                store(Batch(batch_id, batch, scored))
 
         self.runner.start(classify=each_batch(records, handle))
 

@@ -128,6 +128,24 @@ def test_each_message_and_each_bad_line_is_stored_once(spark, odd_dir, site):
     assert_matches_sql(spark.read.parquet(site.quarantine).select(key), bad_lines, odd_dir)
 
 
+def test_a_batch_is_parsed_whole_before_its_messages_are_read(spark, site):
+    def cached_shares() -> dict[int, float]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {each.id(): each.numCachedPartitions() / each.numPartitions() for each in stored}
+
+    def store(batch):
+        seen["shares"] = [share for key, share in cached_shares().items() if key not in earlier]
+        seen["messages"] = rows(batch.messages.select("sequence_no", "n_copies", "sentiment"))
+
+    # The broken payloads are made up for this test.
+    broken = [(n, "shard", "key", at(0), payload) for n, payload in enumerate([b"{", b"", None])]
+    records = site.deliver("stream_records", 2 * [*broken, record(3, 0, "good")])
+    earlier, seen = cached_shares(), {}
+    site.classifier().start(records, store)
+    assert seen == {"shares": [1.0], "messages": [(3, 2, "positive")]}
+    assert rows(spark.read.parquet(site.quarantine).select("raw_line")) == [("{",)]
+
+
 def test_posting_windows_count_only_messages_on_time(spark, odd_dir, site):
     def job(records):
         counts.count_by_posting_time(site.classifier(), records, site.output, retention="1 day")
