classify_text_stream: hold a row per message, not per word

Symptom: Scoring in classify_text_stream spills once the words of a task outgrow its memory.
Evidence: The text of each message was carried through scoring in a collect_set. That makes the sum an ObjectHashAggregate, which falls back to sorting every word row of the task. It was the costliest stage, at 39 s of CPU.
Fix: Messages are scored without their text in a plain hash aggregate, and the text is joined on afterwards from the cached batch. Copies and null keys give the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1338 -> 1222 s, shuffle 2.04 -> 1.66 GB, spill 1.25 -> 0.00 GB, read 5.19 -> 5.06 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 336 -> 285 MB; at 6 GB of input CPU 6333 -> 5810 s, shuffle 12.44 -> 10.35 GB, spill 11.56 -> 0.74 GB, read 30.30 -> 30.79 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 906 -> 277 MB; with hot keys, at 1 GB of input CPU 1533 -> 1257 s, shuffle 2.04 -> 1.66 GB, spill 1.25 -> 0.00 GB, read 5.15 -> 5.06 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -13,6 +13,7 @@ from moodline.jobs.training import train_from_folder
 from moodline.models.naive_bayes import STANDARD, Recipe
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model
+from moodline.operators.corpus import other_columns
 from moodline.sources.records import (
     MESSAGE_KEY,
     QUARANTINE_SCHEMA,
@@ -92,12 +93,25 @@ class Classifier:
                 self._quarantine.append_new(unusable, batch_id, MESSAGE_KEY)
                 messages = usable_messages(parsed, *times)
                 if "content" in keep:
-                    messages = messages.withColumn("content", F.col("body"))
-                scored = self._scorer.classify(messages, keep)
+                    scored = self._classify_with_content(messages, keep)
+                else:
+                    scored = self._scorer.classify(messages, keep)
                 store(Batch(batch_id, batch, scored))
 
         self.runner.start(classify=each_batch(records, handle))
 
+    def _classify_with_content(self, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Score cached messages, and only then join each one's `body` on as `content`.
+
+        To carry a text through the scoring, Spark would sort all the words of a task instead of
+        holding one sum per message. The key is a struct so that its null fields match too.
+        """
+        key = F.struct(*other_columns(messages, "body")).alias("key")
+        keyed = messages.select(key, "body")
+        scored = self._scorer.classify(keyed, [name for name in keep if name != "content"])
+        contents = keyed.dropDuplicates(["key"]).withColumnRenamed("body", "content")
+        return scored.join(contents, "key").select("key.*", "*").drop("key")
+
 
 def starting_from(
     runner: Runner, records: DataFrame, position: str, now: datetime | None = None

@@ -28,7 +28,7 @@ from moodline.streaming.classifier import Classifier, starting_from, store_messa
 from moodline.streaming.counts import SnapshotSink
 from moodline.streaming.runner import Runner, each_batch
 from tests import by_hand, samples
-from tests.compare import assert_matches_sql, assert_same_rows, frame, rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, frame, physical_plan, rows, run_sql
 from tests.samples import at, message_json
 
 
@@ -244,6 +244,36 @@ def test_text_files_give_every_line_with_its_unicode_words(spark, odd_dir):
     assert all(sentiment == truth.sentiment(body) for body, *_, sentiment in rows(found))
 
 
+def test_keeping_the_content_does_not_sort_the_words(site):
+    plans, records = [], site.deliver("stream_records", [record(1, 0, "good")])
+    site.classifier().start(
+        records, lambda batch: plans.append(physical_plan(batch.messages)), keep=["content"]
+    )
+    (summing,) = (line for line in plans[0].splitlines() if "partial_sum" in line)
+    assert "- HashAggregate" in summing
+
+
+def test_the_content_stays_with_copies_empty_texts_and_null_keys(site):
+    undated = (3, "shard", "key", at(0), b'{"content": "bad rain"}')
+    without_key = (None, None, "key", at(0), message_json("bad").encode())
+    no_payload = (4, "shard", "key", at(0), None)
+    delivered = 2 * [record(1, 0, "good", "good"), record(2, 0, ""), undated, without_key]
+    records = site.deliver("stream_records", [*delivered, no_payload])
+    stored = store_messages(site.classifier(), records, site.output, with_content=True).read()
+    found = stored.selectExpr("sequence_no", "line_no", "posted_at IS NULL", "content")
+    assert rows(found) == rows(
+        [
+            (1, 1, False, "good"),
+            (1, 2, False, "good"),
+            (2, 1, False, ""),
+            (3, 1, True, "bad rain"),
+            (None, 1, False, "bad"),
+        ]
+    )
+    labels = dict(rows(stored.where("n_known > 0").select("content", "sentiment")))
+    assert labels == {"good": "positive", "bad": "negative", "bad rain": "negative"}
+
+
 def test_an_id_that_returns_counts_once_in_a_document_frequency(spark, odd_dir, site):
     def job(documents):
         learning.keep_document_frequencies(site.runner(), documents, site.output)
